@@ -1,0 +1,133 @@
+"""Parquet tables that are kept up to date batch by batch, and change together or not at all.
+
+A batch writes its rows to ``<table>/_batch=<n>`` and then one marker file. Readers see marked
+batches only, so a job that stops halfway leaves the previous state readable and simply writes
+that batch again. A store has one writer at a time, and nothing is ever deleted from it.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casetally.errors import InputError
+from casetally.operators.joins import first_per_key, lookup
+from casetally.sources import filesystem
+from casetally.sources.sinks import Tables, read_like, side_by_side
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table in which a row replaces the one with the same key from an earlier batch.
+
+    A key is gone once its latest row fails the SQL condition ``live``.
+    """
+
+    keys: Sequence[str]
+    live: str = "true"
+
+
+class Store:
+    """A folder of tables. Those named in ``keyed`` take upserts; all others take appends.
+
+    A batch writes changed rows only. Every ``full_copy_every`` batches the keyed tables are
+    written whole, so that reading one never merges more batches than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keyed: Mapping[str, Keyed] | None = None,
+        full_copy_every: int = 16,
+    ):
+        self.spark = spark
+        self.folder = folder
+        self._keyed = keyed or {}
+        self._full_copy_every = full_copy_every
+        self._schemas = {}
+        markers = [e.name.split(".") for e in filesystem.list_folder(spark, f"{folder}/_commits")]
+        self.batch_count = len(markers)
+        self._last_full_copy = max((int(no) for no, kind in markers if kind == "full"), default=0)
+
+    def read(
+        self, name: str, matching: DataFrame | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """A table as of the last finished batch.
+
+        ``matching`` keeps the rows that agree with one of its rows. It applies before the
+        versions of a key are merged, so its columns must be ones that never change for a key.
+        ``like`` gives the columns wanted, and makes a table read as empty before the first batch.
+        """
+        if not self.batch_count:
+            if like is None:
+                raise InputError(f"nothing has been stored in {self.folder} yet")
+            return like.limit(0)
+        rows = self._versions(name)
+        if matching is not None:
+            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self._merged(name, rows) if name in self._keyed else rows.drop("_batch")
+        return rows if like is None else rows.select(*like.columns)
+
+    def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` together with the stored rows of a keyed table that have the same keys."""
+        return rows.unionByName(self.read(name, rows.select(*self._keyed[name].keys), rows))
+
+    def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not in a stored table yet."""
+        return rows.join(self.read(name), key, "left_anti") if self.batch_count else rows
+
+    @contextmanager
+    def batch(self) -> Iterator[None]:
+        """The block in which a batch writes each table once. It counts if the block finishes."""
+        yield
+        kind = "full" if self._full_copy_due() else "changes"
+        filesystem.create_marker(self.spark, f"{self.folder}/_commits/{self.batch_count}.{kind}")
+        if kind == "full":
+            self._last_full_copy = self.batch_count
+        self.batch_count += 1
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the open batch's new or changed rows of a table, and return them as stored."""
+        self._schemas[name] = rows.schema
+        path = self._path(name, self.batch_count)
+        rows.write.parquet(path, mode="overwrite")
+        changes = read_like(self.spark, path, rows)
+        if name in self._keyed and self._full_copy_due():
+            newest = changes.withColumn("_batch", F.lit(self.batch_count))
+            whole = self._merged(name, self._versions(name).unionByName(newest))
+            whole.write.parquet(self._path(f"{name}_full", self.batch_count), mode="overwrite")
+        return changes
+
+    def write_all(self, **tables: DataFrame) -> Tables:
+        """:meth:`write` for independent tables, side by side."""
+        steps = {name: partial(self.write, name, rows) for name, rows in tables.items()}
+        return side_by_side(self.spark, steps)
+
+    def _full_copy_due(self) -> bool:
+        return self.batch_count - self._last_full_copy >= self._full_copy_every
+
+    def _path(self, name: str, batch_no: int) -> str:
+        return f"{self.folder}/{name}/_batch={batch_no}"
+
+    def _versions(self, name: str) -> DataFrame:
+        """The stored rows that may still count, each with its ``_batch``."""
+        if name not in self._keyed or not self._last_full_copy:
+            return self._scan(name, name, range(self.batch_count))
+        whole = self._scan(name, f"{name}_full", [self._last_full_copy])
+        later = range(self._last_full_copy + 1, self.batch_count)
+        return whole.unionByName(self._scan(name, name, later)) if later else whole
+
+    def _scan(self, name: str, dataset: str, batches: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self.folder}/{dataset}")
+        if name in self._schemas:
+            reader = reader.schema(self._schemas[name])
+        return reader.parquet(*(filesystem.literal(self._path(dataset, no)) for no in batches))
+
+    def _merged(self, name: str, versions: DataFrame) -> DataFrame:
+        table = self._keyed[name]
+        latest = first_per_key(versions, table.keys, -F.col("_batch")).where(table.live)
+        return latest.select(*versions.drop("_batch").columns)
