@@ -35,6 +35,12 @@ def case_category_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.select("row_no", "enriched_category", "category_group")
 
 
+def cleaned_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched cases in full, with each label beside its comment and the category group."""
+    cases, resolutions, groups = read_tables(spark, tables_dir, *_GROUPING_TABLES)
+    return report.cleaned_data(enrich_exact(cases, resolutions), groups)
+
+
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of cases with each label."""
     return report.label_counts(with_label(read_table(spark, tables_dir, "cases")))

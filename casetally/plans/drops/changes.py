@@ -60,7 +60,7 @@ def status_moves(files: DataFrame) -> DataFrame:
 
     def status(in_workbook: Column) -> Column:
         furthest = F.max(F.when(in_workbook, F.col("stage")))
-        return F.coalesce(F.element_at(sheets, furthest), F.lit("Absent"))
+        return F.coalesce(F.try_element_at(sheets, furthest), F.lit("Absent"))
 
     return (
         lookup(listed, compared, ["file_id"], "inner")

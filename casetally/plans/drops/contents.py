@@ -3,13 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
+from casetally.functions.numbers import two_places
 from casetally.operators.crosstab import for_each
+from casetally.operators.inference import narrowest_type, with_inferred_types
 from casetally.operators.joins import lookup
+from casetally.operators.percentiles import exact_percentiles
+from casetally.plans.queue.variants import durations
 from casetally.sources.drops import FILE_COLUMNS, fetch, newest_files
-from casetally.sources.grids import any_format_grids, csv_grids, missing_headers
-from casetally.sources.layouts import CASES, ENRICHED_CASES, RESOLUTIONS, required_case_headers
-from casetally.sources.review_sheets import FIELDS, STATUS_SHEETS
+from casetally.sources.grids import any_format_grids, csv_grids, grid_records, missing_headers
+from casetally.sources.layouts import (
+    CASES,
+    ENRICHED_CASES,
+    RESOLUTION_MEASURES,
+    RESOLUTIONS,
+    required_case_headers,
+)
+from casetally.sources.review_sheets import (
+    FIELDS,
+    STATUS_SHEETS,
+    stated_statistics,
+    workbook_listings,
+)
 from casetally.workspace import checkpoint
 
 
@@ -51,22 +65,21 @@ def column_types(files: DataFrame) -> DataFrame:
         .withColumn("value", F.expr("get(fields, place)"))
     )
     value = F.col("value")
-    fits = {
-        "empty": F.lit(False),
-        "boolean": F.lower(value).isin("true", "false"),
-        "long": value.rlike(rf"^{WHOLE_NUMBER}\z") & F.isnotnull(value.try_cast("long")),
-        "double": value.rlike(rf"^{DECIMAL_NUMBER}\z"),
-    }
-    inferred = F.when(F.col("header") == CASES.headers["case_id"], "string")
-    for name, fitting in fits.items():
-        inferred = inferred.when(F.count_if(fitting) == F.count(value), name)
+    is_id = F.col("header") == CASES.headers["case_id"]
     return values.groupBy("file_id", F.expr("place + 1L AS column_index"), "header").agg(
-        inferred.otherwise("string").alias("inferred_type"),
+        F.when(is_id, "string").otherwise(narrowest_type(value)).alias("inferred_type"),
         F.count(value).alias("value_count"),
         (F.count("fields") - F.count(value)).alias("null_count"),
     )
 
 
+def typed_resolutions(files: DataFrame) -> DataFrame:
+    """The records of all resolution exports, with the optional measures in their inferred types."""
+    grids = csv_grids(files.where(RESOLUTIONS.selector()))
+    records = grid_records(grids, {**RESOLUTIONS.headers, **RESOLUTION_MEASURES}, ["file_id"])
+    return with_inferred_types(checkpoint(records), list(RESOLUTION_MEASURES))
+
+
 def missing_for(report: str) -> Column:
     """The headers that a report misses in the grid of a case or a resolution export."""
     of_cases = F.when(CASES.selector(), missing_headers(required_case_headers(report)))
@@ -126,3 +139,25 @@ def column_bindings(status_blocks: DataFrame) -> DataFrame:
             "get(header, int(get(places, 0)) - 1) AS header",
         )
     )
+
+
+def statistics_drift(status_blocks: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Each figure that a status sheet states, beside the same figure computed from its rows.
+
+    A line ``is_stale`` if one of its figures is missing or further off than the tolerance.
+    """
+    blocks = checkpoint(status_blocks)
+    sheet = ["file_id", "sheet"]
+    values = durations(workbook_listings(blocks, "file_id"), *sheet)
+    values = values.withColumn("name", F.lower("metric"))
+    computed = exact_percentiles(values, [*sheet, "name"], "duration")
+
+    figures = ("average", "tp90", "tp99")
+    stated = stated_statistics(blocks).withColumnsRenamed({n: f"stated_{n}" for n in figures})
+    both = stated.withColumn("name", F.lower("metric")).join(computed, [*sheet, "name"], "left")
+    agrees = " AND ".join(f"(abs(stated_{n} - {n}) < {tolerance + 1e-9}D) <=> true" for n in figures)
+    return both.select(
+        *stated.columns,
+        F.expr("coalesce(value_count, 0) AS value_count"),
+        *(two_places(name).alias(name) for name in figures),
+    ).withColumn("is_stale", ~F.expr(agrees))

@@ -87,6 +87,11 @@ def csv_case_rows(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return grid_records(_noting_unreadable(grids, output_dir), CASES.headers, ["file_id"])
 
 
+def csv_resolution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of all resolution exports, with ids as text and measures in inferred types."""
+    return contents.typed_resolutions(_files(spark, tables_dir))
+
+
 def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The inferred type of every column of every CSV file."""
     return contents.column_types(_files(spark, tables_dir))
@@ -122,7 +127,12 @@ def workbook_queue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_source_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Average, TP90 and TP99 figures that review workbooks state themselves."""
-    return review_sheets.stated_statistics(_status_blocks(spark, tables_dir))
+    return review_sheets.stated_statistics(checkpoint(_status_blocks(spark, tables_dir)))
+
+
+def workbook_stats_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Those stated figures beside the ones that the sheet's rows give, with stale lines marked."""
+    return contents.statistics_drift(_status_blocks(spark, tables_dir))
 
 
 def case_export_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from casetally import jobs
 from casetally.plans.queue import analysis, report
 from casetally.plans.queue.variants import variant_list, variant_rows
 from casetally.sources.inputs import Warehouse
+from casetally.sources.review_sheets import METRICS
 from casetally.sources.tables import read_tables
 from casetally.workspace import fresh_folder
 
@@ -23,6 +24,12 @@ def queue_variant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return variant_rows(Warehouse(spark, tables_dir).review_queue())
 
 
+def queue_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per variant and metric, the mean and the exact TP90 and TP99. Writes no report."""
+    queue = Warehouse(spark, tables_dir).review_queue()
+    return report.statistics(variant_rows(queue, list(METRICS)), variant_list(queue))
+
+
 def queue_processing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per variant, the mean days from a case's creation to its transfer."""
     queue = Warehouse(spark, tables_dir).review_queue()

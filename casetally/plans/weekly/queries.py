@@ -29,6 +29,11 @@ def regional_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.regional_cases(*read_tables(spark, tables_dir, *_TABLES))
 
 
+def invalid_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regional cases that an advisor found invalid, to go through with their requesters."""
+    return review.invalid_cases(regional_cases(spark, tables_dir))
+
+
 def kept_resolutions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resolutions that count for the weekly review."""
     return review.kept_resolutions(*read_tables(spark, tables_dir, "resolutions", "allow_lists"))

@@ -55,6 +55,11 @@ def regional_cases(
     )
 
 
+def invalid_cases(regional: DataFrame) -> DataFrame:
+    """The regional cases that should not have been raised."""
+    return regional.where("is_invalid").drop("is_invalid")
+
+
 def kept_resolutions(resolutions: DataFrame, allow_lists: DataFrame) -> DataFrame:
     """The resolutions that count, trimmed: in a reported category and with a named supervisor."""
     reported = _listed(resolutions, trimmed("category"), allow_lists, "resolution_category")
@@ -147,7 +152,7 @@ def publish(
 
     report.write_all(
         {
-            "Invalid_Cases": partial(regional.where, "is_invalid"),
+            "Invalid_Cases": partial(invalid_cases, regional),
             "Case_Agg": partial(positive, "case_count"),
             "Invalid_Agg": partial(positive, "invalid_case_count"),
             "Resolve_Agg": partial(positive, "resolve_count"),

@@ -5,18 +5,21 @@ split. A line starts inside a quoted field if an odd number of quotes comes befo
 running count tells which lines belong together.
 """
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
-from casetally.functions.csv_text import is_strict_record, split_fields
+from casetally.functions.csv_text import (
+    is_strict_record,
+    quotes_closed,
+    split_fields,
+    split_records,
+)
 from casetally.operators.ordered import look_back
 from casetally.sources import filesystem
 from casetally.workspace import checkpoint
 
-log = logging.getLogger(__name__)
+_FILE_ORDER = ("split", "place")
 
 
 def read_csv(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:
@@ -37,26 +40,27 @@ def read_csv(spark: SparkSession, path: str) -> tuple[list[str | None], DataFram
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    lines = _numbered_lines(spark, path)
-    starts_inside, ends_inside = F.expr("odd_before % 2 = 1"), F.expr("(odd_before + odd) % 2 = 1")
-    completed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
+    lines = _numbered(_lines(spark, path))
     garbled, irregular, unclosed = lines.select(
         F.count_if(~F.is_valid_utf8("value")),
-        F.count_if(~is_strict_record(completed)),
-        F.sum("odd") % 2,
+        F.count_if(~is_strict_record(_with_quotes_completed())),
+        F.sum("turns") % 2,
     ).first()
     if garbled:
         raise InputError(f"{path}: invalid UTF-8")
     if irregular:
-        log.warning("%s has quotes outside quoted fields, so it cannot be read in parallel", path)
-        return _records_in_sequence(spark, path)
+        lines = _numbered(_allowing_stray_quotes(lines))
+        several_records = F.size(split_records(_with_quotes_completed())) > 1
+        unsplit, unclosed = lines.select(F.count_if(several_records), F.sum("turns") % 2).first()
+        if unsplit:
+            raise InputError(f"{path}: lines must end in LF or CRLF")
     if unclosed:
         raise InputError(f"{path}: unclosed quote")
 
-    broken = starts_inside | ends_inside
+    broken = F.expr("turns_before % 2 = 1 OR turns = 1")
     mended = (
         lines.where(broken)
-        .groupBy(F.expr("odd_before DIV 2"))
+        .groupBy(F.expr("turns_before DIV 2"))
         .agg(F.sort_array(F.collect_list(F.struct("row_no", "value"))).alias("parts"))
         .selectExpr("parts[0].row_no AS row_no", r"array_join(parts.value, '\n') AS value")
     )
@@ -64,19 +68,43 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return whole.unionByName(mended).select("row_no", split_fields("value").alias("fields"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, whether it has an ``odd`` number of quotes, and how many such lines precede it."""
-    lines = spark.read.text(filesystem.literal(path), lineSep="\n").selectExpr(
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line, with ``turns`` 1 if it leads into or out of a quoted field, by its quote count."""
+    return spark.read.text(filesystem.literal(path), lineSep="\n").selectExpr(
         "value",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS turns""",
     )
-    totals = {"row_no": F.lit(1), "odd_before": "odd"}
-    return look_back(lines, [], ["split", "place"], totals=totals)
 
 
-def _records_in_sequence(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.csv(filesystem.literal(path), escape='"', multiLine=True)
-    numbered = rows.selectExpr("monotonically_increasing_id() AS row_no", "array(*) AS fields")
-    return numbered.repartition("row_no")
+def _numbered(lines: DataFrame) -> DataFrame:
+    return look_back(lines, [], _FILE_ORDER, totals={"row_no": F.lit(1), "turns_before": "turns"})
+
+
+def _with_quotes_completed() -> Column:
+    """A line with the quotes added that its first and last field have on other lines."""
+    opening = F.when(F.expr("turns_before % 2 = 1"), '"')
+    closing = F.when(F.expr("(turns_before + turns) % 2 = 1"), '"')
+    return F.concat_ws("", opening, "value", closing)
+
+
+def _allowing_stray_quotes(lines: DataFrame) -> DataFrame:
+    """Correct ``turns`` in a file in which quotes are also plain text, as in ``5" pipe``.
+
+    Each line is read both ways, from outside and from inside a quoted field. Where both end
+    alike, the line settles the state whatever came before. Any other line keeps or swaps it.
+    """
+    read_both_ways = lines.withColumns(
+        {
+            "from_outside": ~quotes_closed("value"),
+            "from_inside": ~quotes_closed(F.concat(F.lit('"'), "value")),
+        }
+    )
+    swaps = F.expr("int(from_outside AND NOT from_inside)")
+    counted = look_back(read_both_ways, [], _FILE_ORDER, totals={"swaps": swaps})
+    settled = F.expr("IF(from_outside = from_inside, int(from_outside) + swaps, NULL)")
+    starts_inside = "(coalesce(settled, 0) + swaps) % 2 = 1"
+    return look_back(counted, [], _FILE_ORDER, latest={"settled": settled}).selectExpr(
+        "value", *_FILE_ORDER, f"int(IF({starts_inside}, NOT from_inside, from_outside)) AS turns"
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.errors import InputError
 from casetally.operators.columns import markers_to_null
+from casetally.operators.inference import with_inferred_types
 from casetally.sources import filesystem
 from casetally.sources.csv_files import read_csv
 from casetally.sources.drops import scan_drop_folders
@@ -26,20 +27,22 @@ def newest_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> files
     return newest
 
 
-def read_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> DataFrame:
+def read_export(
+    spark: SparkSession, data_dir: str, kind: ExportKind, infer_types: bool = False
+) -> DataFrame:
     """The newest export of a kind, from CSV or from the first tab of a workbook.
 
     ``row_no`` rises in file order. All other columns are text, so ids keep their leading zeros,
     and empty fields and null markers are null. Known headers become our column names; any other
-    column passes through under its trimmed header.
+    column passes through under its trimmed header, with ``infer_types`` in its narrowest type.
     """
     path = newest_export(spark, data_dir, kind).path
     header, records = (_read_first_tab if path.endswith(".xlsx") else read_csv)(spark, path)
-    fields = [
-        F.get("fields", place).alias(name)
-        for place, name in _column_names(header, kind.headers).items()
-    ]
-    return markers_to_null(records.select("row_no", *fields))
+    names = _column_names(header, kind.headers)
+    fields = [F.get("fields", place).alias(name) for place, name in names.items()]
+    table = markers_to_null(records.select("row_no", *fields))
+    others = [name for name in names.values() if name not in kind.headers]
+    return with_inferred_types(table, others) if infer_types else table
 
 
 def _read_first_tab(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:

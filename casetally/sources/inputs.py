@@ -17,22 +17,26 @@ from casetally.workspace import checkpoint
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """A folder into which CSV files and workbooks are exported. The newest of each kind counts."""
+    """A folder into which CSV files and workbooks are exported. The newest of each kind counts.
+
+    Columns that no report knows pass through as text or, with ``infer_types``, as what they hold.
+    """
 
     spark: SparkSession
     folder: str
+    infer_types: bool = False
 
     def cases(self) -> DataFrame:
         """The newest case export."""
-        return read_export(self.spark, self.folder, CASES)
+        return read_export(self.spark, self.folder, CASES, self.infer_types)
 
     def resolutions(self) -> DataFrame:
         """The newest resolution export."""
-        return read_export(self.spark, self.folder, RESOLUTIONS)
+        return read_export(self.spark, self.folder, RESOLUTIONS, self.infer_types)
 
     def enriched_cases(self) -> DataFrame:
         """The newest table of any name or format, taken to hold enriched cases."""
-        return read_export(self.spark, self.folder, ENRICHED_CASES)
+        return read_export(self.spark, self.folder, ENRICHED_CASES, self.infer_types)
 
     def review_queue(self) -> ReviewQueue:
         """The newest review workbook, which must have all three status sheets."""

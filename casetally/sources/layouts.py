@@ -56,6 +56,12 @@ RESOLUTION_HEADERS = {
     "supervisor": "Supervisor",
     "category": "Category",
 }
+# Only some teams' resolution exports have these.
+RESOLUTION_MEASURES = {
+    "touches": "Touches",
+    "handle_minutes": "Handle Minutes",
+    "reopened": "Reopened",
+}
 
 CASES = ExportKind("cases", "case_data_", (".csv",), CASE_HEADERS)
 RESOLUTIONS = ExportKind("resolutions", "resolution_data_", (".csv",), RESOLUTION_HEADERS)

@@ -14,7 +14,6 @@ from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import first_per_key, lookup
 from casetally.sources.layouts import QUEUE
 from casetally.sources.workbooks import cell_as_field, cell_text, data_rows, open_workbooks
-from casetally.workspace import checkpoint
 
 # The tabs of a review export, in the order in which a case passes through them.
 STATUS_SHEETS = ("Unassigned Cases", "Unresolved Cases", "Resolved Cases")
@@ -142,10 +141,10 @@ def stated_statistics(blocks: DataFrame) -> DataFrame:
     """The lines of the Average / TP90 / TP99 block that a status sheet shows beside its data.
 
     The block hangs from the first cell that says "Average" and has "TP" to its right. It goes on
-    for as long as the column to the left names a metric.
+    for as long as the column to the left names a metric. ``blocks`` is read twice.
     """
     sheet = ["file_id", "sheet"]
-    rows = checkpoint(blocks.select(*sheet, F.inline("rows")))
+    rows = blocks.select(*sheet, F.inline("rows"))
 
     def cell(column_index: Column) -> Column:
         return F.try_element_at("cells", column_index)
