@@ -53,7 +53,7 @@ def epoch_micros(time: ColumnOrName) -> Column:
 
 
 def time_slot(time: ColumnOrName, length_micros: int) -> Column:
-    """The number of the slot that a time falls in, when all time is cut into slots of one length."""
+    """The number of the slot that a time falls in, with all time cut into equal slots."""
     since_year_one = epoch_micros(time) + date(1970, 1, 1).toordinal() * MICROS_PER_DAY
     return F.call_function("div", since_year_one, F.lit(length_micros))
 

@@ -1,7 +1,5 @@
 """Cleaning of exported text: padding, letter case and the spellings of "no value"."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ NULL_MARKERS = (
 SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 WORD_CLASS = r"[\p{L}\p{N}_]"
 
-_MARKER_OR_EMPTY = "|".join([*map(re.escape, NULL_MARKERS), ""])
+_MARKERS_AND_EMPTY = f"array{(*NULL_MARKERS, '')}"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -32,7 +30,13 @@ def as_column(value: ColumnOrName) -> Column:
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return stripped
+    # Nearly all values begin and end in visible ASCII, which is several times quicker to see.
+    last_byte = f"substr(binary({text}), -1)"
+    plain = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.coalesce(F.expr(f"IF({plain}, {text}, NULL)"), stripped)
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -52,12 +56,12 @@ def matches_when_trimmed(text: ColumnOrName, pattern: str) -> Column:
 
 def marker_to_null(text: ColumnOrName) -> Column:
     """Null in place of the empty text and the null markers. Padded markers are ordinary text."""
-    return F.when(~F.rlike(text, F.lit(rf"^(?:{_MARKER_OR_EMPTY})\z")), as_column(text))
+    return F.when(_has_value(text), as_column(text))
 
 
 def is_present(text: ColumnOrName) -> Column:
     """Whether the trimmed text is neither empty nor a null marker; null for null."""
-    return ~matches_when_trimmed(text, _MARKER_OR_EMPTY)
+    return _has_value(trimmed(text))
 
 
 def clean_id(text: ColumnOrName) -> Column:
@@ -68,3 +72,7 @@ def clean_id(text: ColumnOrName) -> Column:
 def clean_login(text: ColumnOrName) -> Column:
     """A login without padding and in lower case, or null if it is missing."""
     return F.when(is_present(text), folded(text))
+
+
+def _has_value(text: ColumnOrName) -> Column:
+    return ~F.array_contains(F.expr(_MARKERS_AND_EMPTY), as_column(text))

@@ -51,7 +51,8 @@ def predict_close_times(queue: ReviewQueue, cutoff: date) -> DataFrame:
 
 
 def _examples(queue: ReviewQueue, cutoff: date) -> DataFrame:
-    actual_time = F.expr(f"IF(sheet = '{RESOLVED_SHEET}' AND time_to_close >= 0, time_to_close, NULL)")
+    closed = F.col("sheet") == RESOLVED_SHEET
+    actual_time = F.when(closed & (F.col("time_to_close") >= 0), F.col("time_to_close"))
     # Where the stated wait is unusable, the two dates tell much the same.
     by_dates = elapsed("created_at", "transferred_at", MICROS_PER_DAY)
     waits = [F.when(wait >= 0, wait) for wait in (F.col("transfer_to_review"), by_dates)]

@@ -43,7 +43,7 @@ def score_invalid_risk(cases: DataFrame, cutoff: date) -> DataFrame:
         family="binomial",
         regParam=_PRIOR_ROWS / training_rows,
         standardization=False,
-        maxIter=30,
+        maxIter=15,
         tol=1e-4,
     )
     # Six places hide the noise from the order in which tasks add up their gradients.

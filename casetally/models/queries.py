@@ -11,7 +11,7 @@ from casetally.models.invalid_risk import score_invalid_risk
 from casetally.models.topics import comment_topics
 from casetally.plans.cases.enrichment import enrich_exact
 from casetally.sources.inputs import Warehouse
-from casetally.sources.tables import read_table, read_tables
+from casetally.sources.tables import read_spread, read_table, read_tables
 
 # Rows from before this day train the models; later ones show how good they are.
 TRAINING_CUTOFF = date(2026, 12, 1)
@@ -21,14 +21,15 @@ def learned_comment_tags(
     spark: SparkSession, tables_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """A suggested tag for every comment that the rules leave unclassified."""
-    return suggest_tags(*read_tables(spark, tables_dir, "comment_reviews", "cases"), cutoff)
+    reviews = read_table(spark, tables_dir, "comment_reviews")
+    return suggest_tags(reviews, read_spread(spark, tables_dir, "cases"), cutoff)
 
 
 def learned_invalid_risk(
     spark: SparkSession, tables_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The probability that each new case will be found invalid, for triage."""
-    return score_invalid_risk(read_table(spark, tables_dir, "cases"), cutoff)
+    return score_invalid_risk(read_spread(spark, tables_dir, "cases"), cutoff)
 
 
 def learned_category_fallback(
@@ -48,4 +49,4 @@ def learned_close_time(
 
 def other_comment_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recurring themes in the comments that match no tag, as proposals for new standard tags."""
-    return comment_topics(read_table(spark, tables_dir, "cases"))
+    return comment_topics(read_spread(spark, tables_dir, "cases"))

@@ -28,7 +28,8 @@ def comment_topics(cases: DataFrame, topics: int = 24, seed: int = 7) -> DataFra
     inside = uses.groupBy("topic", "word").agg(F.sum("uses").alias("inside"))
     overall = uses.groupBy("word").agg(F.sum("uses").alias("overall"))
     # A typical word is frequent in its theme and rare outside it.
-    typical = _best(lookup(inside, overall, ["word"]), "word", F.expr("inside / overall * inside"), 5)
+    typicality = F.expr("inside / overall * inside")
+    typical = _best(lookup(inside, overall, ["word"]), "word", typicality, 5)
     examples = _best(assigned, "example", F.col("uses"), 3)
 
     total = assigned.select(F.sum("uses")).scalar()

@@ -1,4 +1,4 @@
-"""First-match lookups and aligned counts that hold up when one key has much of the data."""
+"""Lookups, first matches and aligned counts that hold up when one key has much of the data."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import ColumnOrName, as_column
+from casetally.operators.columns import computed_once
+from casetally.operators.skew import KeyLoad, measure_keys
 
+Keys = Sequence[str] | Mapping[str, ColumnOrName]
+
+# The most that is ever broadcast on request: rows of a few columns, and 8-byte hashes.
 BROADCAST_ROWS = 200_000
+BROADCAST_HASHES = 1_000_000
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -22,26 +28,49 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> Da
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str] | Mapping[str, ColumnOrName],
-    how: str = "left",
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", salt_by: str | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, or a few. Null matches null.
 
     ``on`` names key columns of both sides, or maps the table's keys to expressions over
     ``rows``. The result has the columns of ``rows`` and the table's other columns.
 
-    A null-safe key makes Spark shuffle both sides right below the join, even where the table has
-    just been grouped by that key. In that shape adaptive execution splits the partition of a hot
-    key over many tasks, or broadcasts the table once it has measured it to be small.
+    Where one key may hold much of ``rows``, ``salt_by`` names a column that tells its rows apart.
+    The keys, which must have the same types on both sides, are then counted first. A hot key's
+    rows are dealt out over many tasks, each of which gets a copy of the key's table row.
+
+    Salted or not, a null-safe key makes Spark shuffle both sides right below the join. In that
+    shape adaptive execution can split an oversized partition, or broadcast a table that it has
+    measured to be small.
     """
-    keys = on if isinstance(on, Mapping) else {name: name for name in on}
-    wanted = {f"_wanted_{name}": as_column(value) for name, value in keys.items()}
-    offered = {name: f"_offered_{name}" for name in keys}
-    equal = F.expr(" AND ".join(f"_wanted_{name} <=> _offered_{name}" for name in keys))
-    joined = rows.withColumns(wanted).join(table.withColumnsRenamed(offered), equal, how)
-    return joined.drop(*wanted, *offered.values())
+    rows, table, keys = _with_keys(rows, table, on)
+    if salt_by:
+        return _salted_join(rows, table, keys, how, measure_keys(rows, keys), salt_by)
+    return _join(rows, table, keys, how)
+
+
+def first_match(rows: DataFrame, table: DataFrame, on: Keys, order: str, salt_by: str) -> DataFrame:
+    """A salted left :func:`lookup` in a table with many rows per key, of which the first counts.
+
+    If ``rows`` are few enough, the hashes of their keys are broadcast, so that table rows which
+    nobody asks for are dropped in the scan. Otherwise all are reduced to one per key.
+    """
+    rows, table, keys = _with_keys(rows, table, on)
+    load = measure_keys(rows, keys)
+    if load.row_count <= BROADCAST_HASHES:
+        asked = F.broadcast(rows.select(F.xxhash64(*keys).alias("_asked")))
+        is_asked = F.xxhash64(*keys) == F.col("_asked")
+        table = computed_once(table, *keys).join(asked, is_asked, "left_semi")
+    return _salted_join(rows, first_per_key(table, keys, order), keys, "left", load, salt_by)
+
+
+def distinct_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that agree with some row of ``wanted``, which is read twice.
+
+    Few keys are broadcast and filter the scan. With many, repeats are merged before the shuffle.
+    """
+    keys = broadcast_if_small(wanted.distinct(), wanted.count())
+    return lookup(rows.distinct(), keys, wanted.columns, "left_semi")
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -65,3 +94,28 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     Meant for checkpoints, whose size Spark does not know when it plans a join.
     """
     return F.broadcast(table) if row_count <= BROADCAST_ROWS else table
+
+
+def _with_keys(rows: DataFrame, table: DataFrame, on: Keys) -> tuple[DataFrame, DataFrame, list]:
+    """Both sides with their keys in columns of the same private names, and those names."""
+    values = on if isinstance(on, Mapping) else {name: name for name in on}
+    names = {name: f"_key_{name}" for name in values}
+    keyed = rows.withColumns({names[name]: as_column(value) for name, value in values.items()})
+    return keyed, table.withColumnsRenamed(names), list(names.values())
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = {key: f"_table{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"{key} <=> {theirs[key]}" for key in keys))
+    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*keys, *theirs.values())
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, load: KeyLoad, salt_by: str
+) -> DataFrame:
+    if not load.pieces:
+        return _join(rows, table, keys, how)
+    # A hashed salt, unlike a random one, sends a row the same way when a lost task is repeated.
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(salt_by), load.piece_count()))
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), load.piece_count() - 1)))
+    return _join(dealt, copied, [*keys, "_piece"], how)

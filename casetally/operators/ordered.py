@@ -1,18 +1,20 @@
 """Window calculations over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here rows are cut into ordered slices of about
-equal size, so a hot group spreads over many of them. Each slice runs its own window, and what
-the earlier slices of a group hand on is joined in from a table with a few rows per slice.
+A plain window sends a whole group to one task, which is fine for all but the hot ones. Those are
+cut into ordered slices of about equal size. Each slice runs its own window, and what the earlier
+slices of a group hand on is joined in from a table with a few rows per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.text import ColumnOrName, as_column
 from casetally.operators.joins import lookup
+from casetally.operators.skew import measure_keys
 from casetally.workspace import checkpoint
 
 
@@ -28,37 +30,26 @@ def look_back(
 
     ``order`` is ascending and must tell the rows of a group apart. ``totals`` maps new names to
     counts to be added up (0 on a group's first row), and ``latest`` to values of which the last
-    non-null one is wanted. Without ``keys`` the whole table is one group.
+    non-null one is wanted. ``df`` is read several times, so pass a scan or a checkpoint.
     """
-    totals, latest = totals or {}, latest or {}
+    carried = _Carried(totals or {}, latest or {})
     sort_keys = {f"_order_{place}": as_column(key) for place, key in enumerate(order)}
-    # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = checkpoint(
-        df.withColumns({"_group": F.xxhash64(F.lit(0), *keys), **sort_keys})
-        .repartitionByRange("_group", *sort_keys)
-        .withColumn("_slice", F.spark_partition_id())
-    )
+    rows = df.withColumns(sort_keys)
+    load = measure_keys(df, keys)
+    if not load.pieces:
+        return rows.withColumns(carried.over(keys, sort_keys)).drop(*sort_keys)
 
-    part = ["_slice", "_group", *keys]
-    earlier = _earlier_rows(part, list(sort_keys))
-    rows = sliced.withColumns(
-        {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in totals.items()}
-        | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in latest.items()}
-    )
-    if sliced.rdd.getNumPartitions() > 1:
-        rows = lookup(rows, F.broadcast(_handed_on(sliced, keys, sort_keys, totals, latest)), part)
-        rows = rows.withColumns(
-            {name: F.expr(f"{name} + coalesce(_handed.{name}, 0)") for name in totals}
-            | {name: F.coalesce(name, f"_handed.{name}") for name in latest}
-        )
-    return rows.drop("_slice", "_group", "_handed", *sort_keys)
+    is_hot = load.is_hot()
+    whole_groups = rows.where(~is_hot).withColumns(carried.over(keys, sort_keys))
+    cut_groups = _in_slices(rows.where(is_hot), keys, list(sort_keys), carried)
+    return whole_groups.unionByName(cut_groups).drop(*sort_keys)
 
 
 def with_position(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "sort_no"
 ) -> DataFrame:
-    """Number the rows of each group from 1, like ``row_number``."""
-    return look_back(df, keys, order, totals={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
+    """Number the rows of each group, or without ``keys`` of the whole table, from 1."""
+    return _one_plus_earlier(df, keys, order, F.lit(1), name)
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -68,8 +59,8 @@ def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> Data
     """
     rows = checkpoint(df)
     ties = rows.groupBy(*keys, value).count()
-    ranks = look_back(ties, keys, [-F.col(value)], totals={name: "count"})
-    return lookup(rows, ranks.select(*keys, value, (F.col(name) + 1).alias(name)), [*keys, value])
+    ranks = _one_plus_earlier(ties, keys, [-F.col(value)], F.col("count"), name)
+    return lookup(rows, ranks.drop("count"), [*keys, value])
 
 
 def week_before(value: str, keys: Sequence[str]) -> Column:
@@ -95,39 +86,59 @@ def split_by_range(df: DataFrame, order: str, parts: int) -> list[DataFrame]:
     return [df.where(test) for test in [key.isNull() | (key <= cuts[0]), *inner, key > cuts[-1]]]
 
 
-def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _one_plus_earlier(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: Column, name: str
+) -> DataFrame:
+    rows = checkpoint(df.withColumn("_table", F.lit(0)))
+    counted = look_back(rows, keys or ["_table"], order, totals={name: count})
+    return counted.withColumn(name, F.col(name) + 1).drop("_table")
 
 
-def _handed_on(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, ColumnOrName],
-    latest: Mapping[str, ColumnOrName],
-) -> DataFrame:
-    """What a group brings into each slice from the slices before, as the struct ``_handed``.
+@dataclass(frozen=True)
+class _Carried:
+    """What rows pass on to the later rows of their group."""
 
-    Only the first and the last group of a slice can reach beyond it. Both tables here therefore
-    have a row or two per shuffle partition whatever the data, and are safe to broadcast.
-    """
-    edges = sliced.groupBy("_slice").agg(F.min("_group").alias("_low"), F.max("_group").alias("_high"))
-    position = F.struct(*order)
-    parts = (
-        sliced.join(F.broadcast(edges), "_slice")
-        .where("_group IN (_low, _high)")
-        .groupBy("_slice", "_group", *keys)
-        .agg(
-            *(F.sum(value).alias(name) for name, value in totals.items()),
-            *(
-                F.max_by(value, F.when(F.isnotnull(value), position)).alias(name)
-                for name, value in latest.items()
-            ),
-        )
-    )
-    earlier = _earlier_rows(["_group", *keys], ["_slice"])
-    handed = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in totals),
-        *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
+    totals: Mapping[str, ColumnOrName]
+    latest: Mapping[str, ColumnOrName]
+
+    def over(self, keys: Sequence[str], order: Iterable[str]) -> dict[str, Column]:
+        """The columns, as plain window functions over the earlier rows."""
+        rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        totals = {n: F.coalesce(F.sum(it).over(rows), F.lit(0)) for n, it in self.totals.items()}
+        latest = {n: F.last(it, ignorenulls=True).over(rows) for n, it in self.latest.items()}
+        return totals | latest
+
+    def summary(self, order: Sequence[str]) -> list[Column]:
+        """The same, as aggregates over all rows."""
+        position = F.struct(*order)
+        totals = [F.sum(it).alias(name) for name, it in self.totals.items()]
+        return totals + [
+            F.max_by(it, F.when(F.isnotnull(it), position)).alias(name)
+            for name, it in self.latest.items()
+        ]
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: _Carried
+) -> DataFrame:
+    # Range bounds come from a sample, so the slices are stored before anything relies on them.
+    sliced = checkpoint(
+        rows.withColumn("_group", F.xxhash64(*keys))
+        .repartitionByRange("_group", *order)
+        .withColumn("_slice", F.spark_partition_id())
+        .drop("_group")
     )
-    return parts.select("_slice", "_group", *keys, handed.alias("_handed"))
+    part = ["_slice", *keys]
+    summaries = sliced.groupBy(*part).agg(*carried.summary(order))
+    across = _Carried({n: n for n in carried.totals}, {n: n for n in carried.latest})
+    handed = F.struct(*(it.alias(name) for name, it in across.over(keys, ["_slice"]).items()))
+    first_slice = F.min("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
+    continued = summaries.select(*part, handed.alias("_handed"), first_slice.alias("_first"))
+    # Only the group at the start of a slice can have begun earlier: one row per shuffle partition.
+    continued = F.broadcast(continued.where("_slice > _first").drop("_first"))
+
+    within = lookup(sliced.withColumns(carried.over(part, order)), continued, part)
+    return within.withColumns(
+        {name: F.expr(f"{name} + coalesce(_handed.{name}, 0)") for name in carried.totals}
+        | {name: F.coalesce(name, f"_handed.{name}") for name in carried.latest}
+    ).drop("_slice", "_handed")

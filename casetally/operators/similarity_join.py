@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.similarity import SLACK, similarity_score
-from casetally.operators.joins import add_up, first_per_key, lookup, stack
+from casetally.operators.joins import add_up, distinct_with_keys, first_per_key, lookup, stack
 from casetally.workspace import checkpoint
 
 
@@ -43,8 +43,7 @@ def best_matches(
     threshold calls for.
     """
     texts = checkpoint(texts)
-    relevant = lookup(entries, texts.select(*keys).distinct(), keys, "left_semi")
-    entries = checkpoint(relevant.distinct())
+    entries = checkpoint(distinct_with_keys(entries, texts.select(*keys)))
     sizes = add_up(
         keys, texts.selectExpr(*keys, "1 AS texts"), entries.selectExpr(*keys, "1 AS entries")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import folded, trimmed
-from casetally.operators.joins import first_per_key, lookup
+from casetally.operators.joins import first_match
 
 
 def match_exact(cases: DataFrame, resolutions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -78,4 +78,4 @@ def _match(
     keyed = cases.drop("resolution_row_no", "cross_check").withColumns(
         {name: trimmed(name) for name in ("case_id", "requester")}
     )
-    return lookup(keyed, first_per_key(work, list(keys), "resolution_row_no"), keys)
+    return first_match(keyed, work, keys, "resolution_row_no", salt_by="row_no")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import MICROS_PER_HOUR, epoch_micros, parse_time
-from casetally.functions.text import clean_id, empty_to_null, folded, trimmed
+from casetally.functions.text import clean_id, empty_to_null, folded, is_present, trimmed
 from casetally.operators.columns import computed_once
-from casetally.operators.joins import lookup, stack
+from casetally.operators.joins import distinct_with_keys, lookup, stack
 from casetally.operators.ordered import look_back, with_rank
 from casetally.operators.similarity_join import best_matches
 from casetally.plans.cases.enrichment import match_exact
 from casetally.settings import SIMILARITY_THRESHOLD
+from casetally.workspace import checkpoint
 
 
 def unmatched_reasons(cases: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -23,23 +24,30 @@ def unmatched_reasons(cases: DataFrame, resolutions: DataFrame) -> DataFrame:
     ``leading_zeros``    its id matches once both sides lose their leading zeros.
     ``no_resolution``    nobody worked on it.
     """
-    work = resolutions.select(trimmed("case_id"), folded("associate")).toDF("case_id", "login")
-    looser_keys = {
-        "letter_case": {"id": F.col("case_id"), "person": F.col("login")},
-        "other_associate": {"id": F.col("case_id")},
-        "leading_zeros": {"id": F.ltrim("case_id", F.lit("0"))},
-    }
-    rows = match_exact(cases, resolutions).where("cross_check IS NULL")
-    rows = rows.withColumn("login", F.lower("requester"))
-    reason = F.when(F.isnotnull("resolution_row_no"), "null_category").when(
-        F.expr("coalesce(case_id, '') = '' OR coalesce(requester, '') = ''"), "missing_key"
+    matched = match_exact(cases.select("row_no", "case_id", "requester"), resolutions)
+    rows = checkpoint(matched.where("cross_check IS NULL"))
+
+    def loosened(df: DataFrame, person: str, *keep: str) -> DataFrame:
+        keyed = df.select(*keep, trimmed("case_id").alias("id"), folded(person).alias("login"))
+        return keyed.withColumn("digits", F.ltrim("id", F.lit("0")))
+
+    # The three looser ways to match, numbered from the closest.
+    clue = ["way", "clue_id", "clue_login"]
+    clues = f"stack(3, 1, id, login, 2, id, '', 3, digits, '') AS ({', '.join(clue)})"
+    asking = loosened(rows, "requester", "row_no")
+    work = distinct_with_keys(loosened(resolutions, "associate"), asking.select("digits"))
+    asked, known = asking.selectExpr("row_no", clues), work.selectExpr(clues).distinct()
+    found = lookup(asked, known, clue, "left_semi", salt_by="row_no")
+    closest = found.groupBy("row_no").agg(F.min("way").alias("way"))
+    return rows.join(closest, "row_no", "left").selectExpr(
+        "row_no",
+        "case_id",
+        "requester",
+        """CASE WHEN resolution_row_no IS NOT NULL THEN 'null_category'
+                WHEN coalesce(case_id, '') = '' OR coalesce(requester, '') = '' THEN 'missing_key'
+                WHEN way IS NULL THEN 'no_resolution'
+                ELSE elt(way, 'letter_case', 'other_associate', 'leading_zeros') END AS reason""",
     )
-    for name, keys in looser_keys.items():
-        known = work.withColumns(keys).select(*keys).distinct().withColumn(name, F.lit(True))
-        rows = lookup(rows, known, keys)
-        reason = reason.when(F.col(name), name)
-    explained = rows.withColumn("reason", reason.otherwise("no_resolution"))
-    return explained.select("row_no", "case_id", "requester", "reason")
 
 
 def mistyped_requesters(
@@ -53,7 +61,8 @@ def mistyped_requesters(
 
     work = logins(resolutions, "associate", "entry")
     raised = logins(cases, "requester", "text").groupBy("case_id", "text").count()
-    unknown = lookup(raised, work.select("entry").distinct(), {"entry": "text"}, "left_anti")
+    known = work.select("entry").distinct()
+    unknown = lookup(raised, known, {"entry": "text"}, "left_anti", salt_by="case_id")
     return best_matches(unknown, work, ["case_id"], threshold).selectExpr(
         "case_id",
         "text AS requester",
@@ -95,16 +104,15 @@ def resolution_lag(cases: DataFrame, resolutions: DataFrame) -> DataFrame:
         "row_no", clean_id("case_id").alias("case_id"), parse_time("case_date").alias("case_time")
     )
     raised = raised.withColumns({"moment": epoch_micros("case_time"), "is_case": F.lit(True)})
-    work = resolutions.where("resolved_at IS NOT NULL").select(
+    work = resolutions.where(is_present("case_id") & F.isnotnull("resolved_at")).select(
         "row_no",
         trimmed("case_id").alias("case_id"),
         "associate",
         epoch_micros("resolved_at").alias("moment"),
         F.lit(False).alias("is_case"),
     )
-    raised_ids = raised.select("case_id").where("case_id IS NOT NULL").distinct()
     timeline = look_back(
-        stack(raised, lookup(work, raised_ids, ["case_id"], "left_semi")),
+        stack(raised, work),
         ["case_id"],
         # Undated cases sort first, so they see no work at all.
         [-F.col("moment"), "is_case", -F.col("row_no")],

@@ -12,6 +12,7 @@ from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import lookup, stack
 from casetally.sources.layouts import CASE_HEADERS
 from casetally.sources.sinks import ReportWriter, Tables
+from casetally.workspace import checkpoint
 
 DEFECTS = ("missing_case_id", "missing_requester", "bad_date")
 
@@ -21,16 +22,16 @@ def validation_flags(cases: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of their text, so that free text is never shuffled.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*CASE_HEADERS)), 256))
-    rows = _with_defects(cases).withColumn("digest", digest)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*CASE_HEADERS)), 256)).alias("digest")
+    flags = ["row_no", *DEFECTS, "accepted"]
+    rows = checkpoint(_with_defects(cases).select(*flags, digest))
     originals = (
-        cases.groupBy(digest.alias("digest"))
+        rows.groupBy("digest")
         .agg(F.min("row_no").alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    return lookup(rows, originals, ["digest"]).selectExpr(
-        "row_no", *DEFECTS, "accepted", "nullif(original, row_no) AS repeat_of"
-    )
+    repeats = lookup(rows, originals, ["digest"], salt_by="row_no")
+    return repeats.selectExpr(*flags, "nullif(original, row_no) AS repeat_of")
 
 
 def split_by_validity(cases: DataFrame, output_dir: str) -> Tables:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import midnight
 from casetally.plans.cases import calendar, enrichment, matching, quality, restatement
-from casetally.sources.tables import read_table, read_tables
+from casetally.sources.tables import read_spread, read_table, read_tables
 from casetally.workspace import fresh_folder
 
 
@@ -58,7 +58,7 @@ def case_validation(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the accepted and the quarantined cases, and return every row's flags."""
-    cases = read_table(spark, tables_dir, "cases")
+    cases = read_spread(spark, tables_dir, "cases")
     quality.split_by_validity(cases, output_dir or fresh_folder(spark, "validation"))
     return quality.validation_flags(cases)
 
@@ -66,7 +66,7 @@ def case_validation(
 def export_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nulls, blanks, markers, padding and spelling variants in every exported text column."""
     names = ("cases", "resolutions", "review_queue")
-    return quality.column_profile({name: read_table(spark, tables_dir, name) for name in names})
+    return quality.column_profile({name: read_spread(spark, tables_dir, name) for name in names})
 
 
 def late_case_restatement(

@@ -1,7 +1,8 @@
 -- The cases' ids and logins in their comparable form, null where missing, and their verdicts.
 WITH present AS (
     SELECT row_no, received_at, gap,
-        CASE WHEN trim(COLUMNS('case_id|requester|skip_manager'), $space) NOT IN list_append($markers, '')
+        CASE WHEN trim(COLUMNS('case_id|requester|skip_manager'), $space)
+                NOT IN list_append($markers, '')
             THEN trim(COLUMNS('case_id|requester|skip_manager'), $space) END
     FROM cases
 )

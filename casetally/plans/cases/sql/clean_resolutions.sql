@@ -1,7 +1,8 @@
 -- The resolutions' ids and logins in their comparable form, null where missing.
 WITH present AS (
     SELECT row_no, resolved_at,
-        CASE WHEN trim(COLUMNS('case_id|associate|supervisor'), $space) NOT IN list_append($markers, '')
+        CASE WHEN trim(COLUMNS('case_id|associate|supervisor'), $space)
+                NOT IN list_append($markers, '')
             THEN trim(COLUMNS('case_id|associate|supervisor'), $space) END
     FROM resolutions
 )

@@ -8,7 +8,7 @@ from casetally.plans.cases.enrichment import enrich_exact
 from casetally.plans.comments import new_tags, report, rule_quality
 from casetally.plans.comments.labels import with_category_group, with_label, with_verdict
 from casetally.sources.inputs import Warehouse
-from casetally.sources.tables import read_table, read_tables
+from casetally.sources.tables import read_spread, read_table, read_tables
 from casetally.workspace import fresh_folder
 
 _GROUPING_TABLES = ("cases", "resolutions", "category_groups")
@@ -24,7 +24,7 @@ def comment_report_job(
 
 def comment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every comment's label, and the rule that gave it."""
-    verdicts = with_verdict(read_table(spark, tables_dir, "cases"))
+    verdicts = with_verdict(read_spread(spark, tables_dir, "cases"))
     return verdicts.select("row_no", "_verdict.label", "_verdict.rule_name")
 
 
@@ -43,24 +43,22 @@ def cleaned_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of cases with each label."""
-    return report.label_counts(with_label(read_table(spark, tables_dir, "cases")))
+    return report.label_counts(with_label(read_spread(spark, tables_dir, "cases")))
 
 
 def labels_by_resolver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels by the advisor who answered."""
-    return report.by_resolver(with_label(read_table(spark, tables_dir, "cases")))
+    return report.by_resolver(with_label(read_spread(spark, tables_dir, "cases")))
 
 
 def labels_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels by direct and by skip-level manager, with totals."""
-    return report.by_manager(with_label(read_table(spark, tables_dir, "cases")), one_row(spark))
+    return report.by_manager(with_label(read_spread(spark, tables_dir, "cases")), one_row(spark))
 
 
 def label_weekly_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each label's share by week and category group, to follow how the help tool is taken up."""
-    cases, resolutions, groups = read_tables(spark, tables_dir, *_GROUPING_TABLES)
-    enriched = enrich_exact(with_label(cases), resolutions)
-    return report.weekly_shares(with_category_group(enriched, groups))
+    return report.weekly_shares(cleaned_comments(spark, tables_dir))
 
 
 def fuzzy_tag_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +68,7 @@ def fuzzy_tag_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How label counts change with the similarity threshold."""
-    return rule_quality.threshold_sweep(read_table(spark, tables_dir, "cases"))
+    return rule_quality.threshold_sweep(read_spread(spark, tables_dir, "cases"))
 
 
 def label_review_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,12 +84,12 @@ def unmapped_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unofficial_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hashtags that advisors use although they are not standard tags."""
-    return new_tags.unofficial_hashtags(read_table(spark, tables_dir, "cases"))
+    return new_tags.unofficial_hashtags(read_spread(spark, tables_dir, "cases"))
 
 
 def hashtag_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spellings of unofficial hashtags, grouped into families."""
-    return new_tags.hashtag_families(read_table(spark, tables_dir, "cases"))
+    return new_tags.hashtag_families(read_spread(spark, tables_dir, "cases"))
 
 
 def approx_frequent_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

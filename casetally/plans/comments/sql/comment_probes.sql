@@ -2,7 +2,8 @@
 -- uses: report_labels
 WITH tidied AS (
     SELECT comment, regexp_replace(coalesce(trim(comment, $space), ''), '#+', '#', 'g') AS tidy
-    FROM (SELECT advisor_comments AS comment FROM cases UNION SELECT comment_text FROM comment_reviews)
+    FROM (SELECT advisor_comments AS comment FROM cases
+          UNION SELECT comment_text FROM comment_reviews)
 ), cut AS (
     SELECT *, list_distinct([
         piece FOR piece IN regexp_split_to_array(lower(tidy), '[' || $space || ']{2,}')

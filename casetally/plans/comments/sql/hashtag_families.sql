@@ -13,5 +13,6 @@ WITH RECURSIVE patterns AS (
 )
 SELECT h.hashtag, h.row_count, first(member ORDER BY m.row_count DESC, member) AS family,
     count(*) AS family_size, sum(m.row_count)::BIGINT AS family_uses
-FROM unofficial_hashtags h JOIN related USING (hashtag) JOIN unofficial_hashtags m ON m.hashtag = member
+FROM unofficial_hashtags h JOIN related USING (hashtag)
+JOIN unofficial_hashtags m ON m.hashtag = member
 GROUP BY 1, 2

@@ -11,8 +11,9 @@ WITH parents AS (
     ) AS case_count
     FROM parents, report_labels r
 )
-SELECT *, printf('%.2f%%', case_count / greatest(sum(case_count) OVER (PARTITION BY group_no), 1) * 100)
-    AS contribution
+SELECT *,
+    printf('%.2f%%', case_count / greatest(sum(case_count) OVER (PARTITION BY group_no), 1) * 100)
+        AS contribution
 FROM lines
 UNION ALL
 SELECT group_name, group_no, 0, group_name, sum(case_count)::BIGINT, '' FROM lines GROUP BY 1, 2

@@ -3,8 +3,8 @@
 WITH shares AS (
     SELECT week_start, category_group, r.label, count(*) FILTER (c.label = r.label) AS case_count,
         case_count / count(*) AS share
-    FROM comment_labels c JOIN case_category_groups USING (row_no) JOIN case_calendar USING (row_no),
-        report_labels r
+    FROM comment_labels c JOIN case_category_groups USING (row_no)
+    JOIN case_calendar USING (row_no), report_labels r
     WHERE week_start IS NOT NULL
     GROUP BY 1, 2, 3
 )

@@ -155,9 +155,9 @@ def statistics_drift(status_blocks: DataFrame, tolerance: float = 0.01) -> DataF
     figures = ("average", "tp90", "tp99")
     stated = stated_statistics(blocks).withColumnsRenamed({n: f"stated_{n}" for n in figures})
     both = stated.withColumn("name", F.lower("metric")).join(computed, [*sheet, "name"], "left")
-    agrees = " AND ".join(f"(abs(stated_{n} - {n}) < {tolerance + 1e-9}D) <=> true" for n in figures)
+    agrees = " AND ".join(f"abs(stated_{n} - {n}) < {tolerance + 1e-9}D" for n in figures)
     return both.select(
         *stated.columns,
         F.expr("coalesce(value_count, 0) AS value_count"),
         *(two_places(name).alias(name) for name in figures),
-    ).withColumn("is_stale", ~F.expr(agrees))
+    ).withColumn("is_stale", ~F.expr(agrees).eqNullSafe(True))

@@ -8,6 +8,7 @@ from casetally.functions.text import clean_id, clean_login
 from casetally.operators.columns import computed_once
 from casetally.operators.joins import stack
 from casetally.operators.ordered import look_back
+from casetally.workspace import checkpoint
 
 _IN_TIME = ("resolved_at", "row_no")
 
@@ -28,10 +29,10 @@ def supervisor_periods(resolutions: DataFrame) -> DataFrame:
     )
     changes = stack(
         rows.where("NOT supervisor <=> before").drop("before", "row_no"),
-        rows.groupBy("associate").agg(F.count("*").alias("position")),
+        work.groupBy("associate").agg(F.count("*").alias("position")),
     )
     periods = look_back(
-        changes,
+        checkpoint(changes),
         ["associate"],
         ["position"],
         totals={"period_no": F.lit(1)},

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.plans.org import coaching, movements, reach, reporting_lines
 from casetally.sources.sinks import write_table
-from casetally.sources.tables import read_table, read_tables
+from casetally.sources.tables import read_spread, read_table, read_tables
 from casetally.workspace import fresh_folder
 
 
 def org_invalid_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invalid rates from the whole organisation down to single requesters, with subtotals."""
-    return coaching.invalid_rollup(read_table(spark, tables_dir, "cases"))
+    return coaching.invalid_rollup(read_spread(spark, tables_dir, "cases"))
 
 
 def top_invalid_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each manager's coaching list: the three people with the most invalid cases."""
-    return coaching.coaching_list(read_table(spark, tables_dir, "cases"))
+    return coaching.coaching_list(read_spread(spark, tables_dir, "cases"))
 
 
 def manager_invalid_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ def close_time_by_label(
     """Mean and TP90 time to close, by the label and category group of the case as first raised."""
     closed = (
         queue.listings.where(F.col("sheet") == RESOLVED_SHEET)
-        .select(trimmed("case_id").alias("case_id"), "time_to_close")
+        .select("row_no", trimmed("case_id").alias("case_id"), "time_to_close")
         .transform(computed_once, "time_to_close")
         .where("time_to_close IS NOT NULL")
     )
@@ -94,10 +94,11 @@ def close_time_by_label(
     labelled = with_label(cases.where(is_present("case_id"))).select(
         trimmed("case_id").alias("case_id"), "row_no", "requester", "requester_skill", "label"
     )
-    first_raised = first_per_key(labelled, ["case_id"], "row_no")
+    first_raised = checkpoint(first_per_key(labelled, ["case_id"], "row_no"))
     described = with_category_group(enrich_exact(first_raised, resolutions), category_groups)
 
     keys = ["category_group", "label"]
-    times = lookup(closed, described.select("case_id", *keys), ["case_id"]).drop("case_id")
-    figures = exact_percentiles(checkpoint(times), keys, "time_to_close", [90])
+    times = lookup(closed, described.select("case_id", *keys), ["case_id"], salt_by="row_no")
+    times = checkpoint(times.select(*keys, "time_to_close"))
+    figures = exact_percentiles(times, keys, "time_to_close", [90])
     return figures.select(*keys, "value_count", "average", "tp90")

@@ -11,5 +11,6 @@ WITH aged AS (
     UNION ALL
     SELECT variant, 'Grand Total', count(row_no), NULL FROM aged GROUP BY variant
 )
-SELECT * EXCLUDE (place), row_number() OVER (PARTITION BY variant ORDER BY place NULLS LAST) AS sort_no
+SELECT * EXCLUDE (place),
+    row_number() OVER (PARTITION BY variant ORDER BY place NULLS LAST) AS sort_no
 FROM lines

@@ -8,4 +8,5 @@ WITH weeks AS (
 )
 SELECT w.*, p.tp90 AS previous_tp90
 FROM weeks w
-LEFT JOIN weeks p ON p.variant = w.variant AND p.metric = w.metric AND p.week_start = w.week_start - 7
+LEFT JOIN weeks p
+    ON p.variant = w.variant AND p.metric = w.metric AND p.week_start = w.week_start - 7

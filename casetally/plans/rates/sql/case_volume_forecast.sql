@@ -1,7 +1,8 @@
 -- Each category's line through the 26 weeks from 2026-07-06, projected over the next four.
 -- uses: enrich_cases_exact, case_calendar
 WITH history AS (
-    SELECT lower(trim(enriched_category, $space)) AS name, (week_start - DATE '2026-07-06') // 7 AS x
+    SELECT lower(trim(enriched_category, $space)) AS name,
+        (week_start - DATE '2026-07-06') // 7 AS x
     FROM enrich_cases_exact JOIN case_calendar USING (row_no)
     WHERE name <> '' AND x BETWEEN 0 AND 25
 ), volumes AS (

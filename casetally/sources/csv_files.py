@@ -72,6 +72,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, with ``turns`` 1 if it leads into or out of a quoted field, by its quote count."""
     return spark.read.text(filesystem.literal(path), lineSep="\n").selectExpr(
         "value",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS turns""",
@@ -79,7 +80,11 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    return look_back(lines, [], _FILE_ORDER, totals={"row_no": F.lit(1), "turns_before": "turns"})
+    return _look_back(lines, totals={"row_no": F.lit(1), "turns_before": "turns"})
+
+
+def _look_back(lines: DataFrame, **carried) -> DataFrame:
+    return checkpoint(look_back(lines, ["file"], _FILE_ORDER, **carried))
 
 
 def _with_quotes_completed() -> Column:
@@ -102,9 +107,12 @@ def _allowing_stray_quotes(lines: DataFrame) -> DataFrame:
         }
     )
     swaps = F.expr("int(from_outside AND NOT from_inside)")
-    counted = look_back(read_both_ways, [], _FILE_ORDER, totals={"swaps": swaps})
+    counted = _look_back(read_both_ways, totals={"swaps": swaps})
     settled = F.expr("IF(from_outside = from_inside, int(from_outside) + swaps, NULL)")
     starts_inside = "(coalesce(settled, 0) + swaps) % 2 = 1"
-    return look_back(counted, [], _FILE_ORDER, latest={"settled": settled}).selectExpr(
-        "value", *_FILE_ORDER, f"int(IF({starts_inside}, NOT from_inside, from_outside)) AS turns"
+    return _look_back(counted, latest={"settled": settled}).selectExpr(
+        "value",
+        "file",
+        *_FILE_ORDER,
+        f"int(IF({starts_inside}, NOT from_inside, from_outside)) AS turns",
     )

@@ -98,7 +98,7 @@ def grid_records(
     """
     wanted = F.array(*map(F.lit, headers.values()))
     layout = {
-        "places": F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1),
+        "places": F.transform(wanted, lambda it: F.array_position("header", it).cast("int") - 1),
         "other_names": F.array_remove(F.array_compact(F.array_except("header", wanted)), ""),
     }
     columns = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(headers)]

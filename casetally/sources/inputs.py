@@ -11,7 +11,7 @@ from casetally.sources.drops import scan_drop_folders
 from casetally.sources.exports import newest_export, read_export
 from casetally.sources.layouts import CASES, ENRICHED_CASES, QUEUE, RESOLUTIONS
 from casetally.sources.review_sheets import ReviewQueue
-from casetally.sources.tables import read_table
+from casetally.sources.tables import read_spread, read_table
 from casetally.workspace import checkpoint
 
 
@@ -65,7 +65,7 @@ class Warehouse:
 
     def review_queue(self) -> ReviewQueue:
         """The listings of the review queue."""
-        return review_sheets.table_queue(read_table(self.spark, self.folder, "review_queue"))
+        return review_sheets.table_queue(read_spread(self.spark, self.folder, "review_queue"))
 
 
 Inputs = ExportFolder | Warehouse

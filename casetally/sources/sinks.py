@@ -61,10 +61,13 @@ def side_by_side(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
     """Run independent Spark jobs at the same time, so that small ones leave no cores idle."""
+
+    def in_job_group(step: Callable[[], Result]) -> Callable[[], Result]:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        return inheritable_thread_target(spark)(step)
+
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        running = {name: pool.submit(in_job_group(step)) for name, step in steps.items()}
     return {name: future.result() for name, future in running.items()}
 
 
@@ -95,4 +98,5 @@ class ReportWriter:
         def build_and_write(name: str) -> DataFrame:
             return self.write(name, builders[name]())
 
-        return side_by_side(self._spark, {name: partial(build_and_write, name) for name in builders})
+        steps = {name: partial(build_and_write, name) for name in builders}
+        return side_by_side(self._spark, steps)

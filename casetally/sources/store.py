@@ -23,11 +23,13 @@ from casetally.sources.sinks import Tables, read_like, side_by_side
 class Keyed:
     """A table in which a row replaces the one with the same key from an earlier batch.
 
-    A key is gone once its latest row fails the SQL condition ``live``.
+    With ``first_by``, the row with the lowest value of that SQL expression counts instead,
+    whichever batch brought it. A key is gone if the row that counts fails the condition ``live``.
     """
 
     keys: Sequence[str]
     live: str = "true"
+    first_by: str = "-_batch"
 
 
 class Store:
@@ -72,13 +74,17 @@ class Store:
         rows = self._merged(name, rows) if name in self._keyed else rows.drop("_batch")
         return rows if like is None else rows.select(*like.columns)
 
+    def versions(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows of a keyed table and some that they have replaced: a plain scan, no shuffle."""
+        return self._versions(name).select(*like.columns) if self.batch_count else like.limit(0)
+
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the stored rows of a keyed table that have the same keys."""
         return rows.unionByName(self.read(name, rows.select(*self._keyed[name].keys), rows))
 
     def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is not in a stored table yet."""
-        return rows.join(self.read(name), key, "left_anti") if self.batch_count else rows
+        return rows.join(self._versions(name), key, "left_anti") if self.batch_count else rows
 
     @contextmanager
     def batch(self) -> Iterator[None]:
@@ -129,5 +135,5 @@ class Store:
 
     def _merged(self, name: str, versions: DataFrame) -> DataFrame:
         table = self._keyed[name]
-        latest = first_per_key(versions, table.keys, -F.col("_batch")).where(table.live)
+        latest = first_per_key(versions, table.keys, F.expr(table.first_by)).where(table.live)
         return latest.select(*versions.drop("_batch").columns)

@@ -1,10 +1,14 @@
 """The warehouse tables: one Parquet dataset named ``<table>.parquet`` each, in one folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.errors import InputError
 from casetally.sources import filesystem
 
+_BYTES_WORTH_A_CORE = 2 * 2**20
+
 
 def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
     """Whether the folder holds a table of that name."""
@@ -23,13 +27,23 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
     return [read_table(spark, tables_dir, name) for name in names]
 
 
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One table, ready for costly work on each row. See :func:`spread`."""
+    return spread(read_table(spark, tables_dir, name))
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on a table that is stored in only a few files.
+    """Give idle cores a part of a table that is stored in only a few files, for costly row work.
 
-    A table with at least as many files as there are cores is left alone.
+    A table that is tiny, or has at least as many files as there are cores, is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    spark, paths = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return df
+    size = sum(file.size for path in paths for file in filesystem.list_folder(spark, unquote(path)))
+    parts = min(cores, size // _BYTES_WORTH_A_CORE)
+    return df.repartition(parts) if parts > len(paths) else df
 
 
 def _table_path(tables_dir: str, name: str) -> str:

@@ -16,7 +16,9 @@ from casetally.sources.xlsx import DAMAGE, read_tabs
 
 BLOCK_ROWS = 2_000
 
-_CELL = pa.struct({"cell_type": pa.string(), "text_value": pa.string(), "number_value": pa.float64()})
+_CELL = pa.struct(
+    {"cell_type": pa.string(), "text_value": pa.string(), "number_value": pa.float64()}
+)
 _CELLS = pa.map_(pa.int64(), _CELL)
 _BLOCK = pa.struct(
     {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_time, time_slot
 from casetally.functions.text import clean_id, folded, is_present, trimmed
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.joins import lookup, stack
+from casetally.operators.joins import distinct_with_keys, lookup, stack
 from casetally.sources.store import Keyed
 from casetally.streaming.live_table import LiveTable
 from casetally.workspace import checkpoint
@@ -92,15 +92,17 @@ class OverdueCases(LiveTable):
         cases = batch.where("row_no IS NOT NULL AND time IS NOT NULL")
         done = batch.where("row_no IS NULL").selectExpr("*", "time AS earliest", "time AS latest")
         new_work = store.write("work", _spans(done))
-        clock = stack(new_work, store.read("work", like=new_work)).select(F.max("latest")).scalar()
+        work = stack(new_work, store.read("work", like=new_work))
+        clock = work.select(F.max("latest")).scalar()
 
-        # Watched cases have met all earlier work already, so only new cases need to see it.
-        work = _spans(stack(new_work, store.read("work", cases.select("case_id"), like=new_work)))
         unwatched = cases.withColumn("status", F.lit("answered"))
-        rows = stack(store.read("watched", like=unwatched), unwatched)
-        keys = ["case_id", "slot"]
-        rows = lookup(rows, work.select(*keys, "latest"), keys)
-        rows = lookup(rows, work.selectExpr("case_id", "slot - 1 AS slot", "earliest"), keys)
+        rows = checkpoint(stack(store.read("watched", like=unwatched), unwatched))
+        # For each slot: the last work in it, and the first work in the slot after it.
+        around = distinct_with_keys(work, rows.select("case_id")).selectExpr(
+            "case_id",
+            "stack(2, slot, NULL, latest, slot - 1, earliest, NULL) AS (slot, earliest, latest)",
+        )
+        rows = lookup(rows, _spans(around), ["case_id", "slot"], salt_by="row_no")
 
         due_at = F.expr(f"time + INTERVAL {self.days} DAYS")
         in_time = F.expr("latest >= time") | (F.col("earliest") <= due_at)

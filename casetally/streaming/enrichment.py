@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import folded, trimmed
-from casetally.operators.joins import first_per_key, lookup, stack
+from casetally.operators.joins import first_match, first_per_key, lookup, stack
 from casetally.plans.cases.enrichment import category_of_match
 from casetally.sources.store import Keyed
 from casetally.streaming.live_table import LiveTable
@@ -16,11 +16,14 @@ class CaseEnrichment(LiveTable):
     """Every case with its category by the weekly review's rule, corrected as resolutions arrive.
 
     A stream-to-stream join cannot take back a row when an earlier resolution turns up. So the
-    first resolution of each case and login is kept in a table, and a batch rewrites its own
-    cases and the stored ones for whose pair it brought a resolution.
+    first resolution of each case and login is kept in a table, and a batch writes its own cases
+    and the stored ones for which it brought an earlier match.
     """
 
-    keyed = {"first_resolutions": Keyed(_PAIR), "enriched": Keyed(["row_no"])}
+    keyed = {
+        "first_resolutions": Keyed(_PAIR, first_by="resolution_row_no"),
+        "enriched": Keyed(["row_no"], first_by="(resolution_row_no IS NULL, resolution_row_no)"),
+    }
 
     def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
         both = stack(
@@ -38,20 +41,19 @@ class CaseEnrichment(LiveTable):
         store = self.store
         cases = batch.where(F.isnotnull("row_no")).drop("resolution_row_no", "cross_check")
         work = batch.where(F.isnull("row_no")).drop("row_no", "requester_skill")
-        updated = store.write(
-            "first_resolutions", _first(store.with_stored("first_resolutions", work))
-        )
+        arrived = store.write("first_resolutions", first_per_key(work, _PAIR, "resolution_row_no"))
+
+        known = stack(arrived, store.versions("first_resolutions", like=arrived))
+        new = first_match(cases, known, _PAIR, "resolution_row_no", salt_by="row_no")
+
+        stored = store.versions("enriched", like=new.drop("cross_check"))
+        stored = stored.withColumnRenamed("resolution_row_no", "so_far")
+        rematched = lookup(stored, arrived, _PAIR, "inner", salt_by="row_no")
+        corrected = rematched.where("so_far IS NULL OR resolution_row_no < so_far").drop("so_far")
 
-        affected = stack(store.read("enriched", updated.select(*_PAIR), like=cases), cases)
-        known = store.read("first_resolutions", cases.select(*_PAIR), like=updated)
-        matched = lookup(affected, _first(stack(updated, known)), _PAIR)
-        enriched = matched.withColumn("enriched_category", category_of_match())
+        enriched = stack(corrected, new).withColumn("enriched_category", category_of_match())
         store.write("enriched", enriched.drop("cross_check"))
 
     def result(self) -> DataFrame:
         enriched = self.store.read("enriched")
         return enriched.select("row_no", "resolution_row_no", "enriched_category")
-
-
-def _first(resolutions: DataFrame) -> DataFrame:
-    return first_per_key(resolutions, _PAIR, "resolution_row_no")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from casetally.operators.skew import MIN_ROWS_SETTING
 from casetally.session import build_session
 from tests.support.compare import spark_settings
 from tests.support.odd_tables import odd_tables, write_tables
@@ -17,7 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -27,10 +28,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plans for small inputs as for large ones: many partitions, and no automatic broadcasts."""
+    """Plans for small inputs as for large ones: many tasks, hot keys split, no broadcasts."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        MIN_ROWS_SETTING: "1",
     }
     with spark_settings(spark, settings):
         yield

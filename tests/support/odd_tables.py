@@ -53,6 +53,7 @@ _IDS = ["007", "007", "007", " 007\t", "7", "000", "a|b", *map(str, range(100, 1
 _PEOPLE = ["ann", "ann", "ann", "ANN", "bob\xa0", "bob", "Zoë", "ZOË", "cy", "kimberley12"]
 _BOSSES = ["ann", "bob", "Dee", "dee ", "eve", "Grand Total", "cy"]
 _CATEGORIES = ["Trace", "Trace", "Trace ", "trace", "Trase", "Claim", "Dock", "Rivière", "Other"]
+_VERDICTS = ["Invalid Andon", " Invalid Andon", "invalid andon", "Process", "", None]
 _DATES = [
     "2026-11-01 01:30:00", "2026-03-08T2:30", " 2026-12-28 ", "1/3/2027 9:05", "2027-01-04",
     "11/24/2026 23:59:59", "2026-11-17 10:00", "1970-01-01", "31/12/2026", "2026-02-29",
@@ -126,7 +127,7 @@ def _case(rng):
         "requester_supervisor": rng.choice([*_BOSSES, "flo", *_MISSING]),
         "skip_manager": rng.choice(["eve", "EVE", "gil", None, ""]),
         "resolver": rng.choice(["adv1", "ADV2 ", "adv2", "adv3", None, " "]),
-        "gap": rng.choice(["Invalid Andon", " Invalid Andon", "invalid andon", "Process", "", None]),
+        "gap": rng.choice(_VERDICTS),
         "site": rng.choice(["North", " north", "a/b", "Drûm", "x=%41", "Unknown", "12", *_MISSING]),
         "case_date": rng.choice(_DATES),
         "question": rng.choice(['why, "really"?', "two\r\nlines", " padded ", "\\", *_MISSING]),

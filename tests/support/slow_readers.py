@@ -63,7 +63,7 @@ def pick(table, headers):
     header, records = table
     places = {ours: header.index(theirs) for ours, theirs in headers.items() if theirs in header}
     return [
-        {"row_no": number} | {ours: row[places[ours]] if ours in places else None for ours in headers}
+        {"row_no": number} | dict.fromkeys(headers) | {ours: row[at] for ours, at in places.items()}
         for number, row in enumerate(records, start=1)
     ]
 

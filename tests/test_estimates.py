@@ -13,9 +13,9 @@ from tests.support.compare import connect, rows_of, stored_rows
 
 def test_percentile_estimates_are_close_in_rank(spark, tables_dir):
     durations = sql_definition("queue_durations")
+    lists = f"SELECT variant, metric, list(duration) FROM ({durations}) GROUP BY ALL"
     with connect(tables_dir) as connection:
-        lists = connection.sql(f"SELECT variant, metric, list(duration) FROM ({durations}) GROUP BY ALL")
-        series = {row[:2]: row[2] for row in lists.fetchall()}
+        series = {row[:2]: row[2] for row in connection.sql(lists).fetchall()}
     estimates = rows_of(approx_queue_percentiles(spark, tables_dir))
     assert len(estimates) == 27
     for variant, metric, count, lowest, highest, tp90, tp99 in estimates:
@@ -59,7 +59,7 @@ def test_frequent_comments(spark, tables_dir):
 
 
 def test_frequent_comments_among_far_more_texts_than_the_sketch_holds(spark):
-    text = "CASE WHEN id % 500 = 0 THEN 'often' WHEN id % 1100 = 1 THEN 'seldom' ELSE string(id) END"
+    text = "IF(id % 500 = 0, 'often', IF(id % 1100 = 1, 'seldom', string(id)))"
     cases = spark.range(0, 200_000, 1, 5).selectExpr(f"{text} AS advisor_comments")
     assert_frequent(frequent_comments(cases), Counter(text for text, in rows_of(cases)))
 

@@ -96,7 +96,8 @@ def test_weekly_review_and_its_rerun(spark, data, output, messages):
     ]
     assert_same_rows(tables["WBR_Report"], scorecard)
     for name in ("Regional_Cases", "Invalid_Cases"):
-        assert_same_rows(tables[name].select("case_id", "week_no"), [("01", 53), ("2", 1), ("4", 1)])
+        weeks = tables[name].select("case_id", "week_no")
+        assert_same_rows(weeks, [("01", 53), ("2", 1), ("4", 1)])
     for name in ("Case_Agg", "Invalid_Agg"):
         assert rows_of(tables[name]) == [("BOB", 1), ("ann", 1), ("cy", 1)]
     assert rows_of(tables["Resolve_Agg"]) == [("ann", 3), ("bob", 1), ("dee", 1)]
@@ -198,7 +199,7 @@ def test_comment_report_from_either_format(spark, data, output, suffix):
         (jobs.run_rate_report, "case_data_b.csv", b"", "is empty"),
         (jobs.run_comment_report, "latest.csv", csv_bytes([CASE_HEADER]), "enriched_category"),
         (jobs.run_queue_report, "review_queue_b.xlsx", b"PK", "not a complete workbook"),
-        (close.run_weekly_close, "review_queue_b.xlsx", workbook_bytes({"X": []}), "missing sheets"),
+        (close.run_weekly_close, "review_queue_b.xlsx", workbook_bytes({"X": []}), "Unassigned"),
     ],
     ids=["weekly", "rates", "empty file", "comments", "queue", "close"],
 )

@@ -45,7 +45,7 @@ def test_invalid_risk_ranks_well_and_ignores_what_the_advisor_adds(spark, sample
     assert mean(invalid + valid) == pytest.approx(len(invalid) / len(invalid + valid), abs=0.04)
 
     earlier = parse_time("case_date") < midnight(TRAINING_CUTOFF)
-    hidden = {name: F.when(earlier, F.col(name)) for name in ("gap", "advisor_comments", "resolver")}
+    hidden = {it: F.when(earlier, F.col(it)) for it in ("gap", "advisor_comments", "resolver")}
     blind = read_table(spark, sample_dir, "cases").withColumns(hidden)
     expected = [(row_no, None, risk) for row_no, _, risk in rows]
     assert_same_rows(score_invalid_risk(blind, TRAINING_CUTOFF), expected)

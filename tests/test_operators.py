@@ -38,7 +38,7 @@ def events(spark, rng):
     return frame(spark, "key step value", rows)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys", [["key"], ["key", "value"]])
 def test_look_back_equals_a_plain_window(events, keys):
     earlier = Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     rare = F.when(F.col("step") < 30, F.col("step"))
@@ -58,6 +58,9 @@ def test_positions_and_ranks_equal_plain_windows(events):
     numbered = events.select("*", F.row_number().over(group.orderBy("step")))
     assert_same_rows(with_position(events, ["key"], ["step"]), rows_of(numbered))
 
+    numbered = events.select("*", F.col("step") + 1)
+    assert_same_rows(with_position(events, [], ["step"]), rows_of(numbered))
+
     valued = events.dropna(subset="value")
     ranked = valued.select("*", F.rank().over(group.orderBy(F.desc("value"))))
     assert_same_rows(with_rank(valued, ["key"], "value", "rank"), rows_of(ranked))
@@ -83,7 +86,8 @@ def test_percentiles_equal_numpy(spark, rng, max_bin_rows):
         None: [3.0],
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    result = exact_percentiles(frame(spark, "key v", rows), ["key"], "v", [50, 90, 99], max_bin_rows)
+    table = frame(spark, "key value", rows)
+    result = exact_percentiles(table, ["key"], "value", [50, 90, 99], max_bin_rows)
     assert_same_rows(
         result.select("key", "value_count", "average", "tp50", "tp90", "tp99"),
         [(k, len(v), np.mean(v), *np.percentile(v, [50, 90, 99])) for k, v in groups.items()],

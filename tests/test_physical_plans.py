@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from casetally.definitions import sql_definition
+from casetally.operators import joins
+from casetally.operators.ordered import look_back
 from casetally.plans.cases.enrichment import enrich_exact
 from casetally.plans.comments.rule_quality import unmapped_categories
 from casetally.sources.tables import read_tables
 from tests.support.catalog import QUERIES
-from tests.support.compare import assert_matches_sql, spark_settings
+from tests.support.compare import assert_matches_sql, rows_of, spark_settings
 
 
 @pytest.fixture
@@ -24,19 +27,47 @@ def executed(capsys):
     return run
 
 
-def test_a_case_that_holds_a_third_of_the_rows_is_joined_by_many_tasks(spark, executed):
-    keys = ["id AS row_no", "IF(id % 3 = 0, 'bulk', string(id)) AS case_id"]
-    rows = spark.range(0, 90_000, 1, 8)
-    cases = rows.selectExpr(*keys, "'ann' AS requester", "md5(string(id)) AS requester_skill")
-    resolutions = rows.selectExpr(*keys, "'ann' AS associate", "string(id) AS category")
+@pytest.fixture
+def bulk_rows(spark, as_if_large):
+    """Rows of which a third have one case id, with enough partitions to spread them."""
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        yield spark.range(0, 60_000, 1, 8).selectExpr(
+            "id AS row_no", "IF(id % 3 = 0, 'bulk', string(id)) AS case_id"
+        )
+
+
+def largest_share(df, column):
+    """The share of the rows that the busiest task of the last stage computes a column for."""
+    tasks = df.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count(column))
+    sizes = [size for _, size in rows_of(tasks)]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("hash_limit", [0, joins.BROADCAST_HASHES])
+def test_a_bulk_case_is_enriched_by_many_tasks(bulk_rows, monkeypatch, hash_limit):
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", hash_limit)
+    cases = bulk_rows.selectExpr("*", "'ann' AS requester", "'skill' AS requester_skill")
+    resolutions = bulk_rows.selectExpr("*", "'ann' AS associate", "string(row_no) AS category")
+    enriched = enrich_exact(cases, resolutions)
+    assert largest_share(enriched, "cross_check") < 0.15
+    assert enriched.where("cross_check = IF(case_id = 'bulk', '0', case_id)").count() == 60_000
+
+
+def test_a_bulk_case_is_put_in_order_by_many_tasks(bulk_rows):
+    counted = look_back(bulk_rows, ["case_id"], ["row_no"], totals={"earlier": F.lit(1)})
+    assert largest_share(counted, "earlier") < 0.15
+    assert counted.where("earlier = IF(case_id = 'bulk', row_no DIV 3, 0)").count() == 60_000
+
+
+def test_adaptive_execution_can_split_an_unsalted_lookup(spark, bulk_rows, executed):
+    rows = bulk_rows.selectExpr("nullif(case_id, '') AS case_id", "md5(string(row_no)) AS text")
     small_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB",
     }
     with spark_settings(spark, small_thresholds):
-        assert "skew=true" in executed(enrich_exact(cases, resolutions))
+        joined = joins.lookup(rows, rows.groupBy("case_id").count(), ["case_id"])
+        assert "skew=true" in executed(joined)
 
 
 @pytest.mark.parametrize(
@@ -75,11 +106,16 @@ def test_grids_and_grand_totals_need_no_cross_join(spark, odd_dir, executed, nam
     "name",
     [
         "case_resolution_lag",
+        "case_validation",
+        "enrich_cases_ignore_case",
         "labels_by_manager",
+        "mistyped_requesters",
         "queue_age_histogram",
+        "queue_close_time_by_label",
         "queue_tail_cases",
         "supervisor_history",
         "team_handoffs",
+        "unmatched_case_reasons",
     ],
 )
 def test_groups_cut_over_many_tasks_give_the_same_result(spark, odd_dir, as_if_large, name):

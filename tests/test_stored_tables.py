@@ -103,7 +103,8 @@ def test_a_second_backfill_doubles_no_week(spark, odd_dir, tmp_path):
 
 def test_packs_keep_every_character_and_nothing_of_an_earlier_run(spark, tmp_path):
     sites = ["a/b", "a_b", "..", "Drûm", "x" * 400, None, "UNKNOWN"]
-    texts = ['"', '""', "a\r\nb\rc\n", " N/A ", "N/A", '\\"\\', "#x", "\x00", ",👍", "long " * 20_000]
+    texts = ['"', '""', "a\r\nb\rc\n", " N/A ", "N/A", '\\"\\', "#x", "\x00", ",👍"]
+    texts.append("long " * 20_000)
     rows = [(site, text) for site in sites for text in texts]
     path = str(tmp_path / "packs")
     publish_packs(frame(spark, "site question", [("closed site", "old")]), path)

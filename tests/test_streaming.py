@@ -31,7 +31,8 @@ def deliver(spark, tmp_path):
         for name, rows in deliveries.items():
             landing = tmp_path / name
             landing.mkdir(exist_ok=True)
-            pq.write_table(as_table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+            number = len(list(landing.iterdir()))
+            pq.write_table(as_table(name, rows), landing / f"{number}.parquet")
             schema = spark.read.parquet(str(landing)).schema
             streams.append(spark.readStream.schema(schema).parquet(str(landing)))
         live = kind(spark, str(tmp_path / "live"))
