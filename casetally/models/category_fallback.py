@@ -34,7 +34,7 @@ def predict_categories(enriched: DataFrame, cutoff: date) -> DataFrame:
     )
     tokens = F.concat(words("question"), word_pairs("question"), attributes("skill"))
     predicted = predict_class(
-        cases.where("trains"), cases.where("NOT trains"), tokens, "known_category", smoothing=0.1
+        cases.where("trains"), cases.where("NOT trains"), tokens, "known_category", smoothing=0.02
     )
     scored = checkpoint(
         predicted.selectExpr("row_no", "skill", "known_category", "predicted AS predicted_category")

@@ -2,30 +2,34 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.text import is_present, trimmed
-from casetally.models.features import with_features, words
+from casetally.models.features import words
 from casetally.operators.joins import lookup
 from casetally.plans.comments.labels import unclassified
 from casetally.workspace import checkpoint
 
-_FEATURE_COUNT = 2**13
+NO_THEME = 0
 
+# Rarer words are mostly typing errors, which would each claim a theme of their own.
+_MIN_SHARE_OF_WORDINGS = 0.003
+_MAX_VOCABULARY = 4096
 
-def comment_topics(cases: DataFrame, topics: int = 24, seed: int = 7) -> DataFrame:
+
+def comment_topics(cases: DataFrame, topics: int = 40, seed: int = 7) -> DataFrame:
     """One row per theme: its size, typical words, commonest comments and a proposed tag.
 
     Comments are reduced to their content words. Each distinct wording is then one point,
-    weighted by its use, for k-means on TF-IDF vectors of length one.
+    weighted by its use, for k-means on TF-IDF vectors of length one. Comments without any
+    recurring word are reported under ``topic_no`` 0, so that the shares add up to 1.
     """
-    wordings = checkpoint(_wordings(cases))
-    assigned = checkpoint(_clustered(wordings, topics, seed))
+    assigned = checkpoint(_clustered(checkpoint(_wordings(cases)), topics, seed))
 
-    uses = assigned.select("topic", "uses", F.explode("words").alias("word"))
-    inside = uses.groupBy("topic", "word").agg(F.sum("uses").alias("inside"))
+    uses = assigned.select("topic_no", "uses", F.explode("words").alias("word"))
+    inside = uses.groupBy("topic_no", "word").agg(F.sum("uses").alias("inside"))
     overall = uses.groupBy("word").agg(F.sum("uses").alias("overall"))
     # A typical word is frequent in its theme and rare outside it.
     typicality = F.expr("inside / overall * inside")
@@ -34,18 +38,19 @@ def comment_topics(cases: DataFrame, topics: int = 24, seed: int = 7) -> DataFra
 
     total = assigned.select(F.sum("uses")).scalar()
     tag = F.concat(F.lit("#"), F.initcap(F.array_join(F.slice("word", 1, 2), "_")))
-    sizes = assigned.groupBy("topic").agg(F.sum("uses").alias("uses"), F.count("*").alias("kinds"))
     return (
-        sizes.join(typical, "topic")
-        .join(examples, "topic")
+        assigned.groupBy("topic_no")
+        .agg(F.sum("uses").alias("comment_count"), F.count("*").alias("wording_count"))
+        .join(typical, "topic_no", "left")
+        .join(examples, "topic_no")
         .select(
-            F.expr("topic + 1L AS topic_no"),
-            F.col("uses").alias("comment_count"),
-            (F.col("uses") / total).alias("share"),
-            F.col("kinds").alias("wording_count"),
-            F.array_join("word", " ").alias("typical_words"),
-            F.array_join("example", " | ").alias("examples"),
-            tag.alias("proposed_tag"),
+            F.col("topic_no").cast("long"),
+            "comment_count",
+            (F.col("comment_count") / total).alias("share"),
+            "wording_count",
+            F.concat_ws(" ", "word").alias("typical_words"),
+            F.concat_ws(" | ", "example").alias("examples"),
+            F.when(F.col("topic_no") != NO_THEME, tag).alias("proposed_tag"),
         )
     )
 
@@ -55,35 +60,39 @@ def _wordings(cases: DataFrame) -> DataFrame:
         trimmed("advisor_comments").alias("text"), words("advisor_comments").alias("all_words")
     )
     content = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    shortest = F.min(F.struct(F.length("text"), "text"))["text"]
     return (
         content.transform(comments)
         .groupBy(F.sort_array(F.array_distinct("words")).alias("words"))
-        .agg(
-            F.count("*").alias("uses"),
-            F.min(F.struct(F.length("text"), "text"))["text"].alias("example"),
-        )
-        .where("size(words) > 0")
+        .agg(F.count("*").alias("uses"), shortest.alias("example"))
     )
 
 
 def _clustered(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
-    if wordings.count() < 2:
-        return wordings.withColumn("topic", F.lit(0))
-    pipeline = Pipeline(
-        stages=[
-            IDF(inputCol="features", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="point"),
-            KMeans(featuresCol="point", weightCol="uses", k=topics, maxIter=10, seed=seed),
-        ]
-    )
-    points = with_features(wordings, F.col("words"), _FEATURE_COUNT)
-    clustered = pipeline.fit(points).transform(points)
-    return clustered.selectExpr(*wordings.columns, "prediction AS topic")
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="counts",
+        minDF=max(2, _MIN_SHARE_OF_WORDINGS * wordings.count()),
+        vocabSize=_MAX_VOCABULARY,
+    ).fit(wordings)
+    if not (vocabulary := counter.vocabulary):
+        return wordings.withColumn("topic_no", F.lit(NO_THEME))
+
+    points = counter.transform(wordings)
+    recurs = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
+    steps = [
+        IDF(inputCol="counts", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(weightCol="uses", k=topics, maxIter=10, seed=seed),
+    ]
+    clustered = Pipeline(stages=steps).fit(points.where(recurs)).transform(points)
+    topic_no = F.when(recurs, F.col("prediction") + 1).otherwise(NO_THEME)
+    return clustered.select(*wordings.columns, topic_no.alias("topic_no"))
 
 
 def _best(rows: DataFrame, item: str, merit: Column, count: int) -> DataFrame:
-    """Each topic's ``count`` best items, in order, as an array named ``item``."""
-    place = F.row_number().over(Window.partitionBy("topic").orderBy(merit.desc(), item))
+    """Each theme's ``count`` best items, in order, as an array named ``item``."""
+    place = F.row_number().over(Window.partitionBy("topic_no").orderBy(merit.desc(), item))
     best = rows.withColumn("place", place).where(F.col("place") <= count)
     in_order = F.sort_array(F.collect_list(F.struct("place", item)))
-    return best.groupBy("topic").agg(in_order[item].alias(item))
+    return best.groupBy("topic_no").agg(in_order[item].alias(item))

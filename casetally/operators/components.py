@@ -7,7 +7,7 @@ aggregate and a join, no step adds edges, and a long chain shrinks geometrically
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import broadcast_if_small, lookup
+from casetally.operators.joins import sized_lookup
 from casetally.workspace import checkpoint
 
 
@@ -31,12 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(stars: DataFrame, nodes: DataFrame, node_count: int) -> DataFrame:
     """Tie the larger neighbours of each node to the smallest node of its neighbourhood."""
-    hubs = broadcast_if_small(nodes.select("node", "hub"), node_count)
-    return lookup(stars, hubs, {"node": "low"}, "inner").selectExpr("high", "hub AS low")
+    tied = sized_lookup(stars, nodes.select("node", "hub"), node_count, {"node": "low"}, "high")
+    return tied.selectExpr("high", "hub AS low")
 
 
 def _small_star(stars: DataFrame, node_count: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    hubs = broadcast_if_small(stars.groupBy("high").agg(F.min("low").alias("hub")), node_count)
-    tied = lookup(stars, hubs, ["high"], "inner")
+    hubs = stars.groupBy("high").agg(F.min("low").alias("hub"))
+    tied = sized_lookup(stars, hubs, node_count, ["high"], "low")
     return tied.selectExpr("IF(low = hub, high, low) AS high", "hub AS low")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import add_up, broadcast_if_small, lookup, stack
+from casetally.operators.joins import add_up, lookup, sized_lookup, stack
 from casetally.workspace import checkpoint
 
 
@@ -28,7 +28,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     while True:
         onward = paths.selectExpr("node AS above", "struct(above, depth, at_root) AS next")
         climbing = paths.where("NOT at_root")
-        climbed = lookup(climbing, broadcast_if_small(onward, node_count), ["above"]).selectExpr(
+        climbed = sized_lookup(climbing, onward, node_count, ["above"], salt_by="node").selectExpr(
             "node", "next.above", "depth + next.depth AS depth", "next.at_root"
         )
         paths = checkpoint(paths.where("at_root").unionByName(climbed).hint("rebalance"))
@@ -73,7 +73,7 @@ def _push_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
     while looked_at:
         onward = state.selectExpr("node AS above", "struct(above, smallest) AS next")
         climbing = state.where("above IS NOT NULL")
-        climbed = lookup(climbing, broadcast_if_small(onward, node_count), ["above"]).selectExpr(
+        climbed = sized_lookup(climbing, onward, node_count, ["above"], salt_by="node").selectExpr(
             "node",
             "next.above",
             "least(smallest, next.smallest) AS smallest",

@@ -49,6 +49,15 @@ def lookup(
     return _join(rows, table, keys, how)
 
 
+def sized_lookup(
+    rows: DataFrame, table: DataFrame, table_rows: int, on: Keys, salt_by: str
+) -> DataFrame:
+    """An inner :func:`lookup` in a table of counted size: broadcast if small, else salted."""
+    if table_rows <= BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), on, "inner")
+    return lookup(rows, table, on, "inner", salt_by)
+
+
 def first_match(rows: DataFrame, table: DataFrame, on: Keys, order: str, salt_by: str) -> DataFrame:
     """A salted left :func:`lookup` in a table with many rows per key, of which the first counts.
 

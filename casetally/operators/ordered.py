@@ -52,15 +52,16 @@ def with_position(
     return _one_plus_earlier(df, keys, order, F.lit(1), name)
 
 
-def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def with_rank(df: DataFrame, keys: Sequence[str], value: str, name: str, salt_by: str) -> DataFrame:
     """Add 1 plus the number of rows of the group with a larger ``value``, like ``rank``.
 
     Ties are counted before anything is sorted, so a value shared by most rows costs one row.
+    ``salt_by`` names a column that tells tied rows apart.
     """
     rows = checkpoint(df)
     ties = rows.groupBy(*keys, value).count()
     ranks = _one_plus_earlier(ties, keys, [-F.col(value)], F.col("count"), name)
-    return lookup(rows, ranks.drop("count"), [*keys, value])
+    return lookup(rows, ranks.drop("count"), [*keys, value], salt_by=salt_by)
 
 
 def week_before(value: str, keys: Sequence[str]) -> Column:

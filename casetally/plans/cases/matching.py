@@ -82,7 +82,7 @@ def skill_shifts(enriched: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("case_count"))
         .where("category <> ''")
     )
-    ranked = with_rank(counts, ["skill"], "case_count", "share_rank")
+    ranked = with_rank(counts, ["skill"], "case_count", "share_rank", salt_by="category")
     totals = ranked.groupBy("skill").agg(F.sum("case_count").alias("total"))
     return lookup(ranked, totals, ["skill"]).selectExpr(
         "skill",

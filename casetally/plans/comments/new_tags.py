@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import SPACE_CLASS, WORD_CLASS, empty_to_null, folded
-from casetally.operators.columns import computed_once
 from casetally.operators.components import connected_components
-from casetally.operators.joins import lookup
+from casetally.operators.crosstab import one_row
+from casetally.operators.joins import lookup, stack
 from casetally.operators.ordered import with_rank
 from casetally.operators.similarity_join import one_edit_links
 from casetally.plans.comments.labels import unclassified
 from casetally.settings import STANDARD_TAGS
 from casetally.workspace import checkpoint
 
+_MERGE_BITS = 9
+
 
 def unofficial_hashtags(cases: DataFrame) -> DataFrame:
     """The hashtags in unclassified comments that are not standard tags, ranked by their use."""
@@ -25,7 +27,7 @@ def unofficial_hashtags(cases: DataFrame) -> DataFrame:
             F.min("row_no").alias("first_row_no"),
         )
     )
-    return with_rank(counts, [], "row_count", "use_rank")
+    return with_rank(counts, [], "row_count", "use_rank", salt_by="hashtag")
 
 
 def hashtag_families(cases: DataFrame) -> DataFrame:
@@ -53,13 +55,20 @@ def frequent_comments(cases: DataFrame, share: float = 0.002) -> DataFrame:
     With ``16 / share`` slots that is under a quarter of ``share``: no text at the share is
     missed, and none below half of it is reported.
     """
-    text = F.regexp_replace(folded("advisor_comments"), f"{SPACE_CLASS}+", " ")
-    texts = computed_once(cases.select(text.alias("text")), "text").where("text <> ''")
-    sketch = f"approx_top_k(text, {int(2 / share)}, {int(16 / share)})"
+    slots, most = int(16 / share), int(2 / share)
+    text = F.regexp_replace(empty_to_null(folded("advisor_comments")), f"{SPACE_CLASS}+", " ")
+    # The row of nulls gives an empty table a sketch. Merging in two steps spares any one task
+    # from receiving the sketches of all the others.
+    sketches = (
+        stack(cases.select(text.alias("text")), one_row(cases.sparkSession))
+        .groupBy(F.shiftright(F.spark_partition_id(), _MERGE_BITS))
+        .agg(F.expr(f"approx_top_k_accumulate(text, {slots}) AS part"), F.count("text").alias("n"))
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(part, {slots}), {most})"
     return (
-        texts.selectExpr(f"{sketch} AS top", "count(*) AS total_comments")
+        sketches.selectExpr(f"{top} AS top", "sum(n) AS total_comments")
         .selectExpr("inline(top) AS (comment_text, approx_count)", "total_comments")
-        .where(F.col("approx_count") >= F.col("total_comments") * (0.75 * share))
+        .where(f"comment_text IS NOT NULL AND approx_count >= total_comments * {0.75 * share}")
     )
 
 

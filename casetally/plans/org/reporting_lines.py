@@ -29,7 +29,8 @@ def reporting_lines(resolutions: DataFrame) -> DataFrame:
 def management_chains(resolutions: DataFrame) -> DataFrame:
     """Each person's manager, skip manager and top manager, or ``in_loop`` if there is no top."""
     links = checkpoint(reporting_lines(resolutions))
-    two_up = lookup(links, links.selectExpr("node AS parent", "parent AS skip_manager"), ["parent"])
+    above = links.selectExpr("node AS parent", "parent AS skip_manager")
+    two_up = lookup(links, above, ["parent"], salt_by="node")
     return two_up.join(find_roots(links), "node").selectExpr(
         "node AS person",
         "parent AS manager",

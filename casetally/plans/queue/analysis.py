@@ -28,7 +28,7 @@ def tail_cases(queue: ReviewQueue) -> DataFrame:
     listed = tail.selectExpr(
         *_SERIES, "row_no", "case_id", "duration", "duration > tp99_floor AS above_tp99"
     )
-    return with_rank(listed, _SERIES, "duration", "slow_rank")
+    return with_rank(listed, _SERIES, "duration", "slow_rank", salt_by="row_no")
 
 
 def weekly_percentiles(queue: ReviewQueue) -> DataFrame:

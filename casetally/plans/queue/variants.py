@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import trimmed
-from casetally.operators.columns import computed_once
+from casetally.operators.columns import computed_once, quoted
 from casetally.sources.review_sheets import (
     MEASURES,
     METRICS,
@@ -49,7 +49,7 @@ def variant_rows(queue: ReviewQueue, measures: Sequence[str] = MEASURES) -> Data
         in_tier = F.col("tier_mark") == F.when(resolved, category).otherwise(address)
         suffixes = suffixes.when(in_tier, F.array(F.lit(""), F.lit(suffix)))
 
-    described = queue.listings.drop(*queue.scope, "sheet", "absent", *MEASURES).columns
+    described = map(quoted, queue.listings.drop(*queue.scope, "sheet", "absent", *MEASURES).columns)
     return (
         computed_once(queue.listings.withColumn("tier_mark", tier_mark), "tier_mark", *measures)
         .withColumn("suffix", F.explode(suffixes.otherwise(F.array(F.lit("")))))

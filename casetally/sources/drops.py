@@ -20,11 +20,12 @@ FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """The table of files for everything below ``root``. Spark leaves out files of zero bytes."""
     found = spark.read.load(filesystem.literal(root), "binaryFile", recursiveFileLookup=True)
+    in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND"
     return found.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.expr(f"{in_utc} AS modified_at"),
         F.col("content").alias("body"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import parse_time, serial_to_time
 from casetally.functions.numbers import parse_number
-from casetally.functions.text import empty_to_null, folded, trimmed
+from casetally.functions.text import ColumnOrName, empty_to_null, folded, trimmed
 from casetally.operators.columns import computed_once, quoted, require_columns
 from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import first_per_key, lookup
@@ -38,9 +38,9 @@ _MAX_STATED_LINES = 9
 class ReviewQueue:
     """The status sheets of one review export, or of one for each value of the columns ``scope``.
 
-    ``listings`` has ``row_no``, ``sheet``, the text fields and the parsed measures. ``sheets``
-    has a row for every sheet, even an empty one. In both, ``absent`` names the fields for which
-    the sheet has no column; their values are null.
+    ``listings`` has ``row_no``, ``sheet``, the text fields, the parsed measures and whatever else
+    the source holds. ``sheets`` has a row for every sheet, even an empty one. In both, ``absent``
+    names the fields for which the sheet has no column; their values are null.
     """
 
     listings: DataFrame
@@ -62,6 +62,9 @@ def table_queue(table: DataFrame) -> ReviewQueue:
     found = {field: find_column(table.columns, field) for field in FIELDS}
     absent = F.array(*(F.lit(field) for field in FIELDS if not found[field])).cast("array<string>")
 
+    taken = {"row_no", "sheet", "absent", *TEXT_FIELDS, *MEASURES}
+    others = [it for it in table.columns if it not in found.values() and it.lower() not in taken]
+
     def text(field: str) -> Column:
         return F.expr(f"CAST({quoted(found[field]) if found[field] else 'NULL'} AS STRING)")
 
@@ -70,6 +73,7 @@ def table_queue(table: DataFrame) -> ReviewQueue:
         "sheet",
         absent.alias("absent"),
         *(text(field).alias(field) for field in TEXT_FIELDS),
+        *map(quoted, others),
         *(parse_number(text(field)).alias(field) for field in METRICS),
         *(parse_time(text(field)).alias(name) for field, name in DATE_FIELDS.items()),
     )
@@ -81,9 +85,9 @@ def workbook_queue(blocks: DataFrame, scope: Sequence[str] = ()) -> ReviewQueue:
     """The review queue in opened workbooks, of which there is one for each value of ``scope``."""
     unbound = ", ".join(f"IF(size(fitting.{field}) = 0, '{field}', NULL)" for field in FIELDS)
     bound = status_blocks(blocks).withColumn("absent", F.expr(f"array_compact(array({unbound}))"))
-    listings = workbook_listings(bound, *scope, "absent").withColumnRenamed("row_index", "row_no")
+    listings = workbook_listings(bound, *scope, "absent", _other_columns())
     sheets = bound.where("block_no = 0").select(*scope, "sheet", "absent")
-    return ReviewQueue(listings, sheets, scope)
+    return ReviewQueue(listings.withColumnRenamed("row_index", "row_no"), sheets, scope)
 
 
 def open_review_workbooks(files: DataFrame) -> DataFrame:
@@ -115,12 +119,12 @@ def status_blocks(blocks: DataFrame) -> DataFrame:
     return computed_once(bound, "fitting")
 
 
-def workbook_listings(blocks: DataFrame, *keep: str) -> DataFrame:
+def workbook_listings(blocks: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The listings in :func:`status_blocks`, with ``row_index``. The leftmost fitting column wins.
 
     Cells in columns without a header, such as a block of statistics, never make a listing.
     """
-    cells = blocks.select(*keep, "sheet", "fitting", F.inline(data_rows())).withColumns(
+    cells = blocks.select("*", F.inline(data_rows())).withColumns(
         {field: F.expr(f"try_element_at(cells, get(fitting.{field}, 0))") for field in FIELDS}
     )
     durations = [
@@ -172,3 +176,16 @@ def stated_statistics(blocks: DataFrame) -> DataFrame:
     named = lines.where(f"line_no BETWEEN 1 AND {_MAX_STATED_LINES} AND metric IS NOT NULL")
     place = F.row_number().over(Window.partitionBy(*sheet).orderBy("line_no"))
     return named.withColumn("place", place).where("place = line_no").drop("place")
+
+
+def _other_columns() -> Column:
+    """A row's cells under the headers that no field is read from, as a map from header to text."""
+    used = ", ".join(f"get(fitting.{field}, 0)" for field in FIELDS)
+    named = "transform(array_compact(header), name -> array_position(header, name))"
+
+    def entry(place: Column) -> Column:
+        text = cell_as_field(F.try_element_at("cells", place), ("text", "boolean"))
+        return F.struct(F.try_element_at("header", place.cast("int")), text)
+
+    unused = F.expr(f"array_except({named}, array({used}))")
+    return F.map_from_entries(F.transform(unused, entry)).alias("other_columns")

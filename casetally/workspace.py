@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not current or not current.startswith(filesystem.qualified(spark, configured) + "/"):
             context.setCheckpointDir(configured)
     elif not current:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         made_here = tempfile.mkdtemp(prefix="casetally-")
         atexit.register(shutil.rmtree, made_here, ignore_errors=True)

@@ -53,7 +53,7 @@ QUEUE_TABS = {
         [None, None, None, None, None, "In Review", 1.0, 2.0],
     ],
     "Unresolved Cases": [],
-    "Resolved Cases": [["In Review"], [10]],
+    "Resolved Cases": [["In Review", "Note", "Note", "in review"], [10, "first", "second", 11]],
 }
 
 
@@ -146,17 +146,19 @@ def test_queue_report(spark, data, output, messages):
         of("Age_Groups", "Unassigned Cases"), [(*row, at) for at, row in enumerate(ages, 1)]
     )
     assert_same_rows(of("Age_Groups", "Unresolved Cases"), no_ages)
-    assert of("Rows", "Resolved Cases (LV)").count() == 1
+    [row] = of("Rows", "Resolved Cases (LV)").collect()
+    assert (row.in_review, row.other_columns) == (10, {"Note": "first", "in review": "11"})
     assert "Unassigned Cases (HV) keeps 5 of 6 rows" in messages.text
     assert "Resolved Cases (LV) is unfiltered" in messages.text
 
 
 def test_queue_report_binds_the_columns_of_a_table_loosely(spark, output):
-    table = frame(spark, "row_no sheet age", [(1, "Unresolved Cases", 12.5)])
+    table = frame(spark, "row_no sheet age No.", [(1, "Unresolved Cases", 12.5, "x")])
     queue = table_queue(table.withColumnRenamed("age", " In Review "))
-    statistics = queue_report.publish(queue, output)["Statistics"]
+    tables = queue_report.publish(queue, output)
+    statistics = tables["Statistics"]
     with_values = statistics.where("tp99 > 0").select("variant_no", "metric", "tp99")
-    assert statistics.count() == 27
+    assert statistics.count() == 27 and "No." in tables["Rows"].columns
     assert_same_rows(with_values, [(number, "In Review", 12.5) for number in (4, 5, 6)])
 
 

@@ -63,7 +63,7 @@ def test_positions_and_ranks_equal_plain_windows(events):
 
     valued = events.dropna(subset="value")
     ranked = valued.select("*", F.rank().over(group.orderBy(F.desc("value"))))
-    assert_same_rows(with_rank(valued, ["key"], "value", "rank"), rows_of(ranked))
+    assert_same_rows(with_rank(valued, ["key"], "value", "rank", "step"), rows_of(ranked))
 
 
 @pytest.mark.parametrize("condition", ["true", "value IS NULL", "false"])
@@ -124,7 +124,9 @@ def path_up(parents, node):
     return path
 
 
-def test_roots_and_depths(spark, parents):
+@pytest.mark.parametrize("broadcast_rows", [0, BROADCAST_ROWS])
+def test_roots_and_depths(spark, parents, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("casetally.operators.joins.BROADCAST_ROWS", broadcast_rows)
     paths = [path_up(parents, node) for node in parents]
     expected = [
         (path[0], path[-1], len(path) - 1) if parents[path[-1]] is None else (path[0], None, None)
