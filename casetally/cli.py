@@ -11,10 +11,11 @@ from casetally import jobs, settings
 from casetally.close import run_weekly_close
 from casetally.errors import InputError
 from casetally.plans.drops import reports
+from casetally.presentation import write_csv_copies
 from casetally.session import build_session
 from casetally.sources.drops import scan_drop_folders
 from casetally.sources.inputs import ExportFolder, Warehouse
-from casetally.sources.sinks import Tables, write_csv_copies
+from casetally.sources.sinks import Tables
 
 log = logging.getLogger("casetally")
 

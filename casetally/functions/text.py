@@ -31,12 +31,12 @@ def as_column(value: ColumnOrName) -> Column:
 def trimmed(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
     stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    if not isinstance(text, str):
+    if not isinstance(text, str) or not text.isidentifier():
         return stripped
     # Nearly all values begin and end in visible ASCII, which is several times quicker to see.
-    last_byte = f"substr(binary({text}), -1)"
-    plain = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
-    return F.coalesce(F.expr(f"IF({plain}, {text}, NULL)"), stripped)
+    name, last_byte = f"`{text}`", f"substr(binary(`{text}`), -1)"
+    plain = f"{name} >= '!' AND {name} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return F.coalesce(F.expr(f"IF({plain}, {name}, NULL)"), stripped)
 
 
 def folded(text: ColumnOrName) -> Column:

@@ -30,11 +30,17 @@ def score_invalid_risk(cases: DataFrame, cutoff: date) -> DataFrame:
     The area under the ROC curve, over the scored cases that have a verdict, is logged.
     """
     tokens = F.concat(words("question"), attributes(*_ATTRIBUTES))
-    rows = with_features(cases, tokens, _FEATURE_COUNT)
-    rows = rows.withColumn("is_invalid", F.when(trimmed("gap") != "", is_invalid()))
-    rows = rows.withColumn("label", F.col("is_invalid").cast("double"))
-    earlier = parse_time("case_date") < midnight(cutoff)
-    training, later = rows.where(earlier & F.isnotnull("label")), rows.where(~earlier)
+    verdict = F.when(trimmed("gap") != "", is_invalid())
+    rows = checkpoint(
+        with_features(cases, tokens, _FEATURE_COUNT).select(
+            "row_no",
+            "features",
+            verdict.alias("is_invalid"),
+            verdict.cast("double").alias("label"),
+            (parse_time("case_date") < midnight(cutoff)).alias("earlier"),
+        )
+    )
+    training, later = rows.where("earlier AND label IS NOT NULL"), rows.where("NOT earlier")
 
     training_rows = training.count()
     if not training_rows:

@@ -25,23 +25,31 @@ def look_back(
     *,
     totals: Mapping[str, ColumnOrName] | None = None,
     latest: Mapping[str, ColumnOrName] | None = None,
+    slice_by: str | None = None,
 ) -> DataFrame:
     """Add columns that sum up the earlier rows of each row's group.
 
     ``order`` is ascending and must tell the rows of a group apart. ``totals`` maps new names to
     counts to be added up (0 on a group's first row), and ``latest`` to values of which the last
     non-null one is wanted. ``df`` is read several times, so pass a scan or a checkpoint.
+
+    ``slice_by`` names a column that already cuts the order into slices, one per input task.
     """
     carried = _Carried(totals or {}, latest or {})
     sort_keys = {f"_order_{place}": as_column(key) for place, key in enumerate(order)}
     rows = df.withColumns(sort_keys)
+    if slice_by:
+        sliced = rows.withColumn("_slice", F.col(slice_by))
+        return _across_slices(sliced, keys, list(sort_keys), carried).drop(*sort_keys)
+
     load = measure_keys(df, keys)
     if not load.pieces:
         return rows.withColumns(carried.over(keys, sort_keys)).drop(*sort_keys)
 
     is_hot = load.is_hot()
     whole_groups = rows.where(~is_hot).withColumns(carried.over(keys, sort_keys))
-    cut_groups = _in_slices(rows.where(is_hot), keys, list(sort_keys), carried)
+    sliced = _sliced(rows.where(is_hot), keys, list(sort_keys))
+    cut_groups = _across_slices(sliced, keys, list(sort_keys), carried)
     return whole_groups.unionByName(cut_groups).drop(*sort_keys)
 
 
@@ -119,23 +127,26 @@ class _Carried:
         ]
 
 
-def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: _Carried
-) -> DataFrame:
-    # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = checkpoint(
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``. Its bounds come from a sample, so it is stored before it is relied on."""
+    return checkpoint(
         rows.withColumn("_group", F.xxhash64(*keys))
         .repartitionByRange("_group", *order)
         .withColumn("_slice", F.spark_partition_id())
         .drop("_group")
     )
+
+
+def _across_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], carried: _Carried
+) -> DataFrame:
     part = ["_slice", *keys]
     summaries = sliced.groupBy(*part).agg(*carried.summary(order))
     across = _Carried({n: n for n in carried.totals}, {n: n for n in carried.latest})
     handed = F.struct(*(it.alias(name) for name, it in across.over(keys, ["_slice"]).items()))
     first_slice = F.min("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
     continued = summaries.select(*part, handed.alias("_handed"), first_slice.alias("_first"))
-    # Only the group at the start of a slice can have begun earlier: one row per shuffle partition.
+    # Only the group at the start of a slice can have begun earlier: one row per task at most.
     continued = F.broadcast(continued.where("_slice > _first").drop("_first"))
 
     within = lookup(sliced.withColumns(carried.over(part, order)), continued, part)

@@ -60,7 +60,10 @@ def best_matches(
     direct_pairs = lookup(lookup(texts, crowded, keys, "left_anti"), entries, keys, "inner")
     found = [best(direct_pairs, threshold)]
     if not crowded.isEmpty():
-        texts, entries = (lookup(side, crowded, keys, "left_semi") for side in (texts, entries))
+        # Few rows make many pieces, so Spark must not judge by their size how many tasks to use.
+        tasks = texts.sparkSession.sparkContext.defaultParallelism
+        texts = lookup(texts, crowded, keys, "left_semi").repartition(tasks, "text")
+        entries = lookup(entries, crowded, keys, "left_semi").repartition(tasks, "entry")
         for floor in ((1 + threshold) / 2, threshold):
             found.append(checkpoint(best(_sharing_a_piece(texts, entries, keys, floor), floor)))
             texts = lookup(texts, found[-1].select(*keys, "text"), [*keys, "text"], "left_anti")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.dates import midnight
 from casetally.plans.cases import calendar, enrichment, matching, quality, restatement
-from casetally.sources.tables import read_spread, read_table, read_tables
+from casetally.sources.tables import read_spread, read_table, read_tables, spread
 from casetally.workspace import fresh_folder
 
 
@@ -58,9 +58,9 @@ def case_validation(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the accepted and the quarantined cases, and return every row's flags."""
-    cases = read_spread(spark, tables_dir, "cases")
+    cases = read_table(spark, tables_dir, "cases")
     quality.split_by_validity(cases, output_dir or fresh_folder(spark, "validation"))
-    return quality.validation_flags(cases)
+    return quality.validation_flags(spread(cases, "row_no"))
 
 
 def export_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ split. A line starts inside a quoted field if an odd number of quotes comes befo
 running count tells which lines belong together.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
@@ -19,8 +19,6 @@ from casetally.operators.ordered import look_back
 from casetally.sources import filesystem
 from casetally.workspace import checkpoint
 
-_FILE_ORDER = ("split", "place")
-
 
 def read_csv(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:
     """The header, and the further records as ``row_no`` (rising in file order) and ``fields``.
@@ -40,62 +38,62 @@ def read_csv(spark: SparkSession, path: str) -> tuple[list[str | None], DataFram
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
-    lines = _numbered(_lines(spark, path))
-    garbled, irregular, unclosed = lines.select(
-        F.count_if(~F.is_valid_utf8("value")),
-        F.count_if(~is_strict_record(_with_quotes_completed())),
-        F.sum("turns") % 2,
+    lines = _lines(spark, path)
+    garbled, incomplete = lines.select(
+        F.count_if(~F.is_valid_utf8("value")), F.count_if(~is_strict_record("value"))
     ).first()
     if garbled:
         raise InputError(f"{path}: invalid UTF-8")
-    if irregular:
-        lines = _numbered(_allowing_stray_quotes(lines))
-        several_records = F.size(split_records(_with_quotes_completed())) > 1
-        unsplit, unclosed = lines.select(F.count_if(several_records), F.sum("turns") % 2).first()
-        if unsplit:
-            raise InputError(f"{path}: lines must end in LF or CRLF")
-    if unclosed:
-        raise InputError(f"{path}: unclosed quote")
-
-    broken = F.expr("turns_before % 2 = 1 OR turns = 1")
-    mended = (
-        lines.where(broken)
-        .groupBy(F.expr("turns_before DIV 2"))
-        .agg(F.sort_array(F.collect_list(F.struct("row_no", "value"))).alias("parts"))
-        .selectExpr("parts[0].row_no AS row_no", r"array_join(parts.value, '\n') AS value")
-    )
-    whole = lines.where(~broken & ~F.col("value").isin("", "\r")).select("row_no", "value")
-    return whole.unionByName(mended).select("row_no", split_fields("value").alias("fields"))
+    # A file in which every line is a record of its own needs no shuffle at all.
+    texts = _rejoined(_with_turns(lines, path)) if incomplete else lines
+    filled = texts.where(~F.col("value").isin("", "\r"))
+    return filled.select("row_no", split_fields("value").alias("fields"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, with ``turns`` 1 if it leads into or out of a quoted field, by its quote count."""
+    """Each line. Its split's byte offset plus its place in that split rises through the file."""
     return spark.read.text(filesystem.literal(path), lineSep="\n").selectExpr(
         "value",
         "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS turns""",
+        f"_metadata.file_block_start + monotonically_increasing_id() % {2**33} AS row_no",
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    return _look_back(lines, totals={"row_no": F.lit(1), "turns_before": "turns"})
-
+def _with_turns(lines: DataFrame, path: str) -> DataFrame:
+    """Add ``turns``, 1 for a line that leads into or out of a quoted field, and the sum before."""
+    odd_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2""")
+    turned = _look_back(lines.withColumn("turns", odd_quotes), totals={"turns_before": "turns"})
+    opening = F.when(F.expr("turns_before % 2 = 1"), '"')
+    closing = F.when(F.expr("(turns_before + turns) % 2 = 1"), '"')
+    completed, left_open = F.concat_ws("", opening, "value", closing), F.sum("turns") % 2
 
-def _look_back(lines: DataFrame, **carried) -> DataFrame:
-    return checkpoint(look_back(lines, ["file"], _FILE_ORDER, **carried))
+    irregular, unclosed = turned.select(F.count_if(~is_strict_record(completed)), left_open).first()
+    if irregular:
+        turned = _look_back(_allowing_stray_quotes(lines), totals={"turns_before": "turns"})
+        several_records = F.size(split_records(completed)) > 1
+        unsplit, unclosed = turned.select(F.count_if(several_records), left_open).first()
+        if unsplit:
+            raise InputError(f"{path}: lines must end in LF or CRLF")
+    if unclosed:
+        raise InputError(f"{path}: unclosed quote")
+    return turned
 
 
-def _with_quotes_completed() -> Column:
-    """A line with the quotes added that its first and last field have on other lines."""
-    opening = F.when(F.expr("turns_before % 2 = 1"), '"')
-    closing = F.when(F.expr("(turns_before + turns) % 2 = 1"), '"')
-    return F.concat_ws("", opening, "value", closing)
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """One row per record. Only the lines of records that span several are shuffled."""
+    broken = F.expr("turns_before % 2 = 1 OR turns = 1")
+    mended = (
+        lines.where(broken)
+        .groupBy(F.expr("turns_before DIV 2"))
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", "value"))).alias("parts"))
+        .selectExpr("parts[0].row_no AS row_no", r"array_join(parts.value, '\n') AS value")
+    )
+    return lines.where(~broken).select("row_no", "value").unionByName(mended)
 
 
 def _allowing_stray_quotes(lines: DataFrame) -> DataFrame:
-    """Correct ``turns`` in a file in which quotes are also plain text, as in ``5" pipe``.
+    """Add ``turns`` in a file in which quotes are also plain text, as in ``5" pipe``.
 
     Each line is read both ways, from outside and from inside a quoted field. Where both end
     alike, the line settles the state whatever came before. Any other line keeps or swaps it.
@@ -110,9 +108,9 @@ def _allowing_stray_quotes(lines: DataFrame) -> DataFrame:
     counted = _look_back(read_both_ways, totals={"swaps": swaps})
     settled = F.expr("IF(from_outside = from_inside, int(from_outside) + swaps, NULL)")
     starts_inside = "(coalesce(settled, 0) + swaps) % 2 = 1"
-    return _look_back(counted, latest={"settled": settled}).selectExpr(
-        "value",
-        "file",
-        *_FILE_ORDER,
-        f"int(IF({starts_inside}, NOT from_inside, from_outside)) AS turns",
-    )
+    turns = F.expr(f"int(IF({starts_inside}, NOT from_inside, from_outside))").alias("turns")
+    return _look_back(counted, latest={"settled": settled}).select(*lines.columns, turns)
+
+
+def _look_back(lines: DataFrame, **carried) -> DataFrame:
+    return checkpoint(look_back(lines, ["file"], ["row_no"], slice_by="split", **carried))

@@ -46,7 +46,7 @@ def read_export(
 
 
 def _read_first_tab(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:
-    grids = first_tab_grids(scan_drop_folders(spark, path).select("body"))
+    grids = first_tab_grids(scan_drop_folders(spark, path))
     grids = checkpoint(grids.repartition("skipped"))
     problem, header = grids.select("problem", "header").first()
     if problem:

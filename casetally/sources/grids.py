@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casetally.functions.csv_text import quotes_closed, split_fields, split_records
 from casetally.functions.text import marker_to_null, trimmed
 from casetally.operators.columns import computed_once
-from casetally.sources.tables import spread
+from casetally.sources.tables import spread_files
 from casetally.sources.workbooks import BLOCK_ROWS, cell_as_field, data_rows, open_workbooks
 
 
@@ -30,7 +30,7 @@ def csv_grids(files: DataFrame) -> DataFrame:
     longer than its header.
     """
     text = F.regexp_replace(F.try_validate_utf8(F.col("body").cast("string")), "^\ufeff", "")
-    texts = computed_once(spread(files).withColumn("body", text), "body")
+    texts = computed_once(spread_files(files).withColumn("body", text), "body")
     lines = F.transform(split_records("body"), split_fields)
     problem = (
         F.when(F.isnull("body"), "invalid UTF-8")

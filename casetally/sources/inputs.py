@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.errors import InputError
-from casetally.operators.columns import markers_to_null
+from casetally.operators.columns import markers_to_null, require_columns
 from casetally.sources import review_sheets
 from casetally.sources.drops import scan_drop_folders
 from casetally.sources.exports import newest_export, read_export
 from casetally.sources.layouts import CASES, ENRICHED_CASES, QUEUE, RESOLUTIONS
 from casetally.sources.review_sheets import ReviewQueue
-from casetally.sources.tables import read_spread, read_table
+from casetally.sources.tables import read_table, spread
 from casetally.workspace import checkpoint
 
 
@@ -65,7 +65,9 @@ class Warehouse:
 
     def review_queue(self) -> ReviewQueue:
         """The listings of the review queue."""
-        return review_sheets.table_queue(read_spread(self.spark, self.folder, "review_queue"))
+        table = read_table(self.spark, self.folder, "review_queue")
+        require_columns(table, ["row_no", "sheet"], "the review queue")
+        return review_sheets.table_queue(spread(table, "row_no"))
 
 
 Inputs = ExportFolder | Warehouse

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import parse_time, serial_to_time
 from casetally.functions.numbers import parse_number
 from casetally.functions.text import ColumnOrName, empty_to_null, folded, trimmed
-from casetally.operators.columns import computed_once, quoted, require_columns
+from casetally.operators.columns import computed_once, quoted
 from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import first_per_key, lookup
 from casetally.sources.layouts import QUEUE
@@ -58,7 +58,6 @@ def find_column(columns: Sequence[str], field: str) -> str | None:
 
 def table_queue(table: DataFrame) -> ReviewQueue:
     """The review queue in a table that has ``row_no`` and ``sheet`` columns."""
-    require_columns(table, ["row_no", "sheet"], "the review queue")
     found = {field: find_column(table.columns, field) for field in FIELDS}
     absent = F.array(*(F.lit(field) for field in FIELDS if not found[field])).cast("array<string>")
 
@@ -84,7 +83,13 @@ def table_queue(table: DataFrame) -> ReviewQueue:
 def workbook_queue(blocks: DataFrame, scope: Sequence[str] = ()) -> ReviewQueue:
     """The review queue in opened workbooks, of which there is one for each value of ``scope``."""
     unbound = ", ".join(f"IF(size(fitting.{field}) = 0, '{field}', NULL)" for field in FIELDS)
-    bound = status_blocks(blocks).withColumn("absent", F.expr(f"array_compact(array({unbound}))"))
+    used = ", ".join(f"get(fitting.{field}, 0)" for field in FIELDS)
+    named = "transform(array_compact(header), name -> array_position(header, name))"
+    bound = status_blocks(blocks).selectExpr(
+        "*",
+        f"array_compact(array({unbound})) AS absent",
+        f"array_except({named}, array({used})) AS unused",
+    )
     listings = workbook_listings(bound, *scope, "absent", _other_columns())
     sheets = bound.where("block_no = 0").select(*scope, "sheet", "absent")
     return ReviewQueue(listings.withColumnRenamed("row_index", "row_no"), sheets, scope)
@@ -179,13 +184,10 @@ def stated_statistics(blocks: DataFrame) -> DataFrame:
 
 
 def _other_columns() -> Column:
-    """A row's cells under the headers that no field is read from, as a map from header to text."""
-    used = ", ".join(f"get(fitting.{field}, 0)" for field in FIELDS)
-    named = "transform(array_compact(header), name -> array_position(header, name))"
+    """A row's cells in the ``unused`` named columns, as a map from header to text."""
 
     def entry(place: Column) -> Column:
         text = cell_as_field(F.try_element_at("cells", place), ("text", "boolean"))
         return F.struct(F.try_element_at("header", place.cast("int")), text)
 
-    unused = F.expr(f"array_except({named}, array({used}))")
-    return F.map_from_entries(F.transform(unused, entry)).alias("other_columns")
+    return F.map_from_entries(F.transform("unused", entry)).alias("other_columns")

@@ -7,7 +7,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from casetally.operators.columns import quoted
 from casetally.sources import filesystem
@@ -46,17 +45,6 @@ def read_like(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
     return stored if stored.columns == df.columns else stored.select(*map(quoted, df.columns))
 
 
-def write_csv_copies(tables: Tables, folder: str) -> None:
-    """Write each table as CSV under its name, for readers who work in spreadsheets.
-
-    CSV has no maps, so a column of that type is written as JSON.
-    """
-    for name, table in tables.items():
-        maps = [column for column, kind in table.dtypes if kind.startswith("map")]
-        flat = table.withColumns({column: F.to_json(quoted(column)) for column in maps})
-        flat.write.options(**CSV_OPTIONS).csv(f"{folder}/{name}", mode="overwrite")
-
-
 def side_by_side(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

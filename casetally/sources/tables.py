@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally.errors import InputError
 from casetally.sources import filesystem
 
-_BYTES_WORTH_A_CORE = 2 * 2**20
-
 
 def has_table(spark: SparkSession, tables_dir: str, name: str) -> bool:
     """Whether the folder holds a table of that name."""
@@ -28,11 +26,11 @@ def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataF
 
 
 def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table, ready for costly work on each row. See :func:`spread`."""
-    return spread(read_table(spark, tables_dir, name))
+    """A table with ``row_no``, ready for costly work on each row. See :func:`spread`."""
+    return spread(read_table(spark, tables_dir, name), "row_no")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: str, bytes_per_task: int = 2 * 2**20) -> DataFrame:
     """Give idle cores a part of a table that is stored in only a few files, for costly row work.
 
     A table that is tiny, or has at least as many files as there are cores, is left alone.
@@ -42,8 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     if len(paths) >= cores:
         return df
     size = sum(file.size for path in paths for file in filesystem.list_folder(spark, unquote(path)))
-    parts = min(cores, size // _BYTES_WORTH_A_CORE)
-    return df.repartition(parts) if parts > len(paths) else df
+    parts = min(cores, size // bytes_per_task)
+    return df.repartition(parts, by) if parts > len(paths) else df
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """:func:`spread` for a table of files, in which a few bytes mean much decoding."""
+    return spread(files, "file_id", bytes_per_task=256 * 2**10)
 
 
 def _table_path(tables_dir: str, name: str) -> str:

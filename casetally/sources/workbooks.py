@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from casetally.functions.numbers import plain_decimals
 from casetally.functions.text import empty_to_null, marker_to_null, trimmed
 from casetally.operators.columns import computed_once
-from casetally.sources.tables import spread
+from casetally.sources.tables import spread_files
 from casetally.sources.xlsx import DAMAGE, read_tabs
 
 BLOCK_ROWS = 2_000
@@ -42,7 +42,7 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     sheet 1, with the reason in ``problem``.
     """
     schema = StructType([*files.drop("body").schema, StructField("block", from_arrow_type(_BLOCK))])
-    blocks = spread(files).mapInArrow(_unpack, schema).select("*", "block.*").drop("block")
+    blocks = spread_files(files).mapInArrow(_unpack, schema).select("*", "block.*").drop("block")
     last_column = F.coalesce(F.array_max(F.map_keys("header")), F.lit(1))
     names = F.transform(
         F.sequence(F.lit(1), last_column),

@@ -9,6 +9,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -31,39 +32,49 @@ def read_tabs(body: bytes) -> list[tuple[str, Rows]]:
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
         strings = dict(links.values()).get("sharedStrings")
-        items = _part(archive, strings).iterfind("{*}si") if strings else ()
-        shared = [_joined_runs(item) for item in items]
+        shared = list(map(_joined_runs, _elements(archive, strings, "si"))) if strings else []
         tabs = []
-        for tab in _part(archive, book).iterfind("{*}sheets/{*}sheet"):
+        for tab in _elements(archive, book, "sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
             _, path = links[attributes["id"]]
-            tabs.append((attributes["name"], _rows(_part(archive, path), shared)))
+            tabs.append((attributes["name"], _rows(_elements(archive, path, "row"), shared)))
     if not tabs:
         raise ValueError("workbook without tabs")
     return tabs
 
 
-def _part(archive: zipfile.ZipFile, path: str) -> Element:
-    return ElementTree.fromstring(archive.read(path))
+def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[Element]:
+    """The elements of one name in an XML part, each let go before the next is parsed."""
+    ending = "}" + name
+    with archive.open(path) as part:
+        for _, element in ElementTree.iterparse(part):
+            if element.tag.endswith(ending):
+                yield element
+                element.clear()
+
+
+def _namespace(element: Element) -> str:
+    return element.tag[: element.tag.index("}") + 1]
 
 
 def _links(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str, str]]:
     """The kind and path of the parts that one part points to, by link id."""
     folder, name = posixpath.split(source)
+    listing = posixpath.join(folder, "_rels", f"{name}.rels")
     return {
         link.attrib["Id"]: (
             posixpath.basename(link.attrib["Type"]),
             posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
         )
-        for link in _part(archive, posixpath.join(folder, "_rels", f"{name}.rels"))
+        for link in _elements(archive, listing, "Relationship")
     }
 
 
-def _rows(sheet: Element, shared: list[str]) -> Rows:
+def _rows(elements: Iterable[Element], shared: list[str]) -> Rows:
     """Rows and cells without an address follow the one before."""
-    space = sheet.tag[: sheet.tag.find("}") + 1]
     rows, row_index = {}, 0
-    for row in sheet.iterfind(f"{space}sheetData/{space}row"):
+    for row in elements:
+        space = _namespace(row)
         row_index, column_index = int(row.get("r", row_index + 1)), 0
         for element in row.findall(f"{space}c"):
             column_index = _column_index(element.get("r", "")) or column_index + 1
@@ -101,6 +112,6 @@ def _cell(element: Element, space: str, shared: list[str]) -> Cell | None:
 
 def _joined_runs(item: Element) -> str:
     """The text of a string item: its formatted runs joined, without phonetic hints."""
-    space = item.tag[: item.tag.find("}") + 1]
+    space = _namespace(item)
     text = "".join(run.findtext(f"{space}t", "") for run in [item, *item.findall(f"{space}r")])
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

@@ -51,9 +51,11 @@ class LiveTable(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no < self.store.batch_count:
+        if batch_no == self.store.batch_count:
+            with self.store.batch():
+                self.apply(batch)
+        elif batch_no == self.store.batch_count - 1:
             # Spark's own state for the batch is only committed if the batch is computed.
             batch.write.format("noop").mode("overwrite").save()
-            return
-        with self.store.batch():
-            self.apply(batch)
+        else:
+            raise RuntimeError(f"the checkpoint in {self.store.folder} does not fit its tables")

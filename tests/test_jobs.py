@@ -12,6 +12,8 @@ import pytest
 from casetally import cli, close, jobs
 from casetally.errors import InputError
 from casetally.plans.queue import report as queue_report
+from casetally.presentation import as_sheet
+from casetally.settings import DEFAULT_CATEGORY_GROUPS
 from casetally.sources.inputs import Warehouse
 from casetally.sources.review_sheets import table_queue
 from tests.support.compare import assert_same_rows, frame, rows_of
@@ -94,7 +96,9 @@ def test_weekly_review_and_its_rerun(spark, data, output, messages):
         (53, "bob", 0, 1, "m1", *texts, 0, "south"),
         (53, "dee", 0, 1, "m2", *texts, 0, None),
     ]
-    assert_same_rows(tables["WBR_Report"], scorecard)
+    sheet = as_sheet("WBR_Report", tables["WBR_Report"])
+    assert rows_of(sheet) == scorecard
+    assert sheet.columns[1:4] == ["Associate", "Sum of case_count", "Sum of resolve_count"]
     for name in ("Regional_Cases", "Invalid_Cases"):
         weeks = tables[name].select("case_id", "week_no")
         assert_same_rows(weeks, [("01", 53), ("2", 1), ("4", 1)])
@@ -186,7 +190,9 @@ def test_comment_report_from_either_format(spark, data, output, suffix):
     for name in ("By Manager", "By Skip Level"):
         with_total = [*by_person, ("Grand Total", 1, 1, 2, 3)]
         assert_same_rows(tables[name].select("manager", *cells), with_total)
-    assert tables["By Category"].count() == 40
+    sheet = as_sheet("By Category", tables["By Category"])
+    assert sheet.columns == ["Category Group", "Case Count", "Contribution"]
+    assert [row[0] for row in rows_of(sheet)[::8]] == list(DEFAULT_CATEGORY_GROUPS)
     assert_same_rows(
         tables["By Category"].where("case_count > 0").drop("group_name"),
         [(4, 0, "Audit", 3, ""), (4, 5, "#Tool_error", 2, "66.67%"), (4, 6, "Blanks", 1, "33.33%")],
@@ -261,6 +267,6 @@ def test_command_line_runs_a_report_for_every_drop_folder(spark, tmp_path):
     for _ in range(2):
         assert cli.main(["rates", str(tmp_path), "--source", "drop-folders", "--csv"]) == 0
         assert [Path(row["folder"]).name for row in exported("Rejected_Folders")] == ["south"]
-    assert [row["manager"] for row in exported("Manager_Level_Rate")] == ["m1", "m2", "m3"]
+    assert [row["Manager"] for row in exported("Manager_Level_Rate")] == ["m1", "m2", "m3"]
     assert '{"No.":"1"}' in [row["other_columns"] for row in exported("Source_Data")]
     assert cli.main(["weekly", str(tmp_path)]) == 1

@@ -1,5 +1,8 @@
 """Every query that has a SQL definition gives what DuckDB gives for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from casetally.definitions import sql_definition, sql_files
@@ -20,13 +23,27 @@ WITH_FIXED_ROWS = [
     "queue_report_job",
 ]
 WRITING_PARTITIONS = ["late_case_restatement", "scorecard_backfill", "site_report_packs"]
+COMPARISONS = [
+    *product(DEFINED, ["sample", "odd"]),
+    *product(WITH_FIXED_ROWS + WRITING_PARTITIONS, ["empty"]),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, run a few at a time, as each alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
 
+    def compare(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        assert_matches_sql(result, sql_definition(name), folders[tables])
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), sql_definition(name), tables_dir)
+    selected = [it.callspec.params for it in request.session.items if it.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(it["name"], it["tables"]): pool.submit(compare, **it) for it in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_FIXED_ROWS + WRITING_PARTITIONS)
-def test_query_matches_its_definition_without_data(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_definition(name), empty_dir)
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
+def test_query_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()
