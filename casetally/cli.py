@@ -14,7 +14,6 @@ from casetally.plans.drops import reports
 from casetally.presentation import write_csv_copies
 from casetally.session import build_session
 from casetally.sources.drops import scan_drop_folders
-from casetally.sources.inputs import ExportFolder, Warehouse
 from casetally.sources.sinks import Tables
 
 log = logging.getLogger("casetally")
@@ -27,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        run = _run_per_folder if options.source == "drop-folders" else _run
+        run = _run_per_folder if options.per_folder else _run
         tables = run(spark, options)
     except InputError as error:
         log.error("%s", error)
@@ -41,12 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="casetally", description="Write a weekly report.")
     parser.add_argument("report", choices=["weekly", "rates", "queue", "comments", "close"])
-    parser.add_argument("data_dir", help="the folder that holds the inputs")
+    parser.add_argument("data_dir", help="a folder of export files or of warehouse tables")
     parser.add_argument(
-        "--source",
-        choices=["exports", "warehouse", "drop-folders"],
-        default="exports",
-        help="what it holds: export files (default), Parquet tables, or one folder per team",
+        "--per-folder", action="store_true", help="one report for each drop folder below data_dir"
     )
     parser.add_argument("--output", help="default: <data_dir>/_reports/<report>")
     parser.add_argument(
@@ -54,7 +50,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     parser.add_argument("--csv", action="store_true", help="also write every table as CSV")
     options = parser.parse_args(argv)
-    if options.report == "close" and options.source == "drop-folders":
+    if options.report == "close" and options.per_folder:
         parser.error("the close is company-wide; run the reports one by one for drop folders")
     # Spark does not look into folders that begin with an underscore, so output is never input.
     options.output = options.output or f"{options.data_dir}/_reports/{options.report}"
@@ -62,18 +58,18 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    inputs = (Warehouse if options.source == "warehouse" else ExportFolder)(spark, options.data_dir)
+    source, output = options.data_dir, options.output
     match options.report:
         case "weekly":
-            return jobs.run_weekly_review(spark, inputs, options.output, options.as_of)
+            return jobs.run_weekly_review(spark, source, output, options.as_of)
         case "rates":
-            return jobs.run_rate_report(spark, inputs, options.output)
+            return jobs.run_rate_report(spark, source, output)
         case "queue":
-            return jobs.run_queue_report(spark, inputs, options.output)
+            return jobs.run_queue_report(spark, source, output)
         case "comments":
-            return jobs.run_comment_report(spark, inputs, options.output)
+            return jobs.run_comment_report(spark, source, output)
         case _:
-            return {"manifest": run_weekly_close(spark, inputs, options.output, options.as_of)}
+            return {"manifest": run_weekly_close(spark, source, output, options.as_of)}
 
 
 def _run_per_folder(spark: SparkSession, options: argparse.Namespace) -> Tables:

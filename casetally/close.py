@@ -23,7 +23,7 @@ from casetally.plans.queue import report as queue_report
 from casetally.plans.rates import report as rate_report
 from casetally.plans.weekly import review
 from casetally.sources import filesystem
-from casetally.sources.inputs import Inputs, Warehouse, as_inputs
+from casetally.sources.inputs import Inputs, as_inputs
 from casetally.sources.layouts import REQUIRED_CASE_COLUMNS
 from casetally.sources.sinks import Tables, side_by_side, write_table
 from casetally.workspace import fresh_folder
@@ -63,14 +63,14 @@ def run_weekly_close(
 
 def weekly_close_job(
     spark: SparkSession,
-    tables_dir: str,
+    data_dir: str,
     output_dir: str | None = None,
     as_of: date = settings.CLOSING_DATE,
 ) -> DataFrame:
-    """Close the warehouse tables in two sittings: up to the rate report, and then the rest."""
+    """Make the close in two sittings: up to the rate report, and then the rest."""
     output_dir = output_dir or fresh_folder(spark, "close")
-    run_weekly_close(spark, Warehouse(spark, tables_dir), output_dir, as_of, stop_after="rates")
-    return run_weekly_close(spark, Warehouse(spark, tables_dir), output_dir, as_of)
+    run_weekly_close(spark, data_dir, output_dir, as_of, stop_after="rates")
+    return run_weekly_close(spark, data_dir, output_dir, as_of)
 
 
 def _publishers(

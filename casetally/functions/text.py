@@ -20,6 +20,7 @@ NULL_MARKERS = (
 SPACE_CLASS = r"[\p{IsWhite_Space}\x1c-\x1f]"
 WORD_CLASS = r"[\p{L}\p{N}_]"
 
+_LONGEST_MARKER = max(map(len, NULL_MARKERS))
 _MARKERS_AND_EMPTY = f"array{(*NULL_MARKERS, '')}"
 
 
@@ -56,7 +57,8 @@ def matches_when_trimmed(text: ColumnOrName, pattern: str) -> Column:
 
 def marker_to_null(text: ColumnOrName) -> Column:
     """Null in place of the empty text and the null markers. Padded markers are ordinary text."""
-    return F.when(_has_value(text), as_column(text))
+    too_long = F.octet_length(text) > _LONGEST_MARKER
+    return F.when(too_long | _has_value(text), as_column(text))
 
 
 def is_present(text: ColumnOrName) -> Column:

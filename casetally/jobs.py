@@ -1,6 +1,6 @@
 """The four weekly reports, from their inputs to their written tables.
 
-``source`` is the path of a folder of exports, or a :class:`~casetally.sources.inputs.Warehouse`.
+``source`` is a data folder that holds either the exported files or the warehouse tables.
 Each job checks its inputs before it writes anything, replaces the tables of its last run in
 ``output_dir``, and returns the written tables by name.
 """

@@ -7,7 +7,6 @@ from casetally.operators.crosstab import one_row
 from casetally.plans.cases.enrichment import enrich_exact
 from casetally.plans.comments import new_tags, report, rule_quality
 from casetally.plans.comments.labels import with_category_group, with_label, with_verdict
-from casetally.sources.inputs import Warehouse
 from casetally.sources.tables import read_spread, read_table, read_tables
 from casetally.workspace import fresh_folder
 
@@ -15,11 +14,14 @@ _GROUPING_TABLES = ("cases", "resolutions", "category_groups")
 
 
 def comment_report_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the comment report's six tables and return each label's share of every group."""
+    """Write the comment report's six tables and return each label's share of every group.
+
+    ``data_dir`` may also hold exports of enriched cases, of which the newest is read.
+    """
     output_dir = output_dir or fresh_folder(spark, "comment-report")
-    return jobs.run_comment_report(spark, Warehouse(spark, tables_dir), output_dir)["By Category"]
+    return jobs.run_comment_report(spark, data_dir, output_dir)["By Category"]
 
 
 def comment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

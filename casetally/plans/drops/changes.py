@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import trimmed
+from casetally.operators.columns import computed_once
 from casetally.operators.joins import lookup
 from casetally.sources.drops import FILE_COLUMNS, fetch, last_two_files
 from casetally.sources.grids import csv_grids, grid_records
@@ -63,7 +64,7 @@ def status_moves(files: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at(sheets, furthest), F.lit("Absent"))
 
     return (
-        lookup(listed, compared, ["file_id"], "inner")
+        lookup(computed_once(listed, "case_id"), compared, ["file_id"], "inner")
         .groupBy("folder", "case_id")
         .agg(status(~is_new).alias("old_status"), status(is_new).alias("new_status"))
         .where("case_id <> ''")

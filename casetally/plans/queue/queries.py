@@ -12,11 +12,14 @@ from casetally.workspace import fresh_folder
 
 
 def queue_report_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the queue report's four tables and return mean, TP90 and TP99 durations."""
+    """Write the queue report's four tables and return mean, TP90 and TP99 durations.
+
+    ``data_dir`` may also hold review workbooks, of which the newest is read.
+    """
     output_dir = output_dir or fresh_folder(spark, "queue-report")
-    return jobs.run_queue_report(spark, Warehouse(spark, tables_dir), output_dir)["Statistics"]
+    return jobs.run_queue_report(spark, data_dir, output_dir)["Statistics"]
 
 
 def queue_variant_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,17 +8,17 @@ from casetally import jobs
 from casetally.plans.cases.enrichment import enrich_exact
 from casetally.plans.rates import report, trends
 from casetally.settings import CLOSING_DATE
-from casetally.sources.inputs import Warehouse
 from casetally.sources.tables import read_tables
 from casetally.workspace import fresh_folder
 
 
-def rate_report_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write the rate report's three tables and return the rates by category."""
+def rate_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the rate report's three tables and return the rates by category.
+
+    ``data_dir`` may also hold CSV exports, of which the newest are read.
+    """
     output_dir = output_dir or fresh_folder(spark, "rate-report")
-    return jobs.run_rate_report(spark, Warehouse(spark, tables_dir), output_dir)["Category_Agg"]
+    return jobs.run_rate_report(spark, data_dir, output_dir)["Category_Agg"]
 
 
 def category_rates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from casetally import jobs
 from casetally.plans.weekly import review, site_packs
 from casetally.settings import CLOSING_DATE
-from casetally.sources.inputs import Warehouse
 from casetally.sources.sinks import write_table
 from casetally.sources.tables import read_tables
 from casetally.workspace import fresh_folder
@@ -16,12 +15,14 @@ _TABLES = ("cases", "resolutions", "allow_lists")
 
 
 def weekly_review_job(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DATE
 ) -> DataFrame:
-    """Write the weekly review's seven tables and return the associate scorecard."""
+    """Write the weekly review's seven tables and return the associate scorecard.
+
+    ``data_dir`` may also hold CSV exports, of which the newest are read.
+    """
     output_dir = output_dir or fresh_folder(spark, "weekly-review")
-    tables = jobs.run_weekly_review(spark, Warehouse(spark, tables_dir), output_dir, as_of)
-    return tables["WBR_Report"]
+    return jobs.run_weekly_review(spark, data_dir, output_dir, as_of)["WBR_Report"]
 
 
 def regional_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import parse_time, reporting_week, week_number, week_start
 from casetally.functions.text import folded, trimmed
 from casetally.functions.verdicts import is_invalid
+from casetally.operators.columns import computed_once, quoted
 from casetally.operators.joins import first_per_key, lookup, stack
 from casetally.plans.cases.enrichment import enrich_ignoring_case
 from casetally.sources.sinks import ReportWriter, Tables
@@ -64,7 +65,8 @@ def kept_resolutions(resolutions: DataFrame, allow_lists: DataFrame) -> DataFram
     """The resolutions that count, trimmed: in a reported category and with a named supervisor."""
     reported = _listed(resolutions, trimmed("category"), allow_lists, "resolution_category")
     cleaned = {name: trimmed(name) for name in ("case_id", "associate", "supervisor", "category")}
-    return reported.withColumns(cleaned).where("supervisor NOT IN ('', 'nan')")
+    rows = computed_once(reported.withColumns(cleaned), "supervisor")
+    return rows.where("supervisor NOT IN ('', 'nan')").select(*map(quoted, resolutions.columns))
 
 
 def associate_counts(regional: DataFrame, kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:

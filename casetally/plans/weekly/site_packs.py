@@ -16,7 +16,7 @@ def publish_packs(regional: DataFrame, path: str) -> DataFrame:
 
     A small site gets one file, and a large one as many as it needs.
     """
-    packed = regional.withColumn("pack", _folder_name(_pack()))
+    packed = regional.withColumn("pack", _pack()).withColumn("pack", _folder_name(F.col("pack")))
     writer = packed.hint("rebalance", "pack").write.partitionBy("pack")
     writer.options(partitionOverwriteMode="static", **CSV_OPTIONS).csv(path, mode="overwrite")
     reader = regional.sparkSession.read.schema(packed.schema).options(**CSV_OPTIONS)

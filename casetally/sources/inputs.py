@@ -11,7 +11,7 @@ from casetally.sources.drops import scan_drop_folders
 from casetally.sources.exports import newest_export, read_export
 from casetally.sources.layouts import CASES, ENRICHED_CASES, QUEUE, RESOLUTIONS
 from casetally.sources.review_sheets import ReviewQueue
-from casetally.sources.tables import read_table, spread
+from casetally.sources.tables import has_table, read_table, spread
 from casetally.workspace import checkpoint
 
 
@@ -74,5 +74,9 @@ Inputs = ExportFolder | Warehouse
 
 
 def as_inputs(spark: SparkSession, source: str | Inputs) -> Inputs:
-    """A plain path stands for a folder of exports."""
-    return source if isinstance(source, Inputs) else ExportFolder(spark, str(source))
+    """A path stands for a warehouse if it holds the exports' rows as tables, else for exports."""
+    if isinstance(source, Inputs):
+        return source
+    folder = str(source)
+    has_tables = any(has_table(spark, folder, name) for name in ("cases", "review_queue"))
+    return Warehouse(spark, folder) if has_tables else ExportFolder(spark, folder)

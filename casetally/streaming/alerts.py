@@ -74,7 +74,7 @@ class OverdueCases(LiveTable):
     that was done in time withdraws a case from it, however late it is reported.
 
     Work is kept as the first and last time per case and slot of ``days`` days. A deadline falls
-    in the slot after the case's own, so two lookups decide, also for a bulk id.
+    in the slot after the case's own, so two slots decide, also for a bulk id.
     """
 
     days = 7

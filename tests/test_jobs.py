@@ -265,7 +265,7 @@ def test_command_line_runs_a_report_for_every_drop_folder(spark, tmp_path):
         return [row for part in parts for row in csv.DictReader(part.read_text().splitlines(True))]
 
     for _ in range(2):
-        assert cli.main(["rates", str(tmp_path), "--source", "drop-folders", "--csv"]) == 0
+        assert cli.main(["rates", str(tmp_path), "--per-folder", "--csv"]) == 0
         assert [Path(row["folder"]).name for row in exported("Rejected_Folders")] == ["south"]
     assert [row["Manager"] for row in exported("Manager_Level_Rate")] == ["m1", "m2", "m3"]
     assert '{"No.":"1"}' in [row["other_columns"] for row in exported("Source_Data")]

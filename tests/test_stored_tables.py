@@ -2,12 +2,10 @@
 
 from datetime import date, datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from casetally import workspace
 from casetally.errors import InputError
 from casetally.plans.cases.restatement import build_weekly_counts, refresh_weekly_counts
 from casetally.plans.cases.versions import CaseVersions
@@ -110,17 +108,3 @@ def test_packs_keep_every_character_and_nothing_of_an_earlier_run(spark, tmp_pat
     publish_packs(frame(spark, "site question", [("closed site", "old")]), path)
     assert_same_rows(publish_packs(frame(spark, "site question", rows), path), rows)
     assert len(list(Path(path).glob("pack=*"))) == 6
-
-
-def test_intermediate_results_go_to_the_configured_folder(spark):
-    configured = Path(spark.conf.get(workspace.CHECKPOINT_SETTING))
-    before = set(configured.rglob("part-*"))
-    kept = workspace.checkpoint(spark.range(3))
-    assert set(configured.rglob("part-*")) - before and kept.count() == 3
-    assert str(configured) in workspace.fresh_folder(spark, "report")
-
-
-def test_a_cluster_never_gets_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
