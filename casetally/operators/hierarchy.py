@@ -47,28 +47,29 @@ def totals_beneath(links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     once, so a member of a loop gets everything in and beneath that loop, apart from itself.
     """
     children = links.where("parent IS NOT NULL").selectExpr("parent AS node", *amounts)
-    direct = add_up(["node"], children)
-    parents = checkpoint(direct.join(links.selectExpr("node", "parent AS above"), "node"))
-    settled = _push_up(parents, amounts)
+    own = links.select("node", F.col("parent").alias("above"), F.struct(*amounts).alias("own"))
+    parents = checkpoint(add_up(["node"], children).join(own, "node"))
+    settled = _push_up(parents.drop("own"), amounts).join(
+        parents.select("node", "own", F.struct(*amounts).alias("direct")), "node"
+    )
 
-    # Whoever still looks up at somebody is looking at a member of a loop.
-    looping = settled.where("above IS NOT NULL").select("node", "above")
-    looked_at = looping.selectExpr("above AS node").distinct()
-    members = settled.selectExpr("node", "smallest AS loop").join(looked_at, "node")
-    loops = lookup(looping, members, {"node": "above"}, "inner").drop("above")
-    loop_totals = add_up(["loop"], parents.join(loops, "node").select("loop", *amounts))
-    own = links.join(members, "node").selectExpr("node", *(f"-{a} AS {a}" for a in amounts))
-    in_loops = add_up(["node"], lookup(members, loop_totals, ["loop"]).drop("loop"), own)
-    return stack(settled.join(members, "node", "left_anti").select("node", *amounts), in_loops)
+    # Sums that were pushed around a loop count its members many times, so they are made afresh.
+    per_loop = add_up(["loop"], settled.where("above IS NOT NULL").select("loop", "direct.*"))
+    whole = per_loop.select("loop", F.struct(*amounts).alias("whole"))
+    members = lookup(settled.where("in_loop"), whole, ["loop"]).selectExpr(
+        "node", *(f"whole.{name} - coalesce(own.{name}, 0) AS {name}" for name in amounts)
+    )
+    return stack(settled.where("NOT in_loop").select("node", *amounts), members)
 
 
 def _push_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Add each node's sums to the node that it looks up at, then let it look twice as far.
 
-    ``smallest`` is the least node passed on the way, which ends up naming a loop. The work is
-    done when a pass neither changes one of those nor leaves fewer nodes being looked at.
+    ``smallest`` is the least node passed on the way. The work is done when a pass neither changes
+    one of those nor leaves fewer nodes being looked at. Whoever is still looked at is then
+    ``in_loop``, and its ``smallest`` names the ``loop`` of those who look at it.
     """
-    state = parents.withColumn("smallest", F.col("node"))
+    state = parents.selectExpr("*", "node AS smallest", "node AS loop", "false AS seen")
     node_count, looked_at = parents.selectExpr("count(*)", "count(DISTINCT above)").first()
     while looked_at:
         onward = state.selectExpr("node AS above", "struct(above, smallest) AS next")
@@ -76,14 +77,15 @@ def _push_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
         climbed = sized_lookup(climbing, onward, node_count, ["above"], salt_by="node").selectExpr(
             "node",
             "next.above",
+            "next.smallest AS loop",
             "least(smallest, next.smallest) AS smallest",
             "next.smallest < smallest AS changed",
         )
-        passed_up = climbing.selectExpr("above AS node", *amounts)
+        passed_up = climbing.selectExpr("above AS node", "true AS seen", *amounts)
         parts = stack(climbed, state.select("node", *amounts), passed_up)
         state = checkpoint(
             parts.groupBy("node").agg(
-                *(F.max(name).alias(name) for name in ("above", "smallest", "changed")),
+                *(F.max(name).alias(name) for name in parts.drop("node", *amounts).columns),
                 *(F.sum(name).alias(name) for name in amounts),
             )
         )
@@ -91,4 +93,4 @@ def _push_up(parents: DataFrame, amounts: Sequence[str]) -> DataFrame:
         looked_at, changes = state.selectExpr("count(DISTINCT above)", "count_if(changed)").first()
         if looked_at == before and not changes:
             break
-    return state
+    return state.withColumn("in_loop", F.expr("seen <=> true AND above IS NOT NULL"))

@@ -10,6 +10,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from casetally.operators.columns import require_columns
 from casetally.sources.tables import has_table, read_table
 
 # The day on which the warehouse tables were closed. Jobs on export files default to today.
@@ -129,24 +130,27 @@ DEFAULT_CATEGORY_GROUPS = {
 
 def allow_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly review's lists, as ``entry_no``, ``list_name`` and ``entry``."""
-    if has_table(spark, data_dir, "allow_lists"):
-        return read_table(spark, data_dir, "allow_lists")
-    return _as_table(spark, DEFAULT_ALLOW_LISTS, "list_name", "entry")
+    columns = ("entry_no", "list_name", "entry")
+    return _table_or_default(spark, data_dir, "allow_lists", columns, DEFAULT_ALLOW_LISTS)
 
 
 def category_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxonomy, as ``entry_no``, ``group_name`` and ``category``."""
-    if has_table(spark, data_dir, "category_groups"):
-        return read_table(spark, data_dir, "category_groups")
-    return _as_table(spark, DEFAULT_CATEGORY_GROUPS, "group_name", "category")
+    columns = ("entry_no", "group_name", "category")
+    return _table_or_default(spark, data_dir, "category_groups", columns, DEFAULT_CATEGORY_GROUPS)
 
 
-def _as_table(
-    spark: SparkSession, lists: Mapping[str, Sequence[str]], list_column: str, member_column: str
+def _table_or_default(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    columns: Sequence[str],
+    default: Mapping[str, Sequence[str]],
 ) -> DataFrame:
-    pairs = [(name, member) for name, members in lists.items() for member in members]
-    rows = [
-        {"entry_no": number, list_column: name, member_column: member}
-        for number, (name, member) in enumerate(pairs, start=1)
-    ]
+    if has_table(spark, data_dir, name):
+        table = read_table(spark, data_dir, name)
+        require_columns(table, columns, name)
+        return table
+    entries = [(title, member) for title, members in default.items() for member in members]
+    rows = [dict(zip(columns, (number, *entry))) for number, entry in enumerate(entries, start=1)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))

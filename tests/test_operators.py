@@ -135,7 +135,9 @@ def test_roots_and_depths(spark, parents, monkeypatch, broadcast_rows):
     assert_same_rows(find_roots(frame(spark, "node parent", parents.items())), expected)
 
 
-def test_totals_count_everybody_once_also_in_loops(spark, parents):
+@pytest.mark.parametrize("small", [None, {1: None, 2: 1}, {1: None, 2: 1, 3: 2, 4: 3}, {5: 5}])
+def test_totals_count_everybody_once_also_in_loops(spark, parents, small):
+    parents = small or parents
     links = frame(spark, "node parent weight", [(n, p, n * n) for n, p in parents.items()])
     expected = [
         (boss, sum(node * node for node in parents if boss in path_up(parents, node)[1:]))
