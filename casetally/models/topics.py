@@ -1,8 +1,7 @@
 """Finding the themes among the comments that match no tag."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ def comment_topics(cases: DataFrame, topics: int = 40, seed: int = 7) -> DataFra
     """One row per theme: its size, typical words, commonest comments and a proposed tag.
 
     Comments are reduced to their content words. Each distinct wording is then one point,
-    weighted by its use, for k-means on TF-IDF vectors of length one. Comments without any
+    weighted by its use, for k-means on the cosine of TF-IDF vectors. Comments without any
     recurring word are reported under ``topic_no`` 0, so that the shares add up to 1.
     """
     assigned = checkpoint(_clustered(checkpoint(_wordings(cases)), topics, seed))
@@ -69,25 +68,27 @@ def _wordings(cases: DataFrame) -> DataFrame:
 
 
 def _clustered(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
+    unthemed, count = wordings.withColumn("topic_no", F.lit(NO_THEME)), wordings.count()
+    if count < 3:
+        return unthemed
+    # A word that is in every wording tells nothing, and would give vectors of length zero.
     counter = CountVectorizer(
         inputCol="words",
         outputCol="counts",
-        minDF=max(2, _MIN_SHARE_OF_WORDINGS * wordings.count()),
+        minDF=max(2, _MIN_SHARE_OF_WORDINGS * count),
+        maxDF=count - 1,
         vocabSize=_MAX_VOCABULARY,
     ).fit(wordings)
     if not (vocabulary := counter.vocabulary):
-        return wordings.withColumn("topic_no", F.lit(NO_THEME))
+        return unthemed
 
-    points = counter.transform(wordings)
     recurs = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    steps = [
-        IDF(inputCol="counts", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(weightCol="uses", k=topics, maxIter=10, seed=seed),
-    ]
-    clustered = Pipeline(stages=steps).fit(points.where(recurs)).transform(points)
-    topic_no = F.when(recurs, F.col("prediction") + 1).otherwise(NO_THEME)
-    return clustered.select(*wordings.columns, topic_no.alias("topic_no"))
+    counts = counter.transform(wordings)
+    weights = IDF(inputCol="counts", outputCol="features").fit(counts)
+    points = weights.transform(counts.where(recurs))
+    means = KMeans(k=topics, distanceMeasure="cosine", weightCol="uses", maxIter=10, seed=seed)
+    themed = means.fit(points).transform(points).withColumn("topic_no", F.col("prediction") + 1)
+    return themed.select(*unthemed.columns).unionByName(unthemed.where(~recurs))
 
 
 def _best(rows: DataFrame, item: str, merit: Column, count: int) -> DataFrame:

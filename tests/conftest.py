@@ -18,6 +18,7 @@ def spark():
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xmn400m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -99,6 +99,12 @@ def test_topics_recover_planted_themes(spark):
         assert set(theme.split()) <= set(words.split()) and examples.startswith(theme)
 
 
+def test_comments_without_a_telling_word_are_counted_under_no_theme(spark):
+    cases = frame(spark, "advisor_comments", zip(["note alpha", "note beta", "note gamma"]))
+    found = comment_topics(cases).select("topic_no", "comment_count", "proposed_tag")
+    assert rows_of(found) == [(0, 3, None)]
+
+
 def test_topics_of_realistic_comments_and_of_none(spark, sample_dir, empty_dir):
     shares = [row.share for row in queries.other_comment_topics(spark, sample_dir).collect()]
     assert len(shares) >= 10 and max(shares) < 0.3 and sum(shares) == pytest.approx(1)
