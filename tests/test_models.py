@@ -1,7 +1,7 @@
 """The models beat their baselines on held-out rows, never peek, and cope with odd input."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 from statistics import mean
 
 import pytest
@@ -16,6 +16,7 @@ from casetally.models.queries import TRAINING_CUTOFF
 from casetally.models.topics import comment_topics
 from casetally.sources.tables import read_table, read_tables
 from tests.support.compare import assert_same_rows, connect, frame, rows_of, stored_rows
+from tests.support.odd_tables import write_tables
 
 LEARNED = [
     queries.learned_comment_tags,
@@ -80,6 +81,24 @@ def test_without_training_rows_predictions_are_null(spark, odd_dir, query):
     assert {row[-1] for row in rows_of(query(spark, odd_dir, date(1900, 1, 1)))} == {None}
 
 
+@pytest.mark.parametrize("query", LEARNED)
+def test_one_training_row_is_enough(spark, tmp_path, query):
+    early, late = "2026-11-02", "2026-12-07"
+    review = {"review_id": 1, "comment_text": "broken", "reviewed_tag": "#Tool_error"}
+    closed = {"sheet": "Resolved Cases", "time_to_close": "4", "case_create_date": early}
+    tables = {
+        "cases": [
+            {"row_no": 1, "case_id": "1", "gap": "Process", "case_date": early},
+            {"row_no": 2, "case_id": "2", "advisor_comments": "hello", "case_date": late},
+        ],
+        "resolutions": [{"row_no": 1, "case_id": "1", "category": "Trace"}],
+        "review_queue": [{"row_no": 1, **closed}, {"row_no": 2, "sheet": "Unassigned Cases"}],
+        "comment_reviews": [review | {"reviewed_at": datetime.fromisoformat(early)}],
+    }
+    [row] = rows_of(query(spark, write_tables(tmp_path, tables)))
+    assert row[-1] == "trace" or 0 <= row[-1] < math.inf
+
+
 @pytest.mark.parametrize(("gap", "risk"), [("Process", 0), ("Invalid Andon", 1)])
 def test_invalid_risk_when_all_verdicts_agree(spark, odd_dir, gap, risk):
     cases = read_table(spark, odd_dir, "cases").withColumn("gap", F.lit(gap))

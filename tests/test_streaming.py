@@ -98,6 +98,15 @@ def test_manager_rates_survive_a_crash(spark, odd_dir, deliver, crash, shuffled_
     assert_same_rows(live.result(), rows_of(manager_rates(spark, odd_dir).drop("sort_no")))
 
 
+def test_tables_that_are_ahead_of_the_checkpoint_are_refused(spark, tmp_path, deliver):
+    store = SiteWindows(spark, str(tmp_path / "live")).store
+    for _ in range(2):
+        with store.batch():
+            pass
+    with pytest.raises(StreamingQueryException, match="does not fit its tables"):
+        deliver(SiteWindows, cases=[{"row_no": 1}])
+
+
 def test_late_cases_update_their_own_windows(deliver):
     columns = "row_no site case_date gap"
     deliver(SiteWindows, cases=records(columns, (1, "North", "11/7/2026"), (2, " ", "2027-06-01")))
