@@ -9,14 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
-from casetally.llm.frames import carried
+from casetally.llm.frames import carried, column
 
 SLICE_BYTES = 4 * 2**20
 
 Worker = Callable[[pa.Array], Sequence]
+Rows = Iterable[tuple]
 
 
 def map_column(
@@ -57,6 +58,43 @@ def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, end - start)
 
 
+def map_rows(
+    df: DataFrame, transform: Callable[[Rows], Rows], keys: Sequence[str], fields: str
+) -> DataFrame:
+    """Stream each partition through ``transform``, which yields ``keys`` and then ``fields``.
+
+    Rows end in a text, on the way in and out, by whose length they are batched.
+    """
+    key_fields = df.select(*map(column, keys)).schema.fields
+    schema = StructType([*key_fields, *StructType.fromDDL(fields).fields])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
+        for made in bounded_lists(transform(rows), SLICE_BYTES):
+            yield pa.record_batch(list(map(list, zip(*made))), schema=arrow_schema)
+
+    return df.mapInArrow(run, schema)
+
+
+def bounded_lists(rows: Rows, chars: int) -> Iterator[list[tuple]]:
+    """Lists of consecutive rows. Each ends once the texts that end its rows reach ``chars``."""
+    group, size = [], 0
+    for row in rows:
+        group.append(row)
+        size += len(row[-1]) or 64
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def texts_of(values: pa.Array) -> list[str]:
+    """Strings for Python. Null is empty, and bytes that are no UTF-8 become U+FFFD."""
+    return [(text or b"").decode("utf-8", "replace") for text in values.cast("binary").to_pylist()]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binary values and their offsets. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -5,22 +5,17 @@ whole: a huge one is spread over tasks, and leaves each of them in parts of boun
 """
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Collection
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from casetally.llm.batches import SLICE_BYTES, slices
+from casetally.llm.batches import Rows, bounded_lists, map_rows
 from casetally.llm.chat_template import ChatTemplate
 from casetally.llm.frames import text_or_empty
 
-Rows = Iterable[tuple]
-
 
 def format_conversations(
     turns: DataFrame,
@@ -45,11 +40,11 @@ def format_conversations(
     def render(rows: Rows) -> Rows:
         for place, members in groupby(rows, itemgetter(0, 1)):
             rendered = (template.render(role, text) for _, _, role, text in members)
-            for number, part in enumerate(_bounded(rendered, part_chars, text_field=0)):
-                formatted = template.begin + "".join(text for text, _ in part)
+            for number, part in enumerate(bounded_lists(rendered, part_chars)):
+                formatted = template.begin + "".join(turn.text for turn in part)
                 parsed = template.parse(formatted)
                 spans = [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
-                n_escaped = sum(escaped for _, escaped in part)
+                n_escaped = sum(turn.escaped for turn in part)
                 yield *place, number, len(parsed), n_escaped, spans, formatted
 
     section = F.floor(F.col("turn") / section_turns).alias("section")
@@ -60,7 +55,7 @@ def format_conversations(
         "part int, n_turns long, n_escaped long, "
         "loss_spans array<struct<start: int, end: int>>, formatted string"
     )
-    return _map_rows(ordered, render, ["conv_id", "section"], fields)
+    return map_rows(ordered, render, ["conv_id", "section"], fields)
 
 
 def audit_conversations(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -94,34 +89,6 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         "turns_sha256 string, loss_sha256 string"
     )
     rows = ordered.select("conv_id", "loss_spans", "formatted")
-    return _map_rows(rows, digest, ["conv_id"], fields).select(
+    return map_rows(rows, digest, ["conv_id"], fields).select(
         "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )
-
-
-def _map_rows(
-    df: DataFrame, transform: Callable[[Rows], Rows], keys: list[str], fields: str
-) -> DataFrame:
-    """Stream a partition through ``transform``. Rows end in a text, on the way in and out."""
-    schema = StructType([*df.select(*keys).schema.fields, *StructType.fromDDL(fields).fields])
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
-        for made in _bounded(transform(rows), SLICE_BYTES, text_field=-1):
-            yield pa.record_batch(list(map(list, zip(*made))), schema=arrow_schema)
-
-    return df.mapInArrow(run, schema)
-
-
-def _bounded(rows: Rows, chars: int, text_field: int) -> Iterator[list[tuple]]:
-    """Lists of consecutive rows, each ending with the row that brings it to ``chars``."""
-    group, size = [], 0
-    for row in rows:
-        group.append(row)
-        size += len(row[text_field])
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group

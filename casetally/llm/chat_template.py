@@ -29,6 +29,13 @@ class Turn(NamedTuple):
     end: int
 
 
+class Rendering(NamedTuple):
+    """A turn with its markers, and whether anything in it had to be escaped."""
+
+    escaped: bool
+    text: str
+
+
 class ChatTemplate:
     """The markers of a chat format. Each has two characters or more, and none contains another."""
 
@@ -54,8 +61,8 @@ class ChatTemplate:
         self._escapes = (at_markers(""), at_markers(r"\\*+"))
         self._escaped = re.compile("(" + at_markers(r"\\++").pattern + r")\\")
 
-    def render(self, role: str, text: str) -> tuple[str, bool]:
-        """The turn with the least escaping that parses back to it, and whether it needed any."""
+    def render(self, role: str, text: str) -> Rendering:
+        """The turn, with the least escaping under which it parses back to itself."""
         for escape in (None, *self._escapes):
             name, body = (escape.sub(r"\g<0>\\", part) if escape else part for part in (role, text))
             if role in self._roles:
@@ -63,7 +70,7 @@ class ChatTemplate:
             else:
                 rendered = self._other[0] + name + self._other[1] + body + self._other[2]
             if self._reads_as(rendered, role, text):
-                return rendered, escape is not None
+                return Rendering(escape is not None, rendered)
         raise ValueError(f"the template cannot express a turn of {role!r}: {text[:80]!r}")
 
     def parse(self, formatted: str) -> list[Turn]:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from casetally.llm.batches import flat_bytes, map_column
+from casetally.llm.batches import flat_bytes, map_column, texts_of
 from casetally.llm.frames import column, text_or_empty
 from casetally.llm.trigram_index import TrigramIndexer, candidates, trigram_query
 
@@ -110,9 +110,7 @@ class _Scanner:
 
     def scan(self, segment: pa.Array) -> tuple[list[str], list[list[Span]]]:
         """The texts of a segment and the spans of each."""
-        data, offsets = flat_bytes(segment)
-        postings = self._indexer.postings(data, offsets)
-        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(offsets, offsets[1:])]
+        postings, texts = self._indexer.postings(*flat_bytes(segment)), texts_of(segment)
         spans = [[] for _ in texts]
         for kind, pattern, query in zip(self._kinds, self._patterns, self._queries):
             for row in candidates(query, postings, len(texts)):
