@@ -9,8 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm import bpe, packing, quality, secret_scan
+from casetally.llm import (
+    bpe,
+    html_extraction,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+)
 from casetally.llm.frames import stored
+from casetally.llm.pii_candidates import KINDS
+from casetally.llm.pii_examples import synthetic_examples
 from casetally.llm.quality_signals import text_signals
 from casetally.llm.vocabulary import load_vocabulary
 from casetally.sources.tables import read_table, spread
@@ -19,6 +31,22 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its language. A fifth is ``held_out`` from training, to measure accuracy."""
+    held_out = F.expr("coalesce(crc32(string(doc_id)) % 5 = 0, true)")
+    docs = _documents(spark, tables_dir).withColumn("held_out", held_out)
+    model = language.train(docs.where(~docs.held_out))
+    found = language.identify(docs, model, keep=["doc_id", "held_out"])
+    return found.withColumn("n_segments", F.size("segments")).drop("segments")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, where it holds personal data."""
+    detector = pii.train(synthetic_examples(spark))
+    found = pii.find_personal_data(_documents(spark, tables_dir), detector)
+    return _span_report(found, F.filter("spans", lambda span: span.base), KINDS)
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the number of word-level BPE tokens and digests of the round trip."""
     coded = bpe.round_trip(_documents(spark, tables_dir), load_vocabulary("word_bpe_49k.json"))
@@ -57,6 +85,25 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _span_report(found, F.filter("spans", lambda span: span.kind.isin(kinds)), kinds)
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    pages = spread(read_table(spark, tables_dir, "pages"), "page_id")
+    texts = html_extraction.extract_text(pages, html_extraction.learn_wrappers(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, its twenty nearest among all."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates."""
+    return jaccard.near_duplicate_classes(_documents(spark, tables_dir))
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "documents"), "doc_id")
 
@@ -65,7 +112,8 @@ def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFr
     """Counts by kind and a digest of the spans that the base rules found, then all spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
