@@ -1,37 +1,65 @@
-"""A classifier of token sets that is fitted in one pass over the training rows."""
+"""A classifier of token sets whose model is a table of counts, and so has room for any class."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.models.features import with_features
+from casetally.operators.joins import lookup, sized_lookup, stack
+from casetally.workspace import checkpoint
 
 
 def predict_class(
-    training: DataFrame,
-    rows: DataFrame,
-    tokens: Column,
-    target: str,
-    smoothing: float,
-    feature_count: int = 2**13,
-    max_classes: int = 1_000,
+    training: DataFrame, rows: DataFrame, tokens: Column, target: str, smoothing: float
 ) -> DataFrame:
     """Add the ``predicted`` value of ``target`` and its probability as ``confidence``.
 
-    Both are null if there is nothing to train on. The model goes to every task, so its size is
-    fixed: ``feature_count`` weights for each of the ``max_classes`` commonest classes.
+    Both are null if there is nothing to train on. Each distinct set of tokens is scored once, by
+    a join with the weights of its tokens. A tie goes to the smaller class.
     """
-    by_use = training.groupBy(target).count().orderBy(F.desc("count"), target)
-    classes = [row[target] for row in by_use.head(max_classes)]
-    if not classes:
+    token_set = F.sort_array(F.array_distinct(tokens))
+    # Every row also has the token null, whose count is therefore the size of the class.
+    occurrences = training.select(F.explode(F.array_append(token_set, None)).alias("token"), target)
+    counts = checkpoint(occurrences.groupBy("token", F.col(target).alias("class")).count())
+    n_counts, vocabulary = counts.selectExpr("count(*)", "count(DISTINCT token) + 1").first()
+    if not n_counts:
         return rows.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
-    indexer = StringIndexerModel.from_labels(classes, target, "_class", handleInvalid="skip")
-    examples = with_features(indexer.transform(training), tokens, feature_count)
-    model = NaiveBayes(labelCol="_class", smoothing=smoothing).fit(examples)
-    scored = model.transform(with_features(rows, tokens, feature_count))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return naming.transform(scored).select(*rows.columns, "predicted", confidence)
+    rows = rows.withColumn("_tokens", token_set)
+    rows = checkpoint(rows.withColumn("_set", F.xxhash64("_tokens")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sets = checkpoint(rows.select("_set", "_tokens").distinct().repartition(cores, "_set"))
+    weights = checkpoint(_weights(counts, sets, smoothing, vocabulary))
+    own_tokens = F.array_append("_tokens", _size_token(F.size("_tokens")))
+    asked = sets.select("_set", F.explode(own_tokens).alias("token"))
+    terms = sized_lookup(asked, weights, weights.count(), ["token"], salt_by="_set")
+    scores = checkpoint(terms.groupBy("_set", "class").agg(F.sum("weight").alias("score")))
+
+    winner = F.expr("min_by(class, struct(-round(score, 9), class)) AS predicted")
+    best = scores.groupBy("_set").agg(winner, F.max("score").alias("best"))
+    verdicts = scores.join(best, "_set").groupBy("_set", "predicted")
+    verdicts = verdicts.agg(F.expr("1 / sum(exp(score - best)) AS confidence"))
+    return lookup(rows.drop("_tokens"), verdicts, ["_set"], salt_by="*").drop("_set")
+
+
+def _weights(counts: DataFrame, sets: DataFrame, smoothing: float, vocabulary: int) -> DataFrame:
+    """What each ``token`` adds to the log-probability of a ``class``.
+
+    The token for a set's size stands for the prior and for that many tokens that the class has
+    never had. A real token then only needs a row for the classes that have had it.
+    """
+    seen = counts.where("token IS NOT NULL")
+    classes = counts.groupBy("class").agg(
+        F.expr("ln(sum(IF(token IS NULL, count, 0))) AS prior"),
+        F.expr("sum(IF(token IS NULL, 0, count)) AS total"),
+    )
+    unseen = F.ln(smoothing / (F.col("total") + smoothing * vocabulary))
+    sizes = sets.select(F.collect_set(F.size("_tokens"))).scalar()
+    by_size = classes.withColumn("sizes", sizes).withColumn("size", F.explode("sizes"))
+    baseline = (F.col("prior") + F.col("size") * unseen).alias("weight")
+    return stack(
+        seen.select("token", "class", F.log1p(F.col("count") / smoothing).alias("weight")),
+        by_size.select(_size_token(F.col("size")).alias("token"), "class", baseline),
+    )
+
+
+def _size_token(size: Column) -> Column:
+    return F.concat(F.lit("\0"), size.cast("string"))

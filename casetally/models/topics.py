@@ -1,21 +1,21 @@
 """Finding the themes among the comments that match no tag."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, StopWordsRemover
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.text import is_present, trimmed
-from casetally.models.features import words
+from casetally.models.features import with_features, words
 from casetally.operators.joins import lookup
 from casetally.plans.comments.labels import unclassified
 from casetally.workspace import checkpoint
 
 NO_THEME = 0
 
-# Rarer words are mostly typing errors, which would each claim a theme of their own.
-_MIN_SHARE_OF_WORDINGS = 0.003
-_MAX_VOCABULARY = 4096
+_HASHED_WORDS = 2**13
 
 
 def comment_topics(cases: DataFrame, topics: int = 40, seed: int = 7) -> DataFrame:
@@ -23,7 +23,7 @@ def comment_topics(cases: DataFrame, topics: int = 40, seed: int = 7) -> DataFra
 
     Comments are reduced to their content words. Each distinct wording is then one point,
     weighted by its use, for k-means on the cosine of TF-IDF vectors. Comments without any
-    recurring word are reported under ``topic_no`` 0, so that the shares add up to 1.
+    content word are reported under ``topic_no`` 0, so that the shares add up to 1.
     """
     assigned = checkpoint(_clustered(checkpoint(_wordings(cases)), topics, seed))
 
@@ -68,27 +68,19 @@ def _wordings(cases: DataFrame) -> DataFrame:
 
 
 def _clustered(wordings: DataFrame, topics: int, seed: int) -> DataFrame:
-    unthemed, count = wordings.withColumn("topic_no", F.lit(NO_THEME)), wordings.count()
-    if count < 3:
-        return unthemed
-    # A word that is in every wording tells nothing, and would give vectors of length zero.
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        minDF=max(2, _MIN_SHARE_OF_WORDINGS * count),
-        maxDF=count - 1,
-        vocabSize=_MAX_VOCABULARY,
-    ).fit(wordings)
-    if not (vocabulary := counter.vocabulary):
-        return unthemed
-
-    recurs = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    counts = counter.transform(wordings)
-    weights = IDF(inputCol="counts", outputCol="features").fit(counts)
-    points = weights.transform(counts.where(recurs))
+    wordless = wordings.where("size(words) = 0").withColumn("topic_no", F.lit(NO_THEME))
+    hashed = with_features(wordings.where("size(words) > 0"), F.col("words"), _HASHED_WORDS)
+    if hashed.isEmpty():
+        return wordless
+    uses, total = hashed.select(Summarizer.sum(hashed.features, hashed.uses), F.sum("uses")).first()
+    uses = np.maximum(uses.toArray(), 1)
+    # Common words say little. So do very rare ones, which are mostly typing errors and names.
+    weights = np.log1p(total / uses) * uses / (uses + np.sqrt(total))
+    scaling = ElementwiseProduct(scalingVec=weights, inputCol="features", outputCol="point")
+    points = scaling.transform(hashed)
     means = KMeans(k=topics, distanceMeasure="cosine", weightCol="uses", maxIter=10, seed=seed)
-    themed = means.fit(points).transform(points).withColumn("topic_no", F.col("prediction") + 1)
-    return themed.select(*unthemed.columns).unionByName(unthemed.where(~recurs))
+    themed = means.setFeaturesCol("point").fit(points).transform(points)
+    return themed.selectExpr(*wordings.columns, "prediction + 1 AS topic_no").unionByName(wordless)
 
 
 def _best(rows: DataFrame, item: str, merit: Column, count: int) -> DataFrame:

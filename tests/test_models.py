@@ -12,6 +12,7 @@ from casetally.functions.dates import midnight, parse_time
 from casetally.models import queries
 from casetally.models.comment_tags import suggest_tags
 from casetally.models.invalid_risk import score_invalid_risk
+from casetally.models.naive_bayes import predict_class
 from casetally.models.queries import TRAINING_CUTOFF
 from casetally.models.topics import comment_topics
 from casetally.sources.tables import read_table, read_tables
@@ -58,6 +59,22 @@ def test_predicted_category_beats_the_skill(spark, sample_dir):
     assert mean(predicted == known for _, _, known, predicted in rows) >= by_skill + 0.05
 
 
+def test_every_one_of_many_classes_can_be_predicted(spark):
+    rows = spark.range(1_100).selectExpr(
+        "string(id) AS kind", "array('all', 'only ' || id) AS said"
+    )
+    scored = predict_class(rows, rows, F.col("said"), "kind", smoothing=0.02)
+    assert scored.where("predicted = kind").count() == 1_100
+
+
+def test_confidence_is_the_posterior_of_naive_bayes(spark):
+    training = frame(spark, "kind said", [("a", ["x", "y"]), ("a", ["x"]), ("b", ["z"])])
+    rows = frame(spark, "said", [(["z", "z"],), ([],)])
+    scored = predict_class(training, rows, F.col("said"), "kind", smoothing=1.0)
+    a, b = 2 * (0 + 1) / (3 + 4), 1 * (1 + 1) / (1 + 4)
+    assert_same_rows(scored, [(["z", "z"], "b", b / (a + b)), ([], "a", 2 / 3)])
+
+
 def test_close_time_beats_the_median(spark, sample_dir):
     with connect(sample_dir) as connection:
         [(median,)] = connection.sql(
@@ -118,12 +135,20 @@ def test_topics_recover_planted_themes(spark):
         assert set(theme.split()) <= set(words.split()) and examples.startswith(theme)
 
 
-def test_comments_without_a_telling_word_are_counted_under_no_theme(spark):
-    cases = frame(spark, "advisor_comments", zip(["note alpha", "note beta", "note gamma"]))
+def test_comments_without_a_content_word_are_counted_under_no_theme(spark):
+    cases = frame(spark, "advisor_comments", zip(["it is", "12345", "???"]))
     found = comment_topics(cases).select("topic_no", "comment_count", "proposed_tag")
     assert rows_of(found) == [(0, 3, None)]
 
 
+def test_one_much_repeated_comment_gets_a_theme_and_a_tag(spark, sample_dir):
+    others = read_table(spark, sample_dir, "cases").select("advisor_comments")
+    repeated = spark.range(5_000).selectExpr("'forklift horn' AS advisor_comments")
+    largest = comment_topics(others.union(repeated)).orderBy(F.desc("share")).first()
+    assert largest.comment_count >= 5_000 and largest.proposed_tag == "#Forklift_horn"
+    assert comment_topics(repeated).first().proposed_tag == "#Forklift_horn"
+
+
 def test_topics_of_realistic_comments_and_of_none(spark, sample_dir, empty_dir):
     shares = [row.share for row in queries.other_comment_topics(spark, sample_dir).collect()]
     assert len(shares) >= 10 and max(shares) < 0.3 and sum(shares) == pytest.approx(1)
