@@ -15,6 +15,7 @@ Keys = Sequence[str] | Mapping[str, ColumnOrName]
 # The most that is ever broadcast on request: rows of a few columns, and 8-byte hashes.
 BROADCAST_ROWS = 200_000
 BROADCAST_HASHES = 1_000_000
+PUSHED_VALUES = 500
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -59,18 +60,39 @@ def sized_lookup(
 
 
 def first_match(rows: DataFrame, table: DataFrame, on: Keys, order: str, salt_by: str) -> DataFrame:
-    """A salted left :func:`lookup` in a table with many rows per key, of which the first counts.
+    """A left :func:`lookup` in a table with many rows per key, of which the first counts.
 
-    If ``rows`` are few enough, the hashes of their keys are broadcast, so that table rows which
-    nobody asks for are dropped in the scan. Otherwise all are reduced to one per key.
+    The table is reduced and joined on one and the same key, a struct that is never null, so it is
+    shuffled once. Only hot keys take a second, salted way. If ``rows`` are few enough, the hashes
+    of their keys are broadcast, so that table rows which nobody asks for are dropped in the scan.
     """
     rows, table, keys = _with_keys(rows, table, on)
     load = measure_keys(rows, keys)
+    rows, table = computed_once(rows, *keys), computed_once(table, *keys)
     if load.row_count <= BROADCAST_HASHES:
         asked = F.broadcast(rows.select(F.xxhash64(*keys).alias("_asked")))
-        is_asked = F.xxhash64(*keys) == F.col("_asked")
-        table = computed_once(table, *keys).join(asked, is_asked, "left_semi")
-    return _salted_join(rows, first_per_key(table, keys, order), keys, "left", load, salt_by)
+        table = table.join(asked, F.xxhash64(*keys) == F.col("_asked"), "left_semi")
+    if not load.pieces:
+        return _join_first(rows, table, keys, order)
+    hot = load.is_hot()
+    hot_firsts = first_per_key(table.where(hot), keys, order)
+    return stack(
+        _join_first(rows.where(~hot), table.where(~hot), keys, order),
+        _salted_join(rows.where(hot), hot_firsts, keys, "left", load, salt_by),
+    )
+
+
+def narrowed_scan(scan: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that agree with the one integer column of ``wanted``.
+
+    A few values become equality tests, by which Parquet skips the pages of a sorted table. Many
+    would touch most pages anyway, and leave the scan as it is.
+    """
+    (name,) = wanted.columns
+    tests = [f"{name} = {value}L" for (value,) in wanted.distinct().head(PUSHED_VALUES)]
+    if len(tests) == PUSHED_VALUES:
+        return scan
+    return scan.where(" OR ".join(tests) or "false")
 
 
 def distinct_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -119,6 +141,13 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*keys, *theirs.values())
 
 
+def _join_first(rows: DataFrame, table: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    # The hash comes first because Spark sorts by a number much faster than by a struct.
+    packed = {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+    rows, table = (side.withColumns(packed).drop(*keys) for side in (rows, table))
+    return rows.join(first_per_key(table, list(packed), order), list(packed), "left").drop(*packed)
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, load: KeyLoad, salt_by: str
 ) -> DataFrame:

@@ -18,11 +18,12 @@ class CaseVersions:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder, {"current": Keyed(_PAIR)})
+        tables = {"current": Keyed(_PAIR), "merged_rows": Keyed(["row_no"])}
+        self._store = Store(spark, folder, tables)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new pairs, update known ones, and set rows without a usable key aside."""
-        new = self._store.unseen("merged_rows", delivery, "row_no")
+        new = self._store.unseen("merged_rows", delivery)
         usable = (is_present("case_id") & is_present("requester")).eqNullSafe(True)
         versions = new.where(usable).select(
             trimmed("case_id").alias("case_id"),

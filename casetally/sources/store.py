@@ -10,11 +10,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
-from casetally.operators.joins import first_per_key, lookup
+from casetally.operators.joins import first_per_key, lookup, narrowed_scan, stack
 from casetally.sources import filesystem
 from casetally.sources.sinks import Tables, read_like, side_by_side
 
@@ -25,18 +25,24 @@ class Keyed:
 
     With ``first_by``, the row with the lowest value of that SQL expression counts instead,
     whichever batch brought it. A key is gone if the row that counts fails the condition ``live``.
+    Rows lie sorted by a hash of ``found_by``, by default the keys, so a lookup skips most pages.
     """
 
     keys: Sequence[str]
     live: str = "true"
     first_by: str = "-_batch"
+    found_by: Sequence[str] = ()
+
+    def place(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast("string") for name in self.found_by or self.keys))
 
 
 class Store:
     """A folder of tables. Those named in ``keyed`` take upserts; all others take appends.
 
-    A batch writes changed rows only. Every ``full_copy_every`` batches the keyed tables are
-    written whole, so that reading one never merges more batches than that.
+    A batch writes changed rows only. Every ``fan_in`` batches are merged into a run, and every
+    ``fan_in`` runs into a longer one. The runs to read, and the times that a row is rewritten,
+    thus grow with the logarithm of the history.
     """
 
     def __init__(
@@ -44,96 +50,89 @@ class Store:
         spark: SparkSession,
         folder: str,
         keyed: Mapping[str, Keyed] | None = None,
-        full_copy_every: int = 16,
+        fan_in: int = 8,
     ):
-        self.spark = spark
-        self.folder = folder
-        self._keyed = keyed or {}
-        self._full_copy_every = full_copy_every
-        self._schemas = {}
-        markers = [e.name.split(".") for e in filesystem.list_folder(spark, f"{folder}/_commits")]
-        self.batch_count = len(markers)
-        self._last_full_copy = max((int(no) for no, kind in markers if kind == "full"), default=0)
+        self.spark, self.folder = spark, folder
+        self._keyed, self._fan_in, self._schemas = keyed or {}, fan_in, {}
+        self.batch_count = len(filesystem.list_folder(spark, f"{folder}/_commits"))
 
     def read(
         self, name: str, matching: DataFrame | None = None, like: DataFrame | None = None
     ) -> DataFrame:
         """A table as of the last finished batch.
 
-        ``matching`` keeps the rows that agree with one of its rows. It applies before the
-        versions of a key are merged, so its columns must be ones that never change for a key.
+        ``matching`` keeps the rows that agree with one of its rows. Its columns must include
+        those that the table is found by, and be ones that never change for a key.
         ``like`` gives the columns wanted, and makes a table read as empty before the first batch.
         """
         if not self.batch_count:
             if like is None:
                 raise InputError(f"nothing has been stored in {self.folder} yet")
             return like.limit(0)
-        rows = self._versions(name)
+        rows = self._scan(name, self._runs(self.batch_count))
         if matching is not None:
+            rows = narrowed_scan(rows, matching.select(self._keyed[name].place().alias("_place")))
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        rows = self._merged(name, rows) if name in self._keyed else rows.drop("_batch")
+        rows = self._merged(name, rows).drop("_place")
+        rows = rows.where(self._keyed[name].live) if name in self._keyed else rows
         return rows if like is None else rows.select(*like.columns)
 
-    def versions(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows of a keyed table and some that they have replaced: a plain scan, no shuffle."""
-        return self._versions(name).select(*like.columns) if self.batch_count else like.limit(0)
-
     def with_stored(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with the stored rows of a keyed table that have the same keys."""
         return rows.unionByName(self.read(name, rows.select(*self._keyed[name].keys), rows))
 
-    def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is not in a stored table yet."""
-        return rows.join(self._versions(name), key, "left_anti") if self.batch_count else rows
+    def unseen(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows whose keys are not in a keyed table yet."""
+        table = self._keyed[name]
+        asked = rows.select(*dict.fromkeys([*table.keys, *table.found_by]))
+        return rows.join(self.read(name, asked, asked), list(table.keys), "left_anti")
 
     @contextmanager
     def batch(self) -> Iterator[None]:
         """The block in which a batch writes each table once. It counts if the block finishes."""
         yield
-        kind = "full" if self._full_copy_due() else "changes"
-        filesystem.create_marker(self.spark, f"{self.folder}/_commits/{self.batch_count}.{kind}")
-        if kind == "full":
-            self._last_full_copy = self.batch_count
+        filesystem.create_marker(self.spark, f"{self.folder}/_commits/{self.batch_count}")
         self.batch_count += 1
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the open batch's new or changed rows of a table, and return them as stored."""
-        self._schemas[name] = rows.schema
-        path = self._path(name, self.batch_count)
-        rows.write.parquet(path, mode="overwrite")
-        changes = read_like(self.spark, path, rows)
-        if name in self._keyed and self._full_copy_due():
-            newest = changes.withColumn("_batch", F.lit(self.batch_count))
-            whole = self._merged(name, self._versions(name).unionByName(newest))
-            whole.write.parquet(self._path(f"{name}_full", self.batch_count), mode="overwrite")
-        return changes
+        number, table, laid_out = self.batch_count, self._keyed.get(name), rows
+        if table:
+            laid_out = rows.withColumn("_place", table.place()).sortWithinPartitions("_place")
+        self._schemas[name], own = laid_out.schema, range(number, number + 1)
+        laid_out.write.parquet(self._path(name, own), mode="overwrite")
+        if (completed := self._runs(number + 1)[-1]) != own:
+            parts = [run for run in self._runs(number) if run.start in completed]
+            merged = self._merged(name, self._scan(name, [*parts, own]))
+            merged = merged.orderBy("_place") if table else merged
+            merged.write.parquet(self._path(name, completed), mode="overwrite")
+        return read_like(self.spark, self._path(name, own), rows)
 
     def write_all(self, **tables: DataFrame) -> Tables:
         """:meth:`write` for independent tables, side by side."""
         steps = {name: partial(self.write, name, rows) for name, rows in tables.items()}
         return side_by_side(self.spark, steps)
 
-    def _full_copy_due(self) -> bool:
-        return self.batch_count - self._last_full_copy >= self._full_copy_every
+    def _runs(self, batch_count: int) -> list[range]:
+        """The fewest stored runs that cover so many batches."""
+        size = 1
+        while batch_count and batch_count % (size * self._fan_in) == 0:
+            size *= self._fan_in
+        start = batch_count - size
+        return [*self._runs(start), range(start, batch_count)] if batch_count else []
 
-    def _path(self, name: str, batch_no: int) -> str:
-        return f"{self.folder}/{name}/_batch={batch_no}"
+    def _path(self, name: str, run: range) -> str:
+        return f"{self.folder}/{name}{'_merged' if len(run) > 1 else ''}/_batch={run[-1]}"
 
-    def _versions(self, name: str) -> DataFrame:
-        """The stored rows that may still count, each with its ``_batch``."""
-        if name not in self._keyed or not self._last_full_copy:
-            return self._scan(name, name, range(self.batch_count))
-        whole = self._scan(name, f"{name}_full", [self._last_full_copy])
-        later = range(self._last_full_copy + 1, self.batch_count)
-        return whole.unionByName(self._scan(name, name, later)) if later else whole
-
-    def _scan(self, name: str, dataset: str, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.option("basePath", f"{self.folder}/{dataset}")
-        if name in self._schemas:
-            reader = reader.schema(self._schemas[name])
-        return reader.parquet(*(filesystem.literal(self._path(dataset, no)) for no in batches))
+    def _scan(self, name: str, runs: Sequence[range]) -> DataFrame:
+        paths = {run[-1]: filesystem.literal(self._path(name, run)) for run in runs}
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(paths[max(paths)]).schema
+        read = self.spark.read.schema(self._schemas[name]).parquet
+        return stack(*(read(path).withColumn("_batch", F.lit(no)) for no, path in paths.items()))
 
     def _merged(self, name: str, versions: DataFrame) -> DataFrame:
-        table = self._keyed[name]
-        latest = first_per_key(versions, table.keys, F.expr(table.first_by)).where(table.live)
-        return latest.select(*versions.drop("_batch").columns)
+        if not (table := self._keyed.get(name)):
+            return versions.drop("_batch")
+        counting = first_per_key(versions, table.keys, F.expr(table.first_by))
+        return counting.select(*versions.drop("_batch").columns)

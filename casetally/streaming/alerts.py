@@ -1,12 +1,12 @@
 """Live warning signs: people who seem stuck, and cases that nobody works on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_time, time_slot
 from casetally.functions.text import clean_id, folded, is_present, trimmed
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.joins import distinct_with_keys, lookup, stack
+from casetally.operators.joins import lookup, stack
 from casetally.sources.store import Keyed
 from casetally.streaming.live_table import LiveTable
 from casetally.workspace import checkpoint
@@ -74,11 +74,16 @@ class OverdueCases(LiveTable):
     that was done in time withdraws a case from it, however late it is reported.
 
     Work is kept as the first and last time per case and slot of ``days`` days. A deadline falls
-    in the slot after the case's own, so two slots decide, also for a bulk id.
+    in the slot after the case's own, so two slots decide, also for a bulk id. A batch looks only
+    at its own cases, those that it brings work for, and those whose deadline it passes.
     """
 
     days = 7
-    keyed = {"watched": Keyed(["row_no"], live="status <> 'answered'")}
+    keyed = {
+        "watched": Keyed(["row_no"], live="status <> 'answered'", found_by=["case_id"]),
+        "work": Keyed(["case_id", "slot"], found_by=["case_id"]),
+        "clock": Keyed(["name"]),
+    }
 
     def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
         raised = cases.where(is_present("case_id")).select(
@@ -91,30 +96,45 @@ class OverdueCases(LiveTable):
         store = self.store
         cases = batch.where("row_no IS NOT NULL AND time IS NOT NULL")
         done = batch.where("row_no IS NULL").selectExpr("*", "time AS earliest", "time AS latest")
-        new_work = store.write("work", _spans(done))
-        work = stack(new_work, store.read("work", like=new_work))
-        clock = work.select(F.max("latest")).scalar()
+        new_work = store.write("work", _spans(store.with_stored("work", _spans(done))))
+        before, clock = self._advance_clock(new_work)
 
         unwatched = cases.withColumn("status", F.lit("answered"))
-        rows = checkpoint(stack(store.read("watched", like=unwatched), unwatched))
+        due_at = F.expr(f"time + INTERVAL {self.days} DAYS")
+        deadlines = store.read("deadlines", like=cases.select("case_id", due_at.alias("due_at")))
+        passed = deadlines.where((deadlines.due_at >= before) & (deadlines.due_at < clock))
+        touched = stack(new_work, passed).select("case_id")
+        rows = checkpoint(stack(store.read("watched", touched, like=unwatched), unwatched))
+        work = stack(new_work, store.read("work", rows.select("case_id"), like=new_work))
         # For each slot: the last work in it, and the first work in the slot after it.
-        around = distinct_with_keys(work, rows.select("case_id")).selectExpr(
+        around = work.selectExpr(
             "case_id",
             "stack(2, slot, NULL, latest, slot - 1, earliest, NULL) AS (slot, earliest, latest)",
         )
         rows = lookup(rows, _spans(around), ["case_id", "slot"], salt_by="row_no")
 
-        due_at = F.expr(f"time + INTERVAL {self.days} DAYS")
         in_time = F.expr("latest >= time") | (F.col("earliest") <= due_at)
         status = F.when(in_time, "answered").when(due_at < clock, "overdue").otherwise("waiting")
         changed = rows.where(status != F.col("status"))
         restated = changed.withColumns({"status": status, "due_at": due_at})
-        store.write("watched", restated.drop("earliest", "latest"))
+        written = store.write("watched", restated.drop("earliest", "latest"))
+        waiting = written.where("status = 'waiting'").select("case_id", "due_at")
+        store.write("deadlines", waiting.sortWithinPartitions("due_at"))
 
     def result(self) -> DataFrame:
         alerts = self.store.read("watched").where("status = 'overdue'")
         return alerts.selectExpr("row_no", "case_id", "time AS case_time", "due_at")
 
+    def _advance_clock(self, new_work: DataFrame) -> list[Column]:
+        """The clock before and after this batch, as literals. It starts before any date."""
+        start = "TIMESTAMP_NTZ '0001-01-01'"
+        ticks = new_work.selectExpr("latest AS now")
+        stored = self.store.read("clock", like=ticks).selectExpr("now", "now AS before")
+        times = (f"greatest(max({name}), {start}) AS {name}" for name in ("before", "now"))
+        clock = self.store.write("clock", stack(stored, ticks).selectExpr("'work' AS name", *times))
+        texts = clock.selectExpr("string(before)", "string(now)").first()
+        return [F.lit(text).cast("timestamp_ntz") for text in texts]
+
 
 def _spans(work: DataFrame) -> DataFrame:
     return work.groupBy("case_id", "slot").agg(

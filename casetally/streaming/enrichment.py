@@ -8,6 +8,7 @@ from casetally.operators.joins import first_match, first_per_key, lookup, stack
 from casetally.plans.cases.enrichment import category_of_match
 from casetally.sources.store import Keyed
 from casetally.streaming.live_table import LiveTable
+from casetally.workspace import checkpoint
 
 _PAIR = ("case_id", "login")
 
@@ -22,7 +23,9 @@ class CaseEnrichment(LiveTable):
 
     keyed = {
         "first_resolutions": Keyed(_PAIR, first_by="resolution_row_no"),
-        "enriched": Keyed(["row_no"], first_by="(resolution_row_no IS NULL, resolution_row_no)"),
+        "enriched": Keyed(
+            ["row_no"], first_by="(resolution_row_no IS NULL, resolution_row_no)", found_by=_PAIR
+        ),
     }
 
     def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -43,11 +46,11 @@ class CaseEnrichment(LiveTable):
         work = batch.where(F.isnull("row_no")).drop("row_no", "requester_skill")
         arrived = store.write("first_resolutions", first_per_key(work, _PAIR, "resolution_row_no"))
 
-        known = stack(arrived, store.versions("first_resolutions", like=arrived))
+        known = stack(arrived, store.read("first_resolutions", cases.select(*_PAIR), arrived))
         new = first_match(cases, known, _PAIR, "resolution_row_no", salt_by="row_no")
 
-        stored = store.versions("enriched", like=new.drop("cross_check"))
-        stored = stored.withColumnRenamed("resolution_row_no", "so_far")
+        stored = store.read("enriched", arrived.select(*_PAIR), like=new.drop("cross_check"))
+        stored = checkpoint(stored.withColumnRenamed("resolution_row_no", "so_far"))
         rematched = lookup(stored, arrived, _PAIR, "inner", salt_by="row_no")
         corrected = rematched.where("so_far IS NULL OR resolution_row_no < so_far").drop("so_far")
 
