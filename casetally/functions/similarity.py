@@ -35,11 +35,13 @@ def similarity(text: str, entry: str) -> float:
 
 
 def similarity_score(text: ColumnOrName, entry: ColumnOrName) -> Column:
-    """:func:`similarity` of two non-null columns."""
+    """:func:`similarity` of two non-null columns. Each distinct pair of a batch is scored once."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array, entries: pa.Array) -> pa.Array:
-        return pa.array(map(similarity, texts.to_pylist(), entries.to_pylist()), pa.float64())
+        pairs = list(zip(texts.to_pylist(), entries.to_pylist()))
+        scores = {pair: similarity(*pair) for pair in set(pairs)}
+        return pa.array(map(scores.get, pairs), pa.float64())
 
     # Declared so, a later filter on the score does not make Spark compute it a second time.
     return score.asNondeterministic()(text, entry)

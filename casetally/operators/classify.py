@@ -56,11 +56,13 @@ def classify(
     rows = computed_once(rows, "_token", "_probe")
 
     probe = F.col("_probe")
-    rows = rows.withColumn("_probe", F.when(could_match(probe, keys, threshold), probe))
+    exact = F.try_element_at(tag_by_key, probe)
+    near_miss = F.when(F.isnull(exact) & could_match(probe, keys, threshold), probe)
+    rows = rows.withColumns({"_exact": exact, "_probe": near_miss})
     rows = computed_once(rows, "_probe").withColumn("_match", closest_entry(probe, keys, threshold))
 
     blank = F.col("_text") == ""
-    similar = F.try_element_at(tag_by_key, "_match.entry")
+    similar = F.coalesce("_exact", F.try_element_at(tag_by_key, "_match.entry"))
     label = F.coalesce(F.when(blank, BLANK_LABEL), "_prefix", "_token", similar, F.lit(OTHER_LABEL))
     rule_name = (
         F.when(blank, "blank")
@@ -70,9 +72,10 @@ def classify(
         .when(marked, "phrase")
         .otherwise("bare")
     )
-    score = F.when(F.isnull("_token"), F.col("_match.score"))
+    score = F.when(F.isnull("_token"), F.nvl2("_exact", F.lit(1.0), "_match.score"))
     verdict = F.struct(label.alias("label"), rule_name.alias("rule_name"), score.alias("score"))
-    return rows.withColumn(name, verdict).drop("_text", "_prefix", "_token", "_probe", "_match")
+    helpers = ("_text", "_prefix", "_token", "_exact", "_probe", "_match")
+    return rows.withColumn(name, verdict).drop(*helpers)
 
 
 def spellings(tags: Sequence[str]) -> Column:

@@ -1,8 +1,11 @@
-"""Joins on similar spelling that find every match without comparing every pair."""
+"""Joins on similar spelling that find every match, and score only pairs that pass exact filters.
+
+Wherever a text is taken apart, its parts carry a digest of it and not the text itself.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.similarity import SLACK, similarity_score
@@ -14,14 +17,28 @@ def one_edit_links(words: DataFrame, word: str) -> DataFrame:
     """Edges ``a`` to ``b`` that connect all words one insertion, deletion or replacement apart.
 
     Each word is filed under every pattern made by blanking out one character or inserting one
-    blank. Words under one pattern are all neighbours, so linking each to the smallest is enough.
-    Patterns travel as digests, which keeps a long word from costing the square of its length.
+    blank. Words under one pattern are all neighbours, so linking each to one of them is enough.
+    A pattern is two running hashes, of what precedes and what follows the blank, so a word of n
+    characters costs 2n + 1 rows of fixed width. ``words`` must be distinct, and is read thrice.
     """
-    cuts = words.selectExpr(f"{word} AS a", f"explode(sequence(0, 2 * length({word}))) AS cut")
-    pattern = "concat(cut DIV 2, ':', left(a, int(cut DIV 2)), substr(a, int((cut + 3) DIV 2)))"
-    patterns = cuts.selectExpr("a", f"md5({pattern}) AS pattern")
-    shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("words"))
-    return lookup(patterns, shared.where("words > 1"), ["pattern"], "inner").select("a", "b")
+    named = words.selectExpr(f"unhex(md5({word})) AS id", f"{word} AS word")
+    each_letter = "posexplode(array_append(split(word, ''), '')) AS (at, letter)"
+    letters = named.selectExpr("id", "length(word) AS size", each_letter).selectExpr(
+        "id", "at", "size", "xxhash64(letter, at) AS ahead", "xxhash64(letter, size - at) AS back"
+    )
+    in_word = Window.partitionBy("id")
+    before = F.bit_xor("ahead").over(in_word.orderBy("at")).bitwiseXOR(F.col("ahead"))
+    rest = F.bit_xor("back").over(in_word.orderBy(F.desc("at")))
+    patterns = checkpoint(
+        letters.withColumns({"before": before, "rest": rest}).selectExpr(
+            "id", "before", "explode(IF(at < size, array(rest, rest ^ back), array(rest))) AS after"
+        )
+    )
+    pattern = ["before", "after"]
+    hubs = patterns.groupBy(*pattern).agg(F.min("id").alias("hub"), F.count("*").alias("n"))
+    links = lookup(patterns, hubs.where("n > 1"), pattern, "inner").where("id <> hub")
+    links = links.select("id", "hub").distinct().join(named.toDF("id", "a"), "id")
+    return links.join(named.toDF("hub", "b"), "hub").select("a", "b")
 
 
 def best_matches(
@@ -38,66 +55,88 @@ def best_matches(
     lowest value in its column ``preference``.
 
     A key with ``few`` texts or ``few`` entries is joined directly, which multiplies its rows by
-    no more than that. Under a crowded key only pairs that share a piece are scored: first with
-    long pieces, which settles all texts that have a close match, then with those that the
-    threshold calls for.
+    no more than that. Under a crowded key only :func:`candidate_pairs` are looked at.
     """
     texts = checkpoint(texts)
     entries = checkpoint(distinct_with_keys(entries, texts.select(*keys)))
     sizes = add_up(
         keys, texts.selectExpr(*keys, "1 AS texts"), entries.selectExpr(*keys, "1 AS entries")
     )
-    crowded = checkpoint(sizes.where(f"least(texts, entries) > {few}").select(*keys))
-
-    def best(pairs: DataFrame, floor: float) -> DataFrame:
-        # Each unmatched character is one edit, so the JVM can rule out most pairs.
-        edits = f"int((length(text) + length(entry)) * {1 - floor + SLACK}D)"
-        near = pairs.where(f"levenshtein(text, entry, {edits}) >= 0")
-        scored = near.withColumn("score", similarity_score("text", "entry"))
-        order = F.struct(-F.col("score"), preference)
-        return first_per_key(scored.where(F.col("score") >= floor), [*keys, "text"], order)
-
-    direct_pairs = lookup(lookup(texts, crowded, keys, "left_anti"), entries, keys, "inner")
-    found = [best(direct_pairs, threshold)]
+    large = checkpoint(sizes.where(f"greatest(texts, entries) > {few}"))
+    crowded = large.where(f"least(texts, entries) > {few}").select(*keys)
+    long_lists = large.where(f"entries > {few}").select(*keys)
+
+    # Whichever side has the many rows of a key is the one that is salted.
+    few_texts = lookup(texts, large.where(f"texts <= {few}").select(*keys), keys, "left_semi")
+    pairs = stack(
+        lookup(texts, lookup(entries, long_lists, keys, "left_anti"), keys, "inner", "text"),
+        lookup(entries, few_texts, keys, "inner", "entry"),
+    )
     if not crowded.isEmpty():
-        # Few rows make many pieces, so Spark must not judge by their size how many tasks to use.
-        tasks = texts.sparkSession.sparkContext.defaultParallelism
-        texts = lookup(texts, crowded, keys, "left_semi").repartition(tasks, "text")
-        entries = lookup(entries, crowded, keys, "left_semi").repartition(tasks, "entry")
-        for floor in ((1 + threshold) / 2, threshold):
-            found.append(checkpoint(best(_sharing_a_piece(texts, entries, keys, floor), floor)))
-            texts = lookup(texts, found[-1].select(*keys, "text"), [*keys, "text"], "left_anti")
-    return stack(*found)
-
-
-def _sharing_a_piece(
-    texts: DataFrame, entries: DataFrame, keys: Sequence[str], floor: float
+        sides = (lookup(side, crowded, keys, "left_semi") for side in (texts, entries))
+        pairs = stack(pairs, candidate_pairs(*sides, keys, threshold))
+
+    # Each unmatched character is one edit, so the JVM can rule out most pairs.
+    edits = f"int((length(text) + length(entry)) * {1 - threshold + SLACK}D)"
+    near = pairs.where(f"levenshtein(text, entry, {edits}) >= 0")
+    scored = near.withColumn("score", similarity_score("text", "entry"))
+    order = F.struct(-F.col("score"), preference)
+    return first_per_key(scored.where(F.col("score") >= threshold), [*keys, "text"], order)
+
+
+def candidate_pairs(
+    texts: DataFrame, entries: DataFrame, keys: Sequence[str], threshold: float
 ) -> DataFrame:
-    """A superset of the pairs that score ``floor`` or more (Li et al., "Pass-Join", VLDB 2011).
+    """A superset of the pairs that reach the threshold, found by prefix filtering.
 
-    The two lengths fix a budget of unmatched characters. Cut the entry into one piece more than
-    that, and some piece must occur unbroken in the text, close to its own position.
+    Such a pair has a known number of two-letter grams in common. With the rarest grams first, it
+    must therefore share one near the front of both lists. Grams that everyone has, as those of a
+    common prefix, come last and are not joined on.
     """
-    each_piece = "explode(sequence(0, budget)) AS piece_no"
-    start = "int(piece_no * size DIV (budget + 1))"
-    width = f"int((piece_no + 1) * size DIV (budget + 1)) - {start}"
-
-    most = f"int(length(entry) * {2 * (1 - floor) / floor + SLACK}D)"
-    offered = (
-        entries.selectExpr("*", "length(entry) AS size", f"explode(sequence(0, {most})) AS budget")
-        .selectExpr("*", each_piece)
-        .selectExpr("*", f"substr(entry, {start} + 1, {width}) AS piece")
+    # Of the s characters of a pair, m on each side match. Each of the others breaks one gram, which
+    # leaves 3m - s + 1. Below a threshold of 2/3 that promises nothing, and letters are used.
+    width, slope = (2, 1.5 * threshold - 1) if 3 * threshold >= 2 else (1, threshold / 2)
+
+    def enough(grams: str, characters: str) -> str:
+        return f"{grams} >= {slope - SLACK}D * ({characters}) + {width - 1}"
+
+    sides = {
+        name: checkpoint(rows.withColumn(f"_{name}", F.monotonically_increasing_id()))
+        for name, rows in (("text", texts), ("entry", entries))
+    }
+    grams = checkpoint(stack(*(_grams(rows, keys, name, width) for name, rows in sides.items())))
+    uses = grams.groupBy(*keys, "gram").agg(F.count("*").alias("uses"))
+    commonest_first = Window.partitionBy("side", "id").orderBy(F.desc("uses"), "gram")
+    ranked = lookup(grams, uses, [*keys, "gram"], salt_by="id")
+    ranked = ranked.withColumn("rest", F.sum("count").over(commonest_first))
+
+    # The shorter one of a pair needs a shorter front than the longer one.
+    least_total = f"size * IF(side = shorter, 2, {2 / (2 - threshold)}D)"
+    fronts = ranked.selectExpr("*", "explode(array('text', 'entry')) AS shorter")
+    fronts, on = checkpoint(fronts.where(enough("rest", least_total))), [*keys, "gram", "shorter"]
+    wanted, offered = (
+        fronts.where(f"side = '{it}'").selectExpr(*on, f"id AS _{it}", f"(size, rest) AS {it}")
+        for it in sides
+    )
+    met = lookup(wanted, offered, on, "inner", salt_by="_text").where(
+        "(shorter = 'text') = (text.size <= entry.size) AND "
+        f"2 * least(text.size, entry.size) >= {threshold - SLACK}D * (text.size + entry.size) AND "
+        + enough("least(text.rest, entry.rest)", "text.size + entry.size")
     )
-    longest = f"int(length(text) * {(2 - floor) / floor + SLACK}D)"
-    wanted = (
-        texts.selectExpr("*", f"explode(sequence(1, {longest})) AS size")
-        .selectExpr("*", f"int(ceil((length(text) + size) * {floor / 2 - SLACK}D)) AS common")
-        .where("common <= least(length(text), size)")
-        .selectExpr("*", "length(text) + size - 2 * common AS budget")
-        .selectExpr("*", each_piece)
-        .selectExpr("*", "explode(sequence(common - size, length(text) - common)) AS shift")
-        .where(f"{start} + shift >= 0")
-        .selectExpr("*", f"substr(text, {start} + shift + 1, {width}) AS piece")
+    pairs = met.select("_text", "_entry").distinct().join(sides["text"], "_text")
+    return pairs.join(sides["entry"].drop(*keys), "_entry").drop("_text", "_entry")
+
+
+def _grams(rows: DataFrame, keys: Sequence[str], side: str, width: int) -> DataFrame:
+    """How often each ``gram`` occurs in each text. Two-letter grams take in its two ends."""
+    pad = "' '" if width == 2 else "''"
+    letters = rows.selectExpr(
+        *keys,
+        f"'{side}' AS side",
+        f"_{side} AS id",
+        f"length({side}) AS size",
+        f"split({pad} || {side} || {pad}, '') AS letters",
     )
-    pairs = lookup(wanted, offered, [*keys, "size", "budget", "piece_no", "piece"], "inner")
-    return pairs.select(*dict.fromkeys([*texts.columns, *entries.columns])).distinct()
+    each = f"transform(sequence(1, size(letters) - {width - 1}), i -> slice(letters, i, {width}))"
+    grams = letters.withColumn("gram", F.expr(f"explode({each})"))
+    return grams.groupBy(*keys, "side", "id", "size", F.xxhash64("gram").alias("gram")).count()

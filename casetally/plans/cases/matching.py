@@ -83,8 +83,9 @@ def skill_shifts(enriched: DataFrame) -> DataFrame:
         .where("category <> ''")
     )
     ranked = with_rank(counts, ["skill"], "case_count", "share_rank", salt_by="category")
+    ranked = checkpoint(ranked)
     totals = ranked.groupBy("skill").agg(F.sum("case_count").alias("total"))
-    return lookup(ranked, totals, ["skill"]).selectExpr(
+    return lookup(ranked, totals, ["skill"], salt_by="category").selectExpr(
         "skill",
         "category",
         "case_count",

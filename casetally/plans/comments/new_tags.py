@@ -39,13 +39,13 @@ def hashtag_families(cases: DataFrame) -> DataFrame:
     hashtags = checkpoint(uses.groupBy("hashtag").agg(F.count("*").alias("row_count")))
     components = connected_components(one_edit_links(hashtags, "hashtag"))
     members = lookup(hashtags, components, {"node": "hashtag"})
-    members = members.withColumn("component", F.coalesce("component", "hashtag"))
+    members = checkpoint(members.withColumn("component", F.coalesce("component", "hashtag")))
     families = members.groupBy("component").agg(
         F.expr("min_by(hashtag, struct(-row_count, hashtag)) AS family"),
         F.count("*").alias("family_size"),
         F.sum("row_count").alias("family_uses"),
     )
-    return lookup(members, families, ["component"]).drop("component")
+    return lookup(members, families, ["component"], salt_by="hashtag").drop("component")
 
 
 def frequent_comments(cases: DataFrame, share: float = 0.002) -> DataFrame:

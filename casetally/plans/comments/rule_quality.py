@@ -14,6 +14,7 @@ from casetally.operators.joins import add_up, lookup
 from casetally.operators.similarity_join import best_matches
 from casetally.plans.comments.labels import LABELS, taxonomy, with_label, with_verdict
 from casetally.settings import SIMILARITY_THRESHOLD, STANDARD_TAGS
+from casetally.workspace import checkpoint
 
 
 def tag_matches(cases: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -75,30 +76,19 @@ def review_agreement(reviews: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_categories(
-    enriched: DataFrame, category_groups: DataFrame, max_shipped: int = 1_000
-) -> DataFrame:
-    """The categories that the taxonomy misses, their cases, and the entry that each resembles.
-
-    A taxonomy of up to ``max_shipped`` members goes to the tasks as a list. A longer one is joined.
-    """
+def unmapped_categories(enriched: DataFrame, category_groups: DataFrame) -> DataFrame:
+    """The categories that the taxonomy misses, their cases, and the entry that each resembles."""
     members = taxonomy(category_groups)
     counts = enriched.groupBy(folded("enriched_category").alias("text")).count().where("text <> ''")
-    unmapped = counts.join(members, F.expr("text = member"), "left_anti")
-
-    latest_first = members.orderBy(F.desc("entry_no")).select("member").head(max_shipped + 1)
-    if len(latest_first) <= max_shipped:
-        match = closest_entry("text", [row.member for row in latest_first], SIMILARITY_THRESHOLD)
-        suggested = unmapped.withColumn("match", match).select("text", "count", "match.*")
-    else:
-        matches = best_matches(
-            unmapped.selectExpr("0 AS taxonomy", "text"),
-            members.selectExpr("0 AS taxonomy", "member AS entry", "-entry_no AS age"),
-            ["taxonomy"],
-            SIMILARITY_THRESHOLD,
-            preference="age",
-        )
-        suggested = unmapped.join(matches, "text", "left")
+    unmapped = checkpoint(counts.join(members, F.expr("text = member"), "left_anti"))
+    matches = best_matches(
+        unmapped.selectExpr("0 AS taxonomy", "text"),
+        members.selectExpr("0 AS taxonomy", "member AS entry", "-entry_no AS age"),
+        ["taxonomy"],
+        SIMILARITY_THRESHOLD,
+        preference="age",
+    )
+    suggested = unmapped.join(matches, "text", "left")
     return lookup(suggested, members, {"member": "entry"}).selectExpr(
         "text AS category",
         "count AS case_count",

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from casetally.operators.inference import with_inferred_types
 from casetally.operators.joins import BROADCAST_ROWS, broadcast_if_small, first_per_key, lookup
 from casetally.operators.ordered import look_back, split_by_range, with_position, with_rank
 from casetally.operators.percentiles import exact_percentiles
-from casetally.operators.similarity_join import best_matches, one_edit_links
+from casetally.operators.similarity_join import best_matches, candidate_pairs, one_edit_links
 from casetally.settings import STANDARD_TAGS
 from tests.support.compare import assert_same_rows, frame, rows_of
 
@@ -167,8 +168,25 @@ def test_one_edit_links_connect_exactly_the_neighbours(spark, rng):
     assert sorted(smallest_connected(links)) == sorted(smallest_connected(rows_of(neighbours)))
 
 
-@pytest.mark.parametrize("few", [0, 20, 1_000])
-def test_best_matches_equal_scoring_every_pair(spark, rng, few):
+def test_very_long_words_are_linked_without_squaring_their_length(spark, rng):
+    word = "".join(rng.choices("abcdé", k=50_000))
+    words = [word, word[:777] + word[778:], word[:100] + "xx" + word[102:]]
+    links = rows_of(one_edit_links(frame(spark, "word", zip(words)), "word"))
+    assert list(map(set, links)) == [set(words[:2])]
+
+
+def test_a_prefix_that_all_logins_share_makes_no_candidates(spark, rng):
+    def logins(name):
+        rows = [(0, "ops." + "".join(rng.choices(ascii_lowercase, k=6))) for _ in range(400)]
+        return frame(spark, f"key {name}", rows)
+
+    assert candidate_pairs(logins("text"), logins("entry"), ["key"], 0.8).count() < 0.15 * 400**2
+
+
+@pytest.mark.parametrize(
+    ("few", "least"), [(0, 0.8), (20, 0.8), (150, 0.8), (1_000, 0.8), (0, 0.5)]
+)
+def test_best_matches_equal_scoring_every_pair(spark, rng, few, least):
     def spellings(count):
         keys = rng.choices(["hot"] * 9 + [None], k=count)
         return {(key, "".join(rng.choices("abé", k=rng.randint(1, 13)))) for key in keys}
@@ -178,10 +196,10 @@ def test_best_matches_equal_scoring_every_pair(spark, rng, few):
     for key, value in texts:
         candidates = sorted(entry for entry_key, entry in entries if entry_key == key)
         best = max(candidates, key=lambda entry: similarity(value, entry))
-        if similarity(value, best) >= 0.8:
+        if similarity(value, best) >= least:
             expected.append((key, value, best, similarity(value, best)))
     sides = frame(spark, "key text", texts), frame(spark, "key entry", entries)
-    assert_same_rows(best_matches(*sides, ["key"], 0.8, few=few), expected)
+    assert_same_rows(best_matches(*sides, ["key"], least, few=few), expected)
 
 
 def test_classification_rules(spark):

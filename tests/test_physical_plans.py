@@ -9,7 +9,6 @@ from casetally.definitions import sql_definition
 from casetally.operators import joins
 from casetally.operators.ordered import look_back
 from casetally.plans.cases.enrichment import enrich_exact
-from casetally.plans.comments.rule_quality import unmapped_categories
 from casetally.sources.tables import read_tables
 from tests.support.catalog import QUERIES
 from tests.support.compare import assert_matches_sql, rows_of, spark_settings
@@ -53,6 +52,13 @@ def test_a_bulk_case_is_enriched_by_many_tasks(bulk_rows, monkeypatch, hash_limi
     assert enriched.where("cross_check = IF(case_id = 'bulk', '0', case_id)").count() == 60_000
 
 
+def test_enrichment_shuffles_each_side_once(spark, sample_dir, monkeypatch, executed):
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 0)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed(enrich_exact(*read_tables(spark, sample_dir, "cases", "resolutions")))
+    assert plan.split("== Initial Plan ==")[0].count("Exchange") == 2
+
+
 def test_a_bulk_case_is_put_in_order_by_many_tasks(bulk_rows):
     counted = look_back(bulk_rows, ["case_id"], ["row_no"], totals={"earlier": F.lit(1)})
     assert largest_share(counted, "earlier") < 0.15
@@ -108,21 +114,18 @@ def test_grids_and_grand_totals_need_no_cross_join(spark, odd_dir, executed, nam
         "case_resolution_lag",
         "case_validation",
         "enrich_cases_ignore_case",
+        "hashtag_families",
         "labels_by_manager",
         "mistyped_requesters",
         "queue_age_histogram",
         "queue_close_time_by_label",
         "queue_tail_cases",
+        "skill_category_shifts",
         "supervisor_history",
         "team_handoffs",
+        "unmapped_categories",
         "unmatched_case_reasons",
     ],
 )
 def test_groups_cut_over_many_tasks_give_the_same_result(spark, odd_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), sql_definition(name), odd_dir)
-
-
-def test_a_taxonomy_too_long_to_ship_is_joined(spark, sample_dir):
-    tables = read_tables(spark, sample_dir, "cases", "resolutions", "category_groups")
-    joined = unmapped_categories(enrich_exact(*tables[:2]), tables[2], max_shipped=3)
-    assert_matches_sql(joined, sql_definition("unmapped_categories"), sample_dir)
