@@ -1,12 +1,15 @@
-"""Stored case counts per week and site, restated when late cases arrive."""
+"""Stored case counts per week and site, restated when late cases arrive.
 
-from pyspark.sql import DataFrame
+Beside the counts at ``path`` lies ``<path>_Cases``, which lists by week the cases counted so far.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import parse_time, week_start
 from casetally.functions.text import trimmed
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.joins import lookup, stack
+from casetally.operators.joins import lookup
 from casetally.sources.sinks import read_like, write_table
 from casetally.workspace import checkpoint
 
@@ -15,58 +18,58 @@ _KEYS = ["week_start", "site"]
 
 def build_weekly_counts(cases: DataFrame, path: str) -> DataFrame:
     """Write the counts of these cases, one partition per week, in place of any stored ones."""
-    return write_table(_by_week(_summed(_as_counts(cases))), path, ["week_start"])
+    counted = write_table(_by_week(_entries(cases)), f"{path}_Cases", ["week_start"])
+    return write_table(_by_week(_counts(counted)), path, ["week_start"])
 
 
 def refresh_weekly_counts(arrivals: DataFrame, path: str) -> DataFrame:
-    """Add newly received cases, rewriting only the weeks that gain some. History is not reread.
+    """Add further cases, reading only their weeks and rewriting only those that change.
 
-    Each stored row remembers the last ``received_at`` that it has counted and takes only cases
-    received later. Repeating a refresh thus counts nothing twice. Cases without ``received_at``
-    belong to :func:`build_weekly_counts`.
+    A case is known by its ``row_no``. It counts once, whenever it was received and however often
+    it is delivered, so a refresh can be repeated, also after a stop halfway.
 
     Returns every row of the refreshed table, beside its earlier counts.
     """
-    arrived = _as_counts(arrivals)
-    stored = read_like(arrivals.sparkSession, path, arrived)
-    marks = stored.selectExpr(*_KEYS, "received_through AS mark")
-    new = lookup(arrived.where("received_through IS NOT NULL"), marks, _KEYS)
-    gains = checkpoint(_summed(new.where("mark IS NULL OR received_through > mark")))
-
-    weeks = gains.selectExpr("week_start", "true AS gained").distinct()
-    restated = _summed(stack(lookup(stored, weeks, ["week_start"], "left_semi"), gains))
-    refreshed = write_table(
-        checkpoint(_by_week(restated)), path, ["week_start"], keep_other_partitions=True
-    )
+    spark, arrived = arrivals.sparkSession, checkpoint(_entries(arrivals))
+    touched = _in_weeks_of(arrived)
+
+    def counted() -> DataFrame:
+        return read_like(spark, f"{path}_Cases", arrived).where(touched)
 
-    added = gains.selectExpr(*_KEYS, "case_count AS added", "invalid_case_count AS added_invalid")
-    return lookup(lookup(refreshed, added, _KEYS), weeks, ["week_start"]).selectExpr(
-        *_KEYS,
-        "case_count",
-        "invalid_case_count",
-        "case_count - coalesce(added, 0) AS earlier_case_count",
-        "invalid_case_count - coalesce(added_invalid, 0) AS earlier_invalid_count",
-        "gained IS NOT NULL AS week_rewritten",
+    new = checkpoint(_by_week(arrived.join(counted(), "row_no", "left_anti")))
+    new.write.partitionBy("week_start").parquet(f"{path}_Cases", mode="append")
+
+    recounted = checkpoint(_counts(counted()))
+    earlier = checkpoint(read_like(spark, path, recounted))
+    changed = _in_weeks_of(recounted.subtract(earlier))
+    refreshed = write_table(
+        _by_week(recounted.where(changed)), path, ["week_start"], keep_other_partitions=True
     )
+    before = ["earlier_case_count", "earlier_invalid_count"]
+    compared = lookup(refreshed, earlier.toDF(*_KEYS, *before), _KEYS).fillna(0, before)
+    return compared.withColumn("week_rewritten", changed)
 
 
-def _as_counts(cases: DataFrame) -> DataFrame:
+def _entries(cases: DataFrame) -> DataFrame:
     return cases.select(
+        "row_no",
         week_start(parse_time("case_date")).alias("week_start"),
         trimmed("site").alias("site"),
-        F.lit(1).cast("long").alias("case_count"),
-        is_invalid().cast("long").alias("invalid_case_count"),
-        F.col("received_at").alias("received_through"),
+        is_invalid().alias("is_invalid"),
     )
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_KEYS).agg(
-        F.sum("case_count").alias("case_count"),
-        F.sum("invalid_case_count").alias("invalid_case_count"),
-        F.max("received_through").alias("received_through"),
+def _counts(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_KEYS).agg(
+        F.count("*").alias("case_count"), F.count_if("is_invalid").alias("invalid_case_count")
     )
 
 
-def _by_week(counts: DataFrame) -> DataFrame:
-    return counts.hint("rebalance", "week_start")
+def _in_weeks_of(rows: DataFrame) -> Column:
+    """A condition by which Spark prunes partitions. The calendar bounds the list in it."""
+    week = F.coalesce(F.col("week_start").cast("string"), F.lit("undated"))
+    return week.isin([name for (name,) in rows.select(week).distinct().collect()])
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", "week_start")

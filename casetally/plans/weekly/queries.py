@@ -49,12 +49,10 @@ def associate_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scorecard_backfill(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the scorecard of every week in the tables, replacing just those weeks."""
+    """Store the scorecard of every week of the history, in place of all stored before."""
     scorecards = review.scorecards_by_week(*_regional_and_kept(spark, tables_dir))
     path = f"{output_dir or fresh_folder(spark, 'backfill')}/Scorecards"
-    return write_table(
-        scorecards.hint("rebalance", "week_start"), path, ["week_start"], keep_other_partitions=True
-    )
+    return write_table(scorecards.hint("rebalance", "week_start"), path, ["week_start"])
 
 
 def site_report_packs(

@@ -12,11 +12,14 @@ from casetally.plans.cases.versions import CaseVersions
 from casetally.plans.weekly import queries as weekly
 from casetally.plans.weekly.site_packs import publish_packs
 from casetally.sources.store import Keyed, Store
-from tests.support.compare import assert_same_rows, frame, from_arrow, rows_of
+from casetally.streaming.alerts import OverdueCases
+from casetally.streaming.counts import QueueAges
+from casetally.streaming.enrichment import CaseEnrichment
+from tests.support.compare import assert_same_rows, frame, from_arrow, rows_of, spark_settings
 from tests.support.odd_tables import as_table
 
 
-def test_upserts_deletes_and_appends_across_full_copies_and_restarts(spark, tmp_path):
+def test_upserts_deletes_and_appends_across_merged_runs_and_restarts(spark, tmp_path):
     expected, appended = {}, []
     for number in range(6):
         store = Store(spark, str(tmp_path), {"stock": Keyed(["item"], "amount > 0")}, 2)
@@ -28,7 +31,8 @@ def test_upserts_deletes_and_appends_across_full_copies_and_restarts(spark, tmp_
         appended += changes
         assert_same_rows(store.read("stock"), [row for row in expected.items() if row[1]])
     assert_same_rows(store.read("journal"), appended)
-    assert len({Path(file).parent for file in store.read("stock").inputFiles()}) == 2
+    for table in ("stock", "journal"):
+        assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 2
 
 
 def test_a_stopped_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
@@ -75,11 +79,12 @@ def test_case_versions_under_late_overlapping_and_repeated_deliveries(spark, tmp
 
 def test_a_refresh_rewrites_only_weeks_that_gain_and_counts_nothing_twice(spark, tmp_path):
     def received(day, *case_dates):
-        rows = [{"case_date": it, "received_at": datetime(2026, 12, day)} for it in case_dates]
+        when = {"received_at": datetime(2026, 12, day)}
+        rows = [{"row_no": no, "case_date": it} | when for no, it in enumerate(case_dates, 9 * day)]
         return from_arrow(spark, as_table("cases", rows))
 
     def files():
-        return set(tmp_path.rglob("*.parquet"))
+        return set((tmp_path / "counts").rglob("*.parquet"))
 
     path = str(tmp_path / "counts")
     build_weekly_counts(received(1, "2026-11-03", "2026-11-10", "bad"), path)
@@ -94,6 +99,56 @@ def test_a_refresh_rewrites_only_weeks_that_gain_and_counts_nothing_twice(spark,
     assert files() == refreshed
 
 
+def test_arrivals_count_once_whenever_they_were_received(spark, tmp_path):
+    times = [datetime(2026, 12, 5)] * 2 + [datetime(2026, 12, 1), None, datetime(2026, 12, 9)]
+    rows = [
+        {"row_no": no, "case_date": "2026-11-03", "received_at": t} for no, t in enumerate(times)
+    ]
+    cases, path = from_arrow(spark, as_table("cases", rows)), str(tmp_path / "counts")
+    build_weekly_counts(cases.where("row_no = 0"), path)
+    for arrivals, earlier in ((cases.where("row_no > 0"), 1), (cases, 5)):
+        refreshed = refresh_weekly_counts(arrivals, path)
+        assert rows_of(refreshed.select("case_count", "earlier_case_count")) == [(5, earlier)]
+
+
+def test_a_week_without_rows_is_gone_after_a_backfill(spark, sample_dir, odd_dir, tmp_path):
+    weekly.scorecard_backfill(spark, sample_dir, str(tmp_path))
+    rerun = weekly.scorecard_backfill(spark, odd_dir, str(tmp_path))
+    assert_same_rows(rerun, rows_of(weekly.scorecard_backfill(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("kind", [CaseVersions, CaseEnrichment, OverdueCases, QueueAges])
+def test_a_tiny_batch_reads_a_small_part_of_a_long_history(spark, tmp_path, kind):
+    def take_in(start, end):
+        rows = spark.range(start, end, numPartitions=1).selectExpr(
+            *("id AS row_no", "sha2(string(id), 256) AS case_id", "'Resolved Cases' AS sheet"),
+            *(f"'x' AS {name}" for name in ("requester", "requester_skill", "associate")),
+            *(f"'x' AS {name}" for name in ("category", "gap", "resolver", "advisor_comments")),
+            *(f"TIMESTAMP_NTZ '2026-12-01' AS {name}" for name in ("received_at", "resolved_at")),
+            "'2026-11-02' AS case_date",
+        )
+        table = kind(spark, str(tmp_path))
+        if kind is CaseVersions:
+            return table.merge(rows)
+        with table.store.batch():
+            return table.apply(table.prepare(*[rows] * (1 if kind is QueueAges else 2)))
+
+    def bytes_read():
+        systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in systems)
+
+    # Small pages stand in for a history much longer than this one. Vectored reads are not counted.
+    small_pages = {
+        "parquet.page.row.count.limit": "500", "parquet.hadoop.vectored.io.enabled": "false"
+    }
+    with spark_settings(spark, small_pages):
+        take_in(0, 200_000)
+        history = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+        before = bytes_read()
+        take_in(199_999, 200_001)
+        assert 0 < bytes_read() - before < 0.25 * history
+
+
 def test_a_second_backfill_doubles_no_week(spark, odd_dir, tmp_path):
     first = rows_of(weekly.scorecard_backfill(spark, odd_dir, str(tmp_path)))
     assert_same_rows(weekly.scorecard_backfill(spark, odd_dir, str(tmp_path)), first)
