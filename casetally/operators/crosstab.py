@@ -23,13 +23,15 @@ def for_each(df: DataFrame, name: str, values: Sequence) -> DataFrame:
 def crosstab(
     rows: DataFrame, keys: Sequence[str], label: str, counted: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Per key, the non-null ``counted`` values under each label, and their sum as ``grand_total``.
+    """Per key, the sum of ``counted`` under each label, and over all labels as ``grand_total``.
 
     ``columns`` maps labels to column names. Knowing them saves the pass and the second shuffle
     that ``pivot`` needs, and keeps the schema the same from week to week.
     """
-    found = F.when(F.isnotnull(counted), F.col(label))
-    cells = [F.count_if(found == value).alias(name) for value, name in columns.items()]
+    cells = [
+        F.sum(F.when(F.col(label) == value, F.col(counted)).otherwise(0)).alias(name)
+        for value, name in columns.items()
+    ]
     total = F.expr(" + ".join(columns.values()))
     return rows.groupBy(*keys).agg(*cells).withColumn("grand_total", total)
 

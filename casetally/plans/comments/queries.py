@@ -45,17 +45,17 @@ def cleaned_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of cases with each label."""
-    return report.label_counts(with_label(read_spread(spark, tables_dir, "cases")))
+    return report.label_counts(_tally(spark, tables_dir))
 
 
 def labels_by_resolver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels by the advisor who answered."""
-    return report.by_resolver(with_label(read_spread(spark, tables_dir, "cases")))
+    return report.by_resolver(_by_person(spark, tables_dir, report.RESOLVER_LEVEL))
 
 
 def labels_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels by direct and by skip-level manager, with totals."""
-    return report.by_manager(with_label(read_spread(spark, tables_dir, "cases")), one_row(spark))
+    return _by_person(spark, tables_dir, report.MANAGER_LEVELS)
 
 
 def label_weekly_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +97,11 @@ def hashtag_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_frequent_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most often repeated comment texts, found in bounded memory."""
     return new_tags.frequent_comments(read_table(spark, tables_dir, "cases"))
+
+
+def _tally(spark: SparkSession, tables_dir: str, *dimensions: str) -> DataFrame:
+    return report.tally(with_label(read_spread(spark, tables_dir, "cases")), dimensions)
+
+
+def _by_person(spark: SparkSession, tables_dir: str, levels: dict[str, str]) -> DataFrame:
+    return report.by_person(_tally(spark, tables_dir, *levels.values()), one_row(spark), levels)

@@ -4,7 +4,7 @@ Several tables have rows even where there are no cases. They take ``runs``, a ta
 for each report that is made: one per drop folder, or a single row without columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -17,8 +17,10 @@ from casetally.operators.joins import add_up
 from casetally.operators.ordered import week_before, with_position
 from casetally.plans.cases.calendar import in_weeks
 from casetally.plans.comments.labels import LABEL_COLUMNS, LABELS, with_category_group, with_label
-from casetally.sources.sinks import ReportWriter, Tables
+from casetally.sources.sinks import ReportWriter, Tables, side_by_side
+from casetally.workspace import checkpoint
 
+RESOLVER_LEVEL = {"By Resolver": "resolver"}
 MANAGER_LEVELS = {"By Manager": "requester_supervisor", "By Skip Level": "skip_manager"}
 
 
@@ -28,9 +30,23 @@ def cleaned_data(enriched: DataFrame, category_groups: DataFrame) -> DataFrame:
     return with_category_group(labelled, category_groups)
 
 
-def label_counts(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def tally(labelled: DataFrame, dimensions: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Per label, all rows and those with a case id: overall, and by each of the ``dimensions``.
+
+    This is the only pass over the cases that the summaries need.
+    """
+    keys = [*scope, "label"]
+    sets = [keys, *([*keys, dimension] for dimension in dimensions)]
+    return labelled.groupingSets(sets, *keys, *dimensions).agg(
+        F.count("*").alias("row_count"),
+        F.count("case_id").alias("case_count"),
+        (F.grouping_id() == 2 ** len(dimensions) - 1).alias("is_overall"),
+    )
+
+
+def label_counts(tallied: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each label that occurs, its rows that have a case id, numbered in the order of labels."""
-    counts = labelled.groupBy(*scope, "label").agg(F.count("case_id").alias("case_count"))
+    counts = tallied.where("is_overall")
     seven_at_most = F.sort_array(F.collect_list(F.struct("label", "case_count")))
     return (
         counts.groupBy(*scope)
@@ -40,32 +56,36 @@ def label_counts(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def by_resolver(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Labels by the advisor who answered, with a total column."""
-    return with_position(_label_table(labelled, scope, "resolver"), scope, ["resolver"])
+def by_person(tallied: DataFrame, runs: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+    """Labels by person, with a total column, and with a total row at the end of each ``level``."""
+    sections = for_each(runs, "level", list(levels))
+    people = [F.col(column).alias(level) for level, column in levels.items()]
+    rows = tallied.unpivot([*runs.columns, "case_count", "label"], people, "level", "manager")
+    keys = [*sections.columns, "manager"]
+    table = crosstab(rows.dropna(subset="manager"), keys, "label", "case_count", LABEL_COLUMNS)
+    table = with_total_row(table, "manager", sections)
+    return with_position(table, sections.columns, ["is_total", "manager"])
 
 
-def by_manager(
-    labelled: DataFrame, runs: DataFrame, levels: Sequence[str] = tuple(MANAGER_LEVELS)
-) -> DataFrame:
-    """Labels by manager, with a total column, and with a total row at the end of each ``level``."""
-    sections = for_each(runs, "level", levels)
-    managers = [F.col(MANAGER_LEVELS[level]).alias(level) for level in levels]
-    rows = labelled.unpivot([*runs.columns, "case_id", "label"], managers, "level", "manager")
-    table = with_total_row(_label_table(rows, sections.columns, "manager"), "manager", sections)
-    return with_position(table, sections.columns, ["is_total", "manager"])
+def by_resolver(people: DataFrame) -> DataFrame:
+    """The part of :func:`by_person` for the advisors who answered. It shows no total row."""
+    advisors = people.where(F.col("level").isin(*RESOLVER_LEVEL) & ~F.col("is_total"))
+    return advisors.drop("level", "is_total").withColumnRenamed("manager", "resolver")
 
 
-def by_category(grouped: DataFrame, category_groups: DataFrame, runs: DataFrame) -> DataFrame:
+def by_category(tallied: DataFrame, category_groups: DataFrame, runs: DataFrame) -> DataFrame:
     """For every group of the taxonomy, a subtotal line and each label's count and share of it."""
     keys = [*runs.columns, "group_name"]
     firsts = category_groups.groupBy("group_name").agg(F.min("entry_no").alias("entry_no"))
-    groups = with_position(firsts, [], ["entry_no"], "group_no")
-    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(groups.count())))
-    grid = runs.withColumn("group_no", numbers).join(groups, "group_no")
+    in_order = firsts.selectExpr("sort_array(collect_list((entry_no, group_name))).group_name")
+    grid = (
+        runs.withColumn("groups", in_order.scalar())
+        .selectExpr(*runs.columns, "posexplode(groups) AS (place, group_name)")
+        .selectExpr(*keys, "place + 1L AS group_no")
+    )
 
-    cases = grouped.withColumn("group_name", F.col("category_group"))
-    counts = crosstab(cases, keys, "label", "label", LABEL_COLUMNS)
+    cases = tallied.withColumnRenamed("category_group", "group_name").dropna(subset="group_name")
+    counts = crosstab(cases, keys, "label", "row_count", LABEL_COLUMNS)
     lines = F.arrays_zip(
         F.array("group_name", *map(F.lit, LABELS)).alias("label"),
         F.array("grand_total", *LABEL_COLUMNS.values()).alias("case_count"),
@@ -99,17 +119,18 @@ def publish(
     scope = runs.columns
     report = ReportWriter(enriched.sparkSession, output_dir, scope)
     cleaned = report.write("Cleaned Data", cleaned_data(enriched, category_groups))
-    report.write_all(
-        {
-            "Case Counts": partial(label_counts, cleaned, scope),
-            "By Resolver": partial(by_resolver, cleaned, scope),
-            **{level: partial(by_manager, cleaned, runs, [level]) for level in MANAGER_LEVELS},
-            "By Category": partial(by_category, cleaned, category_groups, runs),
-        }
-    )
-    return report.tables
+    levels = RESOLVER_LEVEL | MANAGER_LEVELS
+    tallied = checkpoint(tally(cleaned, [*levels.values(), "category_group"], scope))
 
+    def write_labels() -> Tables:
+        shares = partial(by_category, tallied, category_groups, runs)
+        counts = partial(label_counts, tallied, scope)
+        return report.write_all({"Case Counts": counts, "By Category": shares})
 
-def _label_table(labelled: DataFrame, scope: Sequence[str], person: str) -> DataFrame:
-    named = labelled.where(F.isnotnull(person))
-    return crosstab(named, [*scope, person], "label", "case_id", LABEL_COLUMNS)
+    def write_people() -> Tables:
+        people = by_person(tallied, runs, levels)
+        managers = {name: partial(people.where, people.level == name) for name in MANAGER_LEVELS}
+        return report.write_all({"By Resolver": partial(by_resolver, people), **managers})
+
+    side_by_side(enriched.sparkSession, {"labels": write_labels, "people": write_people})
+    return report.tables
