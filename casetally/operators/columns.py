@@ -1,8 +1,9 @@
 """Finding, checking and arranging columns."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casetally.errors import InputError
 from casetally.functions.text import marker_to_null
@@ -30,6 +31,19 @@ def markers_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: marker_to_null(quoted(name)) for name in text_columns(df)})
 
 
+def make_room(df: DataFrame, *names: str, sparing: Iterable[str] = ()) -> DataFrame:
+    """Free these lower-case names for derived columns: a namesake gets underscores appended."""
+    columns = df.columns
+    taken, spared = {*names, *map(str.lower, columns)}, set(sparing)
+    for place, name in enumerate(columns):
+        if name.lower() in names and name not in spared:
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            columns[place] = name
+    return df if columns == df.columns else df.toDF(*columns)
+
+
 def move_after(df: DataFrame, name: str, anchor: str) -> DataFrame:
     """Put the column ``name`` right after the column ``anchor``."""
     names = [other for other in df.columns if other != name]
@@ -37,6 +51,11 @@ def move_after(df: DataFrame, name: str, anchor: str) -> DataFrame:
     return df.select(*map(quoted, names))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often array functions refer to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def computed_once(df: DataFrame, *names: str) -> DataFrame:
     """Have costly derived columns evaluated at this point, once per row. They move to the end.
 

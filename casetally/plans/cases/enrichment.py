@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import folded, trimmed
+from casetally.operators.columns import make_room
 from casetally.operators.joins import first_match
 
 
@@ -75,7 +76,7 @@ def _match(
         F.col("row_no").alias("resolution_row_no"),
         F.col("category").alias("cross_check"),
     )
-    keyed = cases.drop("resolution_row_no", "cross_check").withColumns(
+    keyed = make_room(cases, "resolution_row_no", "cross_check", "enriched_category").withColumns(
         {name: trimmed(name) for name in ("case_id", "requester")}
     )
     return first_match(keyed, work, keys, "resolution_row_no", salt_by="row_no")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casetally.functions.text import ColumnOrName, folded
 from casetally.operators.classify import BLANK_LABEL, OTHER_LABEL, classify
+from casetally.operators.columns import make_room
 from casetally.operators.joins import first_per_key, lookup
 from casetally.settings import SIMILARITY_THRESHOLD, STANDARD_TAGS
 
@@ -24,7 +25,8 @@ def with_verdict(
 
 def with_label(rows: DataFrame, text: ColumnOrName = "advisor_comments") -> DataFrame:
     """Add ``label``: a standard tag, ``Blanks`` or ``Other comments``."""
-    return with_verdict(rows, text).withColumn("label", F.col("_verdict.label")).drop("_verdict")
+    judged = with_verdict(make_room(rows, "label"), text)
+    return judged.withColumn("label", F.col("_verdict.label")).drop("_verdict")
 
 
 def unclassified(cases: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ def taxonomy(category_groups: DataFrame) -> DataFrame:
 def with_category_group(enriched: DataFrame, category_groups: DataFrame) -> DataFrame:
     """Add ``category_group``, the parent of the enriched category, or ``Unmapped``."""
     groups = taxonomy(category_groups).selectExpr("member", "group_name AS _parent")
+    enriched = make_room(enriched, "category_group")
     placed = lookup(enriched, groups.where("member <> ''"), {"member": folded("enriched_category")})
     group = F.coalesce("_parent", F.lit(UNMAPPED_GROUP))
     return placed.withColumn("category_group", group).drop("_parent")

@@ -21,6 +21,7 @@ TIERS = {
     " (LV)": ("queue-lv-review@example.com", "LV Investigation Review - Regional"),
 }
 _SUFFIXES = ("", *TIERS)
+VARIANTS = tuple(sheet + suffix for sheet in STATUS_SHEETS for suffix in _SUFFIXES)
 
 
 def variant_list(queue: ReviewQueue) -> DataFrame:
@@ -46,14 +47,14 @@ def variant_rows(queue: ReviewQueue, measures: Sequence[str] = MEASURES) -> Data
     tier_mark = trimmed(F.when(resolved, F.col("category")).otherwise(F.col("queue")))
     suffixes = F.when(_lacks_tier_column(), _all_suffixes())
     for suffix, (address, category) in TIERS.items():
-        in_tier = F.col("tier_mark") == F.when(resolved, category).otherwise(address)
+        in_tier = F.col("_mark") == F.when(resolved, category).otherwise(address)
         suffixes = suffixes.when(in_tier, F.array(F.lit(""), F.lit(suffix)))
 
     described = map(quoted, queue.listings.drop(*queue.scope, "sheet", "absent", *MEASURES).columns)
     return (
-        computed_once(queue.listings.withColumn("tier_mark", tier_mark), "tier_mark", *measures)
-        .withColumn("suffix", F.explode(suffixes.otherwise(F.array(F.lit("")))))
-        .select(*queue.scope, F.concat("sheet", "suffix").alias("variant"), *described, *measures)
+        computed_once(queue.listings.withColumn("_mark", tier_mark), "_mark", *measures)
+        .withColumn("_tier", F.explode(suffixes.otherwise(F.array(F.lit("")))))
+        .select(*queue.scope, F.concat("sheet", "_tier").alias("variant"), *described, *measures)
     )
 
 

@@ -1,10 +1,11 @@
 """Report tables as people read them: in order, and under the headings they are used to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.operators.columns import quoted
 from casetally.plans.comments.labels import LABEL_COLUMNS
+from casetally.plans.queue.variants import VARIANTS
 from casetally.sources.layouts import ENRICHED_CASES, RESOLUTIONS
 from casetally.sources.review_sheets import METRICS
 from casetally.sources.sinks import CSV_OPTIONS, Tables
@@ -49,7 +50,13 @@ TABLE_HEADINGS = {
     "Age_Groups": {"case_count": "Count"},
 }
 
-_SORT_KEYS = ("folder", "variant", "group_no", "line_no", "sort_no", "row_no", "associate")
+# These tables carry input columns of any name, so only their own keys may be sorted by or hidden.
+_DETAIL_KEYS = {
+    **dict.fromkeys(["Source_Data", "Resolve_Data", "Cleaned Data"], ["row_no"]),
+    "Rows": ["variant", "row_no"],
+}
+_SORT_KEYS = ("variant", "metric", "group_no", "line_no", "sort_no", "row_no", "associate")
+_FIXED_ORDERS = {"variant": VARIANTS, "metric": tuple(METRICS.values())}
 # A sheet shows by position what these columns say.
 _IMPLIED = ("row_no", "sort_no", "variant_no", "group_name", "group_no", "line_no", "level")
 _FLAGS = ("is_total", "is_invalid")
@@ -58,12 +65,25 @@ _FLAGS = ("is_total", "is_invalid")
 def as_sheet(name: str, table: DataFrame) -> DataFrame:
     """The report table of that name, sorted and headed. A map column becomes JSON text."""
     headings = HEADINGS | TABLE_HEADINGS.get(name, {})
-    order = [key for key in _SORT_KEYS if key in table.columns]
-    shown = (table.orderBy(*order) if order else table).drop(*_IMPLIED, *_FLAGS)
+    own = _DETAIL_KEYS.get(name, table.columns)
+    order = ["folder"] * (table.columns[0] == "folder") + [key for key in _SORT_KEYS if key in own]
+    shown = table.orderBy(*map(_sort_key, order)) if order else table
+    shown = shown.drop(*(column for column in own if column in _IMPLIED + _FLAGS))
     maps = [column for column, kind in shown.dtypes if kind.startswith("map")]
     flat = shown.withColumns({column: F.to_json(quoted(column)) for column in maps})
-    free = {column: heading for column, heading in headings.items() if heading not in flat.columns}
-    return flat.toDF(*(free.get(column, column) for column in flat.columns))
+
+    def headed(column: str) -> str:
+        heading = headings.get(column, column)
+        taken = any(heading.lower() == other.lower() for other in flat.columns if other != column)
+        return column if taken else heading
+
+    return flat.toDF(*map(headed, flat.columns))
+
+
+def _sort_key(name: str) -> Column:
+    if name in _FIXED_ORDERS:
+        return F.array_position(F.lit(list(_FIXED_ORDERS[name])), F.col(name))
+    return F.col(name)
 
 
 def write_csv_copies(tables: Tables, folder: str) -> None:
