@@ -16,7 +16,9 @@ def frame(spark):
     """Builds documents numbered from 0, with extra columns of the given names."""
 
     def build(texts, *extra, ids=None):
-        rows = [(i, text, *["extra"] * len(extra)) for i, text in zip(ids or range(len(texts)), texts)]
+        rows = [
+            (i, text, *["extra"] * len(extra)) for i, text in zip(ids or range(len(texts)), texts)
+        ]
         schema = ", ".join(["doc_id long, text string", *(f"`{name}` string" for name in extra)])
         return spark.createDataFrame(rows, schema)
 

@@ -12,7 +12,9 @@ from tests.llm.support import ODD_TEXTS, by_id, sha256
 
 TEMPLATE = ChatTemplate()
 SCHEMA = "conv_id long, turn long, role string, text string"
-PIECES = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "a"]
+PIECES = [
+    "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "[TEXT]", "<", "[", "\\", "/s>", "INST]", "a"
+]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
@@ -60,8 +62,8 @@ def test_a_huge_conversation_is_never_held_whole(spark, as_if_large):
     rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(2_000)]
     turns = spark.createDataFrame(rows, SCHEMA)
     parts = format_conversations(turns, TEMPLATE, section_turns=100, part_chars=500)
-    spread = parts.selectExpr("spark_partition_id() AS task", "length(formatted) AS chars").collect()
-    assert len({row.task for row in spread}) > 4 and max(row.chars for row in spread) < 550
+    spread = parts.selectExpr("spark_partition_id() AS task", "length(formatted) AS n").collect()
+    assert len({row.task for row in spread}) > 4 and max(row.n for row in spread) < 550
     assert_reads_back(turns, parts)
 
 

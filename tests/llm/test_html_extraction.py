@@ -14,6 +14,7 @@ from casetally.llm.main_text import main_text
 from tests.llm.support import by_id
 
 SCHEMA = "page_id long, url string, html string"
+TOKENS = ["<p>a", "<h2>b</h2>", "<div>", "</div>", "<li>", "c"]
 
 
 def infer(pages):
@@ -25,7 +26,9 @@ def alone(page):
 
 
 def story(n):
-    return [f"Title {n}", *(f"Paragraph {i} of story {n} says a few things." for i in range(2 + n % 5))]
+    return [
+        f"Title {n}", *(f"Paragraph {i} of story {n} says a few things." for i in range(2 + n % 5))
+    ]
 
 
 def nameless_page(n):
@@ -48,7 +51,7 @@ def test_mismatches_become_repeats_options_and_slots():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["<p>a", "<h2>b</h2>", "<div>", "</div>", "<li>", "c"])), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(TOKENS)), min_size=1))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(parts):
     pages = ["".join(page) for page in parts]
     halves = [infer(half) for half in (pages[::2], pages[1::2]) if half]
@@ -71,9 +74,10 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(parts):
         ("<div>" * 5_000 + "deep", "deep"),
         ("&#" + "9" * 5_000 + ";" + "<a " * 100_000, "�"),
         (
-            "<header><h1>Site</h1></header><div class=with-sidebar><main><article><header><h1>T</h1>"
-            "</header><p>Body</p><div class=ad-box>Buy</div><form>Mail</form><table><tr><td>1<td>2"
-            "</table><section id=comments><p>First!</section></article></main><aside>S</aside></div>",
+            "<header><h1>Site</h1></header><div class=with-sidebar><main><article>"
+            "<header><h1>T</h1></header><p>Body</p><div class=ad-box>Buy</div><form>Mail</form>"
+            "<table><tr><td>1<td>2</table><section id=comments><p>First!</section>"
+            "</article></main><aside>S</aside></div>",
             "T\nBody\n1\n2",
         ),
     ],
@@ -89,13 +93,18 @@ def test_copies_of_one_article_are_not_taken_for_a_template():
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
-def test_a_host_teaches_what_its_markup_does_not_say(spark, monkeypatch, as_if_large, broadcast_bytes):
+def test_a_host_teaches_what_its_markup_does_not_say(
+    spark, monkeypatch, as_if_large, broadcast_bytes
+):
     monkeypatch.setattr(html_extraction, "_BROADCAST_BYTES", broadcast_bytes)
     rows = [(n, f"https://{'aA'[n % 2]}.example:80/{n}", nameless_page(n)) for n in range(40)]
-    rows += [rows[0], (40, None, "<p>x"), (41, "http://a.example", None), (42, "?", "<p>y" * 50_000)]
+    rows += [
+        rows[0], (40, None, "<p>x"), (41, "http://a.example", None), (42, "?", "<p>y" * 50_000)
+    ]
     pages = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS text", "2 AS host")
     found = html_extraction.extract_text(pages, html_extraction.learn_wrappers(pages)).collect()
-    expected = {n: "\n".join(story(n)) for n in range(40)} | {40: "x", 41: "", 42: "\n".join("y" * 50_000)}
+    expected = {n: "\n".join(story(n)) for n in range(40)}
+    expected |= {40: "x", 41: "", 42: "\n".join("y" * 50_000)}
     assert len(found) == len(rows) and {row.page_id: row.text for row in found} == expected
     assert alone(nameless_page(3)) != expected[3]
 

@@ -41,7 +41,9 @@ def drifting_texts(n, seed):
 
 
 @pytest.mark.parametrize("percent, width, broadcast_rows", [(75, 5, 1_000_000), (60, 2, -1)])
-def test_classes_equal_those_of_all_pairs(frame, monkeypatch, as_if_large, percent, width, broadcast_rows):
+def test_classes_equal_those_of_all_pairs(
+    frame, monkeypatch, as_if_large, percent, width, broadcast_rows
+):
     monkeypatch.setattr(jaccard, "_TILE_ROWS", 4)
     monkeypatch.setattr(jaccard, "BROADCAST_ROWS", broadcast_rows)
     long = " ".join(map(str, range(60_000)))
@@ -56,7 +58,9 @@ def test_no_link_between_different_texts_is_lost(frame, monkeypatch):
     monkeypatch.setattr(jaccard, "_TILE_ROWS", 5)
     texts = [*ODD_TEXTS, *drifting_texts(400, seed=1)]
     sets = {i: shingles(text, 3) for i, text in enumerate(texts)}
-    first = {i: next(j for j in sets if sets[j] == found) if found else i for i, found in sets.items()}
+    first = {
+        i: next(j for j in sets if sets[j] == found) if found else i for i, found in sets.items()
+    }
     membership, links = jaccard.similar_pairs(frame(texts), percent=70, width=3)
     assert dict(membership.collect()) == first
     assert sorted(links.collect()) == list(all_links({i: sets[i] for i in first.values()}, 70))
@@ -72,7 +76,8 @@ def test_a_large_group_of_near_copies_takes_linear_work(frame, monkeypatch):
     monkeypatch.setattr(jaccard, "_compared", counting)
     words = [f"w{i}" for i in range(150)]
     texts = [" ".join([*words[: i % 150], f"edit{i}", *words[i % 150 + 1 :]]) for i in range(1_500)]
-    assert {row.component_id for row in jaccard.near_duplicate_classes(frame(texts)).collect()} == {0}
+    classes = jaccard.near_duplicate_classes(frame(texts))
+    assert {row.component_id for row in classes.collect()} == {0}
     assert len(set(compared)) == len(compared) < 2 * len(texts)
 
 

@@ -11,7 +11,8 @@ from tests.llm.support import ODD_TEXTS, by_id
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return language.train(spark.read.parquet(f"{sample_dir}/documents.parquet").where("doc_id > 200"))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    return language.train(docs.where("doc_id > 200"))
 
 
 def test_forward_backward_equals_summing_over_all_labellings():

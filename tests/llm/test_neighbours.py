@@ -38,7 +38,8 @@ def test_recall_across_shards(spark, shape):
         vectors = draw.normal(size=(60, 48))[draw.integers(60, size=9_000)] + 0.05 * vectors
         vectors[::3] = vectors[0]
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
-    index, asked = neighbours.build_index(rows, shard_values=250_000), rows.where("vec_id % 100 = 0")
+    index = neighbours.build_index(rows, shard_values=250_000)
+    asked = rows.where("vec_id % 100 = 0")
     found = neighbours.search(index, asked, 20, block_values=2_000)
     share = share_found(found.collect(), vectors, range(0, 9_000, 100), 20)
     assert index.n_shards == 2 and index.nodes.selectExpr("sum(size(ids))").first()[0] == 9_000
@@ -48,7 +49,8 @@ def test_recall_across_shards(spark, shape):
 def test_unusable_vectors_ties_and_repeated_rows(spark):
     vectors = np.array([[1.0, 0], [1, 0], [1, 5], [-3e30, 1], [1, 0]])
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate([*vectors.tolist(), *unusable, [1.0] * 3]), (2, [1.0, 5.0]), (None, [9.0, 9.0])]
+    rows = list(enumerate([*vectors.tolist(), *unusable, [1.0] * 3]))
+    rows += [(2, [1.0, 5.0]), (None, [9.0, 9.0])]
     df = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS score")
     found = neighbours.search(neighbours.build_index(df), df, 20).collect()
     assert sorted(found) == [hit for query in range(5) for hit in true_nearest(vectors, query, 20)]

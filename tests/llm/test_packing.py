@@ -48,11 +48,15 @@ def test_odd_texts_come_back_whole_from_their_sequences(frame):
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, " long text" * 3_000]
     docs = frame(texts, "Length", "offset", "rank")
     vocabulary = load_vocabulary("byte_bpe_50k.json")
-    pieces = packing.cut_pieces(docs, vocabulary, 16, 2, keep=["doc_id", "Length", "offset", "rank"])
+    pieces = packing.cut_pieces(
+        docs, vocabulary, 16, 2, keep=["doc_id", "Length", "offset", "rank"]
+    )
     packed = packing.pack(pieces, 16)
     rows = sorted(packed.collect(), key=lambda row: row.piece)
     sequence_fills(rows, 16)
-    tokens = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in packing.sequences(packed).collect()}
+    tokens = {
+        s.sequence_id: np.frombuffer(s.ids, "<u4") for s in packing.sequences(packed).collect()
+    }
     recovered = defaultdict(list)
     for row in rows:
         assert row.start == len(recovered[row.doc_id]) and (row.piece == 0 or row.length == 16)

@@ -43,7 +43,9 @@ def detector(spark):
 
 def test_base_spans_equal_those_of_the_plain_patterns(frame, detector):
     draw = random.Random(0)
-    pieces = [*"a_@..  -+(\n😀1", "b.c", "a@b.c", "1.2.", "0255", "256", "4111 1111 1111 1111", "+49 30"]
+    pieces = [
+        *"a_@..  -+(\n😀1", "b.c", "a@b.c", "1.2.", "0255", "256", "4111 1111 1111 1111", "+49 30"
+    ]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=25)) for _ in range(1_500))]
     rows = by_id(pii.find_personal_data(frame(texts, "spans", "_text"), detector))
     for i, text in enumerate(texts):

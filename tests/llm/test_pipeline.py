@@ -22,7 +22,9 @@ def test_every_stage_takes_effect_despite_odd_rows(spark, sample_dir, sample_doc
     odd = [(None, text, None, None, None) for text in [*ODD_TEXTS, prose]]
     docs = docs.union(docs.where("doc_id < 50")).union(spark.createDataFrame(odd, docs.schema))
     clashing = ("row", "id", "identity", "kept", "score", "spans", "length", "a.b")
-    results = stage_results(spark, docs.selectExpr("*", *(f"1 AS `{c}`" for c in clashing)), sample_dir)
+    results = stage_results(
+        spark, docs.selectExpr("*", *(f"1 AS `{c}`" for c in clashing)), sample_dir
+    )
     good, clear, distinct, redacted, pieces = results.values()
 
     assert 0.75 * len(sample_docs) < len(good) < 0.95 * len(sample_docs)

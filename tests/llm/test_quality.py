@@ -51,14 +51,14 @@ def test_signals_equal_plain_counting(frame):
 
 def test_the_binomial_tail_is_exact(spark):
     cases = spark.createDataFrame([(0, 0), (0, 59), (1, 1), (3, 40), (20, 900)], "k long, n long")
-    for k, n, tail in cases.withColumn("p", quality.binomial_tail(cases.k, cases.n, 0.05)).collect():
+    for k, n, tail in cases.select("*", quality.binomial_tail(cases.k, cases.n, 0.05)).collect():
         exact = sum(math.comb(n, i) * 0.05**i * 0.95 ** (n - i) for i in range(k + 1))
         assert tail == pytest.approx(exact, rel=1e-9)
 
 
 def test_a_cutoff_is_withheld_from_the_stratum_that_it_would_harm(scored):
     judged = quality.judge(scored, quality.calibrate(scored, scored))
-    shares = judged.groupBy("source", "quality", "own_guarantee").agg(F.avg(judged.kept.cast("int")))
+    shares = judged.groupBy("source", "quality", "own_guarantee").agg(F.expr("avg(int(kept))"))
     assert {row[:3]: row[3] for row in shares.collect()} == {
         **{(source, good, True): good for source in ("web", None) for good in (0, 1)},
         **{("rare", good, False): good for good in (0, 1)},

@@ -12,7 +12,10 @@ from casetally.llm.trigram_index import FULL_SCAN, TrigramIndexer, candidates, t
 from tests.llm.support import ODD_TEXTS, by_id, sha256
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+]
+ATOMS = ["ab", "Bab", "é", "[ab]", "[^a]", ".", r"\b"]
 TEXTS = [
     *ODD_TEXTS,
     "😀 PassWord' : \"made-up-value\" é APIKEY=12345678 api_key=1234567",
@@ -42,29 +45,35 @@ def selected(pattern, texts):
 
 
 def combined(parts):
-    forms = st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2}}{}", "(?i:{}){}"])
+    forms = st.sampled_from(
+        ["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2}}{}", "(?i:{}){}"]
+    )
     return st.builds(str.format, forms, parts, parts)
 
 
 @settings(max_examples=300, deadline=None)
 @given(
-    st.recursive(st.sampled_from(["ab", "Bab", "é", "[ab]", "[^a]", ".", r"\b"]), combined, max_leaves=5),
+    st.recursive(st.sampled_from(ATOMS), combined, max_leaves=5),
     st.lists(st.text("abBé ", max_size=9), min_size=8, max_size=20),
 )
 def test_the_index_never_hides_a_match(source, texts):
     pattern = re.compile(source, re.ASCII)
-    assert {i for i, text in enumerate(texts) if pattern.search(text)} <= {*selected(pattern, texts)}
+    matching = {i for i, text in enumerate(texts) if pattern.search(text)}
+    assert matching <= set(selected(pattern, texts))
 
 
 def test_only_rules_without_mandatory_trigrams_read_everything():
     patterns = {rule.kind: re.compile(rule.pattern, re.ASCII) for rule in secret_scan.RULES}
     assert [kind for kind, p in patterns.items() if trigram_query(p) == FULL_SCAN] == ["hex"]
-    assert selected(patterns["assign"], ["no", "my TOKEN", "tok", "en", "api key", "apikey"]) == [1, 5]
+    assert selected(patterns["assign"], ["no", "my TOKEN", "tok", "en", "api key", "apikey"]) == [
+        1, 5
+    ]
 
 
 def test_spans_equal_those_of_a_plain_scan(frame):
     rows = by_id(secret_scan.find_secrets(frame(TEXTS, "spans"), keep=["doc_id", "spans"]))
-    assert [list(map(tuple, rows[i].spans)) for i in range(len(TEXTS))] == [*map(plain_spans, TEXTS)]
+    for i, text in enumerate(TEXTS):
+        assert rows[i].spans == plain_spans(text)
 
 
 def test_published_key_formats_are_found(frame):
