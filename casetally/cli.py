@@ -49,11 +49,15 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
     )
     parser.add_argument("--csv", action="store_true", help="also write every table as CSV")
+    parser.add_argument("--rates", help="for comments: the --output that the rate report was given")
+    parser.add_argument(
+        "--infer-types", action="store_true", help="for weekly and comments: type the extra columns"
+    )
     options = parser.parse_args(argv)
     if options.report == "close" and options.per_folder:
         parser.error("the close is company-wide; run the reports one by one for drop folders")
-    # Spark does not look into folders that begin with an underscore, so output is never input.
-    options.output = options.output or f"{options.data_dir}/_reports/{options.report}"
+    options.output = options.output or jobs.default_output(options.data_dir, options.report)
+    options.rates = options.rates or jobs.default_output(options.data_dir, "rates")
     return options
 
 
@@ -61,13 +65,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Tables:
     source, output = options.data_dir, options.output
     match options.report:
         case "weekly":
-            return jobs.run_weekly_review(spark, source, output, options.as_of)
+            return jobs.run_weekly_review(spark, source, output, options.as_of, options.infer_types)
         case "rates":
             return jobs.run_rate_report(spark, source, output)
         case "queue":
             return jobs.run_queue_report(spark, source, output)
         case "comments":
-            return jobs.run_comment_report(spark, source, output)
+            return jobs.run_comment_report(
+                spark, source, output, options.rates, options.infer_types
+            )
         case _:
             return {"manifest": run_weekly_close(spark, source, output, options.as_of)}
 
@@ -77,11 +83,13 @@ def _run_per_folder(spark: SparkSession, options: argparse.Namespace) -> Tables:
     match options.report:
         case "weekly":
             allow_lists = settings.allow_lists(spark, options.data_dir)
-            return reports.weekly_reviews(files, allow_lists, options.output, options.as_of)
+            return reports.weekly_reviews(
+                files, allow_lists, options.output, options.as_of, options.infer_types
+            )
         case "rates":
             return reports.rate_reports(files, options.output)
         case "queue":
             return reports.queue_reports(files, options.output)
         case _:
             groups = settings.category_groups(spark, options.data_dir)
-            return reports.comment_reports(files, groups, options.output)
+            return reports.comment_reports(files, groups, options.output, options.rates)

@@ -37,9 +37,9 @@ def parse_time(text: ColumnOrName) -> Column:
     )
 
 
-def serial_to_time(days: Column) -> Column:
+def serial_to_time(days: Column, epoch_days: Column | int = 0) -> Column:
     """A spreadsheet's serial date, to the nearest second; null outside the years 1900 to 9999."""
-    seconds = F.rint(days * 86_400)
+    seconds = F.rint(days * 86_400) + epoch_days * 86_400
     return F.when(
         seconds.between(_FIRST_SERIAL_SECOND, _LAST_SERIAL_SECOND),
         midnight(_SERIAL_ORIGIN) + seconds.try_cast("long") * F.expr("INTERVAL 1 SECOND"),

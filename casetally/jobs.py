@@ -2,7 +2,8 @@
 
 ``source`` is a data folder that holds either the exported files or the warehouse tables.
 Each job checks its inputs before it writes anything, replaces the tables of its last run in
-``output_dir``, and returns the written tables by name.
+``output_dir``, and returns the written tables by name. With ``infer_types``, the columns of an
+export that no report knows pass through in their narrowest types instead of as text.
 """
 
 from datetime import date
@@ -22,11 +23,20 @@ from casetally.sources.layouts import REQUIRED_CASE_COLUMNS, RESOLUTIONS
 from casetally.sources.sinks import Tables
 
 
+def default_output(data_dir: str, report: str) -> str:
+    """Spark does not look into folders that begin with an underscore, so output is never input."""
+    return f"{data_dir}/_reports/{report}"
+
+
 def run_weekly_review(
-    spark: SparkSession, source: str | Inputs, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    source: str | Inputs,
+    output_dir: str,
+    as_of: date | None = None,
+    infer_types: bool = False,
 ) -> Tables:
     """Cases, invalid cases and resolutions per associate; by default as of today."""
-    inputs = as_inputs(spark, source)
+    inputs = as_inputs(spark, source, infer_types)
     cases, resolutions = checked_exports(inputs, "weekly")
     allow_lists = settings.allow_lists(spark, inputs.folder)
     return review.publish(cases, resolutions, allow_lists, output_dir, as_of or date.today())
@@ -38,7 +48,8 @@ def run_rate_report(
     """Case and invalid rates by category and by manager; by default written beside the inputs."""
     inputs = as_inputs(spark, source)
     cases, resolutions = checked_exports(inputs, "rates")
-    return rate_report.publish(cases, resolutions, output_dir or f"{inputs.folder}/rate_report")
+    output_dir = output_dir or default_output(inputs.folder, "rates")
+    return rate_report.publish(cases, resolutions, output_dir)
 
 
 def run_queue_report(spark: SparkSession, source: str | Inputs, output_dir: str) -> Tables:
@@ -46,16 +57,23 @@ def run_queue_report(spark: SparkSession, source: str | Inputs, output_dir: str)
     return queue_report.publish(as_inputs(spark, source).review_queue(), output_dir)
 
 
-def run_comment_report(spark: SparkSession, source: str | Inputs, output_dir: str) -> Tables:
+def run_comment_report(
+    spark: SparkSession,
+    source: str | Inputs,
+    output_dir: str,
+    rates_dir: str | None = None,
+    infer_types: bool = False,
+) -> Tables:
     """Comment labels by advisor, manager and category group.
 
-    A folder of exports must hold cases that are enriched already. A warehouse's are enriched here.
+    A warehouse's cases are enriched here. For a folder of exports they come from the rate report
+    in ``rates_dir``, by default the one beside the inputs, or from a file dropped since.
     """
-    inputs = as_inputs(spark, source)
+    inputs = as_inputs(spark, source, infer_types)
     if isinstance(inputs, Warehouse):
         enriched = enrich_exact(*checked_exports(inputs, "rates"))
     else:
-        enriched = inputs.enriched_cases()
+        enriched = inputs.enriched_cases(rates_dir or default_output(inputs.folder, "rates"))
     require_columns(enriched, REQUIRED_CASE_COLUMNS["comments"], "the enriched cases")
     groups = settings.category_groups(spark, inputs.folder)
     return comment_report.publish(enriched, groups, output_dir, one_row(spark))

@@ -5,25 +5,21 @@ from pyspark.sql import functions as F
 
 from casetally.functions.text import trimmed
 from casetally.operators.columns import computed_once
-from casetally.operators.joins import lookup
-from casetally.sources.drops import FILE_COLUMNS, fetch, last_two_files
+from casetally.sources.drops import open_last_two
 from casetally.sources.grids import csv_grids, grid_records
-from casetally.sources.layouts import CASES
+from casetally.sources.layouts import CASES, QUEUE
 from casetally.sources.review_sheets import (
     STATUS_SHEETS,
     open_review_workbooks,
     status_blocks,
     workbook_listings,
 )
-from casetally.workspace import checkpoint
 
 
 def case_changes(files: DataFrame) -> DataFrame:
     """The cases added, removed or changed between each folder's two newest readable exports."""
-    exports = files.where(CASES.selector())
-    readable = csv_grids(exports).where("problem IS NULL").select(*FILE_COLUMNS)
-    compared = fetch(exports, checkpoint(last_two_files(readable)), "is_new")
-    records = grid_records(csv_grids(compared), CASES.headers, ["folder", "is_new"])
+    grids = open_last_two(files, CASES, lambda some: csv_grids(some).where("problem IS NULL"))
+    records = grid_records(grids, CASES.headers, ["folder", "is_new"])
 
     keys = ["case_id", "requester"]
     details = sorted(set(CASES.headers) - set(keys))
@@ -48,13 +44,14 @@ def status_moves(files: DataFrame) -> DataFrame:
 
     A case that is listed on several sheets of a workbook has the furthest of those statuses.
     """
-    complete = open_review_workbooks(files).where("array_size(missing_sheets) = 0")
-    blocks = checkpoint(status_blocks(complete))
-    compared = last_two_files(blocks.select(*FILE_COLUMNS).distinct())
+
+    def complete(some: DataFrame) -> DataFrame:
+        return status_blocks(open_review_workbooks(some).where("array_size(missing_sheets) = 0"))
+
     sheets, is_new = F.array(*map(F.lit, STATUS_SHEETS)), F.col("is_new")
-    listed = workbook_listings(blocks, "file_id", "folder").select(
-        "file_id",
+    listed = workbook_listings(open_last_two(files, QUEUE, complete), "folder", "is_new").select(
         "folder",
+        "is_new",
         trimmed("case_id").alias("case_id"),
         F.array_position(sheets, F.col("sheet")).cast("int").alias("stage"),
     )
@@ -64,7 +61,7 @@ def status_moves(files: DataFrame) -> DataFrame:
         return F.coalesce(F.try_element_at(sheets, furthest), F.lit("Absent"))
 
     return (
-        lookup(computed_once(listed, "case_id"), compared, ["file_id"], "inner")
+        computed_once(listed, "case_id")
         .groupBy("folder", "case_id")
         .agg(status(~is_new).alias("old_status"), status(is_new).alias("new_status"))
         .where("case_id <> ''")

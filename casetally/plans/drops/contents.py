@@ -36,7 +36,7 @@ def newest_tables(files: DataFrame) -> DataFrame:
     """The size of the table in each folder's newest CSV file or workbook."""
     chosen = checkpoint(newest_files(files, [ENRICHED_CASES]))
     sizes = (
-        any_format_grids(fetch(files, chosen))
+        any_format_grids(fetch(files, chosen, [ENRICHED_CASES]))
         .where("problem IS NULL")
         .groupBy("file_id")
         .agg(
@@ -80,6 +80,24 @@ def typed_resolutions(files: DataFrame) -> DataFrame:
     return with_inferred_types(checkpoint(records), list(RESOLUTION_MEASURES))
 
 
+def with_typed_measures(resolutions: DataFrame) -> DataFrame:
+    """Add the optional measures of each folder's resolutions as numbers and truth values.
+
+    A measure is null throughout a folder whose export gives it another type, judged on all of its
+    records. The texts themselves stay in ``other_columns``.
+    """
+    texts = {name: F.col("other_columns")[header] for name, header in RESOLUTION_MEASURES.items()}
+    types = F.struct(*(narrowest_type(text).alias(name) for name, text in texts.items()))
+    found = resolutions.groupBy("folder").agg(types.alias("_types"))
+
+    def typed(name: str) -> Column:
+        fitting = ["boolean"] if name == "reopened" else ["long", "double"]
+        return F.when(F.col("_types")[name].isin(fitting), texts[name].try_cast(fitting[-1]))
+
+    rows = lookup(resolutions, found, ["folder"], salt_by="row_no")
+    return rows.withColumns({name: typed(name) for name in texts}).drop("_types")
+
+
 def missing_for(report: str) -> Column:
     """The headers that a report misses in the grid of a case or a resolution export."""
     of_cases = F.when(CASES.selector(), missing_headers(required_case_headers(report)))
@@ -92,7 +110,7 @@ def header_check(files: DataFrame) -> DataFrame:
     status = F.when(F.isnotnull("problem"), "unreadable").when(F.expr("missing_columns = ''"), "ok")
     return (
         csv_grids(files.where(CASES.selector() | RESOLUTIONS.selector()))
-        .withColumn("record_count", F.array_size("records").cast("long"))
+        .where("skipped = 0")
         .select("*", F.inline(F.array(*checks)).alias("report", "missing_columns"))
         .withColumn("status", status.otherwise("incomplete"))
         .select("file_id", "report", "status", "missing_columns", "record_count")
@@ -106,6 +124,7 @@ def cells(blocks: DataFrame) -> DataFrame:
         blocks.select(*sheet, F.inline("rows"))
         .selectExpr(*sheet, "row_index", "explode(cells) AS (column_index, cell)")
         .select(*sheet, "row_index", "column_index", "cell.*")
+        .drop("is_date")
     )
 
 

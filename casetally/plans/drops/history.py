@@ -24,15 +24,16 @@ class ExportHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder, {"history": Keyed(_KEYS)})
+        tables = {"history": Keyed(_KEYS), "loaded_files": Keyed(["file_id"])}
+        self._store = Store(spark, folder, tables)
 
     def load(self, files: DataFrame) -> None:
         """Merge in the case exports among ``files`` that have not been loaded before."""
-        new = self._store.unseen("loaded_files", files.where(CASES.selector()), "file_id")
+        new = self._store.unseen("loaded_files", files.where(CASES.selector()))
         grids = checkpoint(csv_grids(new))
         with self._store.batch():
             self._store.write_all(
-                loaded_files=grids.select(*FILE_COLUMNS, "problem"),
+                loaded_files=grids.where("skipped = 0").select(*FILE_COLUMNS, "problem"),
                 history=_combined(self._store.with_stored("history", _sightings(grids))),
             )
 
@@ -40,7 +41,7 @@ class ExportHistory:
         """The cases, with ``is_current`` for those in their folder's newest readable export."""
         readable = self._store.read("loaded_files").where("problem IS NULL")
         newest = readable.groupBy("folder").agg(F.min_by("file_id", newest_first()).alias("newest"))
-        return lookup(self._store.read("history"), newest, ["folder"]).selectExpr(
+        return lookup(self._store.read("history"), newest, ["folder"], salt_by="*").selectExpr(
             "* EXCEPT (file_name, newest)", "file_id = newest AS is_current"
         )
 

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import stack
+from casetally.operators.joins import lookup, stack
 from casetally.operators.ordered import split_by_range
-from casetally.plans.drops import changes, contents, reports
+from casetally.plans.drops import changes, contents, reports, run_log, typed_tabs
 from casetally.plans.drops.history import ExportHistory
 from casetally.plans.rates.report import COUNTS, LEVEL_TABLES
-from casetally.plans.weekly.review import SCORECARD_TEXTS
+from casetally.plans.weekly import review
 from casetally.settings import CLOSING_DATE
 from casetally.sources import review_sheets
 from casetally.sources.drops import newest_files
 from casetally.sources.grids import csv_grids, grid_records
 from casetally.sources.layouts import CASES, QUEUE, RESOLUTIONS
-from casetally.sources.sinks import write_table
+from casetally.sources.sinks import ReportWriter, write_table
 from casetally.sources.tables import read_table
 from casetally.sources.workbooks import open_workbooks
 from casetally.workspace import checkpoint, fresh_folder
@@ -29,7 +29,7 @@ def folder_weekly_reviews(
     output_dir = output_dir or fresh_folder(spark, "folder-reviews")
     allow_lists = read_table(spark, tables_dir, "allow_lists")
     tables = reports.weekly_reviews(_files(spark, tables_dir), allow_lists, output_dir, as_of)
-    return tables["WBR_Report"].drop(*SCORECARD_TEXTS)
+    return tables["WBR_Report"].drop(*review.SCORECARD_TEXTS)
 
 
 def folder_rate_reports(
@@ -71,6 +71,43 @@ def folder_comment_reports(
     return reports.comment_reports(_files(spark, tables_dir), groups, output_dir)["By Category"]
 
 
+def folder_report_chain(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run every folder's rate report, and then its comment report on what that wrote.
+
+    Returns the labelled cases, with the names of the two exports behind them.
+    """
+    output_dir = output_dir or fresh_folder(spark, "folder-chain")
+    files, groups = _files(spark, tables_dir), read_table(spark, tables_dir, "category_groups")
+    reports.rate_reports(files, f"{output_dir}/rates")
+    tables = reports.comment_reports(files, groups, f"{output_dir}/comments", f"{output_dir}/rates")
+    inputs = tables[reports.INPUTS].groupBy("folder").pivot("kind", [CASES.name, RESOLUTIONS.name])
+    names = inputs.agg(F.min("file_name")).toDF("folder", "case_file", "resolution_file")
+    return lookup(tables["Cleaned Data"], names, ["folder"], salt_by="row_no").selectExpr(
+        *("folder", "row_no AS record_no", "case_file", "resolution_file", "case_id", "requester"),
+        *("advisor_comments", "label", "enriched_category", "category_group"),
+    )
+
+
+def folder_run_log(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``Run_Log``: each report's files in each folder, why it is rejected, what is stale."""
+    writer = ReportWriter(spark, output_dir or fresh_folder(spark, "run-log"), reports.SCOPE)
+    return writer.write("Run_Log", run_log.run_log(_files(spark, tables_dir)))
+
+
+def associate_effort(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DATE
+) -> DataFrame:
+    """Write the weekly reviews with typed measures, and return each associate's means of them."""
+    output_dir = output_dir or fresh_folder(spark, "folder-reviews")
+    files, allow_lists = _files(spark, tables_dir), read_table(spark, tables_dir, "allow_lists")
+    tables = reports.weekly_reviews(files, allow_lists, output_dir, as_of, infer_types=True)
+    return review.associate_effort(tables["Resolve_Data"], reports.SCOPE)
+
+
 def latest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest export of each kind in every folder, with nulls where there is none."""
     return newest_files(_files(spark, tables_dir), [CASES, RESOLUTIONS, QUEUE])
@@ -106,8 +143,18 @@ def workbook_cells(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The cell values of all workbooks. Failures are written to ``Unreadable_Files``."""
-    blocks = open_workbooks(_files(spark, tables_dir).where(F.col("file_name").endswith(".xlsx")))
-    return contents.cells(_noting_unreadable(blocks, output_dir))
+    return contents.cells(_noting_unreadable(_workbooks(spark, tables_dir), output_dir))
+
+
+def workbook_typed_tables(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write all tabs' values to ``Typed_Values``, and return each column's type and dates."""
+    output_dir = output_dir or fresh_folder(spark, "typed-tabs")
+    blocks = _noting_unreadable(_workbooks(spark, tables_dir), output_dir)
+    writer = ReportWriter(spark, output_dir, ["file_id", "sheet_no"])
+    values = writer.write("Typed_Values", typed_tabs.typed_values(blocks))
+    return typed_tabs.column_summary(blocks, values)
 
 
 def workbook_sheet_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +209,10 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "export_files")
 
 
+def _workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_workbooks(_files(spark, tables_dir).where(F.col("file_name").endswith(".xlsx")))
+
+
 def _status_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     blocks = review_sheets.open_review_workbooks(_files(spark, tables_dir))
     return review_sheets.status_blocks(blocks)

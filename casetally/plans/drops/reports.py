@@ -1,23 +1,26 @@
 """The four reports for all drop folders at once.
 
 ``folder`` is simply one more key of every join and aggregate, so there is no loop over folders
-and a large one spreads over the cluster like any other data. A folder whose newest export is
-unusable is listed in ``Rejected_Folders``, and the others go ahead.
+and a large one spreads over the cluster like any other data. ``Input_Files`` names the files that
+were read. A folder whose newest export is unusable is listed in ``Rejected_Folders``, and the
+others go ahead.
 """
 
-from collections.abc import Sequence
+import logging
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import stack
+from casetally.operators.joins import broadcast_if_small, stack
 from casetally.plans.comments import report as comment_report
-from casetally.plans.drops.contents import missing_for
+from casetally.plans.drops.contents import missing_for, with_typed_measures
 from casetally.plans.queue import report as queue_report
 from casetally.plans.queue.variants import variant_list
 from casetally.plans.rates import report as rate_report
 from casetally.plans.weekly import review
+from casetally.sources import filesystem
 from casetally.sources.drops import fetch, newest_files
 from casetally.sources.grids import any_format_grids, csv_grids, grid_records, missing_headers
 from casetally.sources.layouts import (
@@ -29,25 +32,42 @@ from casetally.sources.layouts import (
     required_case_headers,
 )
 from casetally.sources.review_sheets import open_review_workbooks, workbook_defect, workbook_queue
-from casetally.sources.sinks import Tables, write_table
+from casetally.sources.sinks import ReportWriter, Tables, write_table
 from casetally.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 SCOPE = ("folder",)
 REJECTED = "Rejected_Folders"
+INPUTS = "Input_Files"
 
 
 def weekly_reviews(
-    files: DataFrame, allow_lists: DataFrame, output_dir: str, as_of: date
+    files: DataFrame,
+    allow_lists: DataFrame,
+    output_dir: str,
+    as_of: date,
+    infer_types: bool = False,
 ) -> Tables:
-    """Write the weekly review of every folder, from its newest case and resolution exports."""
-    cases, resolutions, rejected = _cases_and_resolutions(files, "weekly", output_dir)
-    return review.publish(cases, resolutions, allow_lists, output_dir, as_of, SCOPE) | rejected
+    """Write the weekly review of every folder, from its newest case and resolution exports.
+
+    With ``infer_types``, ``Resolve_Data`` also has the exports' measures as typed columns.
+    """
+    cases, resolutions, audit = _cases_and_resolutions(files, "weekly", output_dir)
+    resolutions = with_typed_measures(resolutions) if infer_types else resolutions
+    return review.publish(cases, resolutions, allow_lists, output_dir, as_of, SCOPE) | audit
 
 
 def rate_reports(files: DataFrame, output_dir: str) -> Tables:
-    """Write the rate report of every folder, from its newest case and resolution exports."""
-    cases, resolutions, rejected = _cases_and_resolutions(files, "rates", output_dir)
-    return rate_report.publish(cases, resolutions, output_dir, SCOPE) | rejected
+    """Write the rate report of every folder, from its newest case and resolution exports.
+
+    The further table ``Newest_Tables`` notes each folder's latest table file at the time, by which
+    :func:`comment_reports` tells whether anything has been dropped since.
+    """
+    cases, resolutions, audit = _cases_and_resolutions(files, "rates", output_dir)
+    tables = rate_report.publish(cases, resolutions, output_dir, SCOPE) | audit
+    seen = write_table(newest_files(files, [ENRICHED_CASES]), f"{output_dir}/Newest_Tables")
+    return tables | {"Newest_Tables": seen}
 
 
 def queue_reports(files: DataFrame, output_dir: str) -> Tables:
@@ -55,36 +75,53 @@ def queue_reports(files: DataFrame, output_dir: str) -> Tables:
 
     The further table ``Variants`` tells where a tier is unfiltered or a sheet has no ages.
     """
-    chosen, newest = _newest(files, [QUEUE])
-    opened = open_review_workbooks(newest)
-    blocks, rejected = _screen(opened, workbook_defect(), chosen, output_dir)
+    chosen = checkpoint(newest_files(files, [QUEUE]))
+    opened = open_review_workbooks(fetch(files, chosen, [QUEUE]))
+    blocks, audit = _screen(opened, workbook_defect(), chosen, output_dir)
     queue = workbook_queue(blocks, SCOPE)
     variants = write_table(variant_list(queue), f"{output_dir}/Variants")
-    return queue_report.publish(queue, output_dir) | {"Variants": variants} | rejected
+    return queue_report.publish(queue, output_dir) | {"Variants": variants} | audit
+
 
+def comment_reports(
+    files: DataFrame, category_groups: DataFrame, output_dir: str, rates_dir: str | None = None
+) -> Tables:
+    """Write the comment report of every folder, from its newest table.
 
-def comment_reports(files: DataFrame, category_groups: DataFrame, output_dir: str) -> Tables:
-    """Write the comment report of every folder, from its newest CSV file or workbook."""
-    chosen, newest = _newest(files, [ENRICHED_CASES])
+    That is the ``Source_Data`` of the rate reports in ``rates_dir``, if there are any, unless a
+    CSV file or workbook has been dropped since. A folder that they rejected is rejected again.
+    """
+    spark, chosen = files.sparkSession, newest_files(files, [ENRICHED_CASES])
+    handed_on = {}
+    if rates_dir and filesystem.exists(spark, f"{rates_dir}/Newest_Tables"):
+        seen = _stored(spark, rates_dir, "Newest_Tables")
+        unchanged = checkpoint(chosen.join(seen, "file_id", "left_semi").select("folder"))
+        unchanged = broadcast_if_small(unchanged, unchanged.count())
+        chosen = chosen.join(unchanged, "folder", "left_anti")
+        for name in ("Source_Data", INPUTS, REJECTED):
+            handed_on[name] = _stored(spark, rates_dir, name).join(unchanged, "folder", "left_semi")
+
+    chosen = checkpoint(chosen)
+    opened = any_format_grids(fetch(files, chosen, [ENRICHED_CASES]))
     defect = _grid_defect(missing_headers(required_case_headers("comments")))
-    grids, rejected = _screen(any_format_grids(newest), defect, chosen, output_dir)
-    enriched, runs = _rows(grids, ENRICHED_CASES), grids.where("skipped = 0").select(*SCOPE)
-    return comment_report.publish(enriched, category_groups, output_dir, runs) | rejected
+    grids, audit = _screen(opened, defect, chosen, output_dir, handed_on)
+    enriched = _rows(grids, ENRICHED_CASES)
+    enriched = stack(handed_on["Source_Data"], enriched) if handed_on else enriched
+    runs = audit[INPUTS].select(*SCOPE).subtract(audit[REJECTED].select(*SCOPE))
+    return comment_report.publish(enriched, category_groups, output_dir, runs) | audit
 
 
 def _cases_and_resolutions(
     files: DataFrame, report: str, output_dir: str
 ) -> tuple[DataFrame, DataFrame, Tables]:
-    chosen, newest = _newest(files, [CASES, RESOLUTIONS])
-    defect = _grid_defect(missing_for(report))
-    grids, rejected = _screen(csv_grids(newest), defect, chosen, output_dir)
-    return _rows(grids, CASES), _rows(grids, RESOLUTIONS), rejected
+    chosen = checkpoint(newest_files(files, [CASES, RESOLUTIONS]))
+    opened = csv_grids(fetch(files, chosen, [CASES, RESOLUTIONS]))
+    grids, audit = _screen(opened, _grid_defect(missing_for(report)), chosen, output_dir)
+    return _rows(grids, CASES), _rows(grids, RESOLUTIONS), audit
 
 
-def _newest(files: DataFrame, kinds: Sequence[ExportKind]) -> tuple[DataFrame, DataFrame]:
-    """The choice for every folder and kind, and the chosen files themselves."""
-    chosen = checkpoint(newest_files(files, kinds))
-    return chosen, fetch(files, chosen)
+def _stored(spark: SparkSession, report_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(filesystem.literal(f"{report_dir}/{table}"))
 
 
 def _grid_defect(missing: Column) -> Column:
@@ -93,14 +130,23 @@ def _grid_defect(missing: Column) -> Column:
 
 
 def _screen(
-    opened: DataFrame, defect: Column, chosen: DataFrame, output_dir: str
+    opened: DataFrame,
+    defect: Column,
+    chosen: DataFrame,
+    output_dir: str,
+    handed_on: Tables | None = None,
 ) -> tuple[DataFrame, Tables]:
-    """Write down the folders that lack an export or have a defective one, and keep the rest."""
+    """Write down what was read and which folders cannot be reported on, and keep the rest."""
     opened = checkpoint(opened.withColumn("reason", defect))
     defective = opened.where("reason IS NOT NULL").select("folder", "file_name", "reason")
     absent = chosen.where("candidates = 0").selectExpr("folder", "'no export: ' || kind AS reason")
-    rejected = write_table(stack(defective, absent).distinct(), f"{output_dir}/{REJECTED}")
-    return opened.join(rejected, "folder", "left_anti"), {REJECTED: rejected}
+    audit = {INPUTS: chosen.where("candidates > 0"), REJECTED: stack(defective, absent).distinct()}
+    if handed_on:
+        audit = {name: stack(rows, handed_on[name]) for name, rows in audit.items()}
+    writer = ReportWriter(opened.sparkSession, output_dir, SCOPE)
+    audit = writer.write_all({name: partial(stack, rows) for name, rows in audit.items()})
+    log.info("the files chosen in each folder are named in %s/%s", output_dir, INPUTS)
+    return opened.join(audit[REJECTED], "folder", "left_anti"), audit
 
 
 def _rows(grids: DataFrame, kind: ExportKind) -> DataFrame:

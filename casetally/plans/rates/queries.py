@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally import jobs
 from casetally.plans.cases.enrichment import enrich_exact
-from casetally.plans.rates import report, trends
+from casetally.plans.rates import reconciliation, report, trends
 from casetally.settings import CLOSING_DATE
-from casetally.sources.tables import read_tables
+from casetally.sources.inputs import Warehouse
+from casetally.sources.tables import read_table, read_tables
 from casetally.workspace import fresh_folder
 
 
@@ -38,6 +39,12 @@ def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.coverage(report.level_counts(*_enriched_and_work(spark, tables_dir)))
 
 
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why the rate report and the weekly scorecard count a manager's invalid cases differently."""
+    inputs, allow_lists = Warehouse(spark, tables_dir), read_table(spark, tables_dir, "allow_lists")
+    return reconciliation.reconcile(inputs.cases(), inputs.resolutions(), allow_lists)
+
+
 def category_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly rates per category, with a four-week moving case rate."""
     return trends.weekly_rates(*_enriched_and_work(spark, tables_dir))

@@ -1,6 +1,7 @@
 """The weekly review: what each associate raised with the regional team, and what they resolved."""
 
 import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -30,13 +31,17 @@ SCORECARD_TEXTS = {
 }
 
 
+def answered_by_team(cases: DataFrame, allow_lists: DataFrame) -> DataFrame:
+    """The cases whose advisor is in the regional team, in any letter case."""
+    team = allow_lists.withColumn("entry", F.lower("entry"))
+    return _listed(cases, folded("resolver"), team, "team")
+
+
 def regional_cases(
     cases: DataFrame, resolutions: DataFrame, allow_lists: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The cases that the team answered in a reported category, dated and with ``is_invalid``."""
-    team = allow_lists.withColumn("entry", F.lower("entry"))
-    answered = _listed(cases, folded("resolver"), team, "team")
-    enriched = enrich_ignoring_case(answered, resolutions, scope)
+    enriched = enrich_ignoring_case(answered_by_team(cases, allow_lists), resolutions, scope)
     reported = _listed(enriched, F.col("enriched_category"), allow_lists, "case_category")
     return reported.withColumn("case_time", parse_time("case_date")).select(
         *scope,
@@ -90,6 +95,20 @@ def associate_counts(regional: DataFrame, kept: DataFrame, by: Sequence[str] = (
     )
 
 
+def associate_effort(kept: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per associate, the means of the typed measures. Null and infinite values do not count."""
+    touches, minutes = (
+        F.when(F.abs(name) < math.inf, F.col(name)) for name in ("touches", "handle_minutes")
+    )
+    return kept.groupBy(*by, "associate").agg(
+        F.count("*").alias("resolve_count"),
+        F.count(minutes).alias("timed_count"),
+        F.avg(touches).alias("avg_touches"),
+        F.avg(minutes).alias("avg_handle_minutes"),
+        F.avg(F.col("reopened").cast("int")).alias("reopened_share"),
+    )
+
+
 def scorecard(
     counts: DataFrame, cases: DataFrame, as_of: date, scope: Sequence[str] = ()
 ) -> DataFrame:

@@ -4,29 +4,46 @@ The table has ``file_id``, ``folder``, ``file_name``, ``modified_at`` and the by
 Choosing files never reads the bytes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import chain, count
+from operator import or_
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import epoch_micros
-from casetally.operators.joins import broadcast_if_small
+from casetally.operators.joins import BROADCAST_ROWS, broadcast_if_small, stack
 from casetally.sources import filesystem
 from casetally.sources.layouts import ExportKind
+from casetally.workspace import checkpoint
 
 FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 
 
 def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The table of files for everything below ``root``. Spark leaves out files of zero bytes."""
+    """The table of files for everything below ``root``.
+
+    All columns but ``body`` are file metadata, so a filter on them keeps a file from being opened.
+    """
     found = spark.read.load(filesystem.literal(root), "binaryFile", recursiveFileLookup=True)
-    in_utc = "TIMESTAMP_NTZ '1970-01-01' + unix_millis(modificationTime) * INTERVAL 1 MILLISECOND"
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.expr(f"{in_utc} AS modified_at"),
-        F.col("content").alias("body"),
+    files = found.selectExpr(
+        "_metadata.file_path AS uri",
+        "unix_millis(_metadata.file_modification_time) AS modified",
+        "content AS body",
+    )
+    if empty := _empty_files(found):
+        listed = spark.createDataFrame(pa.Table.from_pylist(empty))
+        files = files.unionByName(listed.withColumn("body", F.lit(b"")))
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.xxhash64("uri", "modified").alias("file_id"),
+        F.regexp_replace(path, r"/[^/]*\z", "").alias("folder"),
+        F.substring_index(path, "/", -1).alias("file_name"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 MILLISECOND AS modified_at"),
+        "body",
     )
 
 
@@ -54,25 +71,57 @@ def newest_files(files: DataFrame, kinds: Sequence[ExportKind]) -> DataFrame:
     )
 
 
-def last_two_files(files: DataFrame) -> DataFrame:
-    """``file_id`` and ``is_new`` of the two newest files of each folder that has two.
+def newest_per_folder(files: DataFrame, depth: int) -> DataFrame:
+    """The ``depth`` newest files of each folder, with their ``place`` from 1.
 
     Spark applies the limit in every task before the shuffle, so a crowded folder is harmless.
     """
-    folder = Window.partitionBy("folder")
-    return (
-        files.withColumn("place", F.row_number().over(folder.orderBy(newest_first())))
-        .where("place <= 2")
-        .withColumn("kept", F.count("*").over(folder))
-        .where("kept = 2")
-        .selectExpr("file_id", "place = 1 AS is_new")
-    )
+    place = F.row_number().over(Window.partitionBy("folder").orderBy(newest_first()))
+    return files.withColumn("place", place).where(F.col("place") <= depth)
 
 
-def fetch(files: DataFrame, chosen: DataFrame, *columns: str) -> DataFrame:
-    """The files that a checkpointed table lists once each, with some of that table's ``columns``.
+def open_last_two(
+    files: DataFrame, kind: ExportKind, open_usable: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The blocks of the two newest usable files of each folder that has two, with ``is_new``.
 
-    A short list is broadcast, which saves shuffling the bytes.
+    ``open_usable`` gives no rows for an unusable file. Files are opened newest first, and older
+    ones only in the folders that still lack two: first one more, then two, then four.
+    """
+    untried, opened = files.where(kind.selector()).select(*FILE_COLUMNS), []
+    for depth in chain([2], (2**doublings for doublings in count())):
+        tried = checkpoint(newest_per_folder(untried, depth).withColumn("kind", F.lit(kind.name)))
+        if opened and tried.isEmpty():
+            break
+        opened.append(checkpoint(open_usable(fetch(files, tried, [kind]))))
+        usable = stack(*opened).select(*FILE_COLUMNS).distinct()
+        kept = checkpoint(newest_per_folder(usable, 2))
+        settled = kept.where("place = 2").select("folder")
+        untried = untried.join(settled, "folder", "left_anti").join(tried, "file_id", "left_anti")
+    pairs = kept.join(settled, "folder").selectExpr("file_id", "place = 1 AS is_new")
+    return stack(*opened).join(broadcast_if_small(pairs, kept.count()), "file_id")
+
+
+def fetch(files: DataFrame, chosen: DataFrame, kinds: Sequence[ExportKind]) -> DataFrame:
+    """The files that a checkpointed table of ``kind`` and ``file_id`` lists for these kinds.
+
+    The names become a filter of the scan, and so do the ids if they are few enough to broadcast.
     """
-    listed = chosen.where("file_id IS NOT NULL").select("file_id", *columns)
-    return files.join(broadcast_if_small(listed, listed.count()), "file_id")
+    wanted = chosen.where(F.col("kind").isin([kind.name for kind in kinds])).select("file_id")
+    named = files.where(reduce(or_, (kind.selector() for kind in kinds)))
+    ids = [f"{file_id}L" for (file_id,) in wanted.dropna().head(BROADCAST_ROWS + 1)]
+    if len(ids) > BROADCAST_ROWS:
+        return named.join(wanted, "file_id", "left_semi")
+    return named.where(f"file_id IN ({', '.join(ids) or 'NULL'})")
+
+
+def _empty_files(found: DataFrame) -> list[dict]:
+    """The files of zero bytes, which Spark lists when it plans a scan but gives no row for."""
+    spark = found.sparkSession
+    uris = pa.array([uri.replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"uri": uris}))
+    return [
+        {"uri": uri, "modified": entry.modified}
+        for (uri,) in listed.subtract(found.select("_metadata.file_path")).collect()
+        for entry in filesystem.list_folder(spark, unquote(uri))
+    ]

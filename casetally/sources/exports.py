@@ -1,5 +1,6 @@
 """Reading the newest export in a data folder as a table of text."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from casetally.sources.grids import first_tab_grids
 from casetally.sources.layouts import ExportKind
 from casetally.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def newest_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> filesystem.Entry:
     """The export that was changed last, whatever date its name shows; then the smallest name."""
@@ -22,6 +25,7 @@ def newest_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> files
     if not candidates:
         raise InputError(f"no {kind.pattern} in {data_dir}")
     newest = min(candidates, key=lambda entry: (-entry.modified, entry.name))
+    log.info("reading %s, the newest of %d %s", newest.path, len(candidates), kind.pattern)
     if not newest.size:
         raise InputError(f"{newest.path} is empty")
     return newest

@@ -6,7 +6,7 @@ A *grid* is a row with a file's describing columns and:
 ``header``    the trimmed column names by position.
 ``records``   the records after the header, each an array of texts. Empty fields and null markers
               are null.
-``skipped``   how many places of the file come before these records. Long sheets take several
+``skipped``   how many places of the file come before these records. Long files take several
               grids, of which the first has 0.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from casetally.functions.csv_text import quotes_closed, split_fields, split_records
 from casetally.functions.text import marker_to_null, trimmed
-from casetally.operators.columns import computed_once
+from casetally.operators.columns import computed_once, let
 from casetally.sources.tables import spread_files
-from casetally.sources.workbooks import BLOCK_ROWS, cell_as_field, data_rows, open_workbooks
+from casetally.sources.workbooks import BLOCK_ROWS, cell_as_shown, data_rows, open_workbooks
 
 
 def csv_grids(files: DataFrame) -> DataFrame:
@@ -27,31 +27,47 @@ def csv_grids(files: DataFrame) -> DataFrame:
 
     A byte order mark and empty lines are skipped, and short records are allowed. A file is
     unreadable as a whole if it has invalid UTF-8, an unclosed quote, no header, or a record
-    longer than its header.
+    longer than its header. Every grid also has the ``record_count`` of its file.
+
+    Records are cut into blocks before they are split into fields, which take far more memory.
     """
-    text = F.regexp_replace(F.try_validate_utf8(F.col("body").cast("string")), "^\ufeff", "")
-    texts = computed_once(spread_files(files).withColumn("body", text), "body")
-    lines = F.transform(split_records("body"), split_fields)
-    problem = (
-        F.when(F.isnull("body"), "invalid UTF-8")
-        .when(~quotes_closed("body"), "unclosed quote")
-        .when(F.expr("size(lines) = 0"), "no header")
-        .when(F.expr("exists(lines, it -> size(it) > size(lines[0]))"), "record longer than header")
-    )
-    parsed = computed_once(texts.withColumn("lines", lines), "lines")
-    checked = computed_once(parsed.withColumn("problem", problem), "problem")
+    unmarked = "IF(startswith(body, X'EFBBBF'), substr(body, 4), body)"
+    texts = spread_files(files).withColumn("body", F.expr(f"try_validate_utf8(string({unmarked}))"))
+    unclosed = F.when(~quotes_closed("body"), "unclosed quote")
+    garbled, lines = F.nvl2("body", unclosed, F.lit("invalid UTF-8")), split_records("body")
+    cut = computed_once(texts, "body").withColumns({"problem": garbled, "lines": lines})
+    cut = computed_once(cut.drop("body"), "problem", "lines")
+
+    def too_long(line: Column, width: Column) -> Column:
+        commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        return (commas >= width) & (F.size(split_fields(line)) > width)
+
+    def blocks(header: Column) -> Column:
+        overlong = F.exists("lines", lambda line: too_long(line, F.size(header)))
+        misfit = F.when(F.isnull(header), "no header").when(overlong, "record longer than header")
+        return let(F.coalesce("problem", misfit), lambda problem: _line_blocks(problem, header))
+
+    header = F.transform(split_fields(F.get("lines", 0)), trimmed)
+    records = F.transform("records", lambda line: F.transform(split_fields(line), marker_to_null))
+    grids = cut.select(*files.drop("body").columns, F.inline_outer(let(header, blocks)))
+    return grids.withColumn("records", records)
+
+
+def _line_blocks(problem: Column, header: Column) -> Column:
+    """The grids of one file, with each record still a line of text."""
+    count = F.when(F.isnull(problem), F.size("lines") - 1)
+
+    def block(skipped: Column) -> Column:
+        return F.struct(
+            problem.alias("problem"),
+            F.when(F.isnull(problem), header).alias("header"),
+            F.when(F.isnull(problem), F.slice("lines", skipped + 2, BLOCK_ROWS)).alias("records"),
+            skipped.cast("long").alias("skipped"),
+            count.cast("long").alias("record_count"),
+        )
 
-    readable = F.isnull("problem")
-    records = F.transform(
-        F.slice("lines", 2, F.size("lines")), lambda line: F.transform(line, marker_to_null)
-    )
-    return checked.withColumns(
-        {
-            "header": F.when(readable, F.transform(F.get("lines", 0), trimmed)),
-            "records": F.when(readable, records),
-            "skipped": F.lit(0).cast("long"),
-        }
-    ).drop("body", "lines")
+    last = F.greatest(count - 1, F.lit(0))
+    return F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_ROWS)), block)
 
 
 def first_tab_grids(files: DataFrame) -> DataFrame:
@@ -60,7 +76,7 @@ def first_tab_grids(files: DataFrame) -> DataFrame:
 
     def fields(line: Column) -> Column:
         cells = F.transform(places, lambda place: F.try_element_at(line["cells"], place))
-        return F.transform(cells, lambda cell: cell_as_field(cell, ("text", "boolean")))
+        return F.transform(cells, cell_as_shown)
 
     return (
         open_workbooks(files)
@@ -78,9 +94,8 @@ def first_tab_grids(files: DataFrame) -> DataFrame:
 def any_format_grids(files: DataFrame) -> DataFrame:
     """The grids of CSV files and workbooks. The ending of the name picks the reader."""
     name = F.col("file_name")
-    return csv_grids(files.where(name.endswith(".csv"))).unionByName(
-        first_tab_grids(files.where(name.endswith(".xlsx")))
-    )
+    texts = csv_grids(files.where(name.endswith(".csv"))).drop("record_count")
+    return texts.unionByName(first_tab_grids(files.where(name.endswith(".xlsx"))))
 
 
 def missing_headers(names: Iterable[str]) -> Column:

@@ -1,12 +1,14 @@
 """The two places that a report can take its inputs from. Both give them in the same shape."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casetally.errors import InputError
-from casetally.operators.columns import markers_to_null, require_columns
-from casetally.sources import review_sheets
+from casetally.operators.columns import markers_to_null, require_columns, text_columns
+from casetally.operators.inference import with_inferred_types
+from casetally.sources import filesystem, review_sheets
 from casetally.sources.drops import scan_drop_folders
 from casetally.sources.exports import newest_export, read_export
 from casetally.sources.layouts import CASES, ENRICHED_CASES, QUEUE, RESOLUTIONS
@@ -14,6 +16,8 @@ from casetally.sources.review_sheets import ReviewQueue
 from casetally.sources.tables import has_table, read_table, spread
 from casetally.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ExportFolder:
@@ -34,9 +38,18 @@ class ExportFolder:
         """The newest resolution export."""
         return read_export(self.spark, self.folder, RESOLUTIONS, self.infer_types)
 
-    def enriched_cases(self) -> DataFrame:
-        """The newest table of any name or format, taken to hold enriched cases."""
-        return read_export(self.spark, self.folder, ENRICHED_CASES, self.infer_types)
+    def enriched_cases(self, rates_dir: str) -> DataFrame:
+        """The newest table: a file of any name or format, or a rate report's ``Source_Data``."""
+        source_data = f"{rates_dir}/Source_Data"
+        finished = filesystem.list_folder(self.spark, f"{source_data}/_SUCCESS")
+        files = filesystem.list_folder(self.spark, self.folder)
+        dropped = [entry.modified for entry in files if ENRICHED_CASES.accepts(entry.name)]
+        if not finished or finished[0].modified < max(dropped, default=0):
+            return read_export(self.spark, self.folder, ENRICHED_CASES, self.infer_types)
+        log.info("reading %s, which is newer than any export", source_data)
+        table = self.spark.read.parquet(filesystem.literal(source_data))
+        others = text_columns(table.drop(*ENRICHED_CASES.headers, "cross_check"))
+        return with_inferred_types(table, others) if self.infer_types else table
 
     def review_queue(self) -> ReviewQueue:
         """The newest review workbook, which must have all three status sheets."""
@@ -57,26 +70,30 @@ class Warehouse:
 
     def cases(self) -> DataFrame:
         """The cases, with nulls where reading the export would have given them."""
-        return markers_to_null(read_table(self.spark, self.folder, "cases"))
+        return markers_to_null(self._table("cases"))
 
     def resolutions(self) -> DataFrame:
         """The resolutions, with nulls where reading the export would have given them."""
-        return markers_to_null(read_table(self.spark, self.folder, "resolutions"))
+        return markers_to_null(self._table("resolutions"))
 
     def review_queue(self) -> ReviewQueue:
         """The listings of the review queue."""
-        table = read_table(self.spark, self.folder, "review_queue")
+        table = self._table("review_queue")
         require_columns(table, ["row_no", "sheet"], "the review queue")
         return review_sheets.table_queue(spread(table, "row_no"))
 
+    def _table(self, name: str) -> DataFrame:
+        log.info("reading the table %s in %s", name, self.folder)
+        return read_table(self.spark, self.folder, name)
+
 
 Inputs = ExportFolder | Warehouse
 
 
-def as_inputs(spark: SparkSession, source: str | Inputs) -> Inputs:
+def as_inputs(spark: SparkSession, source: str | Inputs, infer_types: bool = False) -> Inputs:
     """A path stands for a warehouse if it holds the exports' rows as tables, else for exports."""
     if isinstance(source, Inputs):
         return source
     folder = str(source)
     has_tables = any(has_table(spark, folder, name) for name in ("cases", "review_queue"))
-    return Warehouse(spark, folder) if has_tables else ExportFolder(spark, folder)
+    return Warehouse(spark, folder) if has_tables else ExportFolder(spark, folder, infer_types)

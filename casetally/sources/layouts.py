@@ -68,7 +68,7 @@ RESOLUTIONS = ExportKind("resolutions", "resolution_data_", (".csv",), RESOLUTIO
 QUEUE = ExportKind("queue", "review_queue_", (".xlsx",))
 # The comment report takes whatever table was dropped last, except a copy of its own output.
 ENRICHED_CASES = ExportKind(
-    "enriched cases",
+    "any",
     "",
     (".csv", ".xlsx"),
     {**CASE_HEADERS, "enriched_category": "Enriched Category"},

@@ -6,14 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.functions.dates import parse_time, serial_to_time
+from casetally.functions.dates import parse_time
 from casetally.functions.numbers import parse_number
 from casetally.functions.text import ColumnOrName, empty_to_null, folded, trimmed
-from casetally.operators.columns import computed_once, quoted
+from casetally.operators.columns import computed_once, make_room, quoted
 from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import first_per_key, lookup
 from casetally.sources.layouts import QUEUE
-from casetally.sources.workbooks import cell_as_field, cell_text, data_rows, open_workbooks
+from casetally.sources.workbooks import (
+    cell_as_field,
+    cell_as_shown,
+    cell_text,
+    cell_time,
+    data_rows,
+    open_workbooks,
+)
 
 # The tabs of a review export, in the order in which a case passes through them.
 STATUS_SHEETS = ("Unassigned Cases", "Unresolved Cases", "Resolved Cases")
@@ -61,8 +68,9 @@ def table_queue(table: DataFrame) -> ReviewQueue:
     found = {field: find_column(table.columns, field) for field in FIELDS}
     absent = F.array(*(F.lit(field) for field in FIELDS if not found[field])).cast("array<string>")
 
-    taken = {"row_no", "sheet", "absent", *TEXT_FIELDS, *MEASURES}
-    others = [it for it in table.columns if it not in found.values() and it.lower() not in taken]
+    bound = ["row_no", "sheet", *found.values()]
+    table = make_room(table, "absent", "variant", *TEXT_FIELDS, *MEASURES, sparing=bound)
+    others = [name for name in table.columns if name not in bound]
 
     def text(field: str) -> Column:
         return F.expr(f"CAST({quoted(found[field]) if found[field] else 'NULL'} AS STRING)")
@@ -137,9 +145,7 @@ def workbook_listings(blocks: DataFrame, *keep: ColumnOrName) -> DataFrame:
         for field in METRICS
     ]
     times = [
-        F.coalesce(
-            serial_to_time(F.col(f"{field}.number_value")), parse_time(f"{field}.text_value")
-        ).alias(name)
+        F.coalesce(cell_time(F.col(field)), parse_time(f"{field}.text_value")).alias(name)
         for field, name in DATE_FIELDS.items()
     ]
     texts = [cell_as_field(F.col(field)).alias(field) for field in TEXT_FIELDS]
@@ -187,7 +193,7 @@ def _other_columns() -> Column:
     """A row's cells in the ``unused`` named columns, as a map from header to text."""
 
     def entry(place: Column) -> Column:
-        text = cell_as_field(F.try_element_at("cells", place), ("text", "boolean"))
+        text = cell_as_shown(F.try_element_at("cells", place))
         return F.struct(F.try_element_at("header", place.cast("int")), text)
 
     return F.map_from_entries(F.transform("unused", entry)).alias("other_columns")

@@ -1,6 +1,7 @@
 """Bulk loading of workbooks that are held as bytes in a table of files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -8,22 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from casetally.functions.dates import serial_to_time
 from casetally.functions.numbers import plain_decimals
 from casetally.functions.text import empty_to_null, marker_to_null, trimmed
 from casetally.operators.columns import computed_once
 from casetally.sources.tables import spread_files
-from casetally.sources.xlsx import DAMAGE, read_tabs
+from casetally.sources.xlsx import DAMAGE, Workbook
 
 BLOCK_ROWS = 2_000
 
+_HELD_BLOCKS = 16
 _CELL = pa.struct(
-    {"cell_type": pa.string(), "text_value": pa.string(), "number_value": pa.float64()}
+    {
+        "cell_type": pa.string(),
+        "text_value": pa.string(),
+        "number_value": pa.float64(),
+        "is_date": pa.bool_(),
+    }
 )
 _CELLS = pa.map_(pa.int64(), _CELL)
 _BLOCK = pa.struct(
     {
         "problem": pa.string(),
         "tabs": pa.list_(pa.string()),
+        "epoch_days": pa.int64(),
         "sheet_no": pa.int64(),
         "sheet": pa.string(),
         "block_no": pa.int64(),
@@ -64,6 +73,17 @@ def cell_text(cell: Column) -> Column:
     return F.when(cell["cell_type"] == "text", cell["text_value"])
 
 
+def cell_time(cell: Column) -> Column:
+    """The number in a cell of a block, read as a date of its workbook's date system."""
+    return serial_to_time(cell["number_value"], F.col("epoch_days"))
+
+
+def cell_as_shown(cell: Column) -> Column:
+    """Any cell but an error as text, with a date as ``2026-09-30 10:06:00``."""
+    as_date = F.when(cell["is_date"], cell_time(cell).cast("string"))
+    return as_date.otherwise(cell_as_field(cell, ("text", "boolean")))
+
+
 def cell_as_field(cell: Column, kinds: tuple[str, ...] = ("text",)) -> Column:
     """A cell as a CSV export would hold it. Only numbers and cells of these kinds have a value."""
     text = F.when(cell["cell_type"].isin(*kinds), marker_to_null(cell["text_value"]))
@@ -87,15 +107,23 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield described.take(owners).append_column("block", pa.array(blocks, _BLOCK))
 
 
-def _blocks(body: bytes) -> Iterator[dict]:
+def _blocks(body: bytes) -> Iterable[dict]:
+    """Damage anywhere spoils the file, so one too long to hold is checked first and read again."""
     try:
-        tabs = read_tabs(body)
+        blocks = _parsed(body)
+        held = list(islice(blocks, _HELD_BLOCKS))
+        return _parsed(body) if sum(1 for _ in blocks) else held
     except DAMAGE as error:
-        yield {"problem": f"not a complete workbook: {error}", "sheet_no": 1, "block_no": 0}
-        return
-    names = [name for name, _ in tabs]
-    for sheet_no, (name, rows) in enumerate(tabs, start=1):
-        sheet = {"tabs": names, "sheet_no": sheet_no, "sheet": name, "header": rows.get(1, {})}
-        lines = list(rows.items())
-        for block_no, start in enumerate(range(0, max(len(lines), 1), BLOCK_ROWS)):
-            yield {**sheet, "block_no": block_no, "rows": lines[start : start + BLOCK_ROWS]}
+        return [{"problem": f"not a complete workbook: {error}", "sheet_no": 1, "block_no": 0}]
+
+
+def _parsed(body: bytes) -> Iterator[dict]:
+    book = Workbook(body)
+    for index, name in enumerate(book.tabs):
+        rows = book.rows(index)
+        first = list(islice(rows, BLOCK_ROWS))
+        sheet = {"sheet_no": index + 1, "sheet": name, "header": dict(first).get(1, {})}
+        sheet |= {"tabs": book.tabs, "epoch_days": book.epoch_days}
+        later = iter(lambda: list(islice(rows, BLOCK_ROWS)), [])
+        for block_no, lines in enumerate(chain([first], later)):
+            yield {**sheet, "block_no": block_no, "rows": lines}

@@ -9,12 +9,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Cell = tuple[str, str | None, float | None]
-Rows = dict[int, dict[int, Cell]]
+# A cell's type, its text or its number, and whether that number is shown as a date.
+Cell = tuple[str, str | None, float | None, bool]
 
 # What a damaged, cut-off, encrypted or foreign archive can raise while it is read.
 DAMAGE = (
@@ -23,24 +23,50 @@ DAMAGE = (
 )
 
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+_DAYS_TO_1904 = 1_462
+_BUILT_IN_DATE_FORMATS = (*range(14, 23), *range(45, 48))
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?!D[89A-F])([0-9A-F]{4})_")
 
 
-def read_tabs(body: bytes) -> list[tuple[str, Rows]]:
-    """Each tab's name and its ``(type, text, number)`` cells by row and column, in tab order."""
-    with zipfile.ZipFile(io.BytesIO(body)) as archive:
+class Workbook:
+    """An opened workbook. Only its shared strings are held; rows are parsed as they are asked for.
+
+    ``epoch_days`` is what must be added to its serial dates to count from 1899-12-30.
+    """
+
+    def __init__(self, body: bytes):
+        self._archive = archive = zipfile.ZipFile(io.BytesIO(body))
         book = dict(_links(archive, "").values())["officeDocument"]
         links = _links(archive, book)
-        strings = dict(links.values()).get("sharedStrings")
-        shared = list(map(_joined_runs, _elements(archive, strings, "si"))) if strings else []
-        tabs = []
+        strings, styles = map(dict(links.values()).get, ("sharedStrings", "styles"))
+        self._shared = list(map(_joined_runs, _elements(archive, strings, "si"))) if strings else []
+        self._date_styles = _date_styles(archive, styles) if styles else set()
+        systems = [element.get("date1904") for element in _elements(archive, book, "workbookPr")]
+        self.epoch_days = _DAYS_TO_1904 if {"1", "true"} & set(systems) else 0
+        self.tabs, self._paths = [], []
         for tab in _elements(archive, book, "sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.items()}
-            _, path = links[attributes["id"]]
-            tabs.append((attributes["name"], _rows(_elements(archive, path, "row"), shared)))
-    if not tabs:
-        raise ValueError("workbook without tabs")
-    return tabs
+            self.tabs.append(attributes["name"])
+            self._paths.append(links[attributes["id"]][1])
+        if not self.tabs:
+            raise ValueError("workbook without tabs")
+
+    def rows(self, tab_index: int) -> Iterator[tuple[int, dict[int, Cell]]]:
+        """The rows that have cells. Rows and cells without an address follow the one before."""
+        row_index = 0
+        for row in _elements(self._archive, self._paths[tab_index], "row"):
+            space, cells = _namespace(row), {}
+            row_index, column_index = int(row.get("r", row_index + 1)), 0
+            for element in row.findall(f"{space}c"):
+                column_index = _column_index(element.get("r", "")) or column_index + 1
+                if not (0 < row_index <= _LAST_ROW and 0 < column_index <= _LAST_COLUMN):
+                    raise ValueError("cell outside the sheet")
+                if value := _value(element, space, self._shared):
+                    is_date = value[0] == "number" and element.get("s", "0") in self._date_styles
+                    cells[column_index] = (*value, is_date)
+            if cells:
+                yield row_index, cells
 
 
 def _elements(archive: zipfile.ZipFile, path: str, name: str) -> Iterator[Element]:
@@ -70,19 +96,19 @@ def _links(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _rows(elements: Iterable[Element], shared: list[str]) -> Rows:
-    """Rows and cells without an address follow the one before."""
-    rows, row_index = {}, 0
-    for row in elements:
-        space = _namespace(row)
-        row_index, column_index = int(row.get("r", row_index + 1)), 0
-        for element in row.findall(f"{space}c"):
-            column_index = _column_index(element.get("r", "")) or column_index + 1
-            if not (0 < row_index <= _LAST_ROW and 0 < column_index <= _LAST_COLUMN):
-                raise ValueError("cell outside the sheet")
-            if cell := _cell(element, space, shared):
-                rows.setdefault(row_index, {})[column_index] = cell
-    return rows
+def _date_styles(archive: zipfile.ZipFile, path: str) -> set[str]:
+    """The numbers of the cell styles whose number format shows a date or a time."""
+    shows_date = dict.fromkeys(map(str, _BUILT_IN_DATE_FORMATS), True)
+    for formats in _elements(archive, path, "numFmts"):
+        for custom in formats:
+            codes = _FORMAT_LITERALS.sub("", custom.get("formatCode", ""))
+            shows_date[custom.get("numFmtId")] = bool(set(codes.lower()) & set("dmyhs"))
+    return {
+        str(number)
+        for styles in _elements(archive, path, "cellXfs")
+        for number, style in enumerate(styles)
+        if shows_date.get(style.get("numFmtId"))
+    }
 
 
 def _column_index(address: str) -> int:
@@ -92,7 +118,7 @@ def _column_index(address: str) -> int:
     return index
 
 
-def _cell(element: Element, space: str, shared: list[str]) -> Cell | None:
+def _value(element: Element, space: str, shared: list[str]) -> tuple | None:
     kind, stored = element.get("t"), element.findtext(f"{space}v")
     if kind == "inlineStr":
         inline = element.find(f"{space}is")

@@ -20,13 +20,13 @@ class ExportIngest(LiveTable):
     ``is_newest`` marks each folder's current export of each kind.
     """
 
-    keyed = {"ledger": Keyed(["file_id"])}
+    keyed = {"ledger": Keyed(["file_id"], found_by=["folder"])}
 
     def prepare(self, files: DataFrame) -> DataFrame:
         return files.where(CASES.selector() | RESOLUTIONS.selector())
 
     def apply(self, batch: DataFrame) -> None:
-        grids = checkpoint(csv_grids(self.store.unseen("ledger", batch, "file_id")))
+        grids = checkpoint(csv_grids(self.store.unseen("ledger", batch)))
         records = {
             kind.name: grid_records(grids.where(kind.selector()), kind.headers, ["file_id"])
             for kind in (CASES, RESOLUTIONS)
@@ -39,11 +39,11 @@ class ExportIngest(LiveTable):
     def _entries(self, grids: DataFrame) -> DataFrame:
         """The new files, and the files that were newest where new ones came."""
         series = ["folder", "kind"]
-        new = grids.select(
+        new = grids.where("skipped = 0").select(
             *FILE_COLUMNS,
             F.when(CASES.selector(), CASES.name).otherwise(RESOLUTIONS.name).alias("kind"),
             F.expr("IF(problem IS NULL, 'loaded', 'rejected') AS status"),
-            F.expr("coalesce(array_size(records), 0L) AS record_count"),
+            F.expr("coalesce(record_count, 0L) AS record_count"),
             F.lit(True).alias("is_newest"),
         )
         rivals = stack(self.store.read("ledger", new.select(*series), like=new), new)

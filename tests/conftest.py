@@ -41,6 +41,8 @@ def as_if_large(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

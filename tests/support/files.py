@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 import zipfile
 from xml.sax.saxutils import escape, quoteattr
 
@@ -14,14 +15,23 @@ class Raw(str):
     """The rest of a cell's XML after its address, for cells that no plain value stands for."""
 
 
+def drop(folder, name, body, modified=2_000):
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(body)
+    os.utime(folder / name, (modified, modified))
+
+
 def csv_bytes(rows, line_end="\n", encoding="utf-8", quoting=csv.QUOTE_MINIMAL):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(rows)
     return text.getvalue().encode(encoding)
 
 
-def workbook_bytes(tabs):
-    """A workbook from ``{tab name: rows of values}``. Tabs are archived in reverse order."""
+def workbook_bytes(tabs, formats=(), date1904=False):
+    """A workbook from ``{tab name: rows of values}``. Tabs are archived in reverse order.
+
+    ``formats`` gives each cell style its number format, as a built-in number or a custom code.
+    """
     strings = []
 
     def cell(address, value):
@@ -49,11 +59,22 @@ def workbook_bytes(tabs):
     parts = {f"xl/{places[name]}": sheet(rows) for name, rows in tabs.items()}
     parts["xl/sharedStrings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
     parts["xl/workbook.xml"] = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}"><sheets>{listed}</sheets></workbook>'
+        f'<workbook xmlns="{_MAIN}" xmlns:r="{_OFFICE}"><workbookPr date1904="{int(date1904)}"/>'
+        f"<sheets>{listed}</sheets></workbook>"
+    )
+    custom = {code: 164 + at for at, code in enumerate(formats) if isinstance(code, str)}
+    codes = "".join(
+        f'<numFmt numFmtId="{n}" formatCode={quoteattr(c)}/>' for c, n in custom.items()
+    )
+    styles = "".join(f'<xf numFmtId="{custom.get(code, code)}"/>' for code in formats)
+    parts["xl/styles.xml"] = (
+        f'<styleSheet xmlns="{_MAIN}"><numFmts>{codes}</numFmts>'
+        f"<cellXfs>{styles}</cellXfs></styleSheet>"
     )
     parts["xl/_rels/workbook.xml.rels"] = _links(
         *(("worksheet", place) for place in places.values()),
         ("sharedStrings", "/xl/sharedStrings.xml"),
+        ("styles", "styles.xml"),
     )
     parts["_rels/.rels"] = _links(("officeDocument", "xl/workbook.xml"))
 

@@ -1,11 +1,20 @@
 """The reports over all drop folders against making each folder's report on its own."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
 from casetally.definitions import sql_definition
 from casetally.plans.drops import queries
-from casetally.sources.layouts import CASES, ENRICHED_CASES, RESOLUTIONS, required_case_headers
+from casetally.sources.layouts import (
+    CASES,
+    ENRICHED_CASES,
+    RESOLUTION_MEASURES,
+    RESOLUTIONS,
+    required_case_headers,
+)
 from tests.support import slow_readers as slow
 from tests.support.compare import assert_same_rows, connect, rows_of, stored_rows
 from tests.support.odd_tables import SCHEMAS, SHEETS, write_tables
@@ -76,6 +85,57 @@ def test_rate_reports(spark, tables_dir, folders, one_report, tmp_path):
     assert_rejected(spark, tmp_path, folders.keys() - usable.keys())
 
 
+def test_report_chain(spark, tables_dir, folders, one_report):
+    expected = []
+    for folder, tables in usable_exports(folders, "rates").items():
+        names = [
+            slow.named(folders[folder], k.pattern)[0]["file_name"] for k in (CASES, RESOLUTIONS)
+        ]
+        labels = {row_no: label for row_no, label, _ in one_report("comment_labels", **tables)}
+        for row_no, *grouped in one_report("case_category_groups", **tables):
+            case = tables["cases"][row_no - 1]
+            texts = *map(slow.strip, (case["case_id"], case["requester"])), case["advisor_comments"]
+            expected.append((folder, row_no, *names, *texts, labels[row_no], *grouped))
+    assert_same_rows(queries.folder_report_chain(spark, tables_dir), expected)
+
+
+def test_associate_effort(spark, tables_dir, folders, one_report):
+    def typed(texts, pattern, convert):
+        fits = all(re.fullmatch(pattern, text) for text in texts if text)
+        return [convert(text) if text and fits else None for text in texts]
+
+    expected = []
+    for folder, tables in usable_exports(folders, "weekly").items():
+        export = slow.read_csv(slow.named(folders[folder], RESOLUTIONS.pattern)[0]["body"])
+        records = slow.pick(export, RESOLUTION_MEASURES)
+        texts = {name: [row[name] for row in records] for name in RESOLUTION_MEASURES}
+        columns = [
+            typed(texts[name], slow.DECIMAL, float) for name in ("touches", "handle_minutes")
+        ]
+        columns.append(typed(texts["reopened"], "(?i)true|false", lambda it: it.lower() == "true"))
+        kept = defaultdict(list)
+        for row_no, _, associate, *_ in one_report("kept_resolutions", **tables):
+            kept[associate].append(row_no - 1)
+        for associate, rows in kept.items():
+            values = [[column[at] for at in rows if column[at] is not None] for column in columns]
+            means = [float(np.mean(some)) if some else None for some in values]
+            expected.append((folder, associate, len(rows), len(values[1]), *means))
+    assert_same_rows(queries.associate_effort(spark, tables_dir), expected)
+
+
+def test_the_run_log_accepts_what_the_reports_accept(spark, tables_dir, folders):
+    log = queries.folder_run_log(spark, tables_dir).collect()
+    assert len(log) == 6 * len(folders)
+    for report in ("weekly", "rates"):
+        accepted = {
+            (r.folder, r.kind): r.row_count for r in log if r.report == report and r.accepted
+        }
+        usable = usable_exports(folders, report)
+        assert accepted == {
+            (f, kind): len(rows) for f in usable for kind, rows in usable[f].items()
+        }
+
+
 def test_comment_reports(spark, tables_dir, folders, one_report, tmp_path):
     expected = []
     for folder, files in folders.items():

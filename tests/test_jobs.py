@@ -17,7 +17,7 @@ from casetally.settings import DEFAULT_CATEGORY_GROUPS
 from casetally.sources.inputs import Warehouse
 from casetally.sources.review_sheets import table_queue
 from tests.support.compare import assert_same_rows, frame, rows_of
-from tests.support.files import csv_bytes, workbook_bytes
+from tests.support.files import Raw, csv_bytes, drop, workbook_bytes
 
 AS_OF = date(2021, 1, 4)
 A, B = "Missing Inbound - Region A", "Missing Inbound - Region B"
@@ -59,12 +59,6 @@ QUEUE_TABS = {
 }
 
 
-def drop(folder, name, body, modified=2_000):
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(body)
-    os.utime(folder / name, (modified, modified))
-
-
 @pytest.fixture
 def data(tmp_path):
     folder = tmp_path / "exports [week 53]"
@@ -127,7 +121,8 @@ def test_rate_report_beside_its_inputs(spark, data, messages):
     assert_same_rows(tables["Manager_Level_Rate"], managers)
     third = tables["Source_Data"].where("case_id = '3'").select("question", "`No.`")
     assert rows_of(third) == [('a,\n"b"', "1")]
-    assert (data / "rate_report" / "Source_Data").is_dir()
+    assert (data / "_reports" / "rates" / "Source_Data").is_dir()
+    assert "case_data_a.csv, the newest of 2" in messages.text
     assert "'matched_rows': 1, 'fallback_rows': 4" in messages.text
 
 
@@ -199,6 +194,50 @@ def test_comment_report_from_either_format(spark, data, output, suffix):
     )
 
 
+def test_rates_then_comments_keep_every_input_column(spark, data, output, messages):
+    extras = {"Label": "a", "Level": "7", "cross_check": "c", "Category_Group": "d", "sort_no": "e"}
+    body = csv_bytes([[*extras, *CASE_HEADER], [*extras.values(), *CASES[0]]])
+    drop(data, "case_data_b.csv", body, modified=3_000)
+    source = jobs.run_rate_report(spark, str(data))["Source_Data"]
+    cleaned = jobs.run_comment_report(spark, str(data), output, infer_types=True)["Cleaned Data"]
+
+    assert rows_of(as_sheet("Source_Data", source))[0][:5] == ("a", "7", "c", "d", "e")
+    sheet = as_sheet("Cleaned Data", cleaned)
+    assert sheet.columns[:5] == ["Label_", "Level", "cross_check_", "Category_Group_", "sort_no"]
+    assert rows_of(sheet)[0][:5] == ("a", 7, "c", "d", "e")
+    assert rows_of(cleaned.select("case_id", "label", "cross_check")) == [("01", "#Tool_error", A)]
+    assert "Source_Data, which is newer than any export" in messages.text
+
+
+def test_a_rate_report_older_than_the_exports_is_not_used(spark, data, output):
+    jobs.run_rate_report(spark, str(data))
+    drop(data, "case_data_b.csv", csv_bytes([CASE_HEADER]), modified=2**32)
+    with pytest.raises(InputError, match="enriched_category"):
+        jobs.run_comment_report(spark, str(data), output)
+
+
+def test_a_date_cell_reaches_the_cleaned_data_as_a_date(spark, data, output):
+    header = ["Date", "Case ID", "Advisor Comments", "Enriched Category", "Resolver"]
+    rows = [[*header, "Skip Manager", "Requester Supervisor"], [Raw('s="1"><v>46295.5</v>'), 46295]]
+    drop(data, "enriched.xlsx", workbook_bytes({"Cases": rows}, [0, 22]), modified=3_000)
+    cleaned = jobs.run_comment_report(spark, str(data), output)["Cleaned Data"]
+    assert rows_of(cleaned.select("case_date", "case_id")) == [("2026-09-30 12:00:00", "46295")]
+
+
+def test_queue_copies_keep_extra_columns_and_come_in_report_order(spark, output):
+    rows = [(1, "Resolved Cases", "", "a", "b", "c"), (2, "Unresolved Cases", "", "d", "e", "f")]
+    table = frame(spark, "row_no sheet queue Variant suffix absent", rows)
+    tables = queue_report.publish(table_queue(table.withColumn("category", table.queue)), output)
+    listed = as_sheet("Rows", tables["Rows"]).select("variant", "Variant_", "suffix", "absent_")
+    assert rows_of(listed) == [("Unresolved Cases", *"def"), ("Resolved Cases", *"abc")]
+    assert [row[:2] for row in rows_of(as_sheet("Statistics", tables["Statistics"]))[:4]] == [
+        ("Unassigned Cases", "Transfer to Review"),
+        ("Unassigned Cases", "In Review"),
+        ("Unassigned Cases", "Time to Close"),
+        ("Unassigned Cases (HV)", "Transfer to Review"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "name", "body", "complaint"),
     [

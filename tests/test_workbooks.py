@@ -2,13 +2,16 @@
 
 import io
 import zipfile
+from datetime import datetime
 
 import pytest
 
+from casetally.plans.drops.typed_tabs import column_summary, typed_values
+from casetally.sources import workbooks
 from casetally.sources.grids import first_tab_grids, grid_records
 from casetally.sources.review_sheets import open_review_workbooks, workbook_queue
 from casetally.sources.workbooks import BLOCK_ROWS, open_workbooks
-from casetally.sources.xlsx import read_tabs
+from casetally.sources.xlsx import Workbook
 from tests.support.compare import assert_same_rows, frame, rows_of
 from tests.support.files import Raw, workbook_bytes
 
@@ -42,16 +45,15 @@ def test_kinds_of_cell():
         's="1">': None,
         "><f>A1</f>": None,
     }
-    [(_, rows)] = read_tabs(workbook_bytes({"Tab": [list(map(Raw, cells))]}))
-    assert [rows[1].get(column + 1) for column in range(len(cells))] == list(cells.values())
+    [(_, row)] = Workbook(workbook_bytes({"Tab": [list(map(Raw, cells))]})).rows(0)
+    assert row == {at: (*cell, False) for at, cell in enumerate(cells.values(), 1) if cell}
 
 
 def test_rows_and_cells_without_an_address_follow_the_one_before():
     data = '<row r="3"><c r="AB3"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>'
     empty = workbook_bytes({"Tab": []})
     body = with_part(empty, "sheet1.xml", lambda xml: xml.replace("</sheetD", data + "</sheetD"))
-    [(_, rows)] = read_tabs(body)
-    assert {row: list(cells) for row, cells in rows.items()} == {3: [28, 29], 4: [1]}
+    assert {row: list(cells) for row, cells in Workbook(body).rows(0)} == {3: [28, 29], 4: [1]}
 
 
 def test_damage_anywhere_makes_the_whole_file_unreadable(spark):
@@ -72,8 +74,40 @@ def test_damage_anywhere_makes_the_whole_file_unreadable(spark):
     assert_same_rows(verdicts, [(number, True, None) for number in range(len(damaged))])
 
 
-@pytest.fixture
-def long_sheet(spark):
+def test_number_formats_decide_what_is_a_date(spark):
+    formats = [0, 14, "yyyy-MM-dd", '0 "days" [Red]\\h', 46]
+
+    def styled(style, number):
+        return Raw(f's="{style}"><v>{number}</v>')
+
+    rows = [
+        ["When", "Date", " When ", "Flag", "Nothing", None],
+        [styled(1, 46295), styled(3, 46295), styled(4, 46296.25), True, "N/A", 1],
+        [styled(2, 46297), 5, "2026-01-01", Raw('t="e"><v>#REF!</v>'), styled(1, -3)],
+    ]
+    blocks = open_workbooks(files(spark, workbook_bytes({"Tab": rows, "Bare": []}, formats)))
+    morning = datetime(2026, 10, 1, 6)
+    assert_same_rows(
+        column_summary(blocks, typed_values(blocks)).drop("file_id", "sheet_no"),
+        [
+            (1, "When", "date", 2, 2, datetime(2026, 9, 30), datetime(2026, 10, 2)),
+            (2, "Date", "number", 2, 0, None, None),
+            (3, "When", "string", 2, 1, morning, morning),
+            (4, "Flag", "boolean", 1, 0, None, None),
+            (5, "Nothing", "empty", 0, 0, None, None),
+        ],
+    )
+
+
+def test_the_1904_date_system(spark):
+    body = workbook_bytes({"Resolved Cases": [["case_create_date"], [0.5]]}, date1904=True)
+    queue = workbook_queue(open_review_workbooks(files(spark, body)))
+    assert rows_of(queue.listings.select("created_at")) == [(datetime(1904, 1, 1, 12),)]
+
+
+@pytest.fixture(params=[1, 16], ids=["streamed", "held"])
+def long_sheet(spark, request, monkeypatch):
+    monkeypatch.setattr(workbooks, "_HELD_BLOCKS", request.param)
     rows = [["Case ID"], *([number] for number in range(2 * BLOCK_ROWS + 5))]
     return files(spark, workbook_bytes({"Resolved Cases": rows})), [str(n) for n, in rows[1:]]
 
