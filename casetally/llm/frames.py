@@ -1,10 +1,11 @@
 """DataFrame and column helpers that the text operators share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetally.operators.columns import quoted
 from casetally.sources import filesystem
 from casetally.workspace import fresh_folder
 
@@ -13,7 +14,7 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds a dot."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def text_or_empty(name: str) -> Column:
@@ -27,11 +28,6 @@ def carried(keep: Sequence[str], added: Iterable[str]) -> list[Column]:
     return [column(name) for name in keep if name.lower() not in taken]
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often array functions refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that no lost executor can undo it.
 

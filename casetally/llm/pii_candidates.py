@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import let
 from casetally.llm.spans import matches
+from casetally.operators.columns import let
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -8,8 +8,8 @@ final ``!`` the Luhn check digit.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import let
 from casetally.llm.pii_candidates import digits_of, luhn_remainder
+from casetally.operators.columns import let
 
 # Formats that speak for themselves.
 _PLAIN = {

@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import carried, let, text_or_empty
+from casetally.llm.frames import carried, text_or_empty
+from casetally.operators.columns import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")

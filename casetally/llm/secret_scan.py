@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from casetally.llm.batches import flat_bytes, map_column, texts_of
 from casetally.llm.frames import column, text_or_empty
 from casetally.llm.trigram_index import TrigramIndexer, candidates, trigram_query
+from casetally.operators.columns import quoted
 
 
 class Rule(NamedTuple):
@@ -93,7 +94,7 @@ def redact_secrets(
 
         return work
 
-    field = "`" + text.replace("`", "``") + "` string"
+    field = f"{quoted(text)} string"
     redacted = map_column(docs, column(text).cast("string"), docs.columns, field, start_worker)
     return redacted.select(*map(column, docs.columns))
 

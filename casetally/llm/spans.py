@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casetally.llm.frames import let
+from casetally.operators.columns import let
 
 _CONTEXT_CHARS = 32
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
