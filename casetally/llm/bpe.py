@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame
 
 from casetally.llm.batches import binary_array, flat_bytes, map_column, offsets_of
 from casetally.llm.frames import column, text_or_empty
-from casetally.llm.vocabulary import Vocabulary, pair_key
+from casetally.llm.vocabulary import NO_MERGE, Vocabulary, pair_key
 
 ID_TYPE = np.dtype("<u4")
 
-_NO_MERGE = np.iinfo(np.int32).max
 _CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_BYTES = 130
 
@@ -174,28 +173,29 @@ def merge_words(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Apply all merges to the non-empty words in a flat array; returns new symbols and offsets.
 
-    Finished words leave the array, so a long word does not make the short ones wait, and only the
-    pairs beside a merge are looked up again.
+    A word is split wherever no merge can ever join two neighbours, so even a very long one soon
+    falls into short ones. Finished words leave the array, and only the pairs beside a merge are
+    looked up again.
     """
-    symbols, lengths = symbols.copy(), np.diff(offsets)
-    result = np.full(len(symbols), -1, np.int32)
+    symbols, result = symbols.copy(), np.full(len(symbols), -1, np.int32)
     origin = np.arange(len(symbols), dtype=np.int32)
     ends_word = np.zeros(len(symbols), bool)
     ends_word[offsets[1:] - 1] = True
-    ranks = np.full(len(symbols), _NO_MERGE, np.int32)  # of each symbol paired with the next
-    stale = ~ends_word
+    ranks = np.full(len(symbols), NO_MERGE, np.int32)  # of each symbol paired with the next
+    changed = np.ones(len(symbols), bool)
 
     while len(symbols):
-        at = np.flatnonzero(stale)
-        ranks[at] = _ranks(symbols[at], symbols[at + 1], vocabulary)
+        at = np.flatnonzero((changed | np.roll(changed, -1)) & ~ends_word)
+        ranks[at], ends_word[at] = _look_up(symbols[at], symbols[at + 1], vocabulary)
+        lengths = np.diff(np.flatnonzero(ends_word), prepend=-1)
         lowest = np.repeat(np.minimum.reduceat(ranks, offsets_of(lengths)[:-1]), lengths)
-        stays = lowest != _NO_MERGE
+        stays = lowest != NO_MERGE
         finished = np.flatnonzero(~stays)
         result[origin[finished]] = symbols[finished]
 
         at = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
         symbols[at] = vocabulary.merged_ids[ranks[at]]
-        ranks[at] = _NO_MERGE
+        ranks[at] = NO_MERGE
         ends_word[at] = ends_word[at + 1]
         stays[at + 1] = False
         changed = np.zeros(len(symbols), bool)
@@ -204,19 +204,20 @@ def merge_words(
         left = np.flatnonzero(stays)
         symbols, ranks, origin = symbols[left], ranks[left], origin[left]
         ends_word, changed = ends_word[left], changed[left]
-        stale = (changed | np.roll(changed, -1)) & ~ends_word
-        lengths = np.diff(np.flatnonzero(ends_word), prepend=-1)
 
     filled = np.flatnonzero(result >= 0)
     return result[filled], np.searchsorted(filled, offsets)
 
 
-def _ranks(left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def _look_up(
+    left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each pair, and whether its symbols will stay apart for good."""
     pairs = pa.array(pair_key(left, right)).dictionary_encode()
-    keys = pairs.dictionary.to_numpy()
+    keys, pair = pairs.dictionary.to_numpy(), pairs.indices.to_numpy()
     found = np.searchsorted(vocabulary.pair_keys[:-1], keys)
-    ranks = np.where(vocabulary.pair_keys[found] == keys, vocabulary.pair_ranks[found], _NO_MERGE)
-    return ranks[pairs.indices.to_numpy()]
+    apart = vocabulary.pair_keys[found] != keys
+    return np.where(apart, NO_MERGE, vocabulary.pair_ranks[found])[pair], apart[pair]
 
 
 def _without_overlaps(positions: np.ndarray) -> np.ndarray:

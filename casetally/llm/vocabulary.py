@@ -14,6 +14,8 @@ BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # The pattern of vocabularies that mark word ends and drop white space.
 SPACELESS_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+NO_MERGE = np.iinfo(np.int32).max
+
 _SPACELESS_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": SPACELESS_WORDS},
@@ -34,8 +36,8 @@ class Vocabulary:
     special_ids: dict[str, int]
     byte_ids: np.ndarray  # the symbol of each byte inside a word
     last_byte_ids: np.ndarray  # and at its end
-    pair_keys: np.ndarray  # sorted keys of the pairs that merge, see pair_key
-    pair_ranks: np.ndarray  # their ranks
+    pair_keys: np.ndarray  # sorted keys of the neighbours that can end up in one token
+    pair_ranks: np.ndarray  # their ranks; NO_MERGE if one of the two must grow first
     merged_ids: np.ndarray  # by rank, the symbol that a merge makes
     spellings: list[bytes]  # by id, what a token decodes to
     separator: bytes  # what stands between decoded tokens
@@ -64,8 +66,9 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).T
     _check_merge_order(left, right, merged, max(ids.values()) + 1)
-    keys = pair_key(left, right)
-    ranks = np.argsort(keys).astype(np.int32)
+    keys = _joinable_pairs(left, right, merged, max(ids.values()) + 1)
+    ranks = np.full(len(keys), NO_MERGE, np.int32)
+    ranks[np.searchsorted(keys, pair_key(left, right))] = np.arange(len(merged))
 
     special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
     word_end = model["end_of_word_suffix"] or ""
@@ -76,7 +79,7 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
         special_ids=special_ids,
         byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
         last_byte_ids=np.array([ids[letter + word_end] for letter in alphabet], np.int32),
-        pair_keys=keys[ranks],
+        pair_keys=keys,
         pair_ranks=ranks,
         merged_ids=merged.copy(),
         spellings=_spellings(ids | special_ids, as_bytes=bool(spec["decoder"])),
@@ -116,11 +119,26 @@ def _check_supported(spec: dict, normalizers: list[dict], word_pattern: str) ->
 
 def _check_merge_order(left: np.ndarray, right: np.ndarray, merged: np.ndarray, size: int) -> None:
     """Merging all occurrences of a pair at once is exact if no merge enables an earlier one."""
-    rank = np.arange(len(merged))
-    made_at = np.full(size, -1)
-    np.maximum.at(made_at, merged, rank)
-    if (np.maximum(made_at[left], made_at[right]) >= rank).any():
-        raise InputError("unsupported merges: a pair is ranked before a merge that makes its parts")
+    rank, made_at = np.arange(len(merged)), np.full(size, -1)
+    made_at[merged] = rank
+    if ((made_at[merged] != rank) | (made_at[left] >= rank) | (made_at[right] >= rank)).any():
+        raise InputError("unsupported merges: each token must be made once, after its parts")
+
+
+def _joinable_pairs(
+    left: np.ndarray, right: np.ndarray, merged: np.ndarray, size: int
+) -> np.ndarray:
+    """The pairs that stand at the seam of some merge, at any time while its two parts are made."""
+    first_part, last_part = np.full((2, size), -1)
+    first_part[merged], last_part[merged] = left, right
+    keys = []
+    while len(left):
+        a, b = left, right
+        while len(a):
+            keys.append(pair_key(a, b))
+            a, b = a[first_part[b] >= 0], first_part[b][first_part[b] >= 0]
+        left, right = last_part[left][last_part[left] >= 0], right[last_part[left] >= 0]
+    return np.unique(np.concatenate(keys))
 
 
 def _byte_alphabet() -> list[str]:

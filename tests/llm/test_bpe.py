@@ -2,7 +2,9 @@
 
 import json
 import os
+import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,8 @@ def test_any_mix_of_characters_encodes_as_the_library_does(both):
 
 def test_odd_and_long_texts_make_the_round_trip(frame, both):
     vocabulary, library = both
-    texts = [*ODD_TEXTS, "a" * 50_001, "abc" * 20_000, "word, " * 200_000]
+    unbroken = "".join(random.Random(0).choices(ascii_lowercase, k=200_000))
+    texts = [*ODD_TEXTS, unbroken, "a" * 50_001, "abc" * 20_000, "word, " * 200_000]
     encoded = bpe.encode(frame(texts, "IDS"), vocabulary, keep=["doc_id", "IDS"])
     assert encoded.columns == ["doc_id", "ids", "n_tokens"]
     rows = by_id(bpe.decode(encoded, vocabulary, keep=encoded.columns))
