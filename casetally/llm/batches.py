@@ -17,6 +17,7 @@ from casetally.llm.frames import carried, column
 SLICE_BYTES = 4 * 2**20
 
 Worker = Callable[[pa.Array], Sequence]
+Batches = Iterable[pa.RecordBatch]
 Rows = Iterable[tuple]
 
 
@@ -39,17 +40,17 @@ def map_column(
     schema = StructType([*rows.schema.fields[:-1], *added.fields])
     names, types = schema.names, [to_arrow_type(field.dataType) for field in added]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         work = start_worker()
         for batch in slices(batches, slice_bytes):
             *kept, values = batch.columns
             made = [pa.array(result, kind) for result, kind in zip(work(values), types)]
             yield pa.record_batch([*kept, *made], names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
     """Cut batches between rows, so that the last column holds ``limit`` bytes and a row at most."""
     for batch in batches:
         lengths = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
@@ -69,12 +70,17 @@ def map_rows(
     schema = StructType([*key_fields, *StructType.fromDDL(fields).fields])
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         rows = (row for batch in slices(batches) for row in zip(*batch.to_pydict().values()))
         for made in bounded_lists(transform(rows), SLICE_BYTES):
             yield pa.record_batch(list(map(list, zip(*made))), schema=arrow_schema)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
+
+
+def map_batches(df: DataFrame, run: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
+    """``mapInArrow`` on columns by position. By name, it cannot find those that hold a dot."""
+    return df.toDF(*(f"_{place}" for place in range(len(df.columns)))).mapInArrow(run, schema)
 
 
 def bounded_lists(rows: Rows, chars: int) -> Iterator[list[tuple]]:

@@ -18,8 +18,8 @@ def column(name: str) -> Column:
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def carried(keep: Sequence[str], added: Iterable[str]) -> list[Column]:

@@ -9,14 +9,14 @@ Words are runs of anything but the space and U+0009 to U+000D, with A-Z lowered.
 than ``width`` words is one shingle. A null text or one without words is linked with nothing.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.batches import list_array, offsets_of, owners
+from casetally.llm.batches import Batches, list_array, offsets_of, owners
 from casetally.llm.frames import column, stored
 from casetally.llm.shingles import SET_KEY, shingle_corpus
 from casetally.operators.components import connected_components
@@ -121,7 +121,7 @@ def _prefix_index(sets: DataFrame, percent: int) -> DataFrame:
     smaller set of a pair needs only a shorter prefix, whose rows are marked ``indexed``.
     """
 
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def explode(batches: Batches) -> Batches:
         for batch in batches:
             shared = batch["shared"].flatten().to_numpy()
             offsets = offsets_of(batch["shared"].value_lengths().to_numpy())

@@ -7,7 +7,7 @@ length, and a piece's number tells its place in the plan.
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casetally.errors import InputError
-from casetally.llm.batches import binary_array, offsets_of, owners, slices
+from casetally.llm.batches import Batches, binary_array, map_batches, offsets_of, owners, slices
 from casetally.llm.bpe import Encoder
 from casetally.llm.frames import carried, column, shuffle_partitions, stored, text_or_empty
 from casetally.llm.packing_plan import Layout, plan_layouts
@@ -43,7 +43,7 @@ def cut_pieces(
     rows = docs.select(*carried(keep, added.names), text_or_empty(text).alias("ids"))
     schema = StructType([*rows.schema.fields[:-1], *added.fields])
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         encoder = Encoder(vocabulary)
         for batch in slices(batches):
             *kept, texts = batch.columns
@@ -58,7 +58,7 @@ def cut_pieces(
             made = [piece.astype(np.int32), start, end - start, tokens.cast(pa.binary())]
             yield pa.record_batch([*(values.take(doc) for values in kept), *made], schema.names)
 
-    return rows.mapInArrow(cut, schema)
+    return map_batches(rows, cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:

@@ -6,7 +6,6 @@ bytes each, instead of as a row each.
 """
 
 import math
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm import batches
-from casetally.llm.batches import flat_bytes, list_array, mix, offsets_of, owners, run_starts
+from casetally.llm.batches import (
+    Batches,
+    binary_array,
+    flat_bytes,
+    list_array,
+    map_column,
+    mix,
+    offsets_of,
+    owners,
+    run_starts,
+    slices,
+    true_runs,
+)
 from casetally.llm.frames import column, stored, text_or_empty
 
 SET_KEY = ["size", "fingerprint"]
@@ -27,8 +37,6 @@ _REMEMBERED_SETS = 200_000
 _BLOCK_FIELDS = ("size", "fingerprint", "run", "shingle", "frequency")
 _BLOCK_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
 
-Batches = Iterable[pa.RecordBatch]
-
 
 class ShingledCorpus(NamedTuple):
     """``members`` has the ``id``, ``size`` and ``fingerprint`` of every input row.
@@ -59,7 +67,7 @@ def shingle_corpus(
 
     def scatter(texts: Batches) -> Batches:
         seen = set()
-        for batch in batches.slices(texts):
+        for batch in slices(texts):
             if len(seen) > _REMEMBERED_SETS:
                 seen.clear()
             postings = _new_postings(*shingle_sets(batch["text"], width), seen)
@@ -111,7 +119,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Words are hashed eight bytes at a time, each block with its distance from the word's end."""
     data, offsets = flat_bytes(texts)
-    starts, ends = batches.true_runs((data != 32) & ((data < 9) | (data > 13)), offsets)
+    starts, ends = true_runs((data != 32) & ((data < 9) | (data > 13)), offsets)
     eight_bytes_at = np.ndarray(len(data), "<u8", data.tobytes().lower() + bytes(8), strides=(1,))
     first_blocks = offsets_of((ends - starts + 7) >> 3)
     word = owners(first_blocks)
@@ -146,8 +154,8 @@ class _Postings(NamedTuple):
         per_run = (size[runs], fingerprint[runs], np.diff(runs, append=len(size)).astype(np.int32))
         columns = [
             pa.array(bucket[offsets[:-1]], pa.int32()),
-            *(batches.binary_array(values, np.searchsorted(runs, offsets)) for values in per_run),
-            *(batches.binary_array(values, offsets) for values in (shingle, frequency)),
+            *(binary_array(values, np.searchsorted(runs, offsets)) for values in per_run),
+            *(binary_array(values, offsets) for values in (shingle, frequency)),
         ]
         fields = [("bucket", pa.int32()), *((name, pa.binary()) for name in _BLOCK_FIELDS)]
         return pa.record_batch(columns, schema=pa.schema(fields))
@@ -186,7 +194,7 @@ def _measure(rows: DataFrame, width: int) -> DataFrame:
         return [np.diff(offsets), _item_sums(hashes, offsets), list_array(common, in_first_row)]
 
     fields = "size int, fingerprint long, common array<struct<hash: long, n: long>>"
-    return batches.map_column(rows, F.col("text"), ["id"], fields, lambda: work)
+    return map_column(rows, F.col("text"), ["id"], fields, lambda: work)
 
 
 def _hot_shingles(measured: DataFrame, least: float) -> _HotShingles:

@@ -18,7 +18,8 @@ def stage_results(spark, docs, tables_dir):
 
 def test_every_stage_takes_effect_despite_odd_rows(spark, sample_dir, sample_docs):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
-    prose = " ".join(f"the thing{i} with that" for i in range(40))
+    # The password is made up for the test.
+    prose = " ".join(f"the thing{i} with that" for i in range(40)) + " password=not-a-real-one"
     odd = [(None, text, None, None, None) for text in [*ODD_TEXTS, prose]]
     docs = docs.union(docs.where("doc_id < 50")).union(spark.createDataFrame(odd, docs.schema))
     clashing = ("row", "id", "identity", "kept", "score", "spans", "length", "a.b")
@@ -32,7 +33,7 @@ def test_every_stage_takes_effect_despite_odd_rows(spark, sample_dir, sample_doc
     assert len(clear) >= 0.99 * len(good)
     assert 0.75 * len(clear) < len({row.text for row in distinct}) == len(distinct)
     assert len(distinct) < len({row.text for row in clear})
-    secret = re.compile("AKIA|password=")
+    secret = re.compile("token =|password=")
     assert any(secret.search(row.text) for row in distinct) and len(redacted) == len(distinct)
     assert all(not secret.search(row.text) and row.n_chars == len(row.text) for row in redacted)
     assert {row.doc_id for row in pieces} == {row.doc_id for row in distinct}
