@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from casetally.llm.batches import Rows, bounded_lists, map_rows
 from casetally.llm.chat_template import ChatTemplate
-from casetally.llm.frames import text_or_empty
+from casetally.llm.frames import stored, text_or_empty
+from casetally.operators.joins import broadcast_if_small, lookup
+
+_CONTENT = "loss_spans array<struct<start: int, end: int>>, formatted string"
+_AUDIT = (
+    "struct<n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string, "
+    "formatted_chars: long>"
+)
 
 
 def format_conversations(
@@ -26,35 +33,39 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``section``, ``part``, ``n_turns``, ``n_escaped``, ``loss_spans`` and
-    ``formatted``. The spans (``start``, ``end``, in code points) cover the texts of ``loss_roles``.
+    Returns ``conv_id``, ``section``, ``part``, ``is_whole``, ``n_turns``, ``n_escaped``,
+    ``loss_spans`` and ``formatted``. The spans (``start``, ``end``, in code points) cover the
+    texts of ``loss_roles``.
 
-    An ordinary conversation is one row. A section is a range of ``section_turns`` turn numbers,
-    and a part of it ends with the turn that brings it to ``part_chars``. Every part is well
-    formed by itself, and no turn is cut, however long.
+    An ordinary conversation is one row, which ``is_whole``. One with more than ``section_turns``
+    rows is cut into ranges of so many turn numbers, and a part ends with the turn that brings it
+    to ``part_chars``. Every part is well formed by itself, and no turn is cut, however long.
 
     Turns are ordered by number with nulls last, then by role and text. Repeated rows all appear.
     A null role or text is empty, and the rows without ``conv_id`` form one conversation.
     """
 
     def render(rows: Rows) -> Rows:
-        for place, members in groupby(rows, itemgetter(0, 1)):
-            rendered = (template.render(role, text) for _, _, role, text in members)
+        for (conv_id, section, is_long), members in groupby(rows, itemgetter(0, 1, 2)):
+            rendered = (template.render(role, text) for *_, role, text in members)
             for number, part in enumerate(bounded_lists(rendered, part_chars)):
                 formatted = template.begin + "".join(turn.text for turn in part)
+                is_whole = not (is_long or number) and len(formatted) < part_chars
                 parsed = template.parse(formatted)
                 spans = [(turn.start, turn.end) for turn in parsed if turn.role in loss_roles]
                 n_escaped = sum(turn.escaped for turn in part)
-                yield *place, number, len(parsed), n_escaped, spans, formatted
-
-    section = F.floor(F.col("turn") / section_turns).alias("section")
-    role, text = (text_or_empty(name).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", section, "turn", role, text).repartition("conv_id", "section")
-    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, rows.columns)).drop("turn")
-    fields = (
-        "part int, n_turns long, n_escaped long, "
-        "loss_spans array<struct<start: int, end: int>>, formatted string"
-    )
+                yield conv_id, section, number, is_whole, len(parsed), n_escaped, spans, formatted
+
+    long = turns.groupBy("conv_id").count().where(F.col("count") > section_turns)
+    long = stored(long.selectExpr("conv_id", "true AS is_long"), "long-conversations")
+    rows = turns.select("conv_id", "turn", *(text_or_empty(n).alias(n) for n in ("role", "text")))
+    rows = lookup(rows, broadcast_if_small(long, long.count()), ["conv_id"])
+    rows = rows.withColumn("section", F.expr(f"IF(is_long, floor(turn / {section_turns}), 0)"))
+
+    order = map(F.asc_nulls_last, ("conv_id", "section", "turn", "role", "text"))
+    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*order)
+    ordered = ordered.select("conv_id", "section", "is_long", "role", "text")
+    fields = f"part int, is_whole boolean, n_turns long, n_escaped long, {_CONTENT}"
     return map_rows(ordered, render, ["conv_id", "section"], fields)
 
 
@@ -63,32 +74,39 @@ def audit_conversations(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
     Returns per ``conv_id``: ``n_turns``, ``turns_sha256`` (role and text of every turn, each
     followed by a line feed), ``loss_chars`` and ``loss_sha256`` (the unescaped text under the loss
-    mask), and ``formatted_chars``. A digest cannot be split, so the parts of one conversation
-    stream through one task, one at a time.
+    mask), and ``formatted_chars``. A whole conversation is digested where it lies. A digest cannot
+    be split, so the parts of any other are shuffled and stream through one task, one at a time.
     """
 
-    def digest(rows: Rows) -> Rows:
-        for conv_id, members in groupby(rows, itemgetter(0)):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, spans, formatted in members:
-                for turn in template.parse(formatted):
-                    turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    text = template.unescape(formatted[span["start"] : span["end"]])
-                    loss.update(text.encode())
-                    loss_chars += len(text)
-                formatted_chars += len(formatted)
-            yield conv_id, n_turns, loss_chars, formatted_chars, turns.hexdigest(), loss.hexdigest()
-
-    order = map(F.asc_nulls_last, ("conv_id", "section", "part"))
-    ordered = parts.repartition("conv_id").sortWithinPartitions(*order)
-    fields = (
-        "n_turns long, loss_chars long, formatted_chars long, "
-        "turns_sha256 string, loss_sha256 string"
-    )
-    rows = ordered.select("conv_id", "loss_spans", "formatted")
-    return map_rows(rows, digest, ["conv_id"], fields).select(
-        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
-    )
+    def digest_whole(rows: Rows) -> Rows:
+        for *place, is_whole, spans, formatted in rows:
+            if is_whole:
+                yield *place, _digest([(spans, formatted)], template), [], ""
+            else:
+                yield *place, None, spans, formatted
+
+    def digest_rest(rows: Rows) -> Rows:
+        for (conv_id, done), members in groupby(rows, itemgetter(0, 1)):
+            audit = done.values() if done else _digest((row[2:] for row in members), template)
+            yield conv_id, tuple(audit), [], ""
+
+    place, fields = ["conv_id", "section", "part"], f"audit {_AUDIT}, {_CONTENT}"
+    rows = parts.select(*place, "is_whole", "loss_spans", "formatted")
+    rows = map_rows(rows, digest_whole, place, fields).repartition("conv_id")
+    rows = rows.sortWithinPartitions(*map(F.asc_nulls_last, place)).drop("section", "part")
+    return map_rows(rows, digest_rest, ["conv_id"], fields).select("conv_id", "audit.*")
+
+
+def _digest(parts: Rows, template: ChatTemplate) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for spans, formatted in parts:
+        for turn in template.parse(formatted):
+            turns.update(f"{turn.role}\n{turn.text}\n".encode())
+            n_turns += 1
+        for span in spans:
+            text = template.unescape(formatted[span["start"] : span["end"]])
+            loss.update(text.encode())
+            loss_chars += len(text)
+        formatted_chars += len(formatted)
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

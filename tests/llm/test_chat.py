@@ -60,6 +60,7 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 def test_a_huge_conversation_is_never_held_whole(spark, as_if_large):
     rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i}") for i in range(2_000)]
+    rows += [(2, 1_000 * i, "assistant", "x" * 30) for i in range(40)] + [(3, 7, "user", "hi")]
     turns = spark.createDataFrame(rows, SCHEMA)
     parts = format_conversations(turns, TEMPLATE, section_turns=100, part_chars=500)
     spread = parts.selectExpr("spark_partition_id() AS task", "length(formatted) AS n").collect()
