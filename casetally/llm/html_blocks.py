@@ -36,6 +36,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -121,8 +122,10 @@ class _Builder:
         block = Block(tag, tag)
         if naming := " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
             block.names = tuple(word.lower() for word in _NAME_WORD.findall(" ".join(naming)))
-            if tag not in PROSE or "class" in attributes:
-                block.label = ".".join([tag, *_NAME_WORD.findall(naming[0][:40])])
+            if attributes.get("class"):
+                block.label = f"{tag}.{_SERIAL_NUMBER.sub('', naming[0][:40])}"
+            elif tag not in PROSE:
+                block.label = "#".join([tag, *_NAME_WORD.findall(naming[0][:40])])
         if len(self.open) < _MAX_DEPTH:
             self.open[-1].children.append(block)
             self.open.append(block)

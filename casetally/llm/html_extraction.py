@@ -44,8 +44,9 @@ def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
 
     rows = pages.select(_host(url).alias("host"), text_or_empty(html).alias("html"))
     partial = map_rows(rows.where("host <> ''"), learn, ["host"], "wrapper string")
-    salted = _combine(partial, [F.col("host"), F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], 0)
-    return stored(_combine(salted, [F.col("host")], TEMPLATE_SHARE), "wrappers")
+    partial = partial.withColumn("salt", F.spark_partition_id() % _SALTS)
+    salted = _combine(partial, ["host", "salt"], least_share=0)
+    return stored(_combine(salted, ["host"], TEMPLATE_SHARE), "wrappers")
 
 
 def extract_text(
@@ -83,7 +84,7 @@ def extract_text(
     return map_rows(rows, extract, rows.columns[:-2], "text string")
 
 
-def _combine(partial: DataFrame, dealt_by: list[Column], least_share: float) -> DataFrame:
+def _combine(partial: DataFrame, dealt_by: list[str], least_share: float) -> DataFrame:
     """Merge the wrappers of a host that meet in a task, in an order that a rerun repeats."""
 
     def merge(rows: Rows) -> Rows:
@@ -93,7 +94,7 @@ def _combine(partial: DataFrame, dealt_by: list[Column], least_share: float) ->
             yield host, wrappers.dumps(merged, least_share * merged.count)
 
     ordered = partial.repartition(*dealt_by).sortWithinPartitions("host", "wrapper")
-    return map_rows(ordered, merge, ["host"], "wrapper string")
+    return map_rows(ordered.select("host", "wrapper"), merge, ["host"], "wrapper string")
 
 
 def _host(url: str) -> Column:

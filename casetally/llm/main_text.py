@@ -22,6 +22,9 @@ _FURNITURE_NAMES = frozenset(
     responses discussion""".split()
 )
 _PAGES_TO_DROP_TEXT = 4
+_RECORD_TAGS = ("div", "li", "article")
+_RECORD_WEIGHT = 0.1
+_TEMPLATE_WEIGHT = 0.05
 _LINK_SHARE = 0.8
 _DOMINANT_SHARE = 2 / 3
 
@@ -39,6 +42,7 @@ class _Part:
     weight: float = 0  # the varying, unlinked text that such a part usually holds
     has_headline: bool = False
     has_article: bool = False
+    has_body: bool = False  # whether the number of paragraphs in it varies from page to page
 
 
 def main_text(page: Block, wrapper: Term) -> str:
@@ -47,6 +51,7 @@ def main_text(page: Block, wrapper: Term) -> str:
     _drop_furniture(root, root.chars, in_article=False)
     while inner := _dominant_part(root):
         root = inner
+    _drop_trailing_records(root)
     # Where the pages of a host are copies of one article, that article is no template.
     trusted = wrapper.count >= _PAGES_TO_DROP_TEXT and _mostly_varies(root.term, wrapper.count)
     return "\n".join(_lines(root, drop_template=trusted))
@@ -57,7 +62,8 @@ def _describe(part: _Part, n_pages: int) -> _Part:
     if block.text:
         is_template = term.texts.get(text_key(block.text), 0) >= max(2, TEMPLATE_SHARE * n_pages)
         part.chars, part.template_chars = len(block.text), len(block.text) * is_template
-        part.weight = (term.chars - term.link_chars) / term.count * (0.05 if is_template else 1)
+        part.weight = (term.chars - term.link_chars) / term.count
+        part.weight *= _TEMPLATE_WEIGHT if is_template else 1
     else:
         part.parts = [_describe(_Part(*found), n_pages) for found in match_children(block, term)]
         _add_up(part)
@@ -66,17 +72,25 @@ def _describe(part: _Part, n_pages: int) -> _Part:
 
 def _add_up(part: _Part) -> None:
     part.chars = part.template_chars = part.weight = 0
-    part.has_headline = part.has_article = False
+    part.has_headline = part.has_article = part.has_body = False
     for inner in part.parts:
         part.chars += inner.chars
         part.template_chars += inner.template_chars
         part.weight += inner.weight
         part.has_headline |= inner.has_headline
         part.has_article |= inner.has_article
+        part.has_body |= inner.has_body or inner.repeats and inner.block.tag == "p"
+    part.weight *= _RECORD_WEIGHT if _is_record(part) else 1
     part.has_headline |= part.block.tag == "h1" and part.chars > part.template_chars
     part.has_article |= part.block.tag in ("article", "main")
 
 
+def _is_record(part: _Part) -> bool:
+    """Whether it is one of a series of boxes with several blocks, as comments and teasers are."""
+    boxed = part.block.tag in _RECORD_TAGS and len(part.parts) > 1
+    return part.repeats and boxed and not (part.has_headline or part.has_body)
+
+
 def _drop_furniture(part: _Part, page_chars: int, in_article: bool) -> None:
     in_article |= part.block.tag in ("article", "main")
     part.parts = [inner for inner in part.parts if not _is_furniture(inner, page_chars, in_article)]
@@ -107,6 +121,9 @@ def _dominant_part(part: _Part) -> _Part | None:
 
     if not part.parts or part.block.tag == "article":
         return None
+    titled = [inner for inner in part.parts if inner.has_headline]
+    if len(titled) == 1 and titled[0].has_body and titled[0].block.tag != "section":
+        return titled[0]
     best = max(part.parts, key=score)
     others = [inner for inner in part.parts if inner is not best]
     if best.block.tag in PROSE or score(best) < _DOMINANT_SHARE * sum(map(score, part.parts)):
@@ -121,6 +138,14 @@ def _dominant_part(part: _Part) -> _Part | None:
     return None if continues or any(inner.has_headline for inner in others) else best
 
 
+def _drop_trailing_records(region: _Part) -> None:
+    """Boxes of records that follow the region's own paragraphs are no part of the article."""
+    parts = region.parts
+    if any(inner.block.tag == "p" for inner in parts):
+        while parts[-1].block.tag not in PROSE and any(map(_is_record, parts[-1].parts)):
+            parts.pop()
+
+
 def _mostly_varies(region: Term, n_pages: int) -> bool:
     chars, fixed, least = 0, 0, TEMPLATE_SHARE * n_pages
     for term in region.walk():
@@ -134,6 +159,7 @@ def _lines(part: _Part, drop_template: bool) -> Iterator[str]:
         if not inner.block.text:
             yield from _lines(inner, drop_template)
         elif not (drop_template and inner.template_chars):
-            is_menu = inner.term.link_chars > _LINK_SHARE * inner.term.chars
+            is_link = inner.block.link_chars > _LINK_SHARE * inner.chars
+            is_menu = is_link and 2 * inner.term.link_chars > inner.term.chars
             if not is_menu or part.block.tag in HEADINGS:
                 yield inner.block.text

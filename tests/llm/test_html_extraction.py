@@ -109,6 +109,16 @@ def test_a_host_teaches_what_its_markup_does_not_say(
     assert alone(nameless_page(3)) != expected[3]
 
 
+def test_unnamed_comments_go_even_if_they_share_a_box_with_the_article():
+    def page(n):
+        title, *paragraphs = story(n)
+        remarks = "".join(f"<div><b>User {i}</b><p>{f'No {n}. ' * 90}</div>" for i in range(n))
+        return f"<div><h1>{title}</h1><p>{'<p>'.join(paragraphs)}<div>{remarks}</div></div>"
+
+    wrapper = infer(map(page, range(5)))
+    assert all(main_text(parse_blocks(page(n)), wrapper) == "\n".join(story(n)) for n in range(5))
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], SCHEMA)
     assert html_extraction.extract_text(pages, html_extraction.learn_wrappers(pages)).count() == 0
