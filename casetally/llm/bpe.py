@@ -8,13 +8,13 @@ Token ids are a binary column of little-endian unsigned 32-bit integers, which a
 map into memory as it is.
 """
 
-import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from casetally.llm.batches import binary_array, flat_bytes, map_column, offsets_of
 from casetally.llm.frames import column, text_or_empty
@@ -22,6 +22,7 @@ from casetally.llm.vocabulary import NO_MERGE, Vocabulary, pair_key
 
 ID_TYPE = np.dtype("<u4")
 
+_BEYOND_LATIN = "\u0250"
 _CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_BYTES = 130
 
@@ -94,6 +95,11 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._find_words = regex.compile(vocabulary.word_pattern).findall
+        self._splitter = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", True)
+        self._normalizer = normalizers.Sequence(
+            [normalizers.NFC()] * vocabulary.composes
+            + [normalizers.Lowercase()] * vocabulary.lowercases
+        )
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         self._known: dict[bytes, bytes] = {}
@@ -139,17 +145,22 @@ class Encoder:
             if any_special:
                 *parts, chunk = self._special.split(chunk)
                 for before, special in zip(parts[::2], parts[1::2]):
-                    words += [*self._find_words(self._normalised(before)), "?"]
+                    words += [*self._split(before), "?"]
                     specials[len(words) - 1] = self._vocabulary.special_ids[special]
-            words += self._find_words(self._normalised(chunk))
+            words += self._split(chunk)
             offsets.append(len(words))
         return words, offsets, specials
 
-    def _normalised(self, text: str) -> str:
-        if self._vocabulary.composes:
-            text = unicodedata.normalize("NFC", text)
-        # Letters are lowered one by one, so a capital sigma never takes its word-final form.
-        return text.replace("Σ", "σ").lower() if self._vocabulary.lowercases else text
+    def _split(self, text: str) -> list[str]:
+        """The normalised words of a text.
+
+        Latin letters are the same in all versions of Unicode, and need no composing. For the rest,
+        Python's tables differ here and there from those of the library that the ids must match.
+        """
+        if text.isascii() or max(text) < _BEYOND_LATIN:
+            return self._find_words(text.lower() if self._vocabulary.lowercases else text)
+        normalised = self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(normalised)]
 
 
 class Decoder:

@@ -40,6 +40,14 @@ def test_any_mix_of_characters_encodes_as_the_library_does(both):
     check()
 
 
+def test_every_character_encodes_as_the_library_does(both):
+    vocabulary, library = both
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    texts = [f"a{it}\u0323b {it}1 {it}{it}x" for it in characters]
+    ids, _ = bpe.Encoder(vocabulary).encode(pa.array(texts))
+    assert ids.tolist() == [it for text in texts for it in library.encode(text).ids]
+
+
 def test_odd_and_long_texts_make_the_round_trip(frame, both):
     vocabulary, library = both
     unbroken = "".join(random.Random(0).choices(ascii_lowercase, k=200_000))
