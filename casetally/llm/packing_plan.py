@@ -4,8 +4,9 @@ Each step settles as many equal sequences as the counts allow. Time and the size
 depend on the capacity, and not on the number of pieces.
 """
 
-from collections import defaultdict
+from bisect import bisect_left, insort
 from collections.abc import Mapping
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -49,54 +50,56 @@ def _plan(histogram: Mapping[int, int], capacity: int, most_pieces: int) -> list
 
 
 class _ComplementIndex:
-    """A hash table from a sum to the single lengths, pairs and triples that add up to it.
+    """Hash tables from a sum to the pairs and the triples of lengths that add up to it.
 
-    An entry is built when first asked for, and sheds the combinations that have run out. Gaps
-    only widen while a plan is made, so entries for narrower ones are let go.
+    A pair is known by its shorter length, and a triple by one length beside a sum of two. An entry
+    is built when first asked for, and sheds the combinations that have run out.
     """
 
     def __init__(self, stock: np.ndarray, most_pieces: int):
         self._stock = stock
-        self._sizes = range(1, most_pieces + 1)
-        self._present = stock > 0
-        self._by_sum: dict[tuple[int, int], np.ndarray] = {}
+        self._searches = (self._single, self._pair, self._triple)[:most_pieces]
+        self._pairs: dict[int, np.ndarray] = {}
+        self._triples: dict[int, np.ndarray] = {}
 
     def find(self, gap: int) -> list[int] | None:
         """The fewest lengths in stock that fill ``gap``, and of those the best stocked."""
-        if gap == 0:
-            return []
-        self._by_sum = {key: entry for key, entry in self._by_sum.items() if key[0] >= gap}
-        for size in self._sizes:
-            if (gap, size) not in self._by_sum:
-                self._by_sum[gap, size] = self._combinations(gap, size)
-            entry = self._by_sum[gap, size]
-            copies = sum(entry == member for member in entry)
-            available = (self._stock[entry] // copies).min(axis=0)
-            self._by_sum[gap, size] = entry[:, available > 0]
-            if available.any():
-                return entry[:, available.argmax()].tolist()
-        return None
-
-    def _combinations(self, total: int, size: int) -> np.ndarray:
-        """One column of ascending lengths for each way to reach ``total``."""
-        lengths = np.flatnonzero(self._stock[: total // 2 + 1])
-        smaller = [axis.ravel() for axis in np.meshgrid(*[lengths] * (size - 1))]
-        members = np.vstack([*smaller, total - sum(smaller)])
-        members = members[:, (np.diff(members, axis=0) >= 0).all(axis=0)]
-        return members[:, self._present[members[-1]]]
+        return next(filter(None, (search(gap) for search in self._searches)), None) if gap else []
+
+    def _single(self, total: int) -> list[int] | None:
+        return [total] if self._stock[total] else None
+
+    def _pair(self, total: int, *beside: int) -> list[int] | None:
+        stock = self._stock
+        shorter = self._pairs[total] if total in self._pairs else np.arange(1, total // 2 + 1)
+        shorter = self._pairs[total] = shorter[(stock[shorter] > 0) & (stock[total - shorter] > 0)]
+        members = np.array(np.broadcast_arrays(shorter, total - shorter, *beside))
+        available = (stock[members] // sum(members == member for member in members)).min(axis=0)
+        return members[:, available.argmax()].tolist() if available.any() else None
+
+    def _triple(self, total: int) -> list[int] | None:
+        stock = self._stock
+        if total not in self._triples:
+            # Convolving the stock with itself counts the pairs of every sum at once.
+            n_pairs = np.fft.irfft(np.fft.rfft(stock[:total] > 0, 2 << total.bit_length()) ** 2)
+            self._triples[total] = total - np.flatnonzero(n_pairs[:total] > 0.5)
+        thirds = self._triples[total] = self._triples[total][stock[self._triples[total]] > 0]
+        best_stocked_first = thirds[np.argsort(-stock[thirds], kind="stable")].tolist()
+        return next(filter(None, (self._pair(total - it, it) for it in best_stocked_first)), None)
 
 
 def _best_fit(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     """Best-fit decreasing, applied to groups of equal sequences instead of single ones."""
-    by_gap: dict[int, list[Layout]] = defaultdict(list)
+    groups: list[tuple[int, Layout]] = []  # ordered by the gap that is left
     for length, waiting in sorted(histogram.items(), reverse=True):
         while waiting:
-            gap = next((gap for gap in range(length, capacity) if by_gap.get(gap)), capacity)
-            runs, sequences = by_gap[gap].pop() if gap < capacity else Layout((), waiting)
+            tightest = bisect_left(groups, length, key=itemgetter(0))
+            fresh = capacity, Layout((), waiting)
+            gap, (runs, sequences) = groups.pop(tightest) if tightest < len(groups) else fresh
             copies = min(gap // length, waiting)
             filled = min(sequences, waiting // copies)
-            by_gap[gap - copies * length].append(Layout((*runs, (length, copies)), filled))
+            insort(groups, (gap - copies * length, Layout((*runs, (length, copies)), filled)))
             if runs and filled < sequences:
-                by_gap[gap].append(Layout(runs, sequences - filled))
+                insort(groups, (gap, Layout(runs, sequences - filled)))
             waiting -= filled * copies
-    return [layout for gap in sorted(by_gap) for layout in by_gap[gap]]
+    return [layout for _, layout in groups]

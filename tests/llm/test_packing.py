@@ -43,6 +43,12 @@ def test_complements_reach_the_optimum_that_best_fit_alone_misses():
     assert sum(layout.sequences for layout in plan) == 9
 
 
+def test_long_sequences_are_planned_as_tightly():
+    lengths = np.random.default_rng(0).lognormal(7, 1, 50_000).astype(int) % 8192 + 1
+    plan = plan_layouts(Counter(lengths.tolist()), 8192)
+    assert sum(layout.sequences for layout in plan) <= 1.001 * lengths.sum() / 8192
+
+
 def test_odd_texts_come_back_whole_from_their_sequences(frame):
     library = library_tokenizer("byte_bpe_50k.json")
     texts = [*ODD_TEXTS, " a" * 15, " a" * 16, " a" * 31, " long text" * 3_000]
