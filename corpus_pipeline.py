@@ -12,6 +12,7 @@ from casetally.llm import jaccard, language, quality, secret_scan
 from casetally.llm.frames import stored
 from casetally.llm.quality_signals import text_signals
 from casetally.llm.queries import packing_manifest
+from casetally.operators.joins import lookup
 from casetally.sources.tables import read_table, spread
 
 MIN_LANGUAGE_SHARE = 0.5
@@ -27,7 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     signals = stored(text_signals(rows, keep=["doc_id", "source", "identity"]), "text-signals")
     policy = quality.calibrate(signals, read_table(spark, sf_dir, "labels"))
     rejected = quality.judge(signals, policy).where("NOT kept").select("identity").distinct()
-    return rows.join(rejected, "identity", "left_anti").select("row.*")
+    return lookup(rows, rejected, ["identity"], "left_anti").select("row.*")
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
