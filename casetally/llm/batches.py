@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from casetally.llm.frames import carried, column
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Worker = Callable[[pa.Array], Sequence]
 Batches = Iterable[pa.RecordBatch]

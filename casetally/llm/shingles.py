@@ -31,7 +31,7 @@ from casetally.llm.frames import column, stored, text_or_empty
 
 SET_KEY = ["size", "fingerprint"]
 
-_BUCKET_POSTINGS = 2_000_000
+_BUCKET_POSTINGS = 1_500_000
 _BROADCAST_SHINGLES = 1_000_000
 _REMEMBERED_SETS = 200_000
 _BLOCK_FIELDS = ("size", "fingerprint", "run", "shingle", "frequency")
