@@ -104,7 +104,9 @@ class Store:
         if (completed := self._runs(number + 1)[-1]) != own:
             parts = [run for run in self._runs(number) if run.start in completed]
             merged = self._merged(name, self._scan(name, [*parts, own]))
-            merged = merged.orderBy("_place") if table else merged
+            if table:
+                # A deleted key must be remembered for as long as an earlier run may hold it.
+                merged = merged.where("true" if completed.start else table.live).orderBy("_place")
             merged.write.parquet(self._path(name, completed), mode="overwrite")
         return read_like(self.spark, self._path(name, own), rows)
 

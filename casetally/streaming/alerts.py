@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetally.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_time, time_slot
 from casetally.functions.text import clean_id, folded, is_present, trimmed
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.joins import lookup, stack
+from casetally.operators.joins import distinct_with_keys, lookup, stack
 from casetally.sources.store import Keyed
 from casetally.streaming.live_table import LiveTable
 from casetally.workspace import checkpoint
@@ -81,7 +81,7 @@ class OverdueCases(LiveTable):
     days = 7
     keyed = {
         "watched": Keyed(["row_no"], live="status <> 'answered'", found_by=["case_id"]),
-        "work": Keyed(["case_id", "slot"], found_by=["case_id"]),
+        "work": Keyed(["case_id", "earliest", "latest"], found_by=["case_id"]),
         "clock": Keyed(["name"]),
     }
 
@@ -96,7 +96,7 @@ class OverdueCases(LiveTable):
         store = self.store
         cases = batch.where("row_no IS NOT NULL AND time IS NOT NULL")
         done = batch.where("row_no IS NULL").selectExpr("*", "time AS earliest", "time AS latest")
-        new_work = store.write("work", _spans(store.with_stored("work", _spans(done))))
+        new_work = store.write("work", _spans(done))
         before, clock = self._advance_clock(new_work)
 
         unwatched = cases.withColumn("status", F.lit("answered"))
@@ -105,7 +105,8 @@ class OverdueCases(LiveTable):
         passed = deadlines.where((deadlines.due_at >= before) & (deadlines.due_at < clock))
         touched = stack(new_work, passed).select("case_id")
         rows = checkpoint(stack(store.read("watched", touched, like=unwatched), unwatched))
-        work = stack(new_work, store.read("work", rows.select("case_id"), like=new_work))
+        ids = rows.select("case_id")
+        work = stack(distinct_with_keys(new_work, ids), store.read("work", ids, like=new_work))
         # For each slot: the last work in it, and the first work in the slot after it.
         around = work.selectExpr(
             "case_id",

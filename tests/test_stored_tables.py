@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
+from casetally.operators.joins import PUSHED_VALUES
 from casetally.plans.cases.restatement import build_weekly_counts, refresh_weekly_counts
 from casetally.plans.cases.versions import CaseVersions
 from casetally.plans.weekly import queries as weekly
@@ -35,6 +36,14 @@ def test_upserts_deletes_and_appends_across_merged_runs_and_restarts(spark, tmp_
         assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 2
 
 
+@pytest.mark.parametrize("count", [0, PUSHED_VALUES - 1, PUSHED_VALUES])
+def test_a_lookup_finds_its_keys_however_many_they_are(spark, tmp_path, count):
+    store = Store(spark, str(tmp_path), {"numbers": Keyed(["id"])})
+    with store.batch():
+        store.write("numbers", spark.range(5_000))
+    assert_same_rows(store.read("numbers", spark.range(count)), zip(range(count)))
+
+
 def test_a_stopped_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     def reopened():
         return Store(spark, str(tmp_path))
