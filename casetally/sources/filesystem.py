@@ -38,6 +38,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     storage.create(path, False).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all that it holds. A missing one is no error."""
+    storage, path = _locate(spark, folder)
+    storage.delete(path, True)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its scheme."""
     storage, path = _locate(spark, location)

@@ -11,6 +11,8 @@ from casetally.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -35,7 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for a job that was given no output folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a :func:`fresh_folder` of this process. Any other path raises ``ValueError``."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this run")
+    filesystem.remove_folder(spark, folder)
+    _own_folders.remove(folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

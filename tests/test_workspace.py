@@ -30,6 +30,16 @@ def test_checkpoints_and_default_outputs_are_in_the_shared_folder(spark):
     assert workspace.fresh_folder(spark, "report").startswith(folder)
 
 
+def test_only_folders_of_this_run_can_be_discarded(spark, tmp_path):
+    own = workspace.fresh_folder(spark, "scratch")
+    filesystem.create_marker(spark, f"{own}/part")
+    workspace.discard(spark, own)
+    assert not filesystem.exists(spark, own)
+    with pytest.raises(ValueError, match="not made by this run"):
+        workspace.discard(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
 def test_the_configured_folder_is_used():
     cluster = BareSession("yarn", **{workspace.CHECKPOINT_SETTING: "hdfs:///shared"})
     assert workspace.shared_folder(cluster) == "hdfs:///shared"
