@@ -38,6 +38,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as ``has-sidebar`` or ``tag-cookies`` do not say what their element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*+")
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -45,11 +48,12 @@ class Block:
     """An element with ``children``, or a run of ``text`` whose tag is :data:`TEXT`."""
 
     tag: str
-    label: str  # the tag and the first class or the id, by which pages are aligned
+    label: str  # pages are aligned by it: the tag, and the first class, the id or the first child
     names: tuple[str, ...] = ()  # the words of class, id and role
     children: list["Block"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    title: str = ""  # of the page, on its outermost block
 
 
 def parse_blocks(html: str) -> Block:
@@ -63,6 +67,8 @@ def parse_blocks(html: str) -> Block:
         elif tag:
             page.start(tag.lower(), rest)
     page.end_run()
+    if title := _TITLE.search(html):
+        page.open[0].title = " ".join(_decoded(title[1]).split())
     return page.open[0]
 
 
@@ -111,8 +117,7 @@ class _Builder:
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                run = Block(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
-                self.open[-1].children.append(run)
+                self._add(Block(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text))))
             self._run, self._link_chars = [], 0
 
     def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
@@ -121,15 +126,22 @@ class _Builder:
             self.open.pop()
         block = Block(tag, tag)
         if naming := " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-            block.names = tuple(word.lower() for word in _NAME_WORD.findall(" ".join(naming)))
+            words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(naming)))
+            block.names = tuple(word.lower() for word in words)
             if attributes.get("class"):
                 block.label = f"{tag}.{_SERIAL_NUMBER.sub('', naming[0][:40])}"
             elif tag not in PROSE:
                 block.label = "#".join([tag, *_NAME_WORD.findall(naming[0][:40])])
         if len(self.open) < _MAX_DEPTH:
-            self.open[-1].children.append(block)
+            self._add(block)
             self.open.append(block)
 
+    def _add(self, block: Block) -> None:
+        parent = self.open[-1]
+        if parent.label == "div":
+            parent.label += f">{block.tag}"
+        parent.children.append(block)
+
 
 def _attributes(rest: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}

@@ -16,7 +16,8 @@ from casetally.llm import wrappers
 from casetally.llm.batches import Rows, map_rows
 from casetally.llm.frames import carried, stored, text_or_empty
 from casetally.llm.html_blocks import parse_blocks
-from casetally.llm.main_text import TEMPLATE_SHARE, main_text
+from casetally.llm.main_text import main_text
+from casetally.llm.page_parts import TEMPLATE_SHARE
 from casetally.operators.joins import lookup
 
 _HOSTS_IN_MEMORY = 256

@@ -1,165 +1,122 @@
 """Reading the article out of a page with the wrapper of its host.
 
-The wrapper tells which text is the host's template, which slots hold links, and where the varying
-text usually lies. Element names help where that is not enough, as on a host with a single page.
+The search goes from the whole page inwards. At each level it finds the parts that usually hold
+most of the varying text, and keeps the stretch from the headline to the last part that continues
+them. Element names help where the wrapper knows little, as on a host with a single page.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 from casetally.llm.html_blocks import HEADINGS, PROSE, Block
-from casetally.llm.wrappers import Term, match_children, text_key
-
-TEMPLATE_SHARE = 0.8
-
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("nav aside footer dialog menu".split())
-_FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar
-    banner footer contentinfo sidebar aside complementary widget related recommended share sharing
-    social notice alert cookie cookies consent popup modal newsletter subscribe signup login search
-    form ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies
-    responses discussion""".split()
-)
+from casetally.llm.page_parts import TEMPLATE_SHARE, Part, described
+from casetally.llm.wrappers import Term
+
 _PAGES_TO_DROP_TEXT = 4
-_RECORD_TAGS = ("div", "li", "article")
-_RECORD_WEIGHT = 0.1
-_TEMPLATE_WEIGHT = 0.05
 _LINK_SHARE = 0.8
-_DOMINANT_SHARE = 2 / 3
-
-
-@dataclass(slots=True)
-class _Part:
-    """A block of the page, with what the wrapper knows about its place."""
-
-    block: Block
-    term: Term
-    repeats: bool = False
-    parts: list["_Part"] = field(default_factory=list)
-    chars: int = 0
-    template_chars: int = 0
-    weight: float = 0  # the varying, unlinked text that such a part usually holds
-    has_headline: bool = False
-    has_article: bool = False
-    has_body: bool = False  # whether the number of paragraphs in it varies from page to page
+_FLOWING = PROSE | {"table"}
 
 
 def main_text(page: Block, wrapper: Term) -> str:
     """The blocks of the article in page order, one per line."""
-    root = _describe(_Part(page, wrapper), wrapper.count)
-    _drop_furniture(root, root.chars, in_article=False)
-    while inner := _dominant_part(root):
-        root = inner
-    _drop_trailing_records(root)
+    parts = _article(described(page, wrapper))
     # Where the pages of a host are copies of one article, that article is no template.
-    trusted = wrapper.count >= _PAGES_TO_DROP_TEXT and _mostly_varies(root.term, wrapper.count)
-    return "\n".join(_lines(root, drop_template=trusted))
-
-
-def _describe(part: _Part, n_pages: int) -> _Part:
-    block, term = part.block, part.term
-    if block.text:
-        is_template = term.texts.get(text_key(block.text), 0) >= max(2, TEMPLATE_SHARE * n_pages)
-        part.chars, part.template_chars = len(block.text), len(block.text) * is_template
-        part.weight = (term.chars - term.link_chars) / term.count
-        part.weight *= _TEMPLATE_WEIGHT if is_template else 1
-    else:
-        part.parts = [_describe(_Part(*found), n_pages) for found in match_children(block, term)]
-        _add_up(part)
-    return part
-
-
-def _add_up(part: _Part) -> None:
-    part.chars = part.template_chars = part.weight = 0
-    part.has_headline = part.has_article = part.has_body = False
-    for inner in part.parts:
-        part.chars += inner.chars
-        part.template_chars += inner.template_chars
-        part.weight += inner.weight
-        part.has_headline |= inner.has_headline
-        part.has_article |= inner.has_article
-        part.has_body |= inner.has_body or inner.repeats and inner.block.tag == "p"
-    part.weight *= _RECORD_WEIGHT if _is_record(part) else 1
-    part.has_headline |= part.block.tag == "h1" and part.chars > part.template_chars
-    part.has_article |= part.block.tag in ("article", "main")
-
-
-def _is_record(part: _Part) -> bool:
-    """Whether it is one of a series of boxes with several blocks, as comments and teasers are."""
-    boxed = part.block.tag in _RECORD_TAGS and len(part.parts) > 1
-    return part.repeats and boxed and not (part.has_headline or part.has_body)
-
-
-def _drop_furniture(part: _Part, page_chars: int, in_article: bool) -> None:
-    in_article |= part.block.tag in ("article", "main")
-    part.parts = [inner for inner in part.parts if not _is_furniture(inner, page_chars, in_article)]
-    for inner in part.parts:
-        if inner.parts:
-            _drop_furniture(inner, page_chars, in_article)
-    _add_up(part)
-
-
-def _is_furniture(part: _Part, page_chars: int, in_article: bool) -> bool:
-    """A name such as ``with-sidebar`` or ``entry-header`` is overruled by the headline in it."""
-    tag, names = part.block.tag, part.block.names
-    if tag in _FURNITURE_TAGS:
-        return True
-    if tag not in _FURNITURE_NAMES and _FURNITURE_NAMES.isdisjoint(names):
+    trusted = wrapper.count >= _PAGES_TO_DROP_TEXT and _mostly_varies(parts, wrapper.count)
+    return "\n".join(_lines(parts, drop_template=trusted))
+
+
+def _article(box: Part, is_titled: bool = False) -> list[Part]:
+    """The parts in ``box`` that belong to the article, whose headline may have come before."""
+    parts = box.parts
+    if not parts or box.block.tag in PROSE:
+        return [box]
+    body = _heaviest_kind(parts)
+    first, last = body[0], body[-1]
+    title = next((place for place, part in enumerate(parts) if part.has_headline), None)
+    if box.block.tag == "article":
+        return parts[: _end_of_article(parts, last)]
+    if title is not None:
+        if _holds_body(parts[title], [parts[place] for place in body]):
+            return _article(parts[title])
+        first = min(first, title)
+        last = max(last, title)
+
+    is_own_box = (is_titled or title == 0) and box.block.tag != "body"
+    while title is None and first and _continues(parts[first - 1], is_own_box):
+        first -= 1
+    while last + 1 < len(parts) and _continues(parts[last + 1], is_own_box):
+        last += 1
+    if len(body) > 1 or first < last and parts[body[0]].block.tag == "table" and is_own_box:
+        return parts[first : last + 1]
+    (at,) = body
+    inner = _article(parts[at], is_titled or title is not None)
+    return [*parts[first:at], *inner, *parts[at + 1 : last + 1]]
+
+
+def _heaviest_kind(parts: list[Part]) -> list[int]:
+    """The places of the prose, of one series of like boxes of prose, or of one other box."""
+    kinds = defaultdict(list)
+    for place, part in enumerate(parts):
+        if part.block.tag in PROSE:
+            kinds[None if part.own_chars else place].append(place)
+        else:
+            kinds[part.block.label if _is_passage(part) else place].append(place)
+    return max(kinds.values(), key=lambda places: sum(parts[at].score() for at in places))
+
+
+def _is_passage(box: Part) -> bool:
+    """Whether most of its text is prose that stands directly in it."""
+    direct = sum(part.own_chars for part in box.parts if _flows(part))
+    return box.block.tag not in ("td", "article") and not box.is_record and 2 * direct > box.chars
+
+
+def _flows(part: Part) -> bool:
+    return part.block.tag in _FLOWING or len(part.parts) == 1 and not part.parts[0].parts
+
+
+def _holds_body(titled: Part, body: list[Part]) -> bool:
+    """Whether the part with the headline is the whole article, rather than its title or start."""
+    if _flows(titled) and titled.block.tag != "table" or titled.chars == titled.opening().chars:
+        return False
+    if titled in body and len(body) > 1:
         return False
-    if tag == "header":
-        return not in_article
-    frames_page = 3 * part.chars > page_chars
-    return not (part.has_headline and (in_article or part.has_article or frames_page))
-
-
-def _dominant_part(part: _Part) -> _Part | None:
-    """The one container within ``part`` that holds the whole article, if there is one."""
-
-    def score(inner: _Part) -> float:
-        return inner.weight * (8 if inner.has_headline else 1) * (8 if inner.has_article else 1)
-
-    if not part.parts or part.block.tag == "article":
-        return None
-    titled = [inner for inner in part.parts if inner.has_headline]
-    if len(titled) == 1 and titled[0].has_body and titled[0].block.tag != "section":
-        return titled[0]
-    best = max(part.parts, key=score)
-    others = [inner for inner in part.parts if inner is not best]
-    if best.block.tag in PROSE or score(best) < _DOMINANT_SHARE * sum(map(score, part.parts)):
-        return None
-    if best.has_article and best.has_headline:
-        return best
-    if best.has_headline:
-        # A title box holds the headline without the body.
-        return best if 4 * best.weight >= part.weight else None
-    has_own_text = any(p.block.tag in PROSE and p.weight and not p.template_chars for p in others)
-    continues = (best.repeats or has_own_text) and not best.has_article
-    return None if continues or any(inner.has_headline for inner in others) else best
-
-
-def _drop_trailing_records(region: _Part) -> None:
-    """Boxes of records that follow the region's own paragraphs are no part of the article."""
-    parts = region.parts
-    if any(inner.block.tag == "p" for inner in parts):
-        while parts[-1].block.tag not in PROSE and any(map(_is_record, parts[-1].parts)):
-            parts.pop()
-
-
-def _mostly_varies(region: Term, n_pages: int) -> bool:
+    is_substantial = 4 * titled.weight >= sum(part.score() for part in body)
+    return titled.has_article or titled.has_body or is_substantial
+
+
+def _continues(part: Part, is_own_box: bool) -> bool:
+    """Prose continues an article anywhere, and boxes of prose do within the article's own box."""
+    if part.block.tag in PROSE:
+        return True
+    is_text = part.block.tag == "table" or _is_passage(part) and not part.opening().template_chars
+    return is_own_box and is_text
+
+
+def _end_of_article(parts: list[Part], last_of_body: int) -> int:
+    """An ``article`` element is taken whole, but for the boxes of records that end it."""
+    end = len(parts)
+    while end - 1 > last_of_body and parts[end - 1].block.tag not in _FLOWING:
+        if not any(part.is_record for part in (parts[end - 1], *parts[end - 1].parts)):
+            break
+        end -= 1
+    return end
+
+
+def _mostly_varies(parts: list[Part], n_pages: int) -> bool:
     chars, fixed, least = 0, 0, TEMPLATE_SHARE * n_pages
-    for term in region.walk():
-        chars += term.chars
-        fixed += sum((key >> 32) * n for key, n in term.texts.items() if n >= least)
+    for slot in {id(part.term): part.term for part in parts}.values():
+        for term in slot.walk():
+            chars += term.chars
+            fixed += sum((key >> 32) * n for key, n in term.texts.items() if n >= least)
     return 2 * fixed < chars
 
 
-def _lines(part: _Part, drop_template: bool) -> Iterator[str]:
-    for inner in part.parts:
-        if not inner.block.text:
-            yield from _lines(inner, drop_template)
-        elif not (drop_template and inner.template_chars):
-            is_link = inner.block.link_chars > _LINK_SHARE * inner.chars
-            is_menu = is_link and 2 * inner.term.link_chars > inner.term.chars
-            if not is_menu or part.block.tag in HEADINGS:
-                yield inner.block.text
+def _lines(parts: list[Part], drop_template: bool, in_heading: bool = False) -> Iterator[str]:
+    for part in parts:
+        if not part.block.text:
+            yield from _lines(part.parts, drop_template, part.block.tag in HEADINGS)
+        elif not (drop_template and part.template_chars):
+            is_link = part.block.link_chars > _LINK_SHARE * part.chars
+            is_menu = is_link and 2 * part.term.link_chars > part.term.chars
+            if not is_menu or in_heading:
+                yield part.block.text

@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter
 from functools import reduce
 
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from casetally.llm import html_extraction, queries, wrappers
 from casetally.llm.html_blocks import parse_blocks
 from casetally.llm.main_text import main_text
+from tests.llm.sites import NAMINGS, Site
 from tests.llm.support import by_id
 
 SCHEMA = "page_id long, url string, html string"
@@ -87,6 +89,41 @@ def test_a_page_on_its_own(page, text):
     assert alone(page) == text
 
 
+@pytest.mark.parametrize(
+    "frame", ["form", "div class='layout has-sidebar'", "div class=content-sidebar-wrap"]
+)
+def test_a_frame_that_is_named_like_furniture_keeps_its_article(frame):
+    page = f"<{frame}><div><h2>T</h2><p>The body.</div><div class=sidebar>More</div>"
+    assert alone(page) == "T\nThe body."
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    sidebar = "<div class=sidebar><p>All about this site.<div class=ad>Buy</div></div>"
+    assert alone(f"<header><h1>Site</h1></header>{sidebar}<footer>Legal</footer>") == ""
+    assert alone("<form><p>Name<p>Password</form>") == ""
+
+
+def test_the_page_title_tells_the_headline_from_the_logo():
+    story = "<div><div>A long headline</div><div><p>One thing.<p>Another.</div></div>"
+    page = f"<title>A long headline | Site</title><div><h1>Site</h1></div>{story}<div>Legal</div>"
+    assert alone(page) == "A long headline\nOne thing.\nAnother."
+
+
+@pytest.mark.parametrize("naming", NAMINGS)
+@pytest.mark.parametrize("n_pages", [1, 3, 12])
+def test_accuracy_over_many_layouts(naming, n_pages):
+    scores = []
+    for seed in range(2_000, 2_060):
+        site = Site(seed, naming)
+        pages = [site.page() for _ in range(n_pages)]
+        wrapper = infer(page for page, _ in pages)
+        for page, lines in pages:
+            found = Counter(main_text(parse_blocks(page), wrapper).split())
+            true = Counter(" ".join(lines).split())
+            scores.append(2 * (found & true).total() / (found.total() + true.total()))
+    assert sum(scores) / len(scores) >= 0.97
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template():
     pages = [f"<div class=ad>{n}</div><article><h1>T</h1><p>Body</article>" for n in range(9)]
     assert main_text(parse_blocks(pages[0]), infer(pages)) == "T\nBody"
