@@ -1,15 +1,18 @@
 """DataFrame and column helpers that the text operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.operators.columns import quoted
 from casetally.sources import filesystem
-from casetally.workspace import fresh_folder
+from casetally.workspace import discard, fresh_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def column(name: str) -> Column:
@@ -36,15 +39,39 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    _intermediates.get([]).append(folder)
+    with _switched_on(spark, _DROP_SHUFFLE_FILES):
         df.write.parquet(folder)
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
 
 
+def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``build`` returns, and then remove the tables that it has stored on the way."""
+    folders: list[str] = []
+    outer = _intermediates.set(folders)
+    try:
+        df = build()
+    finally:
+        _intermediates.reset(outer)
+    result = stored(df, purpose)
+    for folder in folders:
+        discard(df.sparkSession, folder)
+    return result
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Only a thread that finds the setting off touches it, so no race can leave it on."""
+    was_off = spark.conf.get(setting).lower() == "false"
+    if was_off:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(setting, "false")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.batches import Batches, list_array, offsets_of, owners
-from casetally.llm.frames import column, stored
+from casetally.llm.frames import column, stored, stored_alone
 from casetally.llm.shingles import SET_KEY, shingle_corpus
 from casetally.operators.components import connected_components
 from casetally.operators.joins import BROADCAST_ROWS, lookup
@@ -64,6 +64,21 @@ def near_duplicate_classes(
     Repeated rows each get a row. Rows are linked by text alone, whatever their keys, and a null
     key is never the smallest of several. Other columns are ignored.
     """
+    return stored_alone(lambda: _classes(docs, percent, width, key, text), "near-duplicate-classes")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, percent: int = 75, width: int = 5, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Of each class the row with the smallest key, once even if it is repeated, in all columns."""
+    identity = F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("digest"))
+    rows = docs.select(identity.alias("id"), column(text).alias("text"), F.struct("*").alias("row"))
+    classes = near_duplicate_classes(rows, percent, width, "id")
+    staying = classes.where("id = component_id").select("id")
+    return rows.drop("text").dropDuplicates(["id"]).join(staying, "id", "left_semi").select("row.*")
+
+
+def _classes(docs: DataFrame, percent: int, width: int, key: str, text: str) -> DataFrame:
     members, sets = shingle_corpus(docs, key, text, width, percent)
     index = _prefix_index(sets, percent)
     spokes = stored(_try_hubs(index, sets, percent), "hub-links")
@@ -88,17 +103,6 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, percent: int = 75, width: int = 5, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Of each class the row with the smallest key, once even if it is repeated, in all columns."""
-    identity = F.struct(column(key).alias("key"), F.xxhash64(column(text)).alias("digest"))
-    rows = docs.select(identity.alias("id"), column(text).alias("text"), F.struct("*").alias("row"))
-    classes = near_duplicate_classes(rows, percent, width, "id")
-    staying = classes.where("id = component_id").select("id")
-    return rows.drop("text").dropDuplicates(["id"]).join(staying, "id", "left_semi").select("row.*")
-
-
 def _representatives(members: DataFrame) -> DataFrame:
     copies = members.where("size > 0").groupBy(*SET_KEY)
     return copies.agg(F.min("id").alias("representative"), F.count("*").alias("n_rows"))
