@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by largest inner product, over a sharded graph index.
 
 Rows are dealt to shards of bounded size by a hash of their id, so copies of one vector cannot
-crowd a task. Blocks of queries search every shard, what they find is scored exactly, and Spark
-keeps the best for each query.
+crowd a task. Blocks of queries search every shard, and what they find is scored exactly. A task
+takes one block through several shards and passes on only its best finds, of which Spark keeps the
+best for each query. Vectors of single precision are stored and shuffled as such.
 
 A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
 non-finite component. Rows that share an id count once, with the smallest of their vectors. Only
@@ -71,8 +72,8 @@ def build_index(
     rows = rows.selectExpr("part AS shard", "*", f"floor(log2({length}) + 0.5) AS band")
     graphs = rows.repartitionById(n_shards, "shard").groupBy("shard", "dimension", "band")
     schema = (
-        "shard int, dimension int, band long, node int, ids array<long>, vector array<double>, "
-        "edges array<int>, is_entry boolean"
+        "shard int, dimension int, band long, node int, ids array<long>, "
+        f"vector {dict(rows.dtypes)['vector']}, edges array<int>, is_entry boolean"
     )
     return GraphIndex(stored(graphs.applyInArrow(build, schema), "graph-index"), n_shards)
 
@@ -85,12 +86,14 @@ def search(
     vector: str = "embedding",
     beam: int = 192,
     block_values: int = 2**22,
+    shards_per_task: int = 8,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, other than the row with its own id.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product of the
     original vectors in double precision. Ties go to the smaller id. With fewer than ``k``
-    candidates all are returned. Queries travel in blocks of about ``block_values`` components.
+    candidates all are returned. Queries travel in blocks of about ``block_values`` components, once
+    for every ``shards_per_task`` shards, or for fewer if cores would otherwise be idle.
     """
 
     def by_graph(graph: Graph, vectors: np.ndarray):
@@ -103,7 +106,8 @@ def search(
 
         return propose
 
-    return _nearest(index, *_dealt(queries, key, vector, block_values), k, by_graph)
+    blocks = _dealt(queries, key, vector, block_values)
+    return _nearest(index, *blocks, k, by_graph, shards_per_task)
 
 
 def recall(
@@ -119,7 +123,7 @@ def recall(
     def by_scan(_: Graph, vectors: np.ndarray):
         return lambda asked: np.argsort(-asked @ vectors.T, axis=1)[:, : 2 * k + 2]
 
-    truth = _nearest(index, *_dealt(queries, key, vector, 2**22), k, by_scan)
+    truth = _nearest(index, *_dealt(queries, key, vector, 2**22), k, by_scan, shards_per_task=8)
     pair = ["query_id", "vec_id"]
     hits = truth.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
@@ -127,9 +131,9 @@ def recall(
 
 def _dealt(df: DataFrame, key: str, vector: str, part_values: int) -> tuple[DataFrame, int]:
     """The usable rows (``id``, ``vector``, ``dimension``, ``part``) and the number of parts."""
-    rows = df.select(
-        column(key).cast("long").alias("id"), column(vector).cast("array<double>").alias("vector")
-    )
+    rows = df.select(column(key).cast("long").alias("id"), column(vector).alias("vector"))
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", rows.vector.cast("array<double>"))
     usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
     rows = rows.where(f"id IS NOT NULL AND {usable}")
     n_parts = math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 1) / part_values)
@@ -139,37 +143,46 @@ def _dealt(df: DataFrame, key: str, vector: str, part_values: int) -> tuple[Data
 
 
 def _nearest(
-    index: GraphIndex, queries: DataFrame, n_blocks: int, k: int, proposer: Proposer
+    index: GraphIndex,
+    queries: DataFrame,
+    n_blocks: int,
+    k: int,
+    proposer: Proposer,
+    shards_per_task: int,
 ) -> DataFrame:
-    def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        found = [_hits(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    def search_shards(nodes: pa.Table, block: pa.Table) -> pa.Table:
+        best = _best_hits(np.zeros(0, int), np.zeros(0, int), np.zeros(0), k)
         if nodes.num_rows and block.num_rows:
-            nodes = nodes.sort_by([("band", "ascending"), ("node", "ascending")])
-            starts = run_starts(nodes["band"].to_numpy())
-            for start, end in zip(starts, [*starts[1:], nodes.num_rows]):
-                found += _search_graph(nodes[start:end], block, k, proposer)
-        return pa.concat_tables(found)
+            shard, band, node = (nodes[name].to_numpy() for name in ("shard", "band", "node"))
+            order = np.lexsort((node, band, shard))
+            for graph in np.split(order, run_starts(shard[order], band[order])[1:]):
+                found = _search_graph(nodes.take(graph), block, k, proposer)
+                best = _best_hits(*map(np.asarray, pa.concat_tables([best, *found]).columns), k)
+        return best
 
     def tiles(rows: DataFrame, other: str, count: int):
         copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tile = F.expr(f"shard * {n_blocks}L + part").alias("tile")
+        tile = F.expr(f"bundle * {n_blocks}L + part").alias("tile")
         return copied.select(tile, "*").groupBy("tile", "dimension")
 
-    shards, blocks = tiles(index.nodes, "part", n_blocks), tiles(queries, "shard", index.n_shards)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_bundles = math.ceil(max(index.n_shards / shards_per_task, cores / n_blocks))
+    n_bundles = min(n_bundles, index.n_shards)
+    shards = tiles(index.nodes.withColumn("bundle", F.col("shard") % n_bundles), "part", n_blocks)
     schema = "query_id long, vec_id long, score double"
-    found = shards.cogroup(blocks).applyInArrow(search_shard, schema)
+    found = shards.cogroup(tiles(queries, "bundle", n_bundles)).applyInArrow(search_shards, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _search_graph(nodes: pa.Table, block: pa.Table, k: int, proposer: Proposer) -> list[pa.Table]:
-    vectors, id_lists = _matrix(nodes["vector"]), nodes["ids"].combine_chunks()
+    vectors, id_lists = _matrix(nodes["vector"]).astype(float), nodes["ids"].combine_chunks()
     ids, id_offsets = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
     graph = Graph(_matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"].to_numpy()))
     propose, components, found = proposer(graph, vectors), vectors.T.copy(), []
     for start in range(0, block.num_rows, _QUERIES_AT_ONCE):
         some = block[start : start + _QUERIES_AT_ONCE]
-        asked, own_ids = _matrix(some["vector"]), some["id"].to_numpy()
+        asked, own_ids = _matrix(some["vector"]).astype(float), some["id"].to_numpy()
         proposed = propose(asked)
         # Added up in the order of the components, so that a score does not depend on its batch.
         scores = sum(values[proposed] * asked[:, [i]] for i, values in enumerate(components))
@@ -179,21 +192,21 @@ def _search_graph(nodes: pa.Table, block: pa.Table, k: int, proposer: Proposer)
         copies = offsets_of(np.minimum(np.diff(id_offsets)[node], k + 1))
         hit = owners(copies)
         vec_id = ids[id_offsets[node][hit] + np.arange(len(hit)) - copies[hit]]
-        query, score = query[hit], scores[query, place][hit]
-        order = np.lexsort((vec_id, -score, query))
-        order = order[vec_id[order] != own_ids[query[order]]]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        found.append(_hits(own_ids[query[best]], vec_id[best], score[best]))
+        query_id, score = own_ids[query[hit]], scores[query, place][hit]
+        other = vec_id != query_id
+        found.append(_best_hits(query_id[other], vec_id[other], score[other], k))
     return found
 
 
-def _hits(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
+def _best_hits(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> pa.Table:
+    order = np.lexsort((vec_id, -score, query_id))
+    best = order[np.arange(len(order)) - np.searchsorted(query_id[order], query_id[order]) < k]
+    return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
 
 
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Scale all vectors alike, and add the component that brings each to length 1."""
-    vectors = vectors / np.abs(vectors).max()
+    vectors = vectors.astype(float) / np.abs(vectors).max()
     squares = (vectors**2).sum(axis=1)
     lifted = np.c_[vectors, np.sqrt(squares.max() - squares)] / np.sqrt(squares.max())
     return lifted.astype(np.float32)

@@ -56,6 +56,17 @@ def test_unusable_vectors_ties_and_repeated_rows(spark):
     assert sorted(found) == [hit for query in range(5) for hit in true_nearest(vectors, query, 20)]
 
 
+def test_several_shards_in_a_task_give_the_same_neighbours(spark):
+    vectors = np.random.default_rng(1).normal(size=(900, 8)).astype(np.float32).astype(float)
+    vectors[::3] = vectors[0]
+    schema = SCHEMA.replace("double", "float")
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), schema)
+    index, asked = neighbours.build_index(rows, shard_values=600), rows.where("vec_id % 10 = 0")
+    found = neighbours.search(index, asked, 5, block_values=20, shards_per_task=5).collect()
+    assert index.n_shards == 12 and dict(index.nodes.dtypes)["vector"] == "array<float>"
+    assert sorted(found) == [hit for q in range(0, 900, 10) for hit in true_nearest(vectors, q, 5)]
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert neighbours.search(neighbours.build_index(empty), empty, 3).count() == 0
