@@ -5,7 +5,7 @@ Wherever a text is taken apart, its parts carry a digest of it and not the text
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.similarity import SLACK, similarity_score
@@ -91,7 +91,8 @@ def candidate_pairs(
 
     Such a pair has a known number of two-letter grams in common. With the rarest grams first, it
     must therefore share one near the front of both lists. Grams that everyone has, as those of a
-    common prefix, come last and are not joined on.
+    common prefix, come last and are not joined on. Within the join, a pair is dropped if its two
+    alphabets differ by more letters than may go unmatched, so few chance meetings are shuffled.
     """
     # Of the s characters of a pair, m on each side match. Each of the others breaks one gram, which
     # leaves 3m - s + 1. Below a threshold of 2/3 that promises nothing, and letters are used.
@@ -114,13 +115,17 @@ def candidate_pairs(
     least_total = f"size * IF(side = shorter, 2, {2 / (2 - threshold)}D)"
     fronts = ranked.selectExpr("*", "explode(array('text', 'entry')) AS shorter")
     fronts, on = checkpoint(fronts.where(enough("rest", least_total))), [*keys, "gram", "shorter"]
+    summary = "(size, rest, alphabet)"
     wanted, offered = (
-        fronts.where(f"side = '{it}'").selectExpr(*on, f"id AS _{it}", f"(size, rest) AS {it}")
+        fronts.where(f"side = '{it}'").selectExpr(*on, f"id AS _{it}", f"{summary} AS {it}")
         for it in sides
     )
     met = lookup(wanted, offered, on, "inner", salt_by="_text").where(
         "(shorter = 'text') = (text.size <= entry.size) AND "
         f"2 * least(text.size, entry.size) >= {threshold - SLACK}D * (text.size + entry.size) AND "
+        "bit_count(text.alphabet.once ^ entry.alphabet.once) + "
+        "bit_count(text.alphabet.twice ^ entry.alphabet.twice) <= "
+        f"{1 - threshold + SLACK}D * (text.size + entry.size) AND "
         + enough("least(text.rest, entry.rest)", "text.size + entry.size")
     )
     pairs = met.select("_text", "_entry").distinct().join(sides["text"], "_text")
@@ -138,5 +143,15 @@ def _grams(rows: DataFrame, keys: Sequence[str], side: str, width: int) -> DataF
         f"split({pad} || {side} || {pad}, '') AS letters",
     )
     each = f"transform(sequence(1, size(letters) - {width - 1}), i -> slice(letters, i, {width}))"
+    letters = letters.withColumn("alphabet", _alphabet("letters"))
     grams = letters.withColumn("gram", F.expr(f"explode({each})"))
-    return grams.groupBy(*keys, "side", "id", "size", F.xxhash64("gram").alias("gram")).count()
+    of_text = [*keys, "side", "id", "size", "alphabet"]
+    return grams.groupBy(*of_text, F.xxhash64("gram").alias("gram")).count()
+
+
+def _alphabet(letters: str) -> Column:
+    """Bit sets of the letters, modulo 64, that occur at least ``once`` and at least ``twice``."""
+    bit = "shiftleft(1L, ascii(letter) % 64)"
+    with_letter = f"struct(seen.once | {bit} AS once, seen.twice | (seen.once & {bit}) AS twice)"
+    none = "struct(0L AS once, 0L AS twice)"
+    return F.expr(f"aggregate({letters}, {none}, (seen, letter) -> {with_letter})")

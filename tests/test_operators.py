@@ -180,7 +180,7 @@ def test_a_prefix_that_all_logins_share_makes_no_candidates(spark, rng):
         rows = [(0, "ops." + "".join(rng.choices(ascii_lowercase, k=6))) for _ in range(400)]
         return frame(spark, f"key {name}", rows)
 
-    assert candidate_pairs(logins("text"), logins("entry"), ["key"], 0.8).count() < 0.15 * 400**2
+    assert candidate_pairs(logins("text"), logins("entry"), ["key"], 0.8).count() < 0.02 * 400**2
 
 
 @pytest.mark.parametrize(
