@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetally.llm.frames import carried, column, stored
-from casetally.operators.joins import broadcast_if_small, lookup
+from casetally.llm.quality_signals import text_signals
+from casetally.operators.joins import BROADCAST_HASHES, broadcast_if_small, lookup
 
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
@@ -110,7 +111,7 @@ def calibrate(
     )
     cutoffs = [cutoff._replace(measure=rules[cutoff.rule]) for cutoff in chain]
     overall_level = next((row.level for row in overall.collect()), 0)
-    return QualityPolicy(cutoffs, stratum, strata, large, overall_level)
+    return QualityPolicy(cutoffs, stratum, stored(strata, "stratum-levels"), large, overall_level)
 
 
 def judge(signals: DataFrame, policy: QualityPolicy) -> DataFrame:
@@ -139,6 +140,29 @@ def judge(signals: DataFrame, policy: QualityPolicy) -> DataFrame:
     return rows.select(*carried(signals.columns, [*verdict, "_level"]), *added)
 
 
+def drop_rejected(
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "source",
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The rows of ``docs``, in all columns, that pass the rules calibrated on ``labels``.
+
+    Null, empty and very short texts go, and repeated rows stay or go together. No text is
+    shuffled: one pass measures the labelled documents, and a second judges each row where it lies.
+    """
+    inputs = (column(name).alias(role) for role, name in [("stratum", stratum), ("text", text)])
+    rows = docs.select(F.struct("*").alias("row"), column(key).alias("id"), *inputs)
+    labels = labels.select(column(key).alias("id"), "quality")
+    labelled = rows
+    if labels.count() <= BROADCAST_HASHES:
+        wanted = F.broadcast(labels.selectExpr("xxhash64(string(id)) AS wanted"))
+        labelled = rows.join(wanted, F.expr("xxhash64(string(id)) = wanted"), "left_semi")
+    policy = calibrate(text_signals(labelled, keep=["id", "stratum"]), labels, "stratum", "id")
+    return judge(text_signals(rows, keep=["row", "stratum"]), policy).where("kept").select("row.*")
+
+
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """The exact probability of at most ``k`` hits in ``n`` trials, summed in logarithms."""
     log_odds, log_none = math.log(p) - math.log1p(-p), n * math.log1p(-p)
