@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.llm import jaccard, language, quality, secret_scan
-from casetally.llm.frames import stored
-from casetally.llm.quality_signals import text_signals
+from casetally.llm.frames import stored_alone
 from casetally.llm.queries import packing_manifest
-from casetally.operators.joins import lookup
 from casetally.sources.tables import read_table, spread
 
 MIN_LANGUAGE_SHARE = 0.5
@@ -23,12 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null, empty and very short texts go. Repeated rows stay or go together.
     """
-    identity = F.struct("doc_id", "source", F.xxhash64("text")).alias("identity")
-    rows = _whole_rows(docs, "doc_id", "source", "text", identity)
-    signals = stored(text_signals(rows, keep=["doc_id", "source", "identity"]), "text-signals")
-    policy = quality.calibrate(signals, read_table(spark, sf_dir, "labels"))
-    rejected = quality.judge(signals, policy).where("NOT kept").select("identity").distinct()
-    return lookup(rows, rejected, ["identity"], "left_anti").select("row.*")
+    return quality.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +32,8 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(_whole_rows(docs, "text"), model, keep=["row"])
+    # Inside a struct, no column of the documents can clash with one that the operator adds.
+    found = language.identify(docs.select(F.struct("*").alias("row"), "text"), model, keep=["row"])
     return found.where(found.score >= MIN_LANGUAGE_SHARE).select("row.*")
 
 
@@ -68,13 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
-    docs = spread(read_table(spark, sf_dir, "documents"), "doc_id")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``.
 
+    Each result is written to the shared folder and reread. It is removed once the next one is
+    written, so the folder never holds more than two versions of the corpus.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return spread(read_table(spark, sf_dir, "documents"), "doc_id")
+        *earlier, (name, stage) = stages
+        return stored_alone(lambda: stage(spark, result_of(earlier), sf_dir), name)
 
-def _whole_rows(docs: DataFrame, *beside) -> DataFrame:
-    """Each row as one struct ``row``, where no column that an operator adds can clash with it."""
-    return docs.select(F.struct("*").alias("row"), *beside)
+    return result_of(STAGES)
