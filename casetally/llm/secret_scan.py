@@ -52,7 +52,22 @@ FORMAT_RULES = (
     Rule("url_login", r"\b[a-z][a-z0-9+]{1,15}://[^\s:/@]++:[^\s/@]++@"),
 )
 
-RULES = BASE_RULES + FORMAT_RULES
+# Assignments that the base rule misses or cuts short: quoted values with punctuation, unless they
+# are placeholders, and keys under other names, which need a digit to be told from identifiers.
+ASSIGNMENT_RULES = (
+    Rule(
+        "quoted",
+        r"""(?i)(?:password|passwd|secret|token|api_?key|secret_?key)["']? *[:=] *(?P<quote>["'])"""
+        r"""(?![<{\[]|[$%][({]|[\w+/.=-]*+["'])[^\s"']{8,}+(?P=quote)""",
+    ),
+    Rule(
+        "named_key",
+        r"""(?i)(?:api-key|(?:secret|access|private|account)[_-]?key)["']? *[:=] *["']?"""
+        r"(?=[a-z+/_.=-]{0,64}+[0-9])[\w+/.=-]{16,}",
+    ),
+)
+
+RULES = BASE_RULES + FORMAT_RULES + ASSIGNMENT_RULES
 
 
 def find_secrets(

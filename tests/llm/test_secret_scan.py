@@ -92,6 +92,32 @@ def test_published_key_formats_are_found(frame):
         assert list(map(tuple, rows[i].spans)) == [(kind, 2, 2 + len(text))]
 
 
+def test_punctuated_passwords_and_named_keys_are_masked_whole(frame):
+    masked = {
+        'password = "n0t@real!pass" x': "[SECRET] x",
+        "passwd='notarealone!2345' x": "[SECRET] x",
+        'SECRET_KEY = "made#up(key)" x': "[SECRET] x",
+        "aws_secret_access_key = " + "X0" * 20 + " x": "aws_secret_[SECRET] x",
+        "X-API-Key: " + "X0" * 8: "X-[SECRET]",
+        "AccountKey=" + "X0" * 20 + "==;Port=1": "[SECRET];Port=1",
+    }
+    rows = by_id(secret_scan.redact_secrets(frame(list(masked))))
+    assert [rows[i].text for i in range(len(masked))] == list(masked.values())
+
+
+def test_placeholders_and_code_are_left_alone(frame):
+    texts = [
+        'password = "${DB_PASSWORD}"',
+        "token: '<your-token-here>'",
+        'secret = "{{vault.secret}}"',
+        'passwd = "%(passwd)s" password = "[REDACTED]"',
+        'the secret: "never, ever give up!"',
+        "private_key = rsa.generate_private_key()",
+        "access_key=" * 100_000,
+    ]
+    assert not any(row.spans for row in secret_scan.find_secrets(frame(texts)).collect())
+
+
 def test_redaction_leaves_no_secret_and_touches_nothing_else(frame):
     docs = frame(TEXTS, "spans", "a.b")
     clean = secret_scan.redact_secrets(docs.union(docs))
