@@ -1,7 +1,7 @@
 """DataFrame and column helpers that the text operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from casetally.sources import filesystem
 from casetally.workspace import discard, fresh_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_intermediates: ContextVar[list[str]] = ContextVar("intermediates")
+_intermediates: ContextVar[ExitStack] = ContextVar("intermediates")
 
 
 def column(name: str) -> Column:
@@ -35,28 +35,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that no lost executor can undo it.
 
     Unlike a checkpoint, the table has a known size and can be read column by column. The shuffle
-    files behind it are of no further use, and are released at once.
+    files behind it are of no further use, and are released at once. A failed write is removed.
     """
     spark = df.sparkSession
     folder = fresh_folder(spark, purpose)
-    _intermediates.get([]).append(folder)
-    with _switched_on(spark, _DROP_SHUFFLE_FILES):
+    with ExitStack() as unfinished, _switched_on(spark, _DROP_SHUFFLE_FILES):
+        unfinished.callback(discard, spark, folder)
         df.write.parquet(folder)
+        _intermediates.get(ExitStack()).push(unfinished.pop_all())
     return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
 
 
 def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
-    """Store what ``build`` returns, and then remove the tables that it has stored on the way."""
-    folders: list[str] = []
-    outer = _intermediates.set(folders)
-    try:
-        df = build()
-    finally:
-        _intermediates.reset(outer)
-    result = stored(df, purpose)
-    for folder in folders:
-        discard(df.sparkSession, folder)
-    return result
+    """Store what ``build`` returns, and then remove the tables that it has stored on the way.
+
+    They also go if the job fails, so that retries do not pile up copies of the corpus.
+    """
+    with ExitStack() as removals:
+        outer = _intermediates.set(removals)
+        try:
+            df = build()
+        finally:
+            _intermediates.reset(outer)
+        return stored(df, purpose)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

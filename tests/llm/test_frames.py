@@ -2,26 +2,39 @@
 
 from functools import partial
 
+import pytest
+from pyspark.errors import PySparkException
+
 from casetally.llm.frames import stored, stored_alone
 from casetally.sources import filesystem
 from casetally.sources.sinks import side_by_side
 from casetally.workspace import shared_folder
 
 
-def test_only_the_result_and_older_tables_stay(spark):
-    def tables():
-        return {entry.name for entry in filesystem.list_folder(spark, shared_folder(spark))}
+def tables(spark):
+    return {entry.name for entry in filesystem.list_folder(spark, shared_folder(spark))}
 
+
+def test_only_the_result_and_older_tables_stay(spark):
     def doubled():
         return stored(stored(older, "copy").selectExpr("2 * id AS id"), "doubled")
 
     older = stored(spark.range(5), "older")
-    before = tables()
+    before = tables(spark)
     result = stored_alone(lambda: stored_alone(doubled, "inner").where("id > 0"), "result")
-    assert [name.split("-")[0] for name in tables() - before] == ["result"]
+    assert [name.split("-")[0] for name in tables(spark) - before] == ["result"]
     assert sorted(row.id for row in result.collect()) == [2, 4, 6, 8] and older.count() == 5
 
 
+@pytest.mark.parametrize("fault", ["no_such_column", "1 / (id - 3) AS share"])
+def test_a_job_that_fails_in_planning_or_writing_leaves_no_tables(spark, fault):
+    older = stored(spark.range(5), "older")
+    before = tables(spark)
+    with pytest.raises(PySparkException):
+        stored_alone(lambda: stored(older, "copy").coalesce(1).selectExpr(fault), "result")
+    assert tables(spark) <= before and older.count() == 5
+
+
 def test_concurrent_writes_leave_the_session_as_it_was(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
