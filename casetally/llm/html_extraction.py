@@ -2,11 +2,13 @@
 
 Learning is an aggregation. Each task generalises the pages that it reads, and only those partial
 wrappers are shuffled: first to a salted key, so that a huge host is shared out, then to the host.
+Which texts are on enough pages to be template is counted over the whole host before any is dropped.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +16,16 @@ from pyspark.sql import functions as F
 
 from casetally.llm import wrappers
 from casetally.llm.batches import Rows, map_rows
-from casetally.llm.frames import carried, stored, text_or_empty
+from casetally.llm.frames import carried, stored, stored_alone, text_or_empty
 from casetally.llm.html_blocks import parse_blocks
 from casetally.llm.main_text import main_text
 from casetally.llm.page_parts import TEMPLATE_SHARE
-from casetally.operators.joins import lookup
+from casetally.operators.joins import lookup, stack
+from casetally.operators.skew import measure_keys
 
+# A task that has taken in more than this hands its wrappers on whole, and starts new ones.
 _HOSTS_IN_MEMORY = 256
+_CHARS_IN_MEMORY = 8 * 2**20
 _SALTS = 256
 _BROADCAST_BYTES = 32 * 2**20
 
@@ -28,26 +33,18 @@ _BROADCAST_BYTES = 32 * 2**20
 def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One stored row per ``host``, with the ``wrapper`` inferred from all its pages, as JSON.
 
-    Pages without a host or without any block teach nothing.
+    Pages without a host or without any block teach nothing. A wrapper matches all the rest in
+    full, so it grows with the variety of the host's markup.
     """
 
-    def learn(rows: Rows) -> Rows:
-        known: dict[str, wrappers.Term] = {}
-        for host, source in rows:
-            page = wrappers.of_page(parse_blocks(source))
-            if page.children:
-                merged = wrappers.generalise(known.pop(host), page) if host in known else page
-                known[host] = wrappers.bounded(merged)
-            if len(known) > _HOSTS_IN_MEMORY:
-                least_recent = next(iter(known))
-                yield least_recent, wrappers.dumps(known.pop(least_recent))
-        yield from ((host, wrappers.dumps(wrapper)) for host, wrapper in known.items())
+    def build() -> DataFrame:
+        partial = stored(_partial_wrappers(pages, url, html), "partial_wrappers")
+        templates = stored(_template_texts(partial), "template_texts")
+        parts = _by_host(partial.select("host", "salt", "wrapper"), templates)
+        salted = _combine(parts, ["host", "salt"], least_share=0)
+        return _combine(salted, ["host"], TEMPLATE_SHARE).drop("template")
 
-    rows = pages.select(_host(url).alias("host"), text_or_empty(html).alias("html"))
-    partial = map_rows(rows.where("host <> ''"), learn, ["host"], "wrapper string")
-    partial = partial.withColumn("salt", F.spark_partition_id() % _SALTS)
-    salted = _combine(partial, ["host", "salt"], least_share=0)
-    return stored(_combine(salted, ["host"], TEMPLATE_SHARE), "wrappers")
+    return stored_alone(build, "wrappers")
 
 
 def extract_text(
@@ -63,39 +60,112 @@ def extract_text(
     joined by line feeds. Every row gets a result, however long or broken its page; null or empty
     markup gives the empty text. A page whose host has no wrapper in ``learned`` is its own.
     """
+    kept = carried(keep, ["text", "_host", "_piece", "_is_page", "_source"])
+    rows = pages.select(
+        *kept,
+        _host(url).alias("_host"),
+        F.lit(True).alias("_is_page"),
+        text_or_empty(html).alias("_source"),
+    )
+    table = learned.selectExpr("host AS _host", "wrapper AS _source")
+    is_small = _fits_broadcast(table)
+    broadcast = pages.sparkSession.sparkContext.broadcast(dict(table.collect()) if is_small else {})
 
     def extract(rows: Rows) -> Rows:
         parsed: dict[str, wrappers.Term] = {}
-        for *kept, wrapper, source in rows:
-            if wrapper and wrapper not in parsed:
-                parsed = {} if len(parsed) >= _HOSTS_IN_MEMORY else parsed
-                parsed[wrapper] = wrappers.loads(wrapper)
+        known = broadcast.value
+        for *kept, host, is_page, source in rows:
+            if not is_page:
+                known = {host: source}
+                continue
+            if known.get(host) and host not in parsed:
+                if len(parsed) >= _HOSTS_IN_MEMORY or not is_small:
+                    parsed = {}
+                parsed[host] = wrappers.loads(known[host])
             page = parse_blocks(source)
-            yield *kept, main_text(page, parsed[wrapper] if wrapper else wrappers.of_page(page))
+            yield *kept, main_text(page, parsed.get(host) or wrappers.of_page(page))
+
+    rows = rows if is_small else _behind_wrappers(rows, table)
+    return map_rows(rows, extract, rows.columns[:-3], "text string")
+
+
+def _behind_wrappers(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Pages dealt out by host, a huge one to many tasks, each time after a row with its wrapper."""
+    load = measure_keys(rows, ["_host"])
+    n_pieces = load.piece_count() if load.pieces else F.lit(1)
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64("*"), n_pieces))
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), n_pieces - 1)))
+    both = stack(dealt, copied.withColumn("_is_page", F.lit(False))).repartition("_host", "_piece")
+    return both.sortWithinPartitions("_host", "_is_page").drop("_piece")
+
+
+def _partial_wrappers(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """Wrappers that each cover some ``pages`` of a host, with the pages per text in ``texts``."""
+
+    def row(host: str, wrapper: wrappers.Term) -> tuple:
+        texts = list(wrappers.text_counts(wrapper).items())
+        return host, wrapper.count, texts, wrappers.dumps(wrapper)
+
+    def learn(rows: Rows) -> Rows:
+        known: dict[str, wrappers.Term] = {}
+        chars = 0
+        for host, source in rows:
+            page = wrappers.of_page(parse_blocks(source))
+            if page.children:
+                known[host] = wrappers.generalise(known.pop(host), page) if host in known else page
+                chars += len(source)
+            if chars > _CHARS_IN_MEMORY:
+                yield from starmap(row, known.items())
+                known, chars = {}, 0
+            elif len(known) > _HOSTS_IN_MEMORY:
+                least_recent = next(iter(known))
+                yield row(least_recent, known.pop(least_recent))
+        yield from starmap(row, known.items())
+
+    rows = pages.select(_host(url).alias("host"), text_or_empty(html).alias("html"))
+    fields = "pages long, texts map<long, long>, wrapper string"
+    partial = map_rows(rows.where("host <> ''"), learn, ["host"], fields)
+    return partial.withColumn("salt", F.spark_partition_id() % _SALTS)
+
+
+def _template_texts(partial: DataFrame) -> DataFrame:
+    """Per host, a JSON list of the keys of all texts that are on enough pages to be template.
+
+    No slot has a text more often than its host does, so the other texts cannot affect a result.
+    """
+    sizes = partial.groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    texts = partial.select("host", F.explode("texts").alias("key", "pages"))
+    shared = texts.groupBy("host", "key").agg(F.sum("pages").alias("pages")).where("pages > 1")
+    frequent = _by_host(shared, sizes).where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
+    keys = F.to_json(F.sort_array(F.collect_list("key")))
+    return frequent.groupBy("host").agg(keys.alias("template"))
+
+
+def _by_host(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Look ``rows`` up in a table with one row per host: broadcast if small, else salted."""
+    if _fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), ["host"])
+    return lookup(rows, table, ["host"], salt_by="*")
+
 
-    kept = carried(keep, ["text", "_host", "_wrapper", "_html"])
-    rows = pages.select(*kept, _host(url).alias("_host"), text_or_empty(html).alias("_html"))
-    table = learned.selectExpr("host AS _host", "wrapper AS _wrapper")
-    size = table.selectExpr("sum(octet_length(_host) + octet_length(_wrapper) + 64)").first()[0]
-    if (size or 0) <= _BROADCAST_BYTES:
-        rows = lookup(rows, F.broadcast(table), ["_host"])
-    else:
-        rows = lookup(rows, table, ["_host"], salt_by="*")
-    rows = rows.select(*kept, "_wrapper", "_html")
-    return map_rows(rows, extract, rows.columns[:-2], "text string")
+def _fits_broadcast(table: DataFrame) -> bool:
+    row_bytes = 64 + sum(F.octet_length(F.col(name).cast("string")) for name in table.columns)
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES
 
 
 def _combine(partial: DataFrame, dealt_by: list[str], least_share: float) -> DataFrame:
     """Merge the wrappers of a host that meet in a task, in an order that a rerun repeats."""
 
     def merge(rows: Rows) -> Rows:
-        for host, members in groupby(rows, itemgetter(0)):
-            parts = (wrappers.loads(wrapper) for _, wrapper in members)
-            merged = reduce(lambda a, b: wrappers.bounded(wrappers.generalise(a, b)), parts)
-            yield host, wrappers.dumps(merged, least_share * merged.count)
+        for (host, template), members in groupby(rows, itemgetter(0, 1)):
+            texts = set(json.loads(template or "[]"))
+            parts = (wrappers.loads(wrapper, texts) for *_, wrapper in members)
+            merged = reduce(wrappers.generalise, parts)
+            yield host, template, wrappers.dumps(merged, least_share * merged.count)
 
+    keys = ["host", "template"]
     ordered = partial.repartition(*dealt_by).sortWithinPartitions("host", "wrapper")
-    return map_rows(ordered.select("host", "wrapper"), merge, ["host"], "wrapper string")
+    return map_rows(ordered.select(*keys, "wrapper"), merge, keys, "wrapper string")
 
 
 def _host(url: str) -> Column:

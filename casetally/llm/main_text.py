@@ -103,12 +103,9 @@ def _end_of_article(parts: list[Part], last_of_body: int) -> int:
 
 
 def _mostly_varies(parts: list[Part], n_pages: int) -> bool:
-    chars, fixed, least = 0, 0, TEMPLATE_SHARE * n_pages
-    for slot in {id(part.term): part.term for part in parts}.values():
-        for term in slot.walk():
-            chars += term.chars
-            fixed += sum((key >> 32) * n for key, n in term.texts.items() if n >= least)
-    return 2 * fixed < chars
+    slots = {id(part.term): part.term for part in parts}.values()
+    totals = [slot.char_totals(TEMPLATE_SHARE * n_pages) for slot in slots]
+    return 2 * sum(fixed for _, fixed in totals) < sum(chars for chars, _ in totals)
 
 
 def _lines(parts: list[Part], drop_template: bool, in_heading: bool = False) -> Iterator[str]:

@@ -8,8 +8,9 @@ sides are expressions, tasks can each generalise their own pages and combine the
 
 import json
 import zlib
-from collections import Counter, defaultdict, deque
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from os.path import commonprefix
@@ -18,10 +19,6 @@ from casetally.llm.html_blocks import Block
 
 REPEAT = "+"
 
-# Bounds on the size of a wrapper. What it has no room for is judged on its own page alone.
-_MAX_TEXTS = 128
-_MAX_TERMS = 2_000
-
 
 @dataclass(slots=True)
 class Term:
@@ -33,7 +30,30 @@ class Term:
     count: int = 1
     chars: int = 0
     link_chars: int = 0
-    texts: dict[int, int] = field(default_factory=dict)  # pages per frequent text, by text_key
+    texts: dict[int, int] = field(default_factory=dict)  # pages per text, by text_key
+    # Worked out once, so that reading a page takes no longer as its wrapper grows.
+    _places: dict | None = field(default=None, repr=False, compare=False)
+    _totals: tuple | None = field(default=None, repr=False, compare=False)
+
+    def places(self) -> dict[str, list[tuple[int, "Term", bool]]]:
+        """Per label and in order: where a child has it, that child, and whether it repeats."""
+        if self._places is None:
+            self._places = {}
+            for place, child in enumerate(self.children):
+                for member in _alternatives(child):
+                    option = (place, member, member is not child)
+                    self._places.setdefault(member.label, []).append(option)
+        return self._places
+
+    def char_totals(self, least_pages: float) -> tuple[int, int]:
+        """The characters of all texts in it, and of those on ``least_pages`` or more."""
+        if self._totals is None or self._totals[0] != least_pages:
+            chars = fixed = 0
+            for term in self.walk():
+                chars += term.chars
+                fixed += sum((key >> 32) * n for key, n in term.texts.items() if n >= least_pages)
+            self._totals = (least_pages, chars, fixed)
+        return self._totals[1:]
 
     def walk(self) -> Iterator["Term"]:
         """This term and all below it."""
@@ -67,14 +87,12 @@ def of_page(block: Block, seen: set[int] | None = None) -> Term:
 def generalise(ours: Term, theirs: Term) -> Term:
     """Widen ``ours`` so that it also matches all that ``theirs`` does, which is used up."""
     ours.optional |= theirs.optional
+    ours._places = ours._totals = None
     ours.count += theirs.count
     ours.chars += theirs.chars
     ours.link_chars += theirs.link_chars
     for key, pages in theirs.texts.items():
         ours.texts[key] = ours.texts.get(key, 0) + pages
-    if len(ours.texts) > 2 * _MAX_TEXTS:
-        floor = sorted(ours.texts.values())[-_MAX_TEXTS]
-        ours.texts = {key: pages for key, pages in ours.texts.items() if pages > floor}
     if ours.label == REPEAT:
         ours.children = _members([ours.children, theirs.children])
     elif ours.children or theirs.children:
@@ -82,28 +100,24 @@ def generalise(ours: Term, theirs: Term) -> Term:
     return ours
 
 
-def bounded(wrapper: Term) -> Term:
-    """Forget the rarest terms of a wrapper that has outgrown its bound."""
-    terms = list(wrapper.walk())
-    if len(terms) > _MAX_TERMS:
-        kept = set(map(id, sorted(terms, key=lambda term: -term.count)[: _MAX_TERMS // 2]))
-        for term in terms:
-            term.children = [child for child in term.children if id(child) in kept]
-    return wrapper
+def text_counts(wrapper: Term) -> Counter[int]:
+    """The number of pages that have each text, in whichever slot."""
+    counts = Counter()
+    for term in wrapper.walk():
+        if term.texts:
+            counts.update(term.texts)
+    return counts
 
 
 def match_children(block: Block, term: Term) -> Iterator[tuple[Block, Term, bool]]:
     """Each child of ``block``, the term that matches it, and whether that term repeats."""
-    ahead: dict[str, deque[tuple[int, Term, bool]]] = defaultdict(deque)
-    for place, child in enumerate(term.children):
-        for member in _alternatives(child):
-            ahead[member.label].append((place, member, member is not child))
-    cursor = 0
+    places, cursor = term.places(), 0
     for child in block.children:
-        options = ahead[child.label]
-        while options and options[0][0] < cursor:
-            options.popleft()
-        place, member, repeats = options[0] if options else (cursor - 1, of_page(child), False)
+        options = places.get(child.label, ())
+        if (ahead := bisect_left(options, (cursor,))) < len(options):
+            place, member, repeats = options[ahead]
+        else:
+            place, member, repeats = cursor - 1, of_page(child), False
         cursor = place + (not repeats)
         yield child, member, repeats
 
@@ -119,12 +133,13 @@ def dumps(wrapper: Term, least_pages: float = 0) -> str:
     return json.dumps(plain(wrapper), separators=(",", ":"))
 
 
-def loads(text: str) -> Term:
-    """The inverse of :func:`dumps`."""
+def loads(text: str, only_texts: Container[int] | None = None) -> Term:
+    """The inverse of :func:`dumps`, with all texts or those whose keys are in ``only_texts``."""
 
     def term(plain: list) -> Term:
         label, children, *totals, texts = plain
-        return Term(label, [term(child) for child in children], *totals, dict(texts))
+        texts = {key: pages for key, pages in texts if only_texts is None or key in only_texts}
+        return Term(label, [term(child) for child in children], *totals, texts)
 
     return term(json.loads(text))
 

@@ -146,6 +146,51 @@ def test_a_host_teaches_what_its_markup_does_not_say(
     assert alone(nameless_page(3)) != expected[3]
 
 
+def extracted(spark, pages, partitions):
+    rows = [(n, f"https://a.example/{n}", page) for n, page in enumerate(pages)]
+    pages = spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), SCHEMA)
+    found = html_extraction.extract_text(pages, html_extraction.learn_wrappers(pages))
+    return [row.text.split("\n") for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("partitions", [1, 6])
+@pytest.mark.parametrize("n_paragraphs, n_notices", [(1_200, 1), (400, 300), (1_200, 300)])
+def test_large_pages_lose_all_their_template_however_they_are_partitioned(
+    spark, partitions, n_paragraphs, n_notices
+):
+    notices = "".join(f"<p>Notice {i}." for i in range(n_notices))
+    stories = [
+        [f"Title {n}", *(f"Paragraph {i} of story {n}." for i in range(n_paragraphs + n))]
+        for n in range(6)
+    ]
+    pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(body)}{notices}" for title, *body in stories]
+    assert extracted(spark, pages, partitions) == stories
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_each_host_is_read_with_its_own_wrapper(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(html_extraction, "_BROADCAST_BYTES", broadcast_bytes)
+    rows = [
+        (n, f"https://h{n % 7}.example/{n}", nameless_page(n).replace("about us", f"of {n % 7}"))
+        for n in range(70)
+    ]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    learned = html_extraction.learn_wrappers(pages.where("page_id % 7 <> 3"))
+    found = {n: text for n, _, text in html_extraction.extract_text(pages, learned).collect()}
+    assert found == {n: alone(page) if n % 7 == 3 else "\n".join(story(n)) for n, _, page in rows}
+
+
+@pytest.mark.parametrize("n_with_notice", [7, 8])
+def test_pages_are_counted_exactly_when_a_task_hands_wrappers_on_early(
+    spark, monkeypatch, n_with_notice
+):
+    monkeypatch.setattr(html_extraction, "_CHARS_IN_MEMORY", 0)
+    stories = [story(n) for n in range(10)]
+    shown = [lines + ["Tell a friend."] * (n < n_with_notice) for n, lines in enumerate(stories)]
+    pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(body)}" for title, *body in shown]
+    assert extracted(spark, pages, 1) == (stories if n_with_notice == 8 else shown)
+
+
 def test_unnamed_comments_go_even_if_they_share_a_box_with_the_article():
     def page(n):
         title, *paragraphs = story(n)
