@@ -4,6 +4,7 @@ Any string is accepted, in linear time. Missing end tags are implied and stray o
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -24,7 +25,6 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
-_MAX_DEPTH = 80
 
 _TOKEN = re.compile(
     r"""(?P<text>[^<]++|<(?![a-z!?/]))
@@ -57,7 +57,7 @@ class Block:
 
 
 def parse_blocks(html: str) -> Block:
-    """The blocks of a page. Nesting beyond 80 levels is flattened, which loses no text."""
+    """The blocks of a page, however deeply they are nested."""
     page = _Builder()
     for text, _, slash, tag, rest in _TOKEN.findall(html):
         if text:
@@ -76,6 +76,9 @@ class _Builder:
     def __init__(self):
         self.open = [Block("body", "body")]
         self._unseen: list[str] = []  # open tags, from the outermost element that is not shown
+        # How often a tag is in each of the two, so that a stray end tag needs no search.
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._unseen_tags: dict[str, int] = defaultdict(int)
         self._run: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -94,25 +97,27 @@ class _Builder:
         attributes = _attributes(rest) if is_block or "hidden" in rest or "none" in rest else {}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if self._unseen or hidden or tag in _UNSEEN:
-            self._unseen += [tag] * (len(self._unseen) < _MAX_DEPTH)
+            self._unseen.append(tag)
+            self._unseen_tags[tag] += 1
         elif is_block:
             self._start_block(tag, attributes)
         elif tag == "a":
             self._in_link = "href" in rest.lower()
 
     def end(self, tag: str) -> None:
-        if tag in self._unseen:
-            while self._unseen.pop() != tag:
-                pass
+        if self._unseen_tags.get(tag):
+            while (inner := self._unseen.pop()) != tag:
+                self._unseen_tags[inner] -= 1
+            self._unseen_tags[tag] -= 1
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
             self.end_run()
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth].tag == tag:
-                    del self.open[depth:]
-                    self._unseen, self._in_link = [], False
-                    break
+            if self._open_tags[tag]:
+                while self._close() != tag:
+                    pass
+                self._unseen, self._in_link = [], False
+                self._unseen_tags.clear()
 
     def end_run(self) -> None:
         if self._run:
@@ -123,7 +128,7 @@ class _Builder:
     def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_run()
         while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
-            self.open.pop()
+            self._close()
         block = Block(tag, tag)
         if naming := " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
             words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(naming)))
@@ -132,9 +137,15 @@ class _Builder:
                 block.label = f"{tag}.{_SERIAL_NUMBER.sub('', naming[0][:40])}"
             elif tag not in PROSE:
                 block.label = "#".join([tag, *_NAME_WORD.findall(naming[0][:40])])
-        if len(self.open) < _MAX_DEPTH:
-            self._add(block)
-            self.open.append(block)
+        self._add(block)
+        self.open.append(block)
+        self._open_tags[tag] += 1
+
+    def _close(self) -> str:
+        """End the innermost open block, and give its tag."""
+        tag = self.open.pop().tag
+        self._open_tags[tag] -= 1
+        return tag
 
     def _add(self, block: Block) -> None:
         parent = self.open[-1]

@@ -5,7 +5,7 @@ most of the varying text, and keeps the stretch from the headline to the last pa
 them. Element names help where the wrapper knows little, as on a host with a single page.
 """
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 from casetally.llm.html_blocks import HEADINGS, PROSE, Block
@@ -25,32 +25,35 @@ def main_text(page: Block, wrapper: Term) -> str:
     return "\n".join(_lines(parts, drop_template=trusted))
 
 
-def _article(box: Part, is_titled: bool = False) -> list[Part]:
-    """The parts in ``box`` that belong to the article, whose headline may have come before."""
-    parts = box.parts
-    if not parts or box.block.tag in PROSE:
-        return [box]
-    body = _heaviest_kind(parts)
-    first, last = body[0], body[-1]
-    title = next((place for place, part in enumerate(parts) if part.has_headline), None)
-    if box.block.tag == "article":
-        return parts[: _end_of_article(parts, last)]
-    if title is not None:
-        if _holds_body(parts[title], [parts[place] for place in body]):
-            return _article(parts[title])
-        first = min(first, title)
-        last = max(last, title)
-
-    is_own_box = (is_titled or title == 0) and box.block.tag != "body"
-    while title is None and first and _continues(parts[first - 1], is_own_box):
-        first -= 1
-    while last + 1 < len(parts) and _continues(parts[last + 1], is_own_box):
-        last += 1
-    if len(body) > 1 or first < last and parts[body[0]].block.tag == "table" and is_own_box:
-        return parts[first : last + 1]
-    (at,) = body
-    inner = _article(parts[at], is_titled or title is not None)
-    return [*parts[first:at], *inner, *parts[at + 1 : last + 1]]
+def _article(box: Part) -> list[Part]:
+    """The parts in ``box`` that belong to the article."""
+    before, after, is_titled = [], deque(), False
+    while box.parts and box.block.tag not in PROSE:
+        parts = box.parts
+        body = _heaviest_kind(parts)
+        first, last = body[0], body[-1]
+        title = next((place for place, part in enumerate(parts) if part.has_headline), None)
+        if box.block.tag == "article":
+            return [*before, *parts[: _end_of_article(parts, last)], *after]
+        if title is not None:
+            if _holds_body(parts[title], [parts[place] for place in body]):
+                box, is_titled = parts[title], False
+                continue
+            first = min(first, title)
+            last = max(last, title)
+
+        is_own_box = (is_titled or title == 0) and box.block.tag != "body"
+        while title is None and first and _continues(parts[first - 1], is_own_box):
+            first -= 1
+        while last + 1 < len(parts) and _continues(parts[last + 1], is_own_box):
+            last += 1
+        if len(body) > 1 or first < last and parts[body[0]].block.tag == "table" and is_own_box:
+            return [*before, *parts[first : last + 1], *after]
+        (at,) = body
+        before += parts[first:at]
+        after.extendleft(reversed(parts[at + 1 : last + 1]))
+        box, is_titled = parts[at], is_titled or title is not None
+    return [*before, box, *after]
 
 
 def _heaviest_kind(parts: list[Part]) -> list[int]:
@@ -108,10 +111,12 @@ def _mostly_varies(parts: list[Part], n_pages: int) -> bool:
     return 2 * sum(fixed for _, fixed in totals) < sum(chars for chars, _ in totals)
 
 
-def _lines(parts: list[Part], drop_template: bool, in_heading: bool = False) -> Iterator[str]:
-    for part in parts:
+def _lines(parts: list[Part], drop_template: bool) -> Iterator[str]:
+    pending = [(part, False) for part in reversed(parts)]
+    while pending:
+        part, in_heading = pending.pop()
         if not part.block.text:
-            yield from _lines(part.parts, drop_template, part.block.tag in HEADINGS)
+            pending += [(inner, part.block.tag in HEADINGS) for inner in reversed(part.parts)]
         elif not (drop_template and part.template_chars):
             is_link = part.block.link_chars > _LINK_SHARE * part.chars
             is_menu = is_link and 2 * part.term.link_chars > part.term.chars

@@ -54,6 +54,7 @@ class Part:
     has_headline: bool = False
     has_article: bool = False
     has_body: bool = False  # whether the number of paragraphs in it varies from page to page
+    first_run: "Part | None" = None
 
     def walk(self) -> Iterator["Part"]:
         """This part and all below it, in page order."""
@@ -64,7 +65,7 @@ class Part:
 
     def opening(self) -> "Part":
         """The first run of text in it."""
-        return self.parts[0].opening() if self.parts else self
+        return self.first_run or self
 
     def score(self) -> float:
         """How much speaks for the article being in it."""
@@ -80,24 +81,31 @@ def described(page: Block, wrapper: Term) -> Part:
     if headline := _headline(root):
         headline.has_headline = True
         _add_up_all(root)
-    _drop_furniture(root, set(_frames(root, root)), in_article=False)
+    _drop_furniture(root, set(_frames(root)))
     return root
 
 
-def _describe(part: Part, n_pages: int) -> Part:
-    block, term = part.block, part.term
-    if block.text:
-        is_template = term.texts.get(text_key(block.text), 0) >= max(2, TEMPLATE_SHARE * n_pages)
-        part.chars, part.template_chars = len(block.text), len(block.text) * is_template
-        part.own_chars = 0 if is_template else part.chars - block.link_chars
-        part.weight = (term.chars - term.link_chars) / term.count
-        part.weight *= _TEMPLATE_WEIGHT if is_template else 1
-    else:
-        inner = (_describe(Part(*found), n_pages) for found in match_children(block, term))
-        part.parts = [found for found in inner if found.chars]
-        _mark_records(part.parts)
-        _add_up(part)
-    return part
+def _describe(root: Part, n_pages: int) -> Part:
+    least = max(2, TEMPLATE_SHARE * n_pages)
+    pending, boxes = [root], []
+    while pending:
+        part = pending.pop()
+        block, term = part.block, part.term
+        if block.text:
+            is_template = term.texts.get(text_key(block.text), 0) >= least
+            part.chars, part.template_chars = len(block.text), len(block.text) * is_template
+            part.own_chars = 0 if is_template else part.chars - block.link_chars
+            part.weight = (term.chars - term.link_chars) / term.count
+            part.weight *= _TEMPLATE_WEIGHT if is_template else 1
+        else:
+            part.parts = [Part(*found) for found in match_children(block, term)]
+            pending += part.parts
+            boxes.append(part)
+    for box in reversed(boxes):
+        box.parts = [part for part in box.parts if part.chars]
+        _mark_records(box.parts)
+        _add_up(box)
+    return root
 
 
 def _mark_records(siblings: list[Part]) -> None:
@@ -117,6 +125,7 @@ def _add_up(part: Part) -> None:
     part.chars = part.template_chars = part.own_chars = part.weight = 0
     part.has_headline = part.has_body = False
     part.has_article = part.block.tag in ("article", "main")
+    part.first_run = part.parts[0].opening() if part.parts else None
     for inner in part.parts:
         part.chars += inner.chars
         part.template_chars += inner.template_chars
@@ -130,11 +139,9 @@ def _add_up(part: Part) -> None:
         part.weight, part.has_article, part.has_body = part.weight * _RECORD_WEIGHT, False, False
 
 
-def _add_up_all(part: Part) -> None:
-    if part.parts:
-        for inner in part.parts:
-            _add_up_all(inner)
-        _add_up(part)
+def _add_up_all(root: Part) -> None:
+    for box in reversed([part for part in root.walk() if part.parts]):
+        _add_up(box)
 
 
 def _headline(root: Part) -> Part | None:
@@ -162,9 +169,11 @@ def _furniture_names(part: Part) -> frozenset[str]:
     return _FURNITURE_NAMES.intersection((part.block.tag, *part.block.names))
 
 
-def _frames(box: Part, root: Part) -> Iterator[Part]:
+def _frames(root: Part) -> Iterator[Part]:
     """The parts that are named like furniture, but hold both furniture and the main text."""
-    for part in box.parts:
+    pending = list(root.parts)
+    while pending:
+        part = pending.pop()
         if part.has_headline or 2 * part.weight > root.weight:
             names, words = _furniture_names(part), (part.block.tag, *part.block.names)
             if names and names <= _FRAMED_NAMES and not _FRAME_WORDS.isdisjoint(words):
@@ -172,17 +181,20 @@ def _frames(box: Part, root: Part) -> Iterator[Part]:
                 is_page = part.chars == root.chars > _LONGEST_FORM
                 if is_page or part.has_article or any(map(_furniture_names, below)):
                     yield part
-            yield from _frames(part, root)
-
-
-def _drop_furniture(box: Part, frames: set[Part], in_article: bool) -> None:
-    in_article |= box.block.tag in ("article", "main")
-    kept = [p for p in box.parts if p in frames or not _is_furniture(p, box, in_article)]
-    for part in kept:
-        if part.parts:
-            _drop_furniture(part, frames, in_article)
-    box.parts = [part for part in kept if part.chars]
-    _add_up(box)
+            pending += part.parts
+
+
+def _drop_furniture(root: Part, frames: set[Part]) -> None:
+    pending, boxes = [(root, False)], []
+    while pending:
+        box, in_article = pending.pop()
+        in_article |= box.block.tag in ("article", "main")
+        box.parts = [p for p in box.parts if p in frames or not _is_furniture(p, box, in_article)]
+        pending += [(part, in_article) for part in box.parts if part.parts]
+        boxes.append(box)
+    for box in reversed(boxes):
+        box.parts = [part for part in box.parts if part.chars]
+        _add_up(box)
 
 
 def _is_furniture(part: Part, parent: Part, in_article: bool) -> bool:

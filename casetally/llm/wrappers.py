@@ -4,6 +4,8 @@ See Crescenzi et al., "RoadRunner" (VLDB 2001). A page is an expression that mat
 Two expressions are aligned, and each mismatch makes the result more general: differing text
 becomes a slot, elements that differ in number a repeated group, and the rest optional. As both
 sides are expressions, tasks can each generalise their own pages and combine the results later.
+
+Pages can be nested deeper than Python can recurse, so all walks keep a stack of their own.
 """
 
 import json
@@ -13,6 +15,7 @@ from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import repeat
 from os.path import commonprefix
 
 from casetally.llm.html_blocks import Block
@@ -57,15 +60,23 @@ class Term:
 
     def walk(self) -> Iterator["Term"]:
         """This term and all below it."""
-        yield self
-        for child in self.children:
-            yield from child.walk()
+        pending = [self]
+        while pending:
+            yield (term := pending.pop())
+            pending += reversed(term.children)
 
     def pattern(self) -> str:
         """The expression, readably: ``div[h1[#text] (p[#text])+ ul[...]?]``."""
-        inner = " ".join(child.pattern() for child in self.children)
-        body = f"({inner})+" if self.label == REPEAT else self.label + f"[{inner}]" * bool(inner)
-        return body + "?" * self.optional
+        done = []
+        for term in reversed(list(self.walk())):
+            label, inner = term.label, " ".join(done.pop() for _ in term.children)
+            body = f"({inner})+" if label == REPEAT else label + f"[{inner}]" * bool(inner)
+            done.append(body + "?" * term.optional)
+        return done.pop()
+
+
+# Aligned terms, of which the first has yet to take in the second.
+_Pairs = list[tuple[Term, Term]]
 
 
 def text_key(text: str) -> int:
@@ -73,31 +84,43 @@ def text_key(text: str) -> int:
     return len(text) << 32 | zlib.crc32(text.encode("utf-8", "replace"))
 
 
-def of_page(block: Block, seen: set[int] | None = None) -> Term:
+def of_page(page: Block) -> Term:
     """The expression that matches exactly this page. A text counts once per page."""
-    seen = set() if seen is None else seen
-    if not block.text:
-        return Term(block.label, [of_page(child, seen) for child in block.children])
-    key = text_key(block.text)
-    texts = {} if key in seen else {key: 1}
-    seen.add(key)
-    return Term(block.label, chars=len(block.text), link_chars=block.link_chars, texts=texts)
-
-
-def generalise(ours: Term, theirs: Term) -> Term:
-    """Widen ``ours`` so that it also matches all that ``theirs`` does, which is used up."""
-    ours.optional |= theirs.optional
-    ours._places = ours._totals = None
-    ours.count += theirs.count
-    ours.chars += theirs.chars
-    ours.link_chars += theirs.link_chars
-    for key, pages in theirs.texts.items():
-        ours.texts[key] = ours.texts.get(key, 0) + pages
-    if ours.label == REPEAT:
-        ours.children = _members([ours.children, theirs.children])
-    elif ours.children or theirs.children:
-        ours.children = _align(ours.children, theirs.children)
-    return ours
+    top, seen = [], set()
+    pending = [(page, top)]
+    while pending:
+        block, siblings = pending.pop()
+        siblings.append(term := Term(block.label))
+        if block.text:
+            term.chars, term.link_chars = len(block.text), block.link_chars
+            if (key := text_key(block.text)) not in seen:
+                term.texts[key] = 1
+                seen.add(key)
+        else:
+            pending += [(child, term.children) for child in reversed(block.children)]
+    return top[0]
+
+
+def generalise(wrapper: Term, other: Term) -> Term:
+    """Widen ``wrapper`` so that it also matches all that ``other`` does, which is used up."""
+    pending: _Pairs = []
+    _pair(wrapper, other, pending)
+    while pending:
+        ours, theirs = pending.pop()
+        ours._places = ours._totals = None
+        ours.count += theirs.count
+        ours.chars += theirs.chars
+        ours.link_chars += theirs.link_chars
+        for key, pages in theirs.texts.items():
+            ours.texts[key] = ours.texts.get(key, 0) + pages
+        pairs: _Pairs = []
+        if ours.label == REPEAT:
+            ours.children = _members([ours.children, theirs.children], pairs)
+        elif ours.children or theirs.children:
+            ours.children = _align(ours.children, theirs.children, pairs)
+        # In the order of pairing, so that a term is complete before another takes it in.
+        pending += reversed(pairs)
+    return wrapper
 
 
 def text_counts(wrapper: Term) -> Counter[int]:
@@ -123,35 +146,42 @@ def match_children(block: Block, term: Term) -> Iterator[tuple[Block, Term, bool
 
 
 def dumps(wrapper: Term, least_pages: float = 0) -> str:
-    """A wrapper as JSON, without the texts that are on fewer than ``least_pages``."""
+    """A wrapper as a flat JSON list, without the texts that are on fewer than ``least_pages``."""
 
     def plain(term: Term) -> list:
         texts = [entry for entry in term.texts.items() if entry[1] >= least_pages]
         totals = (term.optional, term.count, term.chars, term.link_chars)
-        return [term.label, [plain(child) for child in term.children], *totals, texts]
+        return [term.label, len(term.children), *totals, texts]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    return json.dumps(list(map(plain, wrapper.walk())), separators=(",", ":"))
 
 
 def loads(text: str, only_texts: Container[int] | None = None) -> Term:
     """The inverse of :func:`dumps`, with all texts or those whose keys are in ``only_texts``."""
-
-    def term(plain: list) -> Term:
-        label, children, *totals, texts = plain
+    done = []
+    for label, n_children, *totals, texts in reversed(json.loads(text)):
         texts = {key: pages for key, pages in texts if only_texts is None or key in only_texts}
-        return Term(label, [term(child) for child in children], *totals, texts)
+        done.append(Term(label, [done.pop() for _ in range(n_children)], *totals, texts))
+    return done.pop()
 
-    return term(json.loads(text))
+
+def _pair(ours: Term, theirs: Term, pairs: _Pairs) -> Term:
+    ours.optional |= theirs.optional
+    pairs.append((ours, theirs))
+    return ours
 
 
-def _align(ours: list[Term], theirs: list[Term], reordered: Iterable[str] = ()) -> list[Term]:
+def _align(
+    ours: list[Term], theirs: list[Term], pairs: _Pairs, reordered: Iterable[str] = ()
+) -> list[Term]:
     if len(ours) == len(theirs) and all(a.label == b.label != REPEAT for a, b in zip(ours, theirs)):
-        return list(map(generalise, ours, theirs))
+        return list(map(_pair, ours, theirs, repeat(pairs)))
 
     groups = _repeated_groups([ours, theirs], reordered)
-    (our_keys, ours), (their_keys, theirs) = _fold(ours, groups), _fold(theirs, groups)
+    our_keys, ours = _fold(ours, groups, pairs)
+    their_keys, theirs = _fold(theirs, groups, pairs)
     if our_keys == their_keys:
-        return list(map(generalise, ours, theirs))
+        return list(map(_pair, ours, theirs, repeat(pairs)))
     matcher = SequenceMatcher(None, our_keys, their_keys)
     steps = [(v == "equal", ours[a:b], theirs[c:d]) for v, a, b, c, d in matcher.get_opcodes()]
 
@@ -160,10 +190,11 @@ def _align(ours: list[Term], theirs: list[Term], reordered: Iterable[str] = ())
         {label for step in steps if not step[0] for label in _labels(step[side])} for side in (1, 2)
     )
     if clashing := ours_left & theirs_left:
-        return _align(ours, theirs, _spanned(clashing, ours, theirs))
+        return _align(ours, theirs, pairs, _spanned(clashing, ours, theirs))
     aligned = []
     for equal, our_terms, their_terms in steps:
-        for term in map(generalise, our_terms, their_terms) if equal else our_terms + their_terms:
+        paired = map(_pair, our_terms, their_terms, repeat(pairs))
+        for term in paired if equal else our_terms + their_terms:
             term.optional |= not equal
             aligned.append(term)
     return aligned
@@ -218,7 +249,9 @@ def _mixed_stretches(stream: list[str], groups: dict[str, str]) -> Iterator[list
         place += len(stretch)
 
 
-def _fold(terms: list[Term], groups: dict[str, str]) -> tuple[list[str], list[Term]]:
+def _fold(
+    terms: list[Term], groups: dict[str, str], pairs: _Pairs
+) -> tuple[list[str], list[Term]]:
     """Replace the terms of each group by one repeated term; also gives keys to align them by."""
     keys, folded, iterations = [], [], {}
     for term in filter(_alternatives, terms):
@@ -233,17 +266,18 @@ def _fold(terms: list[Term], groups: dict[str, str]) -> tuple[list[str], list[Te
             found[-1] += _alternatives(term)
     for place, key in enumerate(keys):
         if key.startswith(REPEAT):
-            folded[place] = Term(REPEAT, _members(iterations[key[1:]]), folded[place].optional)
+            members = _members(iterations[key[1:]], pairs)
+            folded[place] = Term(REPEAT, members, folded[place].optional)
     return keys, folded
 
 
-def _members(iterations: list[list[Term]]) -> list[Term]:
+def _members(iterations: list[list[Term]], pairs: _Pairs) -> list[Term]:
     """One term per label, optional unless all iterations have the same labels in the same order."""
     merged: dict[str, Term] = {}
     for terms in iterations:
         for term in terms:
             if merged.setdefault(term.label, term) is not term:
-                generalise(merged[term.label], term)
+                _pair(merged[term.label], term, pairs)
     regular = all([term.label for term in terms] == list(merged) for terms in iterations)
     for term in merged.values():
         term.optional = len(merged) > 1 and (term.optional or not regular)

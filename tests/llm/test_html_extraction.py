@@ -191,6 +191,30 @@ def test_pages_are_counted_exactly_when_a_task_hands_wrappers_on_early(
     assert extracted(spark, pages, 1) == (stories if n_with_notice == 8 else shown)
 
 
+def deep_page(n, opening):
+    title, *paragraphs = story(n)
+    return (
+        f"{opening}<nav>Menu {n}</nav><article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}"
+        f"</article><aside>Tip {n}</aside><div class=comments>No {n}</div><footer>End {n}</footer>"
+    )
+
+
+@pytest.mark.parametrize("depth", [79, 5_000])
+@pytest.mark.parametrize("box", ["<div>", "<section class=row>", "<table><tr><td>", "<main>"])
+def test_furniture_goes_at_any_depth(box, depth):
+    assert alone(deep_page(1, box * depth)) == "\n".join(story(1))
+
+
+def test_hidden_text_stays_hidden_at_any_depth():
+    hidden = f"<div hidden>{'<div>' * 100}{'</div>' * 100}no</div>"
+    assert alone(f"<article><p>a</p>{hidden}<p>b</article>") == "a\nb"
+
+
+def test_a_wrapper_is_learned_from_deep_pages(spark):
+    pages = [deep_page(n, "<div>" * 5_000) for n in range(4)]
+    assert extracted(spark, pages, 2) == [story(n) for n in range(4)]
+
+
 def test_unnamed_comments_go_even_if_they_share_a_box_with_the_article():
     def page(n):
         title, *paragraphs = story(n)
