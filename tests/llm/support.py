@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 
+import duckdb
 from tokenizers import Tokenizer
 
 ODD_TEXTS = [
@@ -14,12 +15,24 @@ ODD_TEXTS = [
     "﻿École é ΟΔΟΣ İx ß 　 日本語 😀️ \x00\x1c\x85 ",
     "a  b   c\n\n d it's I'LL 12,5. x\n",
 ]
+PLAIN_WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def plain_words_of(text):
+    return PLAIN_WORD.findall((text or "").encode().lower().decode())
+
+
+def connect_texts(tables_dir):
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{tables_dir}/{name}.parquet'")
+    return connection
+
+
 def sha256(value):
     return hashlib.sha256(value.encode() if isinstance(value, str) else value).hexdigest()
 
