@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from casetally.llm import (
     bpe,
+    decontamination,
     html_extraction,
+    importance,
     jaccard,
     language,
     neighbours,
@@ -104,6 +106,26 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicate_classes(_documents(spark, tables_dir))
 
 
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words quote the benchmark, and which items they come from."""
+    docs, benchmark = _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark")
+    return decontamination.find_contamination(docs, benchmark).documents.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much it resembles the benchmark, and its rank among the 5 % drawn."""
+    docs, target = _documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark")
+    drawn = importance.draw(importance.weigh(docs, importance.fit(docs, target)))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "documents"), "doc_id")
 
