@@ -51,12 +51,12 @@ def lookup(
 
 
 def sized_lookup(
-    rows: DataFrame, table: DataFrame, table_rows: int, on: Keys, salt_by: str
+    rows: DataFrame, table: DataFrame, table_rows: int, on: Keys, salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner :func:`lookup` in a table of counted size: broadcast if small, else salted."""
+    """A :func:`lookup` in a table of counted size: broadcast if small, else salted."""
     if table_rows <= BROADCAST_ROWS:
-        return lookup(rows, F.broadcast(table), on, "inner")
-    return lookup(rows, table, on, "inner", salt_by)
+        return lookup(rows, F.broadcast(table), on, how)
+    return lookup(rows, table, on, how, salt_by)
 
 
 def first_match(rows: DataFrame, table: DataFrame, on: Keys, order: str, salt_by: str) -> DataFrame:

@@ -3,15 +3,20 @@
 Wherever a text is taken apart, its parts carry a digest of it and not the text itself.
 """
 
+from bisect import bisect
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.functions.similarity import SLACK, similarity_score
+from casetally.operators.gram_signatures import GramIndex
 from casetally.operators.joins import add_up, distinct_with_keys, first_per_key, lookup, stack
 from casetally.workspace import checkpoint
 
+# From so many spellings on both sides of a key, a third and a fourth gram per signature pay off.
+_CROWDS = (10_000, 1_000_000)
+
 
 def one_edit_links(words: DataFrame, word: str) -> DataFrame:
     """Edges ``a`` to ``b`` that connect all words one insertion, deletion or replacement apart.
@@ -48,6 +53,7 @@ def best_matches(
     threshold: float,
     preference: str = "entry",
     few: int = 32,
+    together: int | None = None,
 ) -> DataFrame:
     """For each distinct ``text``, the most similar ``entry`` with the same keys, and its ``score``.
 
@@ -55,103 +61,44 @@ def best_matches(
     lowest value in its column ``preference``.
 
     A key with ``few`` texts or ``few`` entries is joined directly, which multiplies its rows by
-    no more than that. Under a crowded key only :func:`candidate_pairs` are looked at.
+    no more than that. Under a crowded key, spellings meet only if they share ``together`` rare
+    grams; by default the more, the larger the crowd. Neither setting changes the result.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     texts = checkpoint(texts)
     entries = checkpoint(distinct_with_keys(entries, texts.select(*keys)))
     sizes = add_up(
         keys, texts.selectExpr(*keys, "1 AS texts"), entries.selectExpr(*keys, "1 AS entries")
     )
     large = checkpoint(sizes.where(f"greatest(texts, entries) > {few}"))
-    crowded = large.where(f"least(texts, entries) > {few}").select(*keys)
+    crowded = large.where(f"least(texts, entries) > {few}")
     long_lists = large.where(f"entries > {few}").select(*keys)
 
+    def best(pairs: DataFrame, least: float) -> DataFrame:
+        # Each unmatched character is one edit, so the JVM can rule out most pairs.
+        edits = f"int((length(text) + length(entry)) * {1 - least + SLACK}D)"
+        near = pairs.where(f"levenshtein(text, entry, {edits}) >= 0")
+        scored = near.withColumn("score", similarity_score("text", "entry"))
+        order = F.struct(-F.col("score"), preference)
+        return first_per_key(scored.where(F.col("score") >= least), [*keys, "text"], order)
+
     # Whichever side has the many rows of a key is the one that is salted.
     few_texts = lookup(texts, large.where(f"texts <= {few}").select(*keys), keys, "left_semi")
     pairs = stack(
         lookup(texts, lookup(entries, long_lists, keys, "left_anti"), keys, "inner", "text"),
         lookup(entries, few_texts, keys, "inner", "entry"),
     )
-    if not crowded.isEmpty():
-        sides = (lookup(side, crowded, keys, "left_semi") for side in (texts, entries))
-        pairs = stack(pairs, candidate_pairs(*sides, keys, threshold))
-
-    # Each unmatched character is one edit, so the JVM can rule out most pairs.
-    edits = f"int((length(text) + length(entry)) * {1 - threshold + SLACK}D)"
-    near = pairs.where(f"levenshtein(text, entry, {edits}) >= 0")
-    scored = near.withColumn("score", similarity_score("text", "entry"))
-    order = F.struct(-F.col("score"), preference)
-    return first_per_key(scored.where(F.col("score") >= threshold), [*keys, "text"], order)
-
-
-def candidate_pairs(
-    texts: DataFrame, entries: DataFrame, keys: Sequence[str], threshold: float
-) -> DataFrame:
-    """A superset of the pairs that reach the threshold, found by prefix filtering.
-
-    Such a pair has a known number of two-letter grams in common. With the rarest grams first, it
-    must therefore share one near the front of both lists. Grams that everyone has, as those of a
-    common prefix, come last and are not joined on. Within the join, a pair is dropped if its two
-    alphabets differ by more letters than may go unmatched, so few chance meetings are shuffled.
-    """
-    # Of the s characters of a pair, m on each side match. Each of the others breaks one gram, which
-    # leaves 3m - s + 1. Below a threshold of 2/3 that promises nothing, and letters are used.
-    width, slope = (2, 1.5 * threshold - 1) if 3 * threshold >= 2 else (1, threshold / 2)
-
-    def enough(grams: str, characters: str) -> str:
-        return f"{grams} >= {slope - SLACK}D * ({characters}) + {width - 1}"
-
-    sides = {
-        name: checkpoint(rows.withColumn(f"_{name}", F.monotonically_increasing_id()))
-        for name, rows in (("text", texts), ("entry", entries))
-    }
-    grams = checkpoint(stack(*(_grams(rows, keys, name, width) for name, rows in sides.items())))
-    uses = grams.groupBy(*keys, "gram").agg(F.count("*").alias("uses"))
-    commonest_first = Window.partitionBy("side", "id").orderBy(F.desc("uses"), "gram")
-    ranked = lookup(grams, uses, [*keys, "gram"], salt_by="id")
-    ranked = ranked.withColumn("rest", F.sum("count").over(commonest_first))
-
-    # The shorter one of a pair needs a shorter front than the longer one.
-    least_total = f"size * IF(side = shorter, 2, {2 / (2 - threshold)}D)"
-    fronts = ranked.selectExpr("*", "explode(array('text', 'entry')) AS shorter")
-    fronts, on = checkpoint(fronts.where(enough("rest", least_total))), [*keys, "gram", "shorter"]
-    summary = "(size, rest, alphabet)"
-    wanted, offered = (
-        fronts.where(f"side = '{it}'").selectExpr(*on, f"id AS _{it}", f"{summary} AS {it}")
-        for it in sides
-    )
-    met = lookup(wanted, offered, on, "inner", salt_by="_text").where(
-        "(shorter = 'text') = (text.size <= entry.size) AND "
-        f"2 * least(text.size, entry.size) >= {threshold - SLACK}D * (text.size + entry.size) AND "
-        "bit_count(text.alphabet.once ^ entry.alphabet.once) + "
-        "bit_count(text.alphabet.twice ^ entry.alphabet.twice) <= "
-        f"{1 - threshold + SLACK}D * (text.size + entry.size) AND "
-        + enough("least(text.rest, entry.rest)", "text.size + entry.size")
-    )
-    pairs = met.select("_text", "_entry").distinct().join(sides["text"], "_text")
-    return pairs.join(sides["entry"].drop(*keys), "_entry").drop("_text", "_entry")
-
-
-def _grams(rows: DataFrame, keys: Sequence[str], side: str, width: int) -> DataFrame:
-    """How often each ``gram`` occurs in each text. Two-letter grams take in its two ends."""
-    pad = "' '" if width == 2 else "''"
-    letters = rows.selectExpr(
-        *keys,
-        f"'{side}' AS side",
-        f"_{side} AS id",
-        f"length({side}) AS size",
-        f"split({pad} || {side} || {pad}, '') AS letters",
-    )
-    each = f"transform(sequence(1, size(letters) - {width - 1}), i -> slice(letters, i, {width}))"
-    letters = letters.withColumn("alphabet", _alphabet("letters"))
-    grams = letters.withColumn("gram", F.expr(f"explode({each})"))
-    of_text = [*keys, "side", "id", "size", "alphabet"]
-    return grams.groupBy(*of_text, F.xxhash64("gram").alias("gram")).count()
-
-
-def _alphabet(letters: str) -> Column:
-    """Bit sets of the letters, modulo 64, that occur at least ``once`` and at least ``twice``."""
-    bit = "shiftleft(1L, ascii(letter) % 64)"
-    with_letter = f"struct(seen.once | {bit} AS once, seen.twice | (seen.once & {bit}) AS twice)"
-    none = "struct(0L AS once, 0L AS twice)"
-    return F.expr(f"aggregate({letters}, {none}, (seen, letter) -> {with_letter})")
+    if not (crowd := crowded.selectExpr("max(least(texts, entries))").first()[0]):
+        return best(pairs, threshold)
+
+    sides = (lookup(side, crowded.select(*keys), keys, "left_semi") for side in (texts, entries))
+    index = GramIndex.build(*sides, keys, threshold)
+    together = together or 2 + bisect(_CROWDS, crowd)
+    # Serial logins nearly all resemble each other, but a text with a close match needs no other.
+    settled = []
+    for strict in ((3 + threshold) / 4, (1 + threshold) / 2):
+        settled.append(checkpoint(best(index.candidates(strict, together), strict)))
+        index = index.without(settled[-1])
+    pairs = stack(pairs, index.candidates(threshold, together))
+    return stack(best(pairs, threshold), *settled).drop("_text")

@@ -54,13 +54,8 @@ def mistyped_requesters(
     cases: DataFrame, resolutions: DataFrame, threshold: float = SIMILARITY_THRESHOLD
 ) -> DataFrame:
     """For a requester who never resolved anything, the most similar login on the same case."""
-
-    def logins(df: DataFrame, person: str, name: str) -> DataFrame:
-        keyed = df.select(trimmed("case_id").alias("case_id"), folded(person).alias(name))
-        return computed_once(keyed, "case_id", name).where(f"case_id <> '' AND {name} <> ''")
-
-    work = logins(resolutions, "associate", "entry")
-    raised = logins(cases, "requester", "text").groupBy("case_id", "text").count()
+    work = _logins(resolutions, "associate", "entry", "case_id")
+    raised = _logins(cases, "requester", "text", "case_id").groupBy("case_id", "text").count()
     known = work.select("entry").distinct()
     unknown = lookup(raised, known, {"entry": "text"}, "left_anti", salt_by="case_id")
     return best_matches(unknown, work, ["case_id"], threshold).selectExpr(
@@ -72,6 +67,29 @@ def mistyped_requesters(
     )
 
 
+def closest_logins(
+    cases: DataFrame, resolutions: DataFrame, threshold: float = SIMILARITY_THRESHOLD
+) -> DataFrame:
+    """Every requester who never resolved anything, and the most similar login in the company.
+
+    This also reaches cases that nobody worked on. Without a match the suggestion is null.
+    """
+    known = _logins(resolutions, "associate", "entry").distinct()
+    raised = _logins(cases, "requester", "text").groupBy("text").count()
+    unknown = checkpoint(lookup(raised, known, {"entry": "text"}, "left_anti"))
+    sides = (side.withColumn("company", F.lit(0)) for side in (unknown.drop("count"), known))
+    return unknown.join(best_matches(*sides, ["company"], threshold), "text", "left").selectExpr(
+        "text AS requester", "entry AS suggested_associate", "score", "count AS row_count"
+    )
+
+
+def _logins(df: DataFrame, person: str, name: str, *keys: str) -> DataFrame:
+    """The trimmed ``keys`` and the folded login, of the rows in which none of them is blank."""
+    keyed = df.select(*(trimmed(key).alias(key) for key in keys), folded(person).alias(name))
+    filled = " AND ".join(f"{column} <> ''" for column in keyed.columns)
+    return computed_once(keyed, *keyed.columns).where(filled)
+
+
 def skill_shifts(enriched: DataFrame) -> DataFrame:
     """For each skill, the categories that its matched cases were resolved in, with their shares."""
     counts = (
