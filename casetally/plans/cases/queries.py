@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import midnight
-from casetally.plans.cases import calendar, enrichment, matching, quality, restatement
+from casetally.plans.cases import calendar, enrichment, lifecycle, matching, quality, restatement
+from casetally.sources.sinks import ReportWriter
 from casetally.sources.tables import read_spread, read_table, read_tables, spread
 from casetally.workspace import fresh_folder
 
@@ -39,6 +40,11 @@ def mistyped_requesters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.mistyped_requesters(*read_tables(spark, tables_dir, "cases", "resolutions"))
 
 
+def closest_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The login that each unknown requester resembles most, among all in the company."""
+    return matching.closest_logins(*read_tables(spark, tables_dir, "cases", "resolutions"))
+
+
 def skill_category_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The categories in which each skill's cases are really resolved."""
     return matching.skill_shifts(enrich_cases_exact(spark, tables_dir))
@@ -49,6 +55,15 @@ def case_resolution_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.resolution_lag(*read_tables(spark, tables_dir, "cases", "resolutions"))
 
 
+def case_lifecycle(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``Case_Lifecycle``, which follows each case from raised through worked to reviewed."""
+    sources = read_tables(spark, tables_dir, "cases", "resolutions", "review_queue")
+    writer = ReportWriter(spark, output_dir or fresh_folder(spark, "lifecycle"), ["case_id"])
+    return writer.write("Case_Lifecycle", lifecycle.case_lifecycle(*sources))
+
+
 def case_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every case's parsed time and ISO reporting week."""
     return calendar.case_weeks(read_table(spark, tables_dir, "cases"))
