@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.functions.text import marker_to_null
 from casetally.operators.joins import stack
-from casetally.sources.workbooks import cell_text, cell_time
+from casetally.sources.workbooks import cell_values
 
 _COLUMN = ("file_id", "sheet_no", "column_index", "header")
 
@@ -16,13 +15,7 @@ def typed_values(blocks: DataFrame) -> DataFrame:
     A cell's own type and number format decide: neither headers nor texts are interpreted.
     Errors, empty texts, null markers and impossible dates are no values.
     """
-    cell = F.col("cell")
-    values = {
-        "date": F.when(cell.is_date, cell_time(cell)),
-        "number": F.when(~cell.is_date, cell.number_value),
-        "boolean": F.when(cell.cell_type == "boolean", cell.text_value == "TRUE"),
-        "string": marker_to_null(cell_text(cell)),
-    }
+    values = cell_values(F.col("cell"))
     value_type = F.coalesce(*(F.when(F.isnotnull(f"{name}_value"), name) for name in values))
     named = "transform_values(cells, (at, cell) -> (get(header, int(at) - 1) AS header, cell))"
     return (

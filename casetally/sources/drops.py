@@ -1,50 +1,60 @@
 """Teams' drop folders as a table of files.
 
-The table has ``file_id``, ``folder``, ``file_name``, ``modified_at`` and the bytes in ``body``.
+The table has ``file_id``, ``folder``, ``file_name`` and ``modified_at``. Either it holds the bytes
+in ``body``, or it is a listing of real folders, whose files are read once they have been chosen.
 Choosing files never reads the bytes.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import chain, count
 from operator import or_
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casetally.errors import InputError
 from casetally.functions.dates import epoch_micros
 from casetally.operators.joins import BROADCAST_ROWS, broadcast_if_small, stack
-from casetally.sources import filesystem
+from casetally.sources import filesystem, listing
 from casetally.sources.layouts import ExportKind
+from casetally.sources.tables import spread
 from casetally.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 FILE_COLUMNS = ("file_id", "folder", "file_name", "modified_at")
 
 
-def scan_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The table of files for everything below ``root``.
+def scan_drop_folders(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """The table of the files below ``root``, empty ones included, with their ``size``.
 
-    All columns but ``body`` are file metadata, so a filter on them keeps a file from being opened.
+    Folders are listed in tasks. Storage that only Spark's own readers can open is listed by Spark
+    on the driver instead. A file that is changed gets a new ``file_id``.
     """
+    if not filesystem.exists(spark, root):
+        raise InputError(f"no folder {root}")
+    root = filesystem.qualified(spark, root)
+    if listing.can_list(root):
+        return _identified(listing.list_files(spark, root, recursive))
+    log.warning("tasks cannot open %s by themselves, so the driver lists it", root)
     found = spark.read.load(filesystem.literal(root), "binaryFile", recursiveFileLookup=True)
-    files = found.selectExpr(
-        "_metadata.file_path AS uri",
-        "unix_millis(_metadata.file_modification_time) AS modified",
-        "content AS body",
-    )
-    if empty := _empty_files(found):
-        listed = spark.createDataFrame(pa.Table.from_pylist(empty))
-        files = files.unionByName(listed.withColumn("body", F.lit(b"")))
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.xxhash64("uri", "modified").alias("file_id"),
-        F.regexp_replace(path, r"/[^/]*\z", "").alias("folder"),
-        F.substring_index(path, "/", -1).alias("file_name"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 MILLISECOND AS modified_at"),
-        "body",
-    )
+    files = _with_paths(stack(_scanned(found), _empty_files(found)))
+    return files if recursive else files.where(files.folder == root)
+
+
+def scan_file(spark: SparkSession, path: str) -> DataFrame:
+    """The table of one file that is not empty."""
+    return _with_paths(_scanned(spark.read.load(filesystem.literal(path), "binaryFile")))
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """The files with their ``body``, dealt out so that every core has some to decode."""
+    if "body" in files.columns:
+        return spread(files, "file_id", bytes_per_task=256 * 2**10)
+    return listing.read_bodies(files)
 
 
 def newest_first(modified_at: str = "modified_at") -> Column:
@@ -115,13 +125,36 @@ def fetch(files: DataFrame, chosen: DataFrame, kinds: Sequence[ExportKind]) -> D
     return named.where(f"file_id IN ({', '.join(ids) or 'NULL'})")
 
 
-def _empty_files(found: DataFrame) -> list[dict]:
+def _identified(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
+        "xxhash64(folder, file_name, modified, size) AS file_id",
+        "TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 MILLISECOND AS modified_at",
+        "* EXCEPT (modified)",
+    )
+
+
+def _scanned(found: DataFrame) -> DataFrame:
+    return found.selectExpr(
+        "_metadata.file_path AS uri",
+        "unix_millis(_metadata.file_modification_time) AS modified",
+        "_metadata.file_size AS size",
+        "content AS body",
+    )
+
+
+def _with_paths(files: DataFrame) -> DataFrame:
+    """All columns but ``body`` come from metadata, so a filter on them keeps a file unopened."""
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    folder, name = F.regexp_replace(path, r"/[^/]*\z", ""), F.substring_index(path, "/", -1)
+    return _identified(files.withColumns({"folder": folder, "file_name": name}).drop("uri"))
+
+
+def _empty_files(found: DataFrame) -> DataFrame:
     """The files of zero bytes, which Spark lists when it plans a scan but gives no row for."""
     spark = found.sparkSession
-    uris = pa.array([uri.replace(":///", ":/", 1) for uri in found.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris}))
-    return [
-        {"uri": uri, "modified": entry.modified}
-        for (uri,) in listed.subtract(found.select("_metadata.file_path")).collect()
-        for entry in filesystem.list_folder(spark, unquote(uri))
-    ]
+    unread = filesystem.planned_files(found).subtract(found.select("_metadata.file_path"))
+    if len(uris := unread.head(BROADCAST_ROWS + 1)) > BROADCAST_ROWS:
+        raise InputError("too many empty files for storage that tasks cannot list")
+    times = [(uri, filesystem.list_folder(spark, unquote(uri))[0].modified) for (uri,) in uris]
+    empty = spark.createDataFrame(times, "uri string, modified long")
+    return empty.selectExpr("*", "0L AS size", "X'' AS body")

@@ -1,31 +1,43 @@
 """Reading the newest export in a data folder as a table of text."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
+from casetally.functions.dates import epoch_micros
 from casetally.operators.columns import markers_to_null
 from casetally.operators.inference import with_inferred_types
 from casetally.sources import filesystem
 from casetally.sources.csv_files import read_csv
-from casetally.sources.drops import scan_drop_folders
+from casetally.sources.drops import newest_first, scan_drop_folders, scan_file
 from casetally.sources.grids import first_tab_grids
-from casetally.sources.layouts import ExportKind
+from casetally.sources.headers import distinct_names, free_name
+from casetally.sources.layouts import ID_HEADER, ExportKind
 from casetally.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def newest_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> filesystem.Entry:
+def find_newest(spark: SparkSession, data_dir: str, kind: ExportKind) -> filesystem.Entry | None:
     """The export that was changed last, whatever date its name shows; then the smallest name."""
-    candidates = [e for e in filesystem.list_folder(spark, data_dir) if kind.accepts(e.name)]
+    files = scan_drop_folders(spark, data_dir, recursive=False).where(kind.selector())
+    path, modified = F.concat_ws("/", "folder", "file_name"), epoch_micros("modified_at") / 1000
+    entry = F.struct("file_name", path, modified.cast("long"), "size")
+    newest, candidates = files.select(F.min_by(entry, newest_first()), F.count("*")).first()
     if not candidates:
+        return None
+    log.info("found %s, the newest of %d %s", newest[1], candidates, kind.pattern)
+    return filesystem.Entry(*newest)
+
+
+def newest_export(spark: SparkSession, data_dir: str, kind: ExportKind) -> filesystem.Entry:
+    """:func:`find_newest`; :class:`InputError` if there is none, or if it is empty."""
+    if not (newest := find_newest(spark, data_dir, kind)):
         raise InputError(f"no {kind.pattern} in {data_dir}")
-    newest = min(candidates, key=lambda entry: (-entry.modified, entry.name))
-    log.info("reading %s, the newest of %d %s", newest.path, len(candidates), kind.pattern)
     if not newest.size:
         raise InputError(f"{newest.path} is empty")
     return newest
@@ -37,8 +49,8 @@ def read_export(
     """The newest export of a kind, from CSV or from the first tab of a workbook.
 
     ``row_no`` rises in file order. All other columns are text, so ids keep their leading zeros,
-    and empty fields and null markers are null. Known headers become our column names; any other
-    column passes through under its trimmed header, with ``infer_types`` in its narrowest type.
+    and empty fields and null markers are null. Known headers become our column names. Every other
+    column passes through under a name of its own, with ``infer_types`` in its narrowest type.
     """
     path = newest_export(spark, data_dir, kind).path
     header, records = (_read_first_tab if path.endswith(".xlsx") else read_csv)(spark, path)
@@ -46,11 +58,17 @@ def read_export(
     fields = [F.get("fields", place).alias(name) for place, name in names.items()]
     table = markers_to_null(records.select("row_no", *fields))
     others = [name for name in names.values() if name not in kind.headers]
-    return with_inferred_types(table, others) if infer_types else table
+    return with_typed_extras(table, others) if infer_types else table
+
+
+def with_typed_extras(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Give these columns their narrowest types, but for further columns of case ids."""
+    id_column = re.compile(rf"{ID_HEADER}\.\d+_*")
+    return with_inferred_types(table, [name for name in names if not id_column.fullmatch(name)])
 
 
 def _read_first_tab(spark: SparkSession, path: str) -> tuple[list[str | None], DataFrame]:
-    grids = first_tab_grids(scan_drop_folders(spark, path))
+    grids = first_tab_grids(scan_file(spark, path))
     grids = checkpoint(grids.repartition("skipped"))
     problem, header = grids.select("problem", "header").first()
     if problem:
@@ -60,17 +78,7 @@ def _read_first_tab(spark: SparkSession, path: str) -> tuple[list[str | None], D
 
 
 def _column_names(header: Sequence[str | None], known: Mapping[str, str]) -> dict[int, str]:
-    """A distinct name for each position that has a header. The first of equal headers is ours."""
-    unclaimed = {theirs: ours for ours, theirs in known.items()}
-    taken = {"row_no", *known}
-    names = {}
-    for place, text in enumerate(header):
-        name = (text or "").strip()
-        if name in unclaimed:
-            names[place] = unclaimed.pop(name)
-        elif name:
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            names[place] = name
-    return names
+    """A distinct name for each position that is a column. The first of equal headers is ours."""
+    ours, taken = {theirs: name for name, theirs in known.items()}, {"row_no", *known}
+    names = enumerate(distinct_names([text and text.strip() for text in header]))
+    return {place: ours.get(name) or free_name(name, taken) for place, name in names if name}

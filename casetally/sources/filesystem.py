@@ -1,9 +1,10 @@
 """File metadata on any storage that Spark can reach, through Hadoop's file system API."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -38,12 +39,40 @@ def create_marker(spark: SparkSession, location: str) -> None:
     storage.create(path, False).close()
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short note, in place of any that is there."""
+    storage, path = _locate(spark, location)
+    with closing(storage.create(path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """A note of :func:`write_text`, or None if there is none."""
+    storage, path = _locate(spark, location)
+    if not storage.exists(path):
+        return None
+    with closing(storage.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that it holds. A missing one is no error."""
     storage, path = _locate(spark, folder)
     storage.delete(path, True)
 
 
+def planned_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, kept out of Python."""
+    spark, listed = scan.sparkSession, scan._jdf.inputFiles()
+    java = spark._jvm.java
+    objects = spark.sparkContext._gateway.new_array(java.lang.Object, len(listed))
+    java.lang.System.arraycopy(listed, 0, objects, 0, len(listed))
+    uris = java.util.Arrays.asList(objects)
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    rows = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return rows.selectExpr("replace(value, ':///', ':/') AS uri")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a path, with its scheme."""
     storage, path = _locate(spark, location)

@@ -18,8 +18,16 @@ from pyspark.sql import functions as F
 from casetally.functions.csv_text import quotes_closed, split_fields, split_records
 from casetally.functions.text import marker_to_null, trimmed
 from casetally.operators.columns import computed_once, let
-from casetally.sources.tables import spread_files
-from casetally.sources.workbooks import BLOCK_ROWS, cell_as_shown, data_rows, open_workbooks
+from casetally.operators.joins import stack
+from casetally.sources.drops import with_bodies
+from casetally.sources.headers import distinct_names_of
+from casetally.sources.workbooks import (
+    BLOCK_ROWS,
+    cell_as_shown,
+    cell_values,
+    data_rows,
+    open_workbooks,
+)
 
 
 def csv_grids(files: DataFrame) -> DataFrame:
@@ -32,7 +40,7 @@ def csv_grids(files: DataFrame) -> DataFrame:
     Records are cut into blocks before they are split into fields, which take far more memory.
     """
     unmarked = "IF(startswith(body, X'EFBBBF'), substr(body, 4), body)"
-    texts = spread_files(files).withColumn("body", F.expr(f"try_validate_utf8(string({unmarked}))"))
+    texts = with_bodies(files).withColumn("body", F.expr(f"try_validate_utf8(string({unmarked}))"))
     unclosed = F.when(~quotes_closed("body"), "unclosed quote")
     garbled, lines = F.nvl2("body", unclosed, F.lit("invalid UTF-8")), split_records("body")
     cut = computed_once(texts, "body").withColumns({"problem": garbled, "lines": lines})
@@ -71,13 +79,23 @@ def _line_blocks(problem: Column, header: Column) -> Column:
 
 
 def first_tab_grids(files: DataFrame) -> DataFrame:
-    """The first tab of each workbook, with every cell but errors taken as text."""
+    """The first tab of each workbook, with every cell but errors taken as text.
+
+    ``cell_types`` lists for each column the types that its values have in this grid.
+    """
     places = F.sequence(F.lit(1).cast("long"), F.size("header"))
 
     def fields(line: Column) -> Column:
         cells = F.transform(places, lambda place: F.try_element_at(line["cells"], place))
         return F.transform(cells, cell_as_shown)
 
+    def type_of(cell: Column) -> Column:
+        return F.coalesce(*(F.when(it.isNotNull(), name) for name, it in cell_values(cell).items()))
+
+    def types_in(place: Column) -> Column:
+        cells = F.transform(data_rows(), lambda line: F.try_element_at(line["cells"], place))
+        return F.array_distinct(F.transform(cells, type_of))
+
     return (
         open_workbooks(files)
         .where("sheet_no = 1")
@@ -87,6 +105,7 @@ def first_tab_grids(files: DataFrame) -> DataFrame:
             F.expr("IF(problem IS NULL, header, NULL) AS header"),
             F.transform(data_rows(), fields).alias("records"),
             (F.col("block_no") * BLOCK_ROWS).alias("skipped"),
+            F.transform(places, types_in).alias("cell_types"),
         )
     )
 
@@ -95,7 +114,7 @@ def any_format_grids(files: DataFrame) -> DataFrame:
     """The grids of CSV files and workbooks. The ending of the name picks the reader."""
     name = F.col("file_name")
     texts = csv_grids(files.where(name.endswith(".csv"))).drop("record_count")
-    return texts.unionByName(first_tab_grids(files.where(name.endswith(".xlsx"))))
+    return stack(texts, first_tab_grids(files.where(name.endswith(".xlsx"))))
 
 
 def missing_headers(names: Iterable[str]) -> Column:
@@ -109,17 +128,22 @@ def grid_records(
     """One row per record: the columns ``keep``, ``record_no`` and a column for each header.
 
     The first of equal headers counts, and an absent one gives nulls. ``others`` names a map
-    column that keeps the remaining fields, which differ from file to file.
+    column that keeps all remaining fields, each under a name of its own.
     """
+
+    def places(chosen: Column, among: Column) -> Column:
+        return F.transform(chosen, lambda name: F.array_position(among, name).cast("int") - 1)
+
+    def unbound(names: Column) -> Column:
+        rest = F.array_compact(F.array_except(names, wanted))
+        return F.map_from_arrays(rest, places(rest, names))
+
     wanted = F.array(*map(F.lit, headers.values()))
-    layout = {
-        "places": F.transform(wanted, lambda it: F.array_position("header", it).cast("int") - 1),
-        "other_names": F.array_remove(F.array_compact(F.array_except("header", wanted)), ""),
-    }
+    layout = {"places": places(wanted, F.col("header"))}
     columns = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(headers)]
     if others:
-        values = "transform(other_names, it -> get(fields, int(array_position(header, it)) - 1))"
-        columns.append(f"map_from_arrays(other_names, {values}) AS {others}")
+        layout["other_places"] = let(distinct_names_of("header"), unbound)
+        columns.append(f"transform_values(other_places, (name, at) -> get(fields, at)) AS {others}")
     return (
         computed_once(grids.withColumns(layout), *layout)
         .selectExpr("*", "posexplode_outer(records) AS (place, fields)")

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetally.errors import InputError
 from casetally.operators.columns import markers_to_null, require_columns, text_columns
-from casetally.operators.inference import with_inferred_types
 from casetally.sources import filesystem, review_sheets
-from casetally.sources.drops import scan_drop_folders
-from casetally.sources.exports import newest_export, read_export
+from casetally.sources.drops import scan_file
+from casetally.sources.exports import find_newest, newest_export, read_export, with_typed_extras
 from casetally.sources.layouts import CASES, ENRICHED_CASES, QUEUE, RESOLUTIONS
 from casetally.sources.review_sheets import ReviewQueue
 from casetally.sources.tables import has_table, read_table, spread
@@ -42,19 +41,18 @@ class ExportFolder:
         """The newest table: a file of any name or format, or a rate report's ``Source_Data``."""
         source_data = f"{rates_dir}/Source_Data"
         finished = filesystem.list_folder(self.spark, f"{source_data}/_SUCCESS")
-        files = filesystem.list_folder(self.spark, self.folder)
-        dropped = [entry.modified for entry in files if ENRICHED_CASES.accepts(entry.name)]
-        if not finished or finished[0].modified < max(dropped, default=0):
+        dropped = finished and find_newest(self.spark, self.folder, ENRICHED_CASES)
+        if not finished or dropped and finished[0].modified < dropped.modified:
             return read_export(self.spark, self.folder, ENRICHED_CASES, self.infer_types)
         log.info("reading %s, which is newer than any export", source_data)
         table = self.spark.read.parquet(filesystem.literal(source_data))
         others = text_columns(table.drop(*ENRICHED_CASES.headers, "cross_check"))
-        return with_inferred_types(table, others) if self.infer_types else table
+        return with_typed_extras(table, others) if self.infer_types else table
 
     def review_queue(self) -> ReviewQueue:
         """The newest review workbook, which must have all three status sheets."""
         path = newest_export(self.spark, self.folder, QUEUE).path
-        opened = review_sheets.open_review_workbooks(scan_drop_folders(self.spark, path))
+        opened = review_sheets.open_review_workbooks(scan_file(self.spark, path))
         blocks = checkpoint(opened.repartition("sheet_no", "block_no"))
         if defect := blocks.select(review_sheets.workbook_defect()).first()[0]:
             raise InputError(f"{path}: {defect}")

@@ -36,8 +36,9 @@ class ExportKind:
         return " or ".join(f"{self.prefix}*{suffix}" for suffix in self.suffixes)
 
 
+ID_HEADER = "Case ID"
 CASE_HEADERS = {
-    "case_id": "Case ID",
+    "case_id": ID_HEADER,
     "requester": "Requester",
     "requester_skill": "Requester Skill",
     "requester_supervisor": "Requester Supervisor",
@@ -51,7 +52,7 @@ CASE_HEADERS = {
     "category": "Category",
 }
 RESOLUTION_HEADERS = {
-    "case_id": "Case ID",
+    "case_id": ID_HEADER,
     "associate": "Associate",
     "supervisor": "Supervisor",
     "category": "Category",

@@ -12,6 +12,7 @@ from casetally.functions.text import ColumnOrName, empty_to_null, folded, trimme
 from casetally.operators.columns import computed_once, make_room, quoted
 from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import first_per_key, lookup
+from casetally.sources.headers import distinct_names_of
 from casetally.sources.layouts import QUEUE
 from casetally.sources.workbooks import (
     cell_as_field,
@@ -92,12 +93,13 @@ def workbook_queue(blocks: DataFrame, scope: Sequence[str] = ()) -> ReviewQueue:
     """The review queue in opened workbooks, of which there is one for each value of ``scope``."""
     unbound = ", ".join(f"IF(size(fitting.{field}) = 0, '{field}', NULL)" for field in FIELDS)
     used = ", ".join(f"get(fitting.{field}, 0)" for field in FIELDS)
-    named = "transform(array_compact(header), name -> array_position(header, name))"
+    named = "array_compact(transform(header, (name, place) -> nvl2(name, place + 1L, NULL)))"
     bound = status_blocks(blocks).selectExpr(
         "*",
         f"array_compact(array({unbound})) AS absent",
         f"array_except({named}, array({used})) AS unused",
     )
+    bound = bound.withColumn("header", distinct_names_of("header"))
     listings = workbook_listings(bound, *scope, "absent", _other_columns())
     sheets = bound.where("block_no = 0").select(*scope, "sheet", "absent")
     return ReviewQueue(listings.withColumnRenamed("row_index", "row_no"), sheets, scope)
@@ -190,7 +192,7 @@ def stated_statistics(blocks: DataFrame) -> DataFrame:
 
 
 def _other_columns() -> Column:
-    """A row's cells in the ``unused`` named columns, as a map from header to text."""
+    """A row's cells in the ``unused`` named columns, as a map from a distinct name to text."""
 
     def entry(place: Column) -> Column:
         text = cell_as_shown(F.try_element_at("cells", place))

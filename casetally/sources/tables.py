@@ -44,10 +44,5 @@ def spread(df: DataFrame, by: str, bytes_per_task: int = 2 * 2**20) -> DataFrame
     return df.repartition(parts, by) if parts > len(paths) else df
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """:func:`spread` for a table of files, in which a few bytes mean much decoding."""
-    return spread(files, "file_id", bytes_per_task=256 * 2**10)
-
-
 def _table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir}/{name}.parquet"

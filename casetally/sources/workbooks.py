@@ -13,7 +13,7 @@ from casetally.functions.dates import serial_to_time
 from casetally.functions.numbers import plain_decimals
 from casetally.functions.text import empty_to_null, marker_to_null, trimmed
 from casetally.operators.columns import computed_once
-from casetally.sources.tables import spread_files
+from casetally.sources.drops import with_bodies
 from casetally.sources.xlsx import DAMAGE, Workbook
 
 BLOCK_ROWS = 2_000
@@ -51,7 +51,7 @@ def open_workbooks(files: DataFrame) -> DataFrame:
     sheet 1, with the reason in ``problem``.
     """
     schema = StructType([*files.drop("body").schema, StructField("block", from_arrow_type(_BLOCK))])
-    blocks = spread_files(files).mapInArrow(_unpack, schema).select("*", "block.*").drop("block")
+    blocks = with_bodies(files).mapInArrow(_unpack, schema).select("*", "block.*").drop("block")
     last_column = F.coalesce(F.array_max(F.map_keys("header")), F.lit(1))
     names = F.transform(
         F.sequence(F.lit(1), last_column),
@@ -78,6 +78,19 @@ def cell_time(cell: Column) -> Column:
     return serial_to_time(cell["number_value"], F.col("epoch_days"))
 
 
+def cell_values(cell: Column) -> dict[str, Column]:
+    """A cell's value under the name of its type, and null under the others.
+
+    Errors, empty texts, null markers and impossible dates are no values.
+    """
+    return {
+        "date": F.when(cell["is_date"], cell_time(cell)),
+        "number": F.when(~cell["is_date"], cell["number_value"]),
+        "boolean": F.when(cell["cell_type"] == "boolean", cell["text_value"] == "TRUE"),
+        "string": marker_to_null(cell_text(cell)),
+    }
+
+
 def cell_as_shown(cell: Column) -> Column:
     """Any cell but an error as text, with a date as ``2026-09-30 10:06:00``."""
     as_date = F.when(cell["is_date"], cell_time(cell).cast("string"))

@@ -58,6 +58,6 @@ def test_headers_are_bound_once_and_other_columns_can_be_typed(spark, tmp_path):
     rows = [[" Case ID", "Case ID", "gap", "Touches", ""], ["007", "8", "NA", "3", "x"], ["010"]]
     (tmp_path / "case_data_1.csv").write_bytes(csv_bytes(rows))
     cases = ExportFolder(spark, str(tmp_path), infer_types=True).cases()
-    assert cases.columns == ["row_no", "case_id", "Case ID", "gap_", "Touches"]
+    assert cases.columns == ["row_no", "case_id", "Case ID.1", "gap_", "Touches", "Unnamed: 4"]
     in_order = cases.orderBy("row_no").drop("row_no")
-    assert rows_of(in_order) == [("007", 8, None, 3), ("010", None, None, None)]
+    assert rows_of(in_order) == [("007", "8", None, 3, "x"), ("010", None, None, None, None)]

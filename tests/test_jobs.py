@@ -146,7 +146,8 @@ def test_queue_report(spark, data, output, messages):
     )
     assert_same_rows(of("Age_Groups", "Unresolved Cases"), no_ages)
     [row] = of("Rows", "Resolved Cases (LV)").collect()
-    assert (row.in_review, row.other_columns) == (10, {"Note": "first", "in review": "11"})
+    assert row.in_review == 10
+    assert row.other_columns == {"Note": "first", "Note.1": "second", "in review": "11"}
     assert "Unassigned Cases (HV) keeps 5 of 6 rows" in messages.text
     assert "Resolved Cases (LV) is unfiltered" in messages.text
 
