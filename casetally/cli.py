@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from casetally import jobs, settings
 from casetally.close import run_weekly_close
 from casetally.errors import InputError
-from casetally.plans.drops import reports
+from casetally.plans.drops import refresh, reports
 from casetally.presentation import write_csv_copies
 from casetally.session import build_session
 from casetally.sources.drops import scan_drop_folders
@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = build_session()
     try:
-        run = _run_per_folder if options.per_folder else _run
+        run = _refresh if options.refresh else _run_per_folder if options.per_folder else _run
         tables = run(spark, options)
     except InputError as error:
         log.error("%s", error)
@@ -44,6 +44,9 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument(
         "--per-folder", action="store_true", help="one report for each drop folder below data_dir"
     )
+    parser.add_argument(
+        "--refresh", action="store_true", help="with --per-folder: redo only folders that changed"
+    )
     parser.add_argument("--output", help="default: <data_dir>/_reports/<report>")
     parser.add_argument(
         "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
@@ -56,6 +59,12 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     options = parser.parse_args(argv)
     if options.report == "close" and options.per_folder:
         parser.error("the close is company-wide; run the reports one by one for drop folders")
+    if options.refresh and not options.per_folder:
+        parser.error("--refresh needs --per-folder")
+    if options.refresh and options.rates:
+        parser.error("a refresh reads dropped files only, and no rate report")
+    if options.infer_types and options.report not in ("weekly", "comments"):
+        parser.error("--infer-types is for the weekly review and the comment report")
     options.output = options.output or jobs.default_output(options.data_dir, options.report)
     options.rates = options.rates or jobs.default_output(options.data_dir, "rates")
     return options
@@ -92,4 +101,20 @@ def _run_per_folder(spark: SparkSession, options: argparse.Namespace) -> Tables:
             return reports.queue_reports(files, options.output)
         case _:
             groups = settings.category_groups(spark, options.data_dir)
-            return reports.comment_reports(files, groups, options.output, options.rates)
+            return reports.comment_reports(
+                files, groups, options.output, options.rates, options.infer_types
+            )
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    source, typed = options.data_dir, options.infer_types
+    match options.report:
+        case "weekly":
+            report = refresh.weekly(settings.allow_lists(spark, source), options.as_of, typed)
+        case "rates":
+            report = refresh.rates()
+        case "queue":
+            report = refresh.queue()
+        case _:
+            report = refresh.comments(settings.category_groups(spark, source), typed)
+    return refresh.refresh(report, scan_drop_folders(spark, source), options.output)

@@ -80,22 +80,18 @@ def typed_resolutions(files: DataFrame) -> DataFrame:
     return with_inferred_types(checkpoint(records), list(RESOLUTION_MEASURES))
 
 
-def with_typed_measures(resolutions: DataFrame) -> DataFrame:
-    """Add the optional measures of each folder's resolutions as numbers and truth values.
+def with_measures(resolutions: DataFrame) -> DataFrame:
+    """Copy the optional measures out of the typed ``other_columns``, as numbers and truth values.
 
-    A measure is null throughout a folder whose export gives it another type, judged on all of its
-    records. The texts themselves stay in ``other_columns``.
+    A measure is null throughout a folder whose export gives it another type.
     """
-    texts = {name: F.col("other_columns")[header] for name, header in RESOLUTION_MEASURES.items()}
-    types = F.struct(*(narrowest_type(text).alias(name) for name, text in texts.items()))
-    found = resolutions.groupBy("folder").agg(types.alias("_types"))
 
-    def typed(name: str) -> Column:
-        fitting = ["boolean"] if name == "reopened" else ["long", "double"]
-        return F.when(F.col("_types")[name].isin(fitting), texts[name].try_cast(fitting[-1]))
+    def measure(name: str) -> Column:
+        value = F.try_element_at("other_columns", F.lit(RESOLUTION_MEASURES[name]))
+        fitting = ["BOOLEAN"] if name == "reopened" else ["BIGINT", "DOUBLE"]
+        return F.when(F.schema_of_variant(value).isin(fitting), value.try_cast(fitting[-1]))
 
-    rows = lookup(resolutions, found, ["folder"], salt_by="row_no")
-    return rows.withColumns({name: typed(name) for name in texts}).drop("_types")
+    return resolutions.withColumns({name: measure(name) for name in RESOLUTION_MEASURES})
 
 
 def missing_for(report: str) -> Column:

@@ -1,6 +1,8 @@
 """The work on drop folders, run on the warehouse table ``export_files``."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from casetally.sources import review_sheets
 from casetally.sources.drops import newest_files
 from casetally.sources.grids import csv_grids, grid_records
 from casetally.sources.layouts import CASES, QUEUE, RESOLUTIONS
-from casetally.sources.sinks import ReportWriter, write_table
-from casetally.sources.tables import read_table
+from casetally.sources.sinks import ReportWriter, side_by_side, write_table
+from casetally.sources.tables import read_table, read_tables
 from casetally.sources.workbooks import open_workbooks
 from casetally.workspace import checkpoint, fresh_folder
 
@@ -108,6 +110,29 @@ def associate_effort(
     return review.associate_effort(tables["Resolve_Data"], reports.SCOPE)
 
 
+def folder_typed_extras(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: date = CLOSING_DATE
+) -> DataFrame:
+    """Write the weekly reviews and comment reports with every extra column in its own file's type.
+
+    Returns each such column's type, and the number and total of the values that were written.
+    """
+    output_dir = output_dir or fresh_folder(spark, "typed-reports")
+    files = _files(spark, tables_dir)
+    allow_lists, groups = read_tables(spark, tables_dir, "allow_lists", "category_groups")
+
+    def described(table: str, report: str, publish: Callable) -> DataFrame:
+        publish(output_dir=f"{output_dir}/{report}", infer_types=True)
+        summary = reports.detail_table(spark, f"{output_dir}/{report}", table).summary()
+        return summary.selectExpr("folder", f"'{table}' AS table_name", "* EXCEPT (folder)")
+
+    weekly = partial(reports.weekly_reviews, files, allow_lists, as_of=as_of)
+    comments = partial(reports.comment_reports, files, groups)
+    runs = {"weekly": ("Resolve_Data", weekly), "comments": ("Cleaned Data", comments)}
+    steps = {name: partial(described, table, name, run) for name, (table, run) in runs.items()}
+    return stack(*side_by_side(spark, steps).values())
+
+
 def latest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest export of each kind in every folder, with nulls where there is none."""
     return newest_files(_files(spark, tables_dir), [CASES, RESOLUTIONS, QUEUE])

@@ -2,11 +2,12 @@
 
 ``folder`` is simply one more key of every join and aggregate, so there is no loop over folders
 and a large one spreads over the cluster like any other data. ``Input_Files`` names the files that
-were read. A folder whose newest export is unusable is listed in ``Rejected_Folders``, and the
-others go ahead.
+were read, and ``Input_Columns`` their columns. A folder whose newest export is unusable is listed
+in ``Rejected_Folders``, and the others go ahead. A table of ``folders`` limits a run to those.
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -15,18 +16,21 @@ from pyspark.sql import functions as F
 
 from casetally.operators.joins import broadcast_if_small, stack
 from casetally.plans.comments import report as comment_report
-from casetally.plans.drops.contents import missing_for, with_typed_measures
+from casetally.plans.drops.carried_columns import FolderTable
+from casetally.plans.drops.contents import missing_for, with_measures
 from casetally.plans.queue import report as queue_report
 from casetally.plans.queue.variants import variant_list
 from casetally.plans.rates import report as rate_report
 from casetally.plans.weekly import review
 from casetally.sources import filesystem
+from casetally.sources.buckets import BUCKET
 from casetally.sources.drops import fetch, newest_files
-from casetally.sources.grids import any_format_grids, csv_grids, grid_records, missing_headers
+from casetally.sources.grids import any_format_grids, csv_grids, missing_headers
 from casetally.sources.layouts import (
     CASES,
     ENRICHED_CASES,
     QUEUE,
+    REQUIRED_CASE_COLUMNS,
     RESOLUTIONS,
     ExportKind,
     required_case_headers,
@@ -40,6 +44,8 @@ log = logging.getLogger(__name__)
 SCOPE = ("folder",)
 REJECTED = "Rejected_Folders"
 INPUTS = "Input_Files"
+COLUMNS = "Input_Columns"
+NEWEST_TABLES = "Newest_Tables"
 
 
 def weekly_reviews(
@@ -48,34 +54,39 @@ def weekly_reviews(
     output_dir: str,
     as_of: date,
     infer_types: bool = False,
+    folders: DataFrame | None = None,
 ) -> Tables:
     """Write the weekly review of every folder, from its newest case and resolution exports.
 
-    With ``infer_types``, ``Resolve_Data`` also has the exports' measures as typed columns.
+    With ``infer_types``, every extra column of ``Resolve_Data`` has the type of its own file.
     """
-    cases, resolutions, audit = _cases_and_resolutions(files, "weekly", output_dir)
-    resolutions = with_typed_measures(resolutions) if infer_types else resolutions
-    return review.publish(cases, resolutions, allow_lists, output_dir, as_of, SCOPE) | audit
+    cases, resolutions, audit = _cases_and_resolutions(files, "weekly", output_dir, folders)
+    if infer_types:
+        resolutions = resolutions.typed(list(RESOLUTIONS.headers))
+    work = with_measures(resolutions.rows) if infer_types else resolutions.rows
+    audit |= _list_columns(output_dir, cases, resolutions)
+    return review.publish(cases.rows, work, allow_lists, output_dir, as_of, SCOPE) | audit
 
 
-def rate_reports(files: DataFrame, output_dir: str) -> Tables:
+def rate_reports(files: DataFrame, output_dir: str, folders: DataFrame | None = None) -> Tables:
     """Write the rate report of every folder, from its newest case and resolution exports.
 
     The further table ``Newest_Tables`` notes each folder's latest table file at the time, by which
     :func:`comment_reports` tells whether anything has been dropped since.
     """
-    cases, resolutions, audit = _cases_and_resolutions(files, "rates", output_dir)
-    tables = rate_report.publish(cases, resolutions, output_dir, SCOPE) | audit
-    seen = write_table(newest_files(files, [ENRICHED_CASES]), f"{output_dir}/Newest_Tables")
-    return tables | {"Newest_Tables": seen}
+    cases, resolutions, audit = _cases_and_resolutions(files, "rates", output_dir, folders)
+    audit |= _list_columns(output_dir, cases, resolutions)
+    tables = rate_report.publish(cases.rows, resolutions.rows, output_dir, SCOPE) | audit
+    seen = write_table(newest_files(files, [ENRICHED_CASES]), f"{output_dir}/{NEWEST_TABLES}")
+    return tables | {NEWEST_TABLES: seen}
 
 
-def queue_reports(files: DataFrame, output_dir: str) -> Tables:
+def queue_reports(files: DataFrame, output_dir: str, folders: DataFrame | None = None) -> Tables:
     """Write the queue report of every folder, from its newest review workbook.
 
     The further table ``Variants`` tells where a tier is unfiltered or a sheet has no ages.
     """
-    chosen = checkpoint(newest_files(files, [QUEUE]))
+    chosen = checkpoint(_choose(files, [QUEUE], folders))
     opened = open_review_workbooks(fetch(files, chosen, [QUEUE]))
     blocks, audit = _screen(opened, workbook_defect(), chosen, output_dir)
     queue = workbook_queue(blocks, SCOPE)
@@ -84,44 +95,75 @@ def queue_reports(files: DataFrame, output_dir: str) -> Tables:
 
 
 def comment_reports(
-    files: DataFrame, category_groups: DataFrame, output_dir: str, rates_dir: str | None = None
+    files: DataFrame,
+    category_groups: DataFrame,
+    output_dir: str,
+    rates_dir: str | None = None,
+    infer_types: bool = False,
+    folders: DataFrame | None = None,
 ) -> Tables:
     """Write the comment report of every folder, from its newest table.
 
     That is the ``Source_Data`` of the rate reports in ``rates_dir``, if there are any, unless a
     CSV file or workbook has been dropped since. A folder that they rejected is rejected again.
+    With ``infer_types``, every extra column of ``Cleaned Data`` has the type of its own file.
     """
-    spark, chosen = files.sparkSession, newest_files(files, [ENRICHED_CASES])
+    spark, chosen = files.sparkSession, _choose(files, [ENRICHED_CASES], folders)
     handed_on = {}
-    if rates_dir and filesystem.exists(spark, f"{rates_dir}/Newest_Tables"):
-        seen = _stored(spark, rates_dir, "Newest_Tables")
+    if rates_dir and filesystem.exists(spark, f"{rates_dir}/{NEWEST_TABLES}"):
+        seen = _stored(spark, rates_dir, NEWEST_TABLES)
         unchanged = checkpoint(chosen.join(seen, "file_id", "left_semi").select("folder"))
         unchanged = broadcast_if_small(unchanged, unchanged.count())
         chosen = chosen.join(unchanged, "folder", "left_anti")
-        for name in ("Source_Data", INPUTS, REJECTED):
+        for name in ("Source_Data", INPUTS, COLUMNS, REJECTED):
             handed_on[name] = _stored(spark, rates_dir, name).join(unchanged, "folder", "left_semi")
 
-    chosen = checkpoint(chosen)
+    chosen, required = checkpoint(chosen), REQUIRED_CASE_COLUMNS["comments"]
     opened = any_format_grids(fetch(files, chosen, [ENRICHED_CASES]))
+    opened = opened if infer_types else opened.drop("cell_types")
     defect = _grid_defect(missing_headers(required_case_headers("comments")))
     grids, audit = _screen(opened, defect, chosen, output_dir, handed_on)
-    enriched = _rows(grids, ENRICHED_CASES)
-    enriched = stack(handed_on["Source_Data"], enriched) if handed_on else enriched
+    cases = FolderTable.of_grids(grids, ENRICHED_CASES, required)
+    if handed_on:
+        rows = stack(handed_on["Source_Data"], cases.rows)
+        columns = stack(handed_on[COLUMNS].where(F.col("kind") == CASES.name), cases.columns)
+        cases = FolderTable(rows, columns).requiring(required)
+    if infer_types:
+        cases = cases.typed(required, grids)
     runs = audit[INPUTS].select(*SCOPE).subtract(audit[REJECTED].select(*SCOPE))
-    return comment_report.publish(enriched, category_groups, output_dir, runs) | audit
+    audit |= _list_columns(output_dir, cases)
+    return comment_report.publish(cases.rows, category_groups, output_dir, runs) | audit
+
+
+def detail_table(spark: SparkSession, report_dir: str, name: str) -> FolderTable:
+    """The written ``Source_Data``, ``Resolve_Data`` or ``Cleaned Data``, with its columns."""
+    is_source = (F.col("kind") == RESOLUTIONS.name) == (name == "Resolve_Data")
+    columns = _stored(spark, report_dir, COLUMNS).where(is_source)
+    return FolderTable(_stored(spark, report_dir, name), columns)
+
+
+def _choose(files: DataFrame, kinds: Sequence[ExportKind], folders: DataFrame | None) -> DataFrame:
+    chosen = newest_files(files, kinds)
+    return chosen if folders is None else chosen.join(folders, "folder", "left_semi")
 
 
 def _cases_and_resolutions(
-    files: DataFrame, report: str, output_dir: str
-) -> tuple[DataFrame, DataFrame, Tables]:
-    chosen = checkpoint(newest_files(files, [CASES, RESOLUTIONS]))
+    files: DataFrame, report: str, output_dir: str, folders: DataFrame | None
+) -> tuple[FolderTable, FolderTable, Tables]:
+    chosen = checkpoint(_choose(files, [CASES, RESOLUTIONS], folders))
     opened = csv_grids(fetch(files, chosen, [CASES, RESOLUTIONS]))
     grids, audit = _screen(opened, _grid_defect(missing_for(report)), chosen, output_dir)
-    return _rows(grids, CASES), _rows(grids, RESOLUTIONS), audit
+    cases = FolderTable.of_grids(grids, CASES, REQUIRED_CASE_COLUMNS[report])
+    return cases, FolderTable.of_grids(grids, RESOLUTIONS, list(RESOLUTIONS.headers)), audit
+
+
+def _list_columns(output_dir: str, *tables: FolderTable) -> Tables:
+    columns = stack(*(table.columns for table in tables))
+    return {COLUMNS: ReportWriter(columns.sparkSession, output_dir, SCOPE).write(COLUMNS, columns)}
 
 
 def _stored(spark: SparkSession, report_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(filesystem.literal(f"{report_dir}/{table}"))
+    return spark.read.parquet(filesystem.literal(f"{report_dir}/{table}")).drop(BUCKET)
 
 
 def _grid_defect(missing: Column) -> Column:
@@ -147,8 +189,3 @@ def _screen(
     audit = writer.write_all({name: partial(stack, rows) for name, rows in audit.items()})
     log.info("the files chosen in each folder are named in %s/%s", output_dir, INPUTS)
     return opened.join(audit[REJECTED], "folder", "left_anti"), audit
-
-
-def _rows(grids: DataFrame, kind: ExportKind) -> DataFrame:
-    records = grid_records(grids.where(kind.selector()), kind.headers, SCOPE, "other_columns")
-    return records.withColumnRenamed("record_no", "row_no")

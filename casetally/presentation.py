@@ -55,7 +55,7 @@ _DETAIL_KEYS = {
     **dict.fromkeys(["Source_Data", "Resolve_Data", "Cleaned Data"], ["row_no"]),
     "Rows": ["variant", "row_no"],
 }
-_SORT_KEYS = ("variant", "metric", "group_no", "line_no", "sort_no", "row_no", "associate")
+_SORT_KEYS = "variant metric group_no line_no sort_no row_no associate kind column_index".split()
 _FIXED_ORDERS = {"variant": VARIANTS, "metric": tuple(METRICS.values())}
 # A sheet shows by position what these columns say.
 _IMPLIED = ("row_no", "sort_no", "variant_no", "group_name", "group_no", "line_no", "level")
@@ -63,13 +63,13 @@ _FLAGS = ("is_total", "is_invalid")
 
 
 def as_sheet(name: str, table: DataFrame) -> DataFrame:
-    """The report table of that name, sorted and headed. A map column becomes JSON text."""
+    """The report table of that name, sorted and headed. Maps and lists become JSON text."""
     headings = HEADINGS | TABLE_HEADINGS.get(name, {})
     own = _DETAIL_KEYS.get(name, table.columns)
     order = ["folder"] * (table.columns[0] == "folder") + [key for key in _SORT_KEYS if key in own]
     shown = table.orderBy(*map(_sort_key, order)) if order else table
     shown = shown.drop(*(column for column in own if column in _IMPLIED + _FLAGS))
-    maps = [column for column, kind in shown.dtypes if kind.startswith("map")]
+    maps = [column for column, kind in shown.dtypes if kind.startswith(("map", "array"))]
     flat = shown.withColumns({column: F.to_json(quoted(column)) for column in maps})
 
     def headed(column: str) -> str:

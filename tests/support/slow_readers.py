@@ -11,6 +11,7 @@ from fnmatch import fnmatchcase
 from xml.dom import minidom
 
 from casetally.functions.text import NULL_MARKERS
+from casetally.sources.layouts import CASES, QUEUE, RESOLUTIONS, required_case_headers
 from tests.support.odd_tables import SHEETS
 
 FIELDS = ["case_id", "queue", "category", "transfer_to_review", "in_review", "time_to_close"]
@@ -34,6 +35,24 @@ def newest_table_file(files):
     return None
 
 
+def chosen(files, report):
+    """The files that a report takes in one folder, with None for one that is absent."""
+    if report == "comments":
+        return [newest_table_file(files)]
+    kinds = [QUEUE] if report == "queue" else [CASES, RESOLUTIONS]
+    return [next(iter(named(files, kind.pattern)), None) for kind in kinds]
+
+
+def is_accepted(files, report):
+    """Whether the report can be made from the files that it takes in one folder."""
+    if None in (taken := chosen(files, report)):
+        return False
+    if report == "queue":
+        return len(list(status_sheets(taken))) == len(SHEETS)
+    needs = zip(map(read_any, taken), [required_case_headers(report), RESOLUTIONS.headers.values()])
+    return all(table and set(required) <= set(table[0]) for table, required in needs)
+
+
 def by_folder(files):
     folders = {}
     for file in files:
