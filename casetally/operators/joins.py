@@ -15,7 +15,6 @@ Keys = Sequence[str] | Mapping[str, ColumnOrName]
 # The most that is ever broadcast on request: rows of a few columns, and 8-byte hashes.
 BROADCAST_ROWS = 200_000
 BROADCAST_HASHES = 1_000_000
-PUSHED_VALUES = 500
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
@@ -82,19 +81,6 @@ def first_match(rows: DataFrame, table: DataFrame, on: Keys, order: str, salt_by
     )
 
 
-def narrowed_scan(scan: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least the rows that agree with the one integer column of ``wanted``.
-
-    A few values become equality tests, by which Parquet skips the pages of a sorted table. Many
-    would touch most pages anyway, and leave the scan as it is.
-    """
-    (name,) = wanted.columns
-    tests = [f"{name} = {value}L" for (value,) in wanted.distinct().head(PUSHED_VALUES)]
-    if len(tests) == PUSHED_VALUES:
-        return scan
-    return scan.where(" OR ".join(tests) or "false")
-
-
 def distinct_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct ``rows`` that agree with some row of ``wanted``, which is read twice.
 

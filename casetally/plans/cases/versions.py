@@ -1,10 +1,14 @@
 """A stored table of the current version of each case, kept by merging deliveries into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.text import folded, is_present, trimmed
-from casetally.sources.store import Keyed, Store
+from casetally.sources.buckets import BY_CASE_RANGE, BY_ROW_RANGE, BucketedTable
+from casetally.sources.sinks import side_by_side
+from casetally.workspace import checkpoint
 
 _PAIR = ("case_id", "requester")
 _VERSION = ("row_no", "received_at", "gap", "resolver", "advisor_comments")
@@ -13,48 +17,49 @@ _VERSION = ("row_no", "received_at", "gap", "resolver", "advisor_comments")
 class CaseVersions:
     """One row per case id and requester: the version received last, then the highest ``row_no``.
 
-    Every merged ``row_no`` is remembered, so deliveries may come in any order, overlap or be
-    sent again. A merge writes only the pairs that it touches, and counts only once it is whole.
+    The table ``versions`` has every merged ``row_no`` once, so deliveries may come in any order,
+    overlap, repeat a row or be sent again. ``current`` is derived from it, in just the buckets
+    that a delivery touches. After a stop it is still readable; merge that delivery again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        tables = {"current": Keyed(_PAIR), "merged_rows": Keyed(["row_no"])}
-        self._store = Store(spark, folder, tables)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 256):
+        self._spark = spark
+        table = partial(BucketedTable, spark, buckets=buckets)
+        self._versions = table(f"{folder}/versions", ["row_no"], BY_CASE_RANGE)
+        self._current = self._versions.placed_alike(f"{folder}/current", _PAIR)
+        self._quarantine = table(f"{folder}/quarantine", ["row_no"], BY_ROW_RANGE)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new pairs, update known ones, and set rows without a usable key aside."""
-        new = self._store.unseen("merged_rows", delivery)
+        rows = checkpoint(delivery.dropDuplicates(["row_no"]))
         usable = (is_present("case_id") & is_present("requester")).eqNullSafe(True)
-        versions = new.where(usable).select(
-            trimmed("case_id").alias("case_id"),
-            folded("requester").alias("requester"),
-            *_VERSION,
-            F.col("row_no").alias("first_row_no"),
-            F.lit(1).alias("version_count"),
-        )
-        with self._store.batch():
-            self._store.write_all(
-                current=_combined(self._store.with_stored("current", versions)),
-                quarantine=new.where(~usable),
-                merged_rows=new.select("row_no"),
-            )
+        steps = {
+            "usable": partial(self._merge_usable, rows.where(usable)),
+            "others": partial(self._quarantine.upsert, rows.where(~usable)),
+        }
+        side_by_side(self._spark, steps)
 
     def current(self) -> DataFrame:
         """The current versions, each with the pair's ``first_row_no`` and ``version_count``."""
-        return self._store.read("current")
+        return self._current.read()
 
     def quarantine(self) -> DataFrame:
         """The delivered rows that lack a case id or a requester."""
-        return self._store.read("quarantine")
+        return self._quarantine.read()
+
+    def _merge_usable(self, rows: DataFrame) -> None:
+        versions = rows.select(trimmed("case_id"), folded("requester"), *_VERSION)
+        touched = self._versions.upsert(versions.toDF(*_PAIR, *_VERSION))
+        self._current.rewrite(touched, _latest(self._versions.read(touched)))
 
 
-def _combined(versions: DataFrame) -> DataFrame:
+def _latest(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy(*_PAIR)
         .agg(
             F.max_by(F.struct(*_VERSION), F.struct("received_at", "row_no")).alias("latest"),
-            F.min("first_row_no").alias("first_row_no"),
-            F.sum("version_count").alias("version_count"),
+            F.min("row_no").alias("first_row_no"),
+            F.count("*").alias("version_count"),
         )
         .select(*_PAIR, "latest.*", "first_row_no", "version_count")
     )

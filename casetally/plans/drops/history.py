@@ -1,83 +1,81 @@
 """A stored history of every case that a folder's exports have ever listed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetally.functions.text import trimmed
 from casetally.operators.joins import first_per_key, lookup
 from casetally.plans.drops.contents import unreadable
-from casetally.sources.drops import FILE_COLUMNS, newest_first
+from casetally.sources.buckets import BY_CASE_RANGE, BucketedTable
+from casetally.sources.drops import FILE_COLUMNS, fetch, newest_first
 from casetally.sources.grids import csv_grids, grid_records
 from casetally.sources.layouts import CASES
-from casetally.sources.store import Keyed, Store
 from casetally.workspace import checkpoint
 
 _KEYS = ("folder", "case_id", "requester")
 _DETAILS = ("gap", "advisor_comments")
+_BY_MONTH = "left(string(modified_at), 7)"
 
 
 class ExportHistory:
     """One row per folder, case id and requester, as the newest export that lists it has it.
 
     Weekly exports overlap and drop old cases; the history keeps them. Files may be loaded in any
-    order and more than once.
+    order and more than once. The table ``sightings`` has a row per pair and file, from which
+    ``history`` is derived in the buckets that a load touches. Files count as loaded last of all,
+    so a load that was stopped is simply done again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        tables = {"history": Keyed(_KEYS), "loaded_files": Keyed(["file_id"])}
-        self._store = Store(spark, folder, tables)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 256):
+        table = partial(BucketedTable, spark, buckets=buckets)
+        self._sightings = table(f"{folder}/sightings", [*_KEYS, "file_id"], BY_CASE_RANGE)
+        self._history = self._sightings.placed_alike(f"{folder}/history", _KEYS)
+        self._loaded = table(f"{folder}/loaded_files", ["file_id"], _BY_MONTH)
 
     def load(self, files: DataFrame) -> None:
         """Merge in the case exports among ``files`` that have not been loaded before."""
-        new = self._store.unseen("loaded_files", files.where(CASES.selector()))
-        grids = checkpoint(csv_grids(new))
-        with self._store.batch():
-            self._store.write_all(
-                loaded_files=grids.where("skipped = 0").select(*FILE_COLUMNS, "problem"),
-                history=_combined(self._store.with_stored("history", _sightings(grids))),
-            )
+        ids = files.where(CASES.selector()).select("file_id")
+        new = ids.join(self._loaded.read(like=ids), "file_id", "left_anti")
+        new = checkpoint(new.withColumn("kind", F.lit(CASES.name)))
+        grids = checkpoint(csv_grids(fetch(files, new, [CASES])))
+        touched = self._sightings.upsert(checkpoint(_sightings(grids)))
+        self._history.rewrite(touched, _combined(self._sightings.read(touched)))
+        self._loaded.upsert(grids.where("skipped = 0").select(*FILE_COLUMNS, "problem"))
 
     def history(self) -> DataFrame:
         """The cases, with ``is_current`` for those in their folder's newest readable export."""
-        readable = self._store.read("loaded_files").where("problem IS NULL")
+        readable = self._loaded.read().where("problem IS NULL")
         newest = readable.groupBy("folder").agg(F.min_by("file_id", newest_first()).alias("newest"))
-        return lookup(self._store.read("history"), newest, ["folder"], salt_by="*").selectExpr(
-            "* EXCEPT (file_name, newest)", "file_id = newest AS is_current"
+        return lookup(self._history.read(), newest, ["folder"], salt_by="*").selectExpr(
+            "* EXCEPT (newest)", "file_id = newest AS is_current"
         )
 
     def unreadable_files(self) -> DataFrame:
         """The loaded files that gave no records, with the reason."""
-        return unreadable(self._store.read("loaded_files"))
+        return unreadable(self._loaded.read())
 
 
 def _sightings(grids: DataFrame) -> DataFrame:
-    """The first record of each pair in each file, in the shape of a history row."""
+    """The first record of each pair in each file."""
     records = (
         grid_records(grids, CASES.headers, FILE_COLUMNS)
         .withColumns({name: trimmed(name) for name in ("case_id", "requester")})
         .where("case_id <> '' AND requester <> ''")
         .select(*FILE_COLUMNS, "case_id", "requester", *_DETAILS, "record_no")
     )
-    return first_per_key(records, [*_KEYS, "file_id"], "record_no").selectExpr(
-        *_KEYS,
-        "file_id",
-        "file_name",
-        *_DETAILS,
-        "1L AS file_count",
-        "modified_at AS first_seen",
-        "modified_at AS last_seen",
-    )
+    return first_per_key(records, [*_KEYS, "file_id"], "record_no")
 
 
 def _combined(sightings: DataFrame) -> DataFrame:
-    newest = F.min_by(F.struct("file_id", "file_name", *_DETAILS), newest_first("last_seen"))
     return (
         sightings.groupBy(*_KEYS)
         .agg(
-            newest.alias("newest"),
-            F.sum("file_count").alias("file_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.min_by(F.struct("file_id", *_DETAILS), newest_first()).alias("newest"),
+            F.count("*").alias("file_count"),
+            F.min("modified_at").alias("first_seen"),
+            F.max("modified_at").alias("last_seen"),
         )
         .select(*_KEYS, "newest.*", "file_count", "first_seen", "last_seen")
     )

@@ -37,14 +37,18 @@ class BucketedTable:
         placed_by: str | None = None,
         buckets: int = 256,
     ):
-        self._spark, self._path, self._keys = spark, path, list(keys)
-        self._place = [F.expr(placed_by)] if placed_by else list(map(F.col, keys))
+        self._spark, self._path, self._keys, self._placed_by = spark, path, list(keys), placed_by
         self._note = f"{path}/_buckets"
         self._buckets = int(filesystem.read_text(spark, self._note) or buckets)
 
+    def placed_alike(self, path: str, keys: Sequence[str]) -> "BucketedTable":
+        """Another table with the same buckets, so that each can be derived from one of ours."""
+        return BucketedTable(self._spark, path, keys, self._placed_by, self._buckets)
+
     def bucket(self) -> Column:
         """The bucket of a row."""
-        place = F.xxhash64(*(part.cast("string") for part in self._place))
+        parts = [self._placed_by] if self._placed_by else self._keys
+        place = F.xxhash64(*(F.expr(part).cast("string") for part in parts))
         return F.pmod(place, F.lit(self._buckets)).cast("int")
 
     def buckets_of(self, rows: DataFrame) -> dict[int, int]:

@@ -1,143 +1,152 @@
 """Live warning signs: people who seem stuck, and cases that nobody works on."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Iterator
+from functools import partial
 
-from casetally.functions.dates import MICROS_PER_DAY, MICROS_PER_MINUTE, parse_time, time_slot
-from casetally.functions.text import clean_id, folded, is_present, trimmed
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from casetally.functions.dates import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    epoch_micros,
+    parse_time,
+    time_slot,
+)
+from casetally.functions.text import clean_id, folded, is_present
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.joins import distinct_with_keys, lookup, stack
-from casetally.sources.store import Keyed
-from casetally.streaming.live_table import LiveTable
+from casetally.operators.columns import computed_once
+from casetally.operators.joins import sized_lookup, stack
+from casetally.sources.sinks import Tables
+from casetally.streaming.live_table import Keyed, LiveTable
 from casetally.workspace import checkpoint
 
+# A run of cases, with its times in microseconds, and how runs that belong together combine.
+_RUN = {"burst_start": "min", "burst_end": "max", "case_count": "sum", "invalid_case_count": "sum"}
+_RUN_FIELDS = ", ".join(f"{name} long" for name in _RUN)
+
 
 class CaseBursts(LiveTable):
     """Runs of ``min_cases`` or more by one person, each within ``gap_minutes`` of the one before.
 
-    Batches must come in the order of ``received_at``. A burst stays in the table ``open`` while a
-    later case could still extend it, and is then appended to ``closed``, once.
+    Batches must come in the order of ``received_at``. A person's state is their latest run, which
+    the table ``open`` shows. Once they begin another, a burst is appended to ``closed``, once.
     """
 
     gap_minutes = 30
     min_cases = 3
-    keyed = {"open": Keyed(["requester"], live="is_open")}
+    keyed = {"open": Keyed(["requester"], buckets=8)}
 
-    def prepare(self, cases: DataFrame) -> DataFrame:
-        return cases.where(is_present("requester") & F.isnotnull("received_at")).select(
+    def prepare(self, cases: DataFrame) -> Tables:
+        gap = self.gap_minutes * MICROS_PER_MINUTE
+        rows = cases.where(is_present("requester") & F.isnotnull("received_at")).select(
             folded("requester").alias("requester"),
-            F.col("received_at").alias("burst_start"),
-            F.col("received_at").alias("burst_end"),
+            time_slot("received_at", gap).alias("slot"),
+            *(epoch_micros("received_at").alias(name) for name in ("burst_start", "burst_end")),
             F.lit(1).alias("case_count"),
-            is_invalid().cast("int").alias("invalid_case_count"),
+            F.when(is_invalid(), 1).otherwise(0).alias("invalid_case_count"),
         )
-
-    def apply(self, batch: DataFrame) -> None:
-        gap = F.expr(f"INTERVAL {self.gap_minutes} MINUTES")
-        # Rows within one slot as long as the gap belong together. Merging them first leaves the
-        # window a few dozen rows a day for each person, even for an account that raises millions.
-        slot = time_slot("burst_end", self.gap_minutes * MICROS_PER_MINUTE)
-        slots = _merged(stack(self.store.read("open", like=batch), batch).withColumn("run", slot))
-
-        in_time = Window.partitionBy("requester").orderBy("burst_start")
-        after_a_pause = F.col("burst_start") > F.lag("burst_end").over(in_time) + gap
-        numbered = slots.withColumn("run", F.count_if(after_a_pause).over(in_time))
-        runs = checkpoint(_merged(numbered))
-        clock = runs.select(F.max("burst_end")).scalar()
-        runs = runs.withColumn("is_open", F.col("burst_end") + gap >= clock)
-
-        last_runs = runs.groupBy("requester").agg(F.max_by(F.struct("*"), "burst_end").alias("run"))
-        self.store.write_all(
-            open=last_runs.select("run.*"),
-            closed=runs.where(f"NOT is_open AND case_count >= {self.min_cases}"),
+        fields = f"requester string, {_RUN_FIELDS}"
+        runs = rows.mapInArrow(_runs_per_slot, fields).groupBy("requester").applyInPandasWithState(
+            partial(_continued_runs, gap),
+            outputStructType=f"{fields}, is_open boolean",
+            stateStructType=_RUN_FIELDS,
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        as_time = "TIMESTAMP_NTZ '1970-01-01' + {} * INTERVAL 1 MICROSECOND"
+        times = {name: F.expr(as_time.format(name)) for name in ("burst_start", "burst_end")}
+        return {"runs": runs.withColumns(times)}
+
+    def apply(self, batch_no: int, runs: DataFrame) -> None:
+        closed = runs.where(f"NOT is_open AND case_count >= {self.min_cases}").drop("is_open")
+        self.at_once(
+            partial(self.append, "closed", batch_no, closed),
+            partial(self.tables["open"].upsert, runs.where("is_open").drop("is_open")),
         )
 
     def result(self) -> DataFrame:
-        under_way = self.store.read("open").where(F.col("case_count") >= self.min_cases)
-        return stack(self.store.read("closed"), under_way).drop("is_open")
+        under_way = self.read("open").where(F.col("case_count") >= self.min_cases)
+        return stack(self.read("closed"), under_way)
+
 
+def _runs_per_slot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in one slot as long as the gap belong together, so a busy account sends on few."""
+    for batch in batches:
+        slots = pa.table(batch).group_by(["requester", "slot"], use_threads=False)
+        runs = slots.aggregate(list(_RUN.items())).drop_columns("slot")
+        yield from runs.rename_columns(["requester", *_RUN]).to_batches()
 
-def _merged(pieces: DataFrame) -> DataFrame:
-    merged = pieces.groupBy("requester", "run").agg(
-        F.min("burst_start").alias("burst_start"),
-        F.max("burst_end").alias("burst_end"),
-        F.sum("case_count").alias("case_count"),
-        F.sum("invalid_case_count").alias("invalid_case_count"),
-    )
-    return merged.drop("run")
+
+def _continued_runs(
+    gap: int, key: tuple, slots: Iterator[pd.DataFrame], latest: GroupState
+) -> Iterator[pd.DataFrame]:
+    pieces = [tuple(row[1:]) for some in slots for row in some.to_numpy().tolist()]
+    runs = []
+    for start, end, cases, invalid in sorted(pieces + ([latest.get] if latest.exists else [])):
+        if runs and start <= runs[-1][1] + gap:
+            start, earlier_end, more, more_invalid = runs.pop()
+            end, cases, invalid = max(end, earlier_end), cases + more, invalid + more_invalid
+        runs.append((start, end, cases, invalid))
+    latest.update(runs[-1])
+    rows = [(*key, *run, run is runs[-1]) for run in runs]
+    yield pd.DataFrame(rows, columns=["requester", *_RUN, "is_open"])
 
 
 class OverdueCases(LiveTable):
     """Alerts on cases that saw no work within ``days`` days. The latest resolution is the clock.
 
-    The table ``watched`` holds the cases without timely work, as ``waiting`` or ``overdue``. Work
-    that was done in time withdraws a case from it, however late it is reported.
+    A case without timely work stays in the table ``waiting`` until the clock passes its deadline,
+    and then moves to ``alerts``. Work that was done in time takes it out of either, however late
+    it is reported.
 
-    Work is kept as the first and last time per case and slot of ``days`` days. A deadline falls
-    in the slot after the case's own, so two slots decide, also for a bulk id. A batch looks only
-    at its own cases, those that it brings work for, and those whose deadline it passes.
+    The state is two times per case id and slot of ``days`` days: the last work in that slot, and
+    the first in the next, in which the deadline falls. They decide for all cases of the slot, so a
+    bulk id costs no more than any other.
     """
 
     days = 7
-    keyed = {
-        "watched": Keyed(["row_no"], live="status <> 'answered'", found_by=["case_id"]),
-        "work": Keyed(["case_id", "earliest", "latest"], found_by=["case_id"]),
-        "clock": Keyed(["name"]),
-    }
-
-    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
-        raised = cases.where(is_present("case_id")).select(
-            "row_no", trimmed("case_id").alias("case_id"), parse_time("case_date").alias("time")
+    keyed = {"waiting": Keyed(["row_no"], buckets=1), "alerts": Keyed(["row_no"], "slot")}
+
+    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> Tables:
+        slot = time_slot("time", self.days * MICROS_PER_DAY)
+        raised = cases.select("row_no", clean_id("case_id"), parse_time("case_date"))
+        raised = computed_once(raised.toDF("row_no", "case_id", "time"), "case_id", "time")
+        raised = raised.dropna().withColumn("slot", slot)
+        done = resolutions.select(clean_id("case_id"), "resolved_at").toDF("case_id", "time")
+        around = done.dropna().withColumn("slot", slot).selectExpr(
+            "case_id", "stack(2, slot, time, NULL, slot - 1, NULL, time) AS (slot, latest, next)"
         )
-        work = resolutions.select(clean_id("case_id"), "resolved_at").toDF("case_id", "time")
-        return stack(raised, work).withColumn("slot", time_slot("time", self.days * MICROS_PER_DAY))
-
-    def apply(self, batch: DataFrame) -> None:
-        store = self.store
-        cases = batch.where("row_no IS NOT NULL AND time IS NOT NULL")
-        done = batch.where("row_no IS NULL").selectExpr("*", "time AS earliest", "time AS latest")
-        new_work = store.write("work", _spans(done))
-        before, clock = self._advance_clock(new_work)
-
-        unwatched = cases.withColumn("status", F.lit("answered"))
-        due_at = F.expr(f"time + INTERVAL {self.days} DAYS")
-        deadlines = store.read("deadlines", like=cases.select("case_id", due_at.alias("due_at")))
-        passed = deadlines.where((deadlines.due_at >= before) & (deadlines.due_at < clock))
-        touched = stack(new_work, passed).select("case_id")
-        rows = checkpoint(stack(store.read("watched", touched, like=unwatched), unwatched))
-        ids = rows.select("case_id")
-        work = stack(distinct_with_keys(new_work, ids), store.read("work", ids, like=new_work))
-        # For each slot: the last work in it, and the first work in the slot after it.
-        around = work.selectExpr(
-            "case_id",
-            "stack(2, slot, NULL, latest, slot - 1, earliest, NULL) AS (slot, earliest, latest)",
+        slots = stack(raised, around).groupBy("case_id", "slot").agg(
+            F.max("latest").alias("latest"),
+            F.min("next").alias("next"),
+            F.count("row_no").alias("cases"),
         )
-        rows = lookup(rows, _spans(around), ["case_id", "slot"], salt_by="row_no")
-
-        in_time = F.expr("latest >= time") | (F.col("earliest") <= due_at)
-        status = F.when(in_time, "answered").when(due_at < clock, "overdue").otherwise("waiting")
-        changed = rows.where(status != F.col("status"))
-        restated = changed.withColumns({"status": status, "due_at": due_at})
-        written = store.write("watched", restated.drop("earliest", "latest"))
-        waiting = written.where("status = 'waiting'").select("case_id", "due_at")
-        store.write("deadlines", waiting.sortWithinPartitions("due_at"))
+        clock = stack(resolutions, cases.select()).agg(F.max("resolved_at").alias("now"))
+        return {"raised": raised, "work": slots.where("cases > 0").drop("cases"), "clock": clock}
+
+    def apply(self, batch_no: int, raised: DataFrame, work: DataFrame, clock: DataFrame) -> None:
+        waiting, alerts = self.tables["waiting"], self.tables["alerts"]
+        raised = raised.withColumn("due_at", F.expr(f"time + INTERVAL {self.days} DAYS"))
+        work = work.dropna(how="all", subset=["latest", "next"])
+        work_count = work.count()
+
+        def unanswered(cases: DataFrame) -> DataFrame:
+            rows = sized_lookup(cases, work, work_count, ["case_id", "slot"], "row_no", "left")
+            in_time = "latest >= time OR next <= due_at"
+            return rows.where(f"({in_time}) IS NOT TRUE").select(cases.columns)
+
+        watched = unanswered(stack(waiting.read(like=raised), raised).distinct())
+        watched = checkpoint(watched.withColumn("is_due", F.col("due_at") < clock.scalar()))
+        due = watched.where("is_due").drop("is_due")
+        touched = alerts.buckets_of(stack(work, due))
+        standing = unanswered(alerts.read(touched, like=raised))
+        # A case leaves ``waiting`` only after it has reached ``alerts``, so a stop loses none.
+        alerts.rewrite(touched, checkpoint(stack(standing, due).distinct()), may_empty=True)
+        waiting.rewrite([0], watched.where("is_due IS NOT TRUE").drop("is_due"), may_empty=True)
 
     def result(self) -> DataFrame:
-        alerts = self.store.read("watched").where("status = 'overdue'")
-        return alerts.selectExpr("row_no", "case_id", "time AS case_time", "due_at")
-
-    def _advance_clock(self, new_work: DataFrame) -> list[Column]:
-        """The clock before and after this batch, as literals. It starts before any date."""
-        start = "TIMESTAMP_NTZ '0001-01-01'"
-        ticks = new_work.selectExpr("latest AS now")
-        stored = self.store.read("clock", like=ticks).selectExpr("now", "now AS before")
-        times = (f"greatest(max({name}), {start}) AS {name}" for name in ("before", "now"))
-        clock = self.store.write("clock", stack(stored, ticks).selectExpr("'work' AS name", *times))
-        texts = clock.selectExpr("string(before)", "string(now)").first()
-        return [F.lit(text).cast("timestamp_ntz") for text in texts]
-
-
-def _spans(work: DataFrame) -> DataFrame:
-    return work.groupBy("case_id", "slot").agg(
-        F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
-    )
+        return self.read("alerts").selectExpr("row_no", "case_id", "time AS case_time", "due_at")

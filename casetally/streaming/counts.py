@@ -1,119 +1,107 @@
 """Live counts and rates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import calendar_day, parse_time
 from casetally.functions.text import empty_to_null, folded, is_present, trimmed
 from casetally.functions.verdicts import is_invalid
-from casetally.operators.crosstab import for_each
-from casetally.operators.joins import add_up, stack
+from casetally.operators.joins import add_up
 from casetally.plans.comments.labels import with_label
 from casetally.plans.queue.report import age_bound, age_group
 from casetally.plans.rates.report import manager_counts, with_rates
+from casetally.sources.buckets import BY_CASE_RANGE
 from casetally.sources.review_sheets import table_queue
-from casetally.sources.store import Keyed
-from casetally.streaming.live_table import LiveTable
+from casetally.sources.sinks import Tables
+from casetally.streaming.live_table import Keyed, LiveTable
 
 
 class LabelCounts(LiveTable):
-    """Labels comments as cases arrive, keeps the labelled rows, and counts them per advisor."""
+    """Labels comments as cases arrive, appends them to ``labelled`` and counts them per advisor."""
 
-    keys = ("resolver", "label")
-    keyed = {"counts": Keyed(keys)}
+    keyed = {"counts": Keyed(["resolver", "label"], buckets=4)}
 
-    def prepare(self, cases: DataFrame) -> DataFrame:
-        return with_label(cases)
+    def prepare(self, cases: DataFrame) -> Tables:
+        labelled = with_label(cases)
+        counts = F.count("*").alias("row_count"), F.count("case_id").alias("case_count")
+        return {"labelled": labelled, "totals": labelled.groupBy("resolver", "label").agg(*counts)}
 
-    def apply(self, batch: DataFrame) -> None:
-        labelled = self.store.write("labelled", batch)
-        gains = labelled.selectExpr(
-            *self.keys, "1L AS row_count", "bigint(case_id IS NOT NULL) AS case_count"
+    def apply(self, batch_no: int, labelled: DataFrame, totals: DataFrame) -> None:
+        self.at_once(
+            partial(self.append, "labelled", batch_no, labelled),
+            partial(self.tables["counts"].upsert, totals),
         )
-        self.store.write("counts", add_up(self.keys, self.store.with_stored("counts", gains)))
 
     def result(self) -> DataFrame:
-        return self.store.read("counts")
+        return self.read("counts")
 
 
 class ManagerRates(LiveTable):
-    """Each manager's case and invalid rate, from the case and resolution streams.
-
-    The counts live in Spark's state store, which hands on just the managers that a batch changed.
-    """
+    """Each manager's case and invalid rate, from the case and resolution streams."""
 
-    keyed = {"rates": Keyed(["manager"])}
-    output_mode = "update"
+    keyed = {"rates": Keyed(["manager"], buckets=4)}
 
-    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
-        return with_rates(manager_counts(cases, resolutions))
+    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> Tables:
+        return {"totals": with_rates(manager_counts(cases, resolutions))}
 
-    def apply(self, batch: DataFrame) -> None:
-        self.store.write("rates", batch)
+    def apply(self, batch_no: int, totals: DataFrame) -> None:
+        self.tables["rates"].upsert(totals)
 
     def result(self) -> DataFrame:
-        return self.store.read("rates")
+        return self.read("rates")
 
 
 class SiteWindows(LiveTable):
     """Each site's cases and invalid share in windows of ``days`` days that start at every midnight.
 
-    Cases are counted per day before they are spread over their windows. Those without a usable
-    date go to the table ``undated``.
+    Cases without a usable date go to the table ``undated``.
     """
 
     days = 7
-    keys = ("site", "window_start")
-    keyed = {"windows": Keyed(keys)}
-
-    def prepare(self, cases: DataFrame) -> DataFrame:
-        return cases.withColumn("day", calendar_day(parse_time("case_date")))
-
-    def apply(self, batch: DataFrame) -> None:
-        daily = batch.groupBy(empty_to_null(folded("site")).alias("site"), "day").agg(
-            F.count("day").alias("case_count"), F.count_if(is_invalid()).alias("invalid_case_count")
+    keyed = {"windows": Keyed(["site", "window_start"], "trunc(window_start, 'month')")}
+
+    def prepare(self, cases: DataFrame) -> Tables:
+        dated = cases.withColumn("day", calendar_day(parse_time("case_date")))
+        starts = F.explode(F.sequence(F.date_sub("day", self.days - 1), "day"))
+        site = empty_to_null(folded("site")).alias("site")
+        totals = dated.withColumn("window_start", starts).groupBy(site, "window_start").agg(
+            F.count("*").alias("case_count"), F.count_if(is_invalid()).alias("invalid_case_count")
         )
-        gains = for_each(daily.where("case_count > 0"), "back", range(self.days)).selectExpr(
-            "site", "date_sub(day, back) AS window_start", "case_count", "invalid_case_count"
-        )
-        self.store.write_all(
-            windows=add_up(self.keys, self.store.with_stored("windows", gains)),
-            undated=batch.where("day IS NULL").drop("day"),
+        return {"undated": dated.where("day IS NULL").drop("day"), "totals": totals}
+
+    def apply(self, batch_no: int, undated: DataFrame, totals: DataFrame) -> None:
+        rated = totals.withColumn("invalid_rate", F.expr("invalid_case_count / case_count"))
+        self.at_once(
+            partial(self.append, "undated", batch_no, undated),
+            partial(self.tables["windows"].upsert, rated),
         )
 
     def result(self) -> DataFrame:
-        windows = self.store.read("windows")
-        return windows.withColumn("invalid_rate", F.expr("invalid_case_count / case_count"))
+        return self.read("windows")
 
 
 class QueueAges(LiveTable):
     """The number of review cases per current status and age group.
 
-    A case that is listed again is taken out of its old group and put into its new one.
+    ``listings`` has each case's current listing. ``groups`` counts them bucket by bucket, and a
+    batch recounts the buckets that it changed, so a case that is listed again leaves its old group.
     """
 
-    keys = ("sheet", "age_group")
-    keyed = {"listings": Keyed(["case_id"]), "groups": Keyed(keys, live="case_count > 0")}
+    keyed = {"listings": Keyed(["case_id"], BY_CASE_RANGE), "groups": Keyed(["part"], buckets=1)}
 
-    def prepare(self, review_queue: DataFrame) -> DataFrame:
+    def prepare(self, review_queue: DataFrame) -> Tables:
         listings = table_queue(review_queue).listings.where(is_present("case_id"))
-        listing = F.struct("row_no", "sheet", age_bound().alias("bound"))
-        return listings.select(trimmed("case_id").alias("case_id"), listing.alias("listing"))
-
-    def apply(self, batch: DataFrame) -> None:
-        stored = self.store.read("listings", batch.select("case_id"), like=batch)
-        latest = (
-            stack(stored.withColumn("replaced", F.col("listing")), batch)
-            .groupBy("case_id")
-            .agg(F.max("listing").alias("listing"), F.max("replaced").alias("replaced"))
-        )
-        changed = self.store.write("listings", latest.where("NOT listing <=> replaced"))
-        moves = (
-            changed.selectExpr("stack(2, listing, 1L, replaced, -1L) AS (it, case_count)")
-            .where("it IS NOT NULL")
-            .select("it.sheet", age_group(F.col("it.bound")).alias("age_group"), "case_count")
-        )
-        self.store.write("groups", add_up(self.keys, self.store.with_stored("groups", moves)))
+        latest = F.max(F.struct("row_no", "sheet", age_group(age_bound()).alias("age_group")))
+        current = listings.groupBy(trimmed("case_id").alias("case_id")).agg(latest.alias("latest"))
+        return {"current": current.select("case_id", "latest.*")}
+
+    def apply(self, batch_no: int, current: DataFrame) -> None:
+        listings = self.tables["listings"]
+        changed = listings.read(listings.upsert(current))
+        groups = changed.groupBy(listings.bucket().alias("part"), "sheet", "age_group")
+        self.tables["groups"].upsert(groups.agg(F.count("*").alias("case_count")))
 
     def result(self) -> DataFrame:
-        return self.store.read("groups")
+        return add_up(["sheet", "age_group"], self.read("groups").drop("part"))

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.text import folded, trimmed
-from casetally.operators.joins import first_match, first_per_key, lookup, stack
-from casetally.plans.cases.enrichment import category_of_match
-from casetally.sources.store import Keyed
-from casetally.streaming.live_table import LiveTable
-from casetally.workspace import checkpoint
+from casetally.operators.joins import sized_lookup, stack
+from casetally.sources.buckets import BY_ROW_RANGE
+from casetally.sources.sinks import Tables
+from casetally.streaming.live_table import Keyed, LiveTable
 
 _PAIR = ("case_id", "login")
 
@@ -16,47 +15,47 @@ _PAIR = ("case_id", "login")
 class CaseEnrichment(LiveTable):
     """Every case with its category by the weekly review's rule, corrected as resolutions arrive.
 
-    A stream-to-stream join cannot take back a row when an earlier resolution turns up. So the
-    first resolution of each case and login is kept in a table, and a batch writes its own cases
-    and the stored ones for which it brought an earlier match.
+    A stream-to-stream join cannot take back a row when an earlier resolution turns up. Instead,
+    the state of each case id and login is its first resolution, and the buckets of ``enriched``
+    that hold its cases. A batch rewrites the buckets of its own cases and of those for which it
+    brought an earlier match. The state is an aggregate, so a bulk id is reduced before the shuffle.
     """
 
-    keyed = {
-        "first_resolutions": Keyed(_PAIR, first_by="resolution_row_no"),
-        "enriched": Keyed(
-            ["row_no"], first_by="(resolution_row_no IS NULL, resolution_row_no)", found_by=_PAIR
-        ),
-    }
-
-    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> DataFrame:
-        both = stack(
-            cases.selectExpr("case_id", "requester AS login", "row_no", "requester_skill"),
-            resolutions.selectExpr(
-                "case_id",
-                "associate AS login",
-                "row_no AS resolution_row_no",
-                "category AS cross_check",
-            ),
-        )
-        return both.withColumns({"case_id": trimmed("case_id"), "login": folded("login")})
-
-    def apply(self, batch: DataFrame) -> None:
-        store = self.store
-        cases = batch.where(F.isnotnull("row_no")).drop("resolution_row_no", "cross_check")
-        work = batch.where(F.isnull("row_no")).drop("row_no", "requester_skill")
-        arrived = store.write("first_resolutions", first_per_key(work, _PAIR, "resolution_row_no"))
-
-        known = stack(arrived, store.read("first_resolutions", cases.select(*_PAIR), arrived))
-        new = first_match(cases, known, _PAIR, "resolution_row_no", salt_by="row_no")
+    keyed = {"enriched": Keyed(["row_no"], BY_ROW_RANGE)}
 
-        stored = store.read("enriched", arrived.select(*_PAIR), like=new.drop("cross_check"))
-        stored = checkpoint(stored.withColumnRenamed("resolution_row_no", "so_far"))
-        rematched = lookup(stored, arrived, _PAIR, "inner", salt_by="row_no")
-        corrected = rematched.where("so_far IS NULL OR resolution_row_no < so_far").drop("so_far")
+    def prepare(self, cases: DataFrame, resolutions: DataFrame) -> Tables:
+        def paired(rows: DataFrame, login: str, category: str) -> DataFrame:
+            keyed = rows.select("row_no", trimmed("case_id"), folded(login), trimmed(category))
+            return keyed.toDF("row_no", *_PAIR, "enriched_category")
 
-        enriched = stack(corrected, new).withColumn("enriched_category", category_of_match())
-        store.write("enriched", enriched.drop("cross_check"))
+        raised = paired(cases, "requester", "requester_skill")
+        # In a stream this is the time of the batch, and it stays the same if the batch is repeated.
+        now = F.current_timestamp()
+        work = F.struct("row_no", "enriched_category", now.alias("seen_at")).alias("work")
+        events = stack(
+            raised.select(*_PAIR, self.tables["enriched"].bucket().alias("bucket")),
+            paired(resolutions, "associate", "category").select(*_PAIR, work),
+        )
+        pairs = events.groupBy(*_PAIR).agg(
+            F.min("work").alias("first"), F.collect_set("bucket").alias("buckets")
+        )
+        outdated = F.when(F.col("first.seen_at") == now, F.col("buckets")).alias("outdated")
+        matches = pairs.where("first IS NOT NULL AND size(buckets) > 0")
+        return {"raised": raised, "matches": matches.select(*_PAIR, "first", outdated)}
+
+    def apply(self, batch_no: int, raised: DataFrame, matches: DataFrame) -> None:
+        enriched = self.tables["enriched"]
+        outdated = matches.select(F.explode("outdated")).distinct().collect()
+        touched = {*enriched.buckets_of(raised), *(bucket for (bucket,) in outdated)}
+        unmatched = raised.withColumn("resolution_row_no", F.lit(None).cast("long"))
+        stored = enriched.read(touched, like=unmatched).join(raised, "row_no", "left_anti")
+        rows, firsts = stack(stored, unmatched), matches.drop("outdated")
+        corrected = sized_lookup(rows, firsts, firsts.count(), _PAIR, "row_no", "left").selectExpr(
+            *("row_no", *_PAIR),
+            "nvl2(first, first.enriched_category, enriched_category) AS enriched_category",
+            "coalesce(first.row_no, resolution_row_no) AS resolution_row_no",
+        )
+        enriched.rewrite(touched, corrected)
 
     def result(self) -> DataFrame:
-        enriched = self.store.read("enriched")
-        return enriched.select("row_no", "resolution_row_no", "enriched_category")
+        return self.read("enriched").select("row_no", "resolution_row_no", "enriched_category")

@@ -1,53 +1,56 @@
 """Loading case and resolution exports as they are dropped."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetally.operators.joins import lookup, stack
+from casetally.operators.joins import lookup
 from casetally.plans.drops.contents import unreadable
-from casetally.sources.drops import FILE_COLUMNS, newest_first
+from casetally.sources.drops import newest_first
 from casetally.sources.grids import csv_grids, grid_records
 from casetally.sources.layouts import CASES, RESOLUTIONS
-from casetally.sources.store import Keyed
-from casetally.streaming.live_table import LiveTable
+from casetally.sources.sinks import Tables
+from casetally.streaming.live_table import Keyed, LiveTable
 from casetally.workspace import checkpoint
 
+_SERIES = ("folder", "kind")
+
 
 class ExportIngest(LiveTable):
     """Appends each file's records to the table ``cases`` or ``resolutions``, once.
 
-    Unreadable files go to ``quarantine``. The result is the ledger of all files seen, in which
-    ``is_newest`` marks each folder's current export of each kind.
+    Unreadable files go to ``quarantine``. The result is the ``ledger`` of all files seen, in which
+    ``is_newest`` marks each folder's current export of each kind, as kept in ``newest``.
     """
 
-    keyed = {"ledger": Keyed(["file_id"], found_by=["folder"])}
+    keyed = {"newest": Keyed(_SERIES, buckets=8)}
 
-    def prepare(self, files: DataFrame) -> DataFrame:
-        return files.where(CASES.selector() | RESOLUTIONS.selector())
+    def prepare(self, files: DataFrame) -> Tables:
+        exports = files.where(CASES.selector() | RESOLUTIONS.selector())
+        winner = F.min_by("file_id", newest_first()).alias("newest_id")
+        newest = exports.groupBy("folder", _kind()).agg(winner)
+        return {"unseen": exports.dropDuplicates(["file_id"]), "newest": newest}
 
-    def apply(self, batch: DataFrame) -> None:
-        grids = checkpoint(csv_grids(self.store.unseen("ledger", batch)))
-        records = {
+    def apply(self, batch_no: int, unseen: DataFrame, newest: DataFrame) -> None:
+        grids = checkpoint(csv_grids(unseen))
+        appended = {
             kind.name: grid_records(grids.where(kind.selector()), kind.headers, ["file_id"])
             for kind in (CASES, RESOLUTIONS)
         }
-        self.store.write_all(**records, quarantine=unreadable(grids), ledger=self._entries(grids))
-
-    def result(self) -> DataFrame:
-        return self.store.read("ledger").drop("file_name", "modified_at")
-
-    def _entries(self, grids: DataFrame) -> DataFrame:
-        """The new files, and the files that were newest where new ones came."""
-        series = ["folder", "kind"]
-        new = grids.where("skipped = 0").select(
-            *FILE_COLUMNS,
-            F.when(CASES.selector(), CASES.name).otherwise(RESOLUTIONS.name).alias("kind"),
+        appended["quarantine"] = unreadable(grids)
+        appended["ledger"] = grids.where("skipped = 0").select(
+            *("file_id", "folder", _kind()),
             F.expr("IF(problem IS NULL, 'loaded', 'rejected') AS status"),
             F.expr("coalesce(record_count, 0L) AS record_count"),
-            F.lit(True).alias("is_newest"),
         )
-        rivals = stack(self.store.read("ledger", new.select(*series), like=new), new)
-        rivals = rivals.where("is_newest")
-        winners = rivals.groupBy(*series).agg(F.min_by("file_id", newest_first()).alias("winner"))
-        decided = lookup(rivals, winners, series)
-        return decided.withColumn("is_newest", F.expr("file_id = winner")).drop("winner")
+        appends = (partial(self.append, name, batch_no, rows) for name, rows in appended.items())
+        self.at_once(*appends, partial(self.tables["newest"].upsert, newest))
+
+    def result(self) -> DataFrame:
+        ledger = lookup(self.read("ledger"), self.read("newest"), _SERIES, salt_by="file_id")
+        return ledger.selectExpr("* EXCEPT (newest_id)", "file_id <=> newest_id AS is_newest")
+
+
+def _kind() -> Column:
+    return F.when(CASES.selector(), CASES.name).otherwise(RESOLUTIONS.name).alias("kind")

@@ -1,48 +1,69 @@
-"""What all live tables share: a stream whose batches land in a store exactly once."""
+"""What all live tables share: one stream, whose batches can be written any number of times."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casetally.sources.store import Keyed, Store
+from casetally.errors import InputError
+from casetally.operators.joins import stack
+from casetally.sources import filesystem
+from casetally.sources.buckets import BucketedTable
+from casetally.sources.sinks import Tables, read_like, side_by_side
+
+
+class Keyed(NamedTuple):
+    """How a :class:`~casetally.sources.buckets.BucketedTable` is laid out."""
+
+    keys: Sequence[str]
+    placed_by: str | None = None
+    buckets: int = 256
 
 
 class LiveTable(ABC):
     """A result kept in ``folder``, which holds both the stream's checkpoint and its tables.
 
-    Start it again on the same folder to resume. Spark then repeats the batch that was running;
-    the store ignores it if it had finished, and otherwise has it written anew.
+    What must be remembered per key lives in Spark's state store, which hands on the new totals of
+    just the keys that a batch touched. Those replace stored rows, and appended rows go to a folder
+    per batch. When Spark repeats a batch after a stop, nothing is therefore lost or counted twice.
 
     There are no watermarks: these are reporting figures, and a row counts however late it is.
     """
 
     keyed: Mapping[str, Keyed] = {}
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Store(spark, folder, self.keyed)
+        self._spark, self._folder = spark, folder
+        self.tables = {
+            name: BucketedTable(spark, f"{folder}/{name}", *layout)
+            for name, layout in self.keyed.items()
+        }
 
     @abstractmethod
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan whose batches :meth:`apply` receives."""
+    def prepare(self, *streams: DataFrame) -> Tables:
+        """The streaming plans whose rows :meth:`apply` receives, under these names."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame) -> None:
-        """Write what one batch changes in each table of the store."""
+    def apply(self, batch_no: int, **parts: DataFrame) -> None:
+        """Write what one batch changes. Doing so again, whole or in part, must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The result as of the last finished batch."""
+        """The result as of the last finished batch. Ask for it anew after the next one."""
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start following the streams. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        """Start or resume the streams. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+        if self._has("_batch") and not self._has("_stream"):
+            raise InputError(f"the tables in {self._folder} have lost their checkpoint")
+        parts = self.prepare(*streams).items()
         writer = (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.folder}/_stream")
-            .foreachBatch(self._apply_once)
+            stack(*(rows.select(F.struct("*").alias(name)) for name, rows in parts))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self._folder}/_stream")
+            .foreachBatch(self._take_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -50,12 +71,28 @@ class LiveTable(ABC):
         """Take in all that has arrived since the last run, and stop."""
         self.start(*streams, availableNow=True).awaitTermination()
 
-    def _apply_once(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no == self.store.batch_count:
-            with self.store.batch():
-                self.apply(batch)
-        elif batch_no == self.store.batch_count - 1:
-            # Spark's own state for the batch is only committed if the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            raise RuntimeError(f"the checkpoint in {self.store.folder} does not fit its tables")
+    def read(self, name: str) -> DataFrame:
+        """One of the stored tables, keyed or appended."""
+        if name in self.tables:
+            return self.tables[name].read()
+        rows = self._spark.read.parquet(filesystem.literal(f"{self._folder}/{name}"))
+        return rows.drop("stream_batch")
+
+    def append(self, name: str, batch_no: int, rows: DataFrame) -> None:
+        """Store a batch's rows of an appended table, in place of those of an earlier attempt."""
+        rows.write.parquet(f"{self._folder}/{name}/stream_batch={batch_no}", mode="overwrite")
+
+    def at_once(self, *writes: Callable[[], object]) -> None:
+        """Run writes to independent tables side by side."""
+        side_by_side(self._spark, {str(place): write for place, write in enumerate(writes)})
+
+    def _has(self, name: str) -> bool:
+        return filesystem.exists(self._spark, f"{self._folder}/{name}")
+
+    def _take_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # Stored once, so the state is updated once. Our own session, unlike the stream's, then
+        # reads it with adaptive execution.
+        batch.write.parquet(f"{self._folder}/_batch", mode="overwrite")
+        rows = read_like(self._spark, f"{self._folder}/_batch", batch)
+        parts = {name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in rows.columns}
+        self.apply(batch_no, **parts)

@@ -3,65 +3,46 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from casetally.errors import InputError
-from casetally.operators.joins import PUSHED_VALUES
+from casetally.operators import joins
 from casetally.plans.cases.restatement import build_weekly_counts, refresh_weekly_counts
 from casetally.plans.cases.versions import CaseVersions
 from casetally.plans.weekly import queries as weekly
 from casetally.plans.weekly.site_packs import publish_packs
-from casetally.sources.store import Keyed, Store
-from casetally.streaming.alerts import OverdueCases
-from casetally.streaming.counts import QueueAges
-from casetally.streaming.enrichment import CaseEnrichment
+from casetally.sources.buckets import BucketedTable
 from tests.support.compare import assert_same_rows, frame, from_arrow, rows_of, spark_settings
 from tests.support.odd_tables import as_table
 
 
-def test_upserts_deletes_and_appends_across_merged_runs_and_restarts(spark, tmp_path):
-    expected, appended = {}, []
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_upserts_and_deletes_across_restarts(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    expected = {}
     for number in range(6):
-        store = Store(spark, str(tmp_path), {"stock": Keyed(["item"], "amount > 0")}, 2)
-        changes = [(f"item {number % 4}", number % 5), (None, number + 1)]
+        stock = BucketedTable(spark, str(tmp_path / "stock"), ["item"], buckets=16 + number)
+        changes = [(f"item {number % 4}", number % 5), (None, number % 5)]
         rows = frame(spark, "item amount", changes)
-        with store.batch():
-            store.write_all(stock=rows, journal=rows)
+        stock.upsert(rows.where("amount > 0"), replacing=rows)
         expected |= dict(changes)
-        appended += changes
-        assert_same_rows(store.read("stock"), [row for row in expected.items() if row[1]])
-    assert_same_rows(store.read("journal"), appended)
-    for table in ("stock", "journal"):
-        assert len({Path(file).parent for file in store.read(table).inputFiles()}) == 2
+        assert_same_rows(stock.read(), [row for row in expected.items() if row[1]])
+    assert pq.read_table(tmp_path / "stock").num_rows == 3
 
 
-@pytest.mark.parametrize("count", [0, PUSHED_VALUES - 1, PUSHED_VALUES])
-def test_a_lookup_finds_its_keys_however_many_they_are(spark, tmp_path, count):
-    store = Store(spark, str(tmp_path), {"numbers": Keyed(["id"])})
-    with store.batch():
-        store.write("numbers", spark.range(5_000))
-    assert_same_rows(store.read("numbers", spark.range(count)), zip(range(count)))
-
-
-def test_a_stopped_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
-    def reopened():
-        return Store(spark, str(tmp_path))
-
-    def write(value, stop=False):
-        with (store := reopened()).batch():
-            store.write("log", frame(spark, "value", [(value,)]))
-            if stop:
-                raise OSError("power cut")
-
+def test_a_stopped_upsert_is_invisible_and_can_be_done_again(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["id"], buckets=4)
     with pytest.raises(InputError):
-        reopened().read("log")
-    write("first")
-    with pytest.raises(OSError, match="power cut"):
-        write("lost", stop=True)
-    assert rows_of(reopened().read("log")) == [("first",)]
-    write("second")
-    assert_same_rows(reopened().read("log"), [("first",), ("second",)])
+        table.read()
+    table.upsert(spark.range(20).selectExpr("id", "'first' AS value"))
+    stopping = spark.range(20).selectExpr("id", "IF(id < 19, 'lost', raise_error('cut')) AS value")
+    with pytest.raises(Exception, match="cut"):
+        table.upsert(stopping)
+    assert_same_rows(table.read(), [(n, "first") for n in range(20)])
+    table.upsert(spark.range(5, 25).selectExpr("id", "'second' AS value"))
+    assert_same_rows(table.read(), [(n, "first" if n < 5 else "second") for n in range(25)])
 
 
 def test_case_versions_under_late_overlapping_and_repeated_deliveries(spark, tmp_path):
@@ -78,7 +59,7 @@ def test_case_versions_under_late_overlapping_and_repeated_deliveries(spark, tmp
     cases = from_arrow(spark, as_table("cases", [dict(zip(columns, row)) for row in rows]))
     for delivery in ([2, 6], [3, 4, 5, 6], [1, 2, 3], [2, 6]):
         versions = CaseVersions(spark, str(tmp_path))
-        versions.merge(cases.where(F.col("row_no").isin(delivery)))
+        versions.merge(cases.union(cases.limit(3)).where(F.col("row_no").isin(delivery)))
     assert_same_rows(
         versions.current().drop("resolver", "advisor_comments"),
         [("07", "ann", 2, friday, None, 1, 4), ("7", "ann", 5, None, "Other", 5, 1)],
@@ -126,35 +107,25 @@ def test_a_week_without_rows_is_gone_after_a_backfill(spark, sample_dir, odd_dir
     assert_same_rows(rerun, rows_of(weekly.scorecard_backfill(spark, odd_dir)))
 
 
-@pytest.mark.parametrize("kind", [CaseVersions, CaseEnrichment, OverdueCases, QueueAges])
-def test_a_tiny_batch_reads_a_small_part_of_a_long_history(spark, tmp_path, kind):
+def test_a_small_delivery_reads_a_small_part_of_a_long_history(spark, tmp_path):
     def take_in(start, end):
         rows = spark.range(start, end, numPartitions=1).selectExpr(
-            *("id AS row_no", "sha2(string(id), 256) AS case_id", "'Resolved Cases' AS sheet"),
-            *(f"'x' AS {name}" for name in ("requester", "requester_skill", "associate")),
-            *(f"'x' AS {name}" for name in ("category", "gap", "resolver", "advisor_comments")),
-            *(f"TIMESTAMP_NTZ '2026-12-01' AS {name}" for name in ("received_at", "resolved_at")),
-            "'2026-11-02' AS case_date",
+            *("id AS row_no", "string(id * 200) AS case_id", "sha2(string(id), 256) AS requester"),
+            *(f"'x' AS {name}" for name in ("gap", "resolver", "advisor_comments")),
+            "TIMESTAMP_NTZ '2026-12-01' AS received_at",
         )
-        table = kind(spark, str(tmp_path))
-        if kind is CaseVersions:
-            return table.merge(rows)
-        with table.store.batch():
-            return table.apply(table.prepare(*[rows] * (1 if kind is QueueAges else 2)))
+        CaseVersions(spark, str(tmp_path)).merge(rows)
 
     def bytes_read():
         systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
         return sum(statistics.getBytesRead() for statistics in systems)
 
-    # Small pages stand in for a history much longer than this one. Vectored reads are not counted.
-    small_pages = {
-        "parquet.page.row.count.limit": "500", "parquet.hadoop.vectored.io.enabled": "false"
-    }
-    with spark_settings(spark, small_pages):
+    # Vectored reads are not counted.
+    with spark_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
         take_in(0, 200_000)
         history = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
         before = bytes_read()
-        take_in(199_999, 200_001)
+        take_in(199_000, 201_000)
         assert 0 < bytes_read() - before < 0.25 * history
 
 

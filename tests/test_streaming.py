@@ -3,23 +3,26 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from casetally.errors import InputError
 from casetally.plans.cases.queries import enrich_cases_ignore_case
 from casetally.plans.comments.queries import comment_labels
 from casetally.plans.rates.queries import manager_rates
-from casetally.sources import filesystem
+from casetally.sources.buckets import BucketedTable
 from casetally.streaming.alerts import CaseBursts, OverdueCases
 from casetally.streaming.counts import LabelCounts, ManagerRates, QueueAges, SiteWindows
 from casetally.streaming.enrichment import CaseEnrichment
 from casetally.streaming.ingest import ExportIngest
+from casetally.streaming.live_table import Keyed
 from tests.support.compare import assert_same_rows, rows_of, stored_rows
 from tests.support.odd_tables import as_table
 
-NOON = datetime(2026, 11, 1, 12)
+NOON, WEEK = datetime(2026, 11, 1, 12), timedelta(7)
 
 
 @pytest.fixture
@@ -56,31 +59,40 @@ def records(columns, *rows):
     return [dict(zip(columns.split(), row)) for row in rows]
 
 
-def test_enrichment_ends_as_the_batch_job_does(spark, odd_dir, deliver, shuffled_thirds):
-    for delivery in shuffled_thirds("cases", "resolutions"):
-        live = deliver(CaseEnrichment, **delivery)
-    expected = enrich_cases_ignore_case(spark, odd_dir).drop("case_id", "requester")
-    assert_same_rows(live.result(), rows_of(expected))
-
-
-@pytest.fixture(params=["before the commit", "after the commit"])
+@pytest.fixture(params=["after one table", "after all tables"])
 def crash(request, deliver, monkeypatch):
-    """Like ``deliver``, but the job dies just before or just after its batch counts."""
-    create_marker = filesystem.create_marker
-
-    def power_cut(spark, location):
-        if request.param == "after the commit":
-            create_marker(spark, location)
-        raise OSError("power cut")
+    """Like ``deliver``, but the job dies with its batch half written, or written but not noted."""
 
     def run(kind, **deliveries):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(filesystem, "create_marker", power_cut)
+        owner, name = (BucketedTable, "rewrite") if "one" in request.param else (kind, "apply")
+        step = getattr(owner, name)
+
+        def power_cut(*arguments, **options):
+            step(*arguments, **options)
+            raise OSError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
+            patch.setattr(owner, name, power_cut)
             deliver(kind, **deliveries)
 
     return run
 
 
+class SpreadEnrichment(CaseEnrichment):
+    """With so few rows to a bucket that a correction has to find the right ones."""
+
+    keyed = {"enriched": Keyed(["row_no"], "row_no DIV 200")}
+
+
+def test_enrichment_ends_as_the_batch_job_does(spark, odd_dir, deliver, crash, shuffled_thirds):
+    cases = sorted(stored_rows(odd_dir, "cases"), key=lambda row: row["row_no"])
+    runs = zip([deliver, crash, deliver], shuffled_thirds("resolutions"), (0, 140, 280))
+    for run, delivery, first in runs:
+        live = run(SpreadEnrichment, cases=cases[first : first + 140], **delivery)
+    expected = enrich_cases_ignore_case(spark, odd_dir).drop("case_id", "requester")
+    assert_same_rows(live.result(), rows_of(expected))
+
+
 def test_label_counts_survive_a_crash(spark, odd_dir, deliver, crash, shuffled_thirds):
     for run, delivery in zip([deliver, crash, deliver], shuffled_thirds("cases")):
         live = run(LabelCounts, **delivery)
@@ -89,7 +101,7 @@ def test_label_counts_survive_a_crash(spark, odd_dir, deliver, crash, shuffled_t
     rows = Counter((c["resolver"], labels[c["row_no"]]) for c in cases)
     ids = Counter((c["resolver"], labels[c["row_no"]]) for c in cases if c["case_id"] is not None)
     assert_same_rows(live.result(), [(*key, rows[key], ids[key]) for key in rows])
-    assert_same_rows(live.store.read("labelled").select("row_no", "label"), labels.items())
+    assert_same_rows(live.read("labelled").select("row_no", "label"), labels.items())
 
 
 def test_manager_rates_survive_a_crash(spark, odd_dir, deliver, crash, shuffled_thirds):
@@ -98,13 +110,31 @@ def test_manager_rates_survive_a_crash(spark, odd_dir, deliver, crash, shuffled_
     assert_same_rows(live.result(), rows_of(manager_rates(spark, odd_dir).drop("sort_no")))
 
 
-def test_tables_that_are_ahead_of_the_checkpoint_are_refused(spark, tmp_path, deliver):
-    store = SiteWindows(spark, str(tmp_path / "live")).store
-    for _ in range(2):
-        with store.batch():
-            pass
-    with pytest.raises(StreamingQueryException, match="does not fit its tables"):
-        deliver(SiteWindows, cases=[{"row_no": 1}])
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path, deliver):
+    deliver(SiteWindows, cases=[{"row_no": 1}])
+    copytree(tmp_path / "live", tmp_path / "copy", ignore=ignore_patterns("_stream"))
+    with pytest.raises(InputError, match="lost their checkpoint"):
+        SiteWindows(spark, str(tmp_path / "copy")).catch_up()
+
+
+@pytest.mark.parametrize(
+    ("kind", "table"),
+    [(CaseEnrichment, "enriched"), (OverdueCases, "alerts"), (QueueAges, "listings")],
+)
+def test_a_small_batch_leaves_most_of_a_long_history_alone(tmp_path, deliver, kind, table):
+    def take_in(*weeks):
+        rows = [
+            {"row_no": n * 10**6, "case_id": f"{n}000000", "sheet": "Resolved Cases"}
+            | {"case_date": str(NOON + n * WEEK), "resolved_at": NOON + (n + 3) * WEEK}
+            for n in weeks
+        ]
+        names = ["review_queue"] if kind is QueueAges else ["cases", "resolutions"]
+        deliver(kind, **dict.fromkeys(names, rows))
+        return set((tmp_path / "live" / table).rglob("*.parquet"))
+
+    history = take_in(*range(20))
+    after = take_in(20)
+    assert len(history) > 15 and len(history - after) <= 2 and after - history
 
 
 def test_late_cases_update_their_own_windows(deliver):
@@ -123,7 +153,7 @@ def test_late_cases_update_their_own_windows(deliver):
         *windows(None, date(2027, 5, 26), 7, 1, 0, 0.0),
     ]
     assert_same_rows(live.result(), expected)
-    assert rows_of(live.store.read("undated").select("row_no")) == [(4,)]
+    assert rows_of(live.read("undated").select("row_no")) == [(4,)]
 
 
 def test_a_case_listed_again_leaves_its_old_age_group(deliver):
@@ -137,7 +167,7 @@ def test_a_case_listed_again_leaves_its_old_age_group(deliver):
     assert_same_rows(live.result(), [(done, "20-30", 1), (done, "<0 or (blank)", 1)])
 
 
-def test_bursts_span_batches_and_are_written_once(deliver):
+def test_bursts_span_batches_and_are_written_once(deliver, crash):
     def at(minutes):
         return NOON + timedelta(minutes=minutes)
 
@@ -148,15 +178,16 @@ def test_bursts_span_batches_and_are_written_once(deliver):
     second = raised(("ann", 60, "Invalid Andon"), ("bob", 61), *[("N/A", 61)] * 3)
     live = deliver(CaseBursts, cases=second)
     assert rows_of(live.result()) == [("ann", at(0), at(60), 3, 1)]
-    assert live.store.read("closed").isEmpty()
+    assert live.read("closed").isEmpty()
 
-    live = deliver(CaseBursts, cases=raised(("ann", 75), *[("ann", 105.01)] * 3))
+    crash(CaseBursts, cases=raised(("ann", 75), *[("ann", 105.01)] * 3))
+    live = deliver(CaseBursts, cases=[])
     bursts = [("ann", at(0), at(75), 4, 1), ("ann", at(105.01), at(105.01), 3, 0)]
     assert_same_rows(live.result(), bursts)
-    assert live.store.read("closed").count() == 1
+    assert live.read("closed").count() == 1
 
 
-def test_alerts_open_with_the_clock_and_late_work_withdraws_them(deliver):
+def test_alerts_open_with_the_clock_and_late_work_withdraws_them(deliver, crash):
     def done(*rows):
         return records("case_id resolved_at", *((it, NOON + timedelta(days)) for it, days in rows))
 
@@ -167,7 +198,8 @@ def test_alerts_open_with_the_clock_and_late_work_withdraws_them(deliver):
         return sorted(row[0] for row in rows_of(deliver(OverdueCases, **deliveries).result()))
 
     assert alerts(cases=raised("1", "2", "3", "4"), resolutions=done(("1", 7), ("5", 0))) == []
-    assert alerts(cases=raised(" 5", "6"), resolutions=done((None, 8), ("2", -0.1))) == [2, 3, 4, 6]
+    crash(OverdueCases, cases=raised(" 5"), resolutions=done((None, 8), ("2", -0.1)))
+    assert alerts(cases=raised("6"), resolutions=[]) == [2, 3, 4, 6]
     assert alerts(cases=[], resolutions=done(("3 ", 6.9), ("4", 7.1), ("06", 1))) == [2, 4, 6]
 
 
@@ -193,6 +225,6 @@ def test_exports_are_loaded_once_and_a_late_old_one_is_not_newest(deliver):
         (5, "a", "resolutions", "rejected", 0, True),
     ]
     assert_same_rows(live.result(), ledger)
-    loaded = live.store.read("cases").select("file_id", "record_no", "case_id")
+    loaded = live.read("cases").select("file_id", "record_no", "case_id")
     assert_same_rows(loaded, [(1, 1, "1"), (1, 2, "2"), (4, 1, "4")])
-    assert rows_of(live.store.read("quarantine").select("problem")) == [("unclosed quote",)]
+    assert rows_of(live.read("quarantine").select("problem")) == [("unclosed quote",)]
