@@ -17,6 +17,7 @@ _PANELS = "nav aside header footer form dialog menu address details summary fiel
 _BLOCKS = PROSE | {*_LAYOUT.split(), *_PANELS.split()}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("button select svg template noscript iframe object video audio canvas".split())
+_FIELDS = ("input", "select")
 # A start tag ends the open elements of these kinds, as any block ends a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -36,6 +37,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_WORD_CHARACTER = re.compile(r"\w")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as ``has-sidebar`` or ``tag-cookies`` do not say what their element is.
@@ -53,6 +55,9 @@ class Block:
     children: list["Block"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    n_links: int = 0
+    is_all_links: bool = False  # whether no word of the text stands outside a link
+    has_field: bool = False  # whether something to fill in stands directly in it
     title: str = ""  # of the page, on its outermost block
 
 
@@ -76,19 +81,26 @@ class _Builder:
     def __init__(self):
         self.open = [Block("body", "body")]
         self._unseen: list[str] = []  # open tags, from the outermost element that is not shown
+        self._unseen_boxes: list[str] = []  # those of them that are not inline
         # How often a tag is in each of the two, so that a stray end tag needs no search.
         self._open_tags: dict[str, int] = defaultdict(int)
         self._unseen_tags: dict[str, int] = defaultdict(int)
         self._run: list[str] = []
-        self._link_chars = 0
-        self._in_link = False
+        self._link_chars = self._n_links = 0
+        self._in_link = self._link_is_new = self._has_own_word = False
 
     def add_text(self, text: str) -> None:
         if not self._unseen:
             self._run.append(_decoded(text))
-            self._link_chars += len(self._run[-1].strip()) * self._in_link
+            if self._in_link and (shown := self._run[-1].strip()):
+                self._n_links += self._link_is_new or not self._link_chars
+                self._link_chars, self._link_is_new = self._link_chars + len(shown), False
+            elif not self._has_own_word:
+                self._has_own_word = bool(_WORD_CHARACTER.search(self._run[-1]))
 
     def start(self, tag: str, rest: str) -> None:
+        if tag in _FIELDS and "hidden" not in rest:
+            self.open[-1].has_field = True
         if tag in _VOID or rest.endswith("/") and tag not in _BLOCKS and tag != "a":
             if tag in ("br", "hr") and not self._unseen:
                 self.end_run()
@@ -96,19 +108,22 @@ class _Builder:
         is_block = tag in _BLOCKS
         attributes = _attributes(rest) if is_block or "hidden" in rest or "none" in rest else {}
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        while is_block and self._unseen and _ends(tag, self._innermost_box()):
+            self._close_unseen()
         if self._unseen or hidden or tag in _UNSEEN:
             self._unseen.append(tag)
             self._unseen_tags[tag] += 1
+            if is_block or tag in _UNSEEN:
+                self._unseen_boxes.append(tag)
         elif is_block:
             self._start_block(tag, attributes)
         elif tag == "a":
-            self._in_link = "href" in rest.lower()
+            self._in_link = self._link_is_new = "href" in rest.lower()
 
     def end(self, tag: str) -> None:
         if self._unseen_tags.get(tag):
-            while (inner := self._unseen.pop()) != tag:
-                self._unseen_tags[inner] -= 1
-            self._unseen_tags[tag] -= 1
+            while self._close_unseen() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -116,27 +131,30 @@ class _Builder:
             if self._open_tags[tag]:
                 while self._close() != tag:
                     pass
-                self._unseen, self._in_link = [], False
+                self._unseen, self._unseen_boxes, self._in_link = [], [], False
                 self._unseen_tags.clear()
 
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                self._add(Block(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text))))
-            self._run, self._link_chars = [], 0
+                run = Block(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
+                run.n_links = self._n_links
+                run.is_all_links = run.link_chars > 0 and not self._has_own_word
+                self._add(run)
+            self._run, self._link_chars, self._n_links, self._has_own_word = [], 0, 0, False
 
     def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_run()
-        while self.open[-1].tag == "p" or self.open[-1].tag in _ENDS.get(tag, ()):
+        while _ends(tag, self.open[-1].tag):
             self._close()
         block = Block(tag, tag)
         if naming := " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
             words = _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(naming)))
             block.names = tuple(word.lower() for word in words)
             if attributes.get("class"):
-                block.label = f"{tag}.{_SERIAL_NUMBER.sub('', naming[0][:40])}"
+                block.label = f"{tag}.{_SERIAL_NUMBER.sub('', naming[0])}"
             elif tag not in PROSE:
-                block.label = "#".join([tag, *_NAME_WORD.findall(naming[0][:40])])
+                block.label = "#".join([tag, *_NAME_WORD.findall(naming[0])])
         self._add(block)
         self.open.append(block)
         self._open_tags[tag] += 1
@@ -147,6 +165,17 @@ class _Builder:
         self._open_tags[tag] -= 1
         return tag
 
+    def _close_unseen(self) -> str:
+        """End the innermost element that is not shown, and give its tag."""
+        tag = self._unseen.pop()
+        self._unseen_tags[tag] -= 1
+        if tag in _BLOCKS or tag in _UNSEEN:
+            self._unseen_boxes.pop()
+        return tag
+
+    def _innermost_box(self) -> str:
+        return self._unseen_boxes[-1] if self._unseen_boxes else self.open[-1].tag
+
     def _add(self, block: Block) -> None:
         parent = self.open[-1]
         if parent.label == "div":
@@ -154,6 +183,10 @@ class _Builder:
         parent.children.append(block)
 
 
+def _ends(starting: str, open_tag: str) -> bool:
+    return open_tag == "p" or open_tag in _ENDS.get(starting, ())
+
+
 def _attributes(rest: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
 

@@ -1,14 +1,15 @@
 """Extracting the main text of web pages with wrappers that are learned host by host.
 
-Learning is an aggregation. Each task generalises the pages that it reads, and only those partial
-wrappers are shuffled: first to a salted key, so that a huge host is shared out, then to the host.
-Which texts are on enough pages to be template is counted over the whole host before any is dropped.
+Each page is reduced to its outline, without the texts. A count over the whole host tells which
+texts and class names recur. The outlines of a host with n pages are then dealt by their hash into
+the root of n groups, generalised in sorted order, and the groups merged likewise. So a huge host is
+shared out, and no wrapper depends on how the input was partitioned.
 """
 
 import json
 from collections.abc import Sequence
 from functools import reduce
-from itertools import groupby, starmap
+from itertools import groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
@@ -23,26 +24,36 @@ from casetally.llm.page_parts import TEMPLATE_SHARE
 from casetally.operators.joins import lookup, stack
 from casetally.operators.skew import measure_keys
 
-# A task that has taken in more than this hands its wrappers on whole, and starts new ones.
+# A class name on a smaller share of a host's pages is taken to be generated, and is not learned.
+_NAME_SHARE = 0.02
 _HOSTS_IN_MEMORY = 256
-_CHARS_IN_MEMORY = 8 * 2**20
-_SALTS = 256
 _BROADCAST_BYTES = 32 * 2**20
 
 
 def learn_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """One stored row per ``host``, with the ``wrapper`` inferred from all its pages, as JSON.
 
-    Pages without a host or without any block teach nothing. A wrapper matches all the rest in
-    full, so it grows with the variety of the host's markup.
+    Pages without a host or without any block teach nothing, and no pages give no rows. A wrapper
+    matches all the rest in full. Repeated rows each count towards the share that makes a template.
     """
 
+    def merge_pages(rows: Rows) -> Rows:
+        for (host, _), members in groupby(rows, itemgetter(0, 1)):
+            recurring = set(json.loads(next(members)[-1]))
+            outlines = (wrappers.loads(it, recurring, copies) for *_, copies, it in members)
+            if first := next(outlines, None):
+                yield host, wrappers.dumps(reduce(wrappers.generalise, outlines, first))
+
+    def merge_groups(rows: Rows) -> Rows:
+        for host, members in groupby(rows, itemgetter(0)):
+            merged = reduce(wrappers.generalise, (wrappers.loads(it) for _, it in members))
+            yield host, wrappers.dumps(merged, TEMPLATE_SHARE * merged.count)
+
     def build() -> DataFrame:
-        partial = stored(_partial_wrappers(pages, url, html), "partial_wrappers")
-        templates = stored(_template_texts(partial), "template_texts")
-        parts = _by_host(partial.select("host", "salt", "wrapper"), templates)
-        salted = _combine(parts, ["host", "salt"], least_share=0)
-        return _combine(salted, ["host"], TEMPLATE_SHARE).drop("template")
+        groups = _in_groups(stored(_outlines(pages, url, html), "page-outlines"))
+        partial = map_rows(groups, merge_pages, ["host"], "wrapper string")
+        in_order = partial.repartition("host").sortWithinPartitions("host", "wrapper")
+        return map_rows(in_order, merge_groups, ["host"], "wrapper string")
 
     return stored_alone(build, "wrappers")
 
@@ -99,46 +110,37 @@ def _behind_wrappers(rows: DataFrame, table: DataFrame) -> DataFrame:
     return both.sortWithinPartitions("_host", "_is_page").drop("_piece")
 
 
-def _partial_wrappers(pages: DataFrame, url: str, html: str) -> DataFrame:
-    """Wrappers that each cover some ``pages`` of a host, with the pages per text in ``texts``."""
-
-    def row(host: str, wrapper: wrappers.Term) -> tuple:
-        texts = list(wrappers.text_counts(wrapper).items())
-        return host, wrapper.count, texts, wrappers.dumps(wrapper)
+def _outlines(pages: DataFrame, url: str, html: str) -> DataFrame:
+    """For each page the expression that matches just it, and the keys of its texts and names."""
 
-    def learn(rows: Rows) -> Rows:
-        known: dict[str, wrappers.Term] = {}
-        chars = 0
+    def outline(rows: Rows) -> Rows:
         for host, source in rows:
-            page = wrappers.of_page(parse_blocks(source))
-            if page.children:
-                known[host] = wrappers.generalise(known.pop(host), page) if host in known else page
-                chars += len(source)
-            if chars > _CHARS_IN_MEMORY:
-                yield from starmap(row, known.items())
-                known, chars = {}, 0
-            elif len(known) > _HOSTS_IN_MEMORY:
-                least_recent = next(iter(known))
-                yield row(least_recent, known.pop(least_recent))
-        yield from starmap(row, known.items())
+            if (page := wrappers.of_page(parse_blocks(source))).children:
+                yield host, wrappers.keys_of(page), wrappers.dumps(page)
 
     rows = pages.select(_host(url).alias("host"), text_or_empty(html).alias("html"))
-    fields = "pages long, texts map<long, long>, wrapper string"
-    partial = map_rows(rows.where("host <> ''"), learn, ["host"], fields)
-    return partial.withColumn("salt", F.spark_partition_id() % _SALTS)
-
-
-def _template_texts(partial: DataFrame) -> DataFrame:
-    """Per host, a JSON list of the keys of all texts that are on enough pages to be template.
-
-    No slot has a text more often than its host does, so the other texts cannot affect a result.
-    """
-    sizes = partial.groupBy("host").agg(F.sum("pages").alias("host_pages"))
-    texts = partial.select("host", F.explode("texts").alias("key", "pages"))
-    shared = texts.groupBy("host", "key").agg(F.sum("pages").alias("pages")).where("pages > 1")
-    frequent = _by_host(shared, sizes).where(F.col("pages") >= TEMPLATE_SHARE * F.col("host_pages"))
-    keys = F.to_json(F.sort_array(F.collect_list("key")))
-    return frequent.groupBy("host").agg(keys.alias("template"))
+    return map_rows(rows.where("host <> ''"), outline, ["host"], "keys array<long>, outline string")
+
+
+def _in_groups(outlines: DataFrame) -> DataFrame:
+    """The distinct outlines by ``host`` and ``group``, each group after a list of what recurs."""
+    sizes = outlines.groupBy("host").count().withColumn("groups", F.ceil(F.sqrt("count")))
+    sizes = stored(sizes, "host-sizes")
+    keys = outlines.select("host", F.explode("keys").alias("key"))
+    uses = keys.groupBy("host", "key").agg(F.count("*").alias("pages"))
+    recurs = f"pages >= IF(key < 0, {_NAME_SHARE}D, {TEMPLATE_SHARE}D) * count"
+    recurring = _by_host(uses.where("pages > 1 OR key < 0"), sizes).where(recurs)
+    lists = recurring.groupBy("host").agg(F.collect_list("key").alias("keys"))
+    leaders = sizes.join(lists, "host", "left").selectExpr(
+        "host",
+        "explode(sequence(0, groups - 1)) AS group",
+        "0L AS copies",
+        "coalesce(to_json(keys), '[]') AS outline",
+    )
+    distinct = outlines.groupBy("host", "outline").agg(F.count("*").alias("copies"))
+    group = "pmod(xxhash64(outline), groups)"
+    rows = leaders.union(_by_host(distinct, sizes).selectExpr("host", group, "copies", "outline"))
+    return rows.repartition("host", "group").sortWithinPartitions(rows.columns)
 
 
 def _by_host(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -153,21 +155,6 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return (table.select(F.sum(row_bytes)).first()[0] or 0) <= _BROADCAST_BYTES
 
 
-def _combine(partial: DataFrame, dealt_by: list[str], least_share: float) -> DataFrame:
-    """Merge the wrappers of a host that meet in a task, in an order that a rerun repeats."""
-
-    def merge(rows: Rows) -> Rows:
-        for (host, template), members in groupby(rows, itemgetter(0, 1)):
-            texts = set(json.loads(template or "[]"))
-            parts = (wrappers.loads(wrapper, texts) for *_, wrapper in members)
-            merged = reduce(wrappers.generalise, parts)
-            yield host, template, wrappers.dumps(merged, least_share * merged.count)
-
-    keys = ["host", "template"]
-    ordered = partial.repartition(*dealt_by).sortWithinPartitions("host", "wrapper")
-    return map_rows(ordered.select(*keys, "wrapper"), merge, keys, "wrapper string")
-
-
 def _host(url: str) -> Column:
     authority = r"^\s*+(?:(?:[a-zA-Z][\w+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:]*+)"
     return F.lower(F.regexp_extract(text_or_empty(url), authority, 1))

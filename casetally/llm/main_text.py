@@ -3,16 +3,19 @@
 The search goes from the whole page inwards. At each level it finds the parts that usually hold
 most of the varying text, and keeps the stretch from the headline to the last part that continues
 them. Element names help where the wrapper knows little, as on a host with a single page.
+
+Template text only bounds the article. What lies between two of its varying texts stays, as the
+heading "Ingredients" does on a host of recipes, and so does all that is in an ``article`` element.
 """
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import groupby
 
 from casetally.llm.html_blocks import HEADINGS, PROSE, Block
 from casetally.llm.page_parts import TEMPLATE_SHARE, Part, described
 from casetally.llm.wrappers import Term
 
-_PAGES_TO_DROP_TEXT = 4
 _LINK_SHARE = 0.8
 _FLOWING = PROSE | {"table"}
 
@@ -20,9 +23,12 @@ _FLOWING = PROSE | {"table"}
 def main_text(page: Block, wrapper: Term) -> str:
     """The blocks of the article in page order, one per line."""
     parts = _article(described(page, wrapper))
+    runs = list(_runs(parts))
+    own = [place for place, run in enumerate(runs) if run.in_article or not run.template_chars]
     # Where the pages of a host are copies of one article, that article is no template.
-    trusted = wrapper.count >= _PAGES_TO_DROP_TEXT and _mostly_varies(parts, wrapper.count)
-    return "\n".join(_lines(parts, drop_template=trusted))
+    if _mostly_varies(parts, wrapper.count):
+        runs = runs[own[0] : own[-1] + 1] if own else []
+    return "\n".join(run.block.text for run in runs)
 
 
 def _article(box: Part) -> list[Part]:
@@ -96,10 +102,11 @@ def _continues(part: Part, is_own_box: bool) -> bool:
 
 
 def _end_of_article(parts: list[Part], last_of_body: int) -> int:
-    """An ``article`` element is taken whole, but for the boxes of records that end it."""
+    """An ``article`` element is taken whole, but for signed boxes or a box of records at its end."""
     end = len(parts)
     while end - 1 > last_of_body and parts[end - 1].block.tag not in _FLOWING:
-        if not any(part.is_record for part in (parts[end - 1], *parts[end - 1].parts)):
+        last = parts[end - 1]
+        if not (last.is_signed or any(part.is_signed or part.is_record for part in last.parts)):
             break
         end -= 1
     return end
@@ -111,14 +118,29 @@ def _mostly_varies(parts: list[Part], n_pages: int) -> bool:
     return 2 * sum(fixed for _, fixed in totals) < sum(chars for chars, _ in totals)
 
 
-def _lines(parts: list[Part], drop_template: bool) -> Iterator[str]:
-    pending = [(part, False) for part in reversed(parts)]
+def _runs(parts: list[Part]) -> Iterator[Part]:
+    """The runs of text, but for lists of links. Headings and tables keep theirs."""
+    pending = _without_link_lists(parts)[::-1]
     while pending:
-        part, in_heading = pending.pop()
-        if not part.block.text:
-            pending += [(inner, part.block.tag in HEADINGS) for inner in reversed(part.parts)]
-        elif not (drop_template and part.template_chars):
-            is_link = part.block.link_chars > _LINK_SHARE * part.chars
-            is_menu = is_link and 2 * part.term.link_chars > part.term.chars
-            if not is_menu or in_heading:
-                yield part.block.text
+        part = pending.pop()
+        if part.block.text or part.block.tag in HEADINGS or part.block.tag == "table":
+            yield from (inner for inner in part.walk() if inner.block.text)
+        else:
+            pending += reversed(_without_link_lists(part.parts))
+
+
+def _without_link_lists(siblings: list[Part]) -> list[Part]:
+    """A list of links is a list element made mostly of them, or several with no word between."""
+
+    def is_bare_link(part: Part) -> bool:
+        return part.is_all_links and not (part.has_headline or part.block.tag in HEADINGS)
+
+    def is_menu(part: Part) -> bool:
+        return part.block.tag in ("ul", "ol") and part.link_chars > _LINK_SHARE * part.chars
+
+    kept = []
+    for are_links, neighbours in groupby((it for it in siblings if not is_menu(it)), is_bare_link):
+        stretch = list(neighbours)
+        if not are_links or sum(part.n_links for part in stretch) < 2:
+            kept += stretch
+    return kept

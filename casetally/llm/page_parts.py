@@ -4,12 +4,12 @@ The wrapper tells which text is the host's template, which slots hold links, and
 text a slot usually holds.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import takewhile
 
-from casetally.llm.html_blocks import HEADINGS, PROSE, Block
+from casetally.llm.html_blocks import HEADINGS, PROSE, TEXT, Block
 from casetally.llm.wrappers import Term, match_children, of_page, text_key
 
 TEMPLATE_SHARE = 0.8
@@ -23,6 +23,12 @@ _FURNITURE_NAMES = frozenset(
     form ad ads advert adverts advertisement sponsor sponsored promo comment comments reply replies
     responses discussion""".split()
 )
+# Those of the words that may just as well name the subject of a section.
+_TOPIC_NAMES = frozenset(
+    """navigation menu pagination header related recommended share sharing social alert cookies
+    login search form responses discussion""".split()
+)
+_ADVERT_NAMES = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
 # A frame around everything may be a form, or have a name such as ``content-sidebar-wrap``.
 _FRAMED_NAMES = frozenset("form sidebar aside widget nav navigation menu ad ads".split())
 _FRAME_WORDS = frozenset("form wrap wrapper layout content container page main site".split())
@@ -32,10 +38,12 @@ _ADVERT_CAPTIONS = frozenset("advertisement sponsored anzeige publicité publici
 _RECORD_TAGS = ("div", "li", "article")
 _RECORD_WEIGHT = 0.1
 _TEMPLATE_WEIGHT = 0.05
-_BYLINE_CHARS = 60
-_LONGEST_TITLE = 500
-_LONGEST_FORM = 300
-_RUNS_AFTER_HEADLINE = 6
+_TABLE_PARTS = frozenset("thead tbody tfoot tr td th caption".split())
+_SECTION_CONTENT = PROSE | {"table", "section"}
+_QUESTION = re.compile(r"[?？]|^Q\d*[:.]")
+_SENTENCE_ENDS = tuple(".!?。！？")
+# What a byline says beside a name: that somebody spoke, or when.
+_ATTRIBUTION = re.compile(r"(?i)\b(wrote|says|said|replied|posted|ago|(19|20)\d\d|\d\d?:\d\d)\b")
 
 
 @dataclass(slots=True, eq=False)
@@ -47,10 +55,16 @@ class Part:
     repeats: bool = False
     parts: list["Part"] = field(default_factory=list)
     chars: int = 0
+    link_chars: int = 0
+    n_links: int = 0
+    is_all_links: bool = False
+    has_field: bool = False
+    in_article: bool = False  # whether an ``article`` element is around it
     template_chars: int = 0
     own_chars: int = 0  # those that are neither template nor link
     weight: float = 0  # the varying, unlinked text that such a part usually holds
     is_record: bool = False  # whether it is one of a series of boxes, as comments and teasers are
+    is_signed: bool = False  # whether it opens with a line that says who wrote it
     has_headline: bool = False
     has_article: bool = False
     has_body: bool = False  # whether the number of paragraphs in it varies from page to page
@@ -95,10 +109,13 @@ def _describe(root: Part, n_pages: int) -> Part:
             is_template = term.texts.get(text_key(block.text), 0) >= least
             part.chars, part.template_chars = len(block.text), len(block.text) * is_template
             part.own_chars = 0 if is_template else part.chars - block.link_chars
+            part.link_chars, part.n_links = block.link_chars, block.n_links
+            part.is_all_links = block.is_all_links
             part.weight = (term.chars - term.link_chars) / term.count
             part.weight *= _TEMPLATE_WEIGHT if is_template else 1
         else:
-            part.parts = [Part(*found) for found in match_children(block, term)]
+            inside = part.in_article or block.tag == "article"
+            part.parts = [Part(*found, in_article=inside) for found in match_children(block, term)]
             pending += part.parts
             boxes.append(part)
     for box in reversed(boxes):
@@ -113,23 +130,32 @@ def _mark_records(siblings: list[Part]) -> None:
     boxes = [part for part in siblings if len(part.parts) > 1 and part.block.tag in _RECORD_TAGS]
     labels = Counter(box.block.label for box in boxes) if boxes else {}
     for box in boxes:
-        first = box.parts[0]
-        if first.block.tag in HEADINGS and first.own_chars:
+        (first, second, *_), opening = box.parts, box.opening().block.text
+        if first.block.tag in HEADINGS and first.own_chars or _QUESTION.search(opening):
             continue
-        is_signed = first.chars < _BYLINE_CHARS and first.block.label != box.parts[1].block.label
+        stands_apart = first.block.label != second.block.label and 2 * first.chars < box.chars
+        has_byline = stands_apart and not opening.endswith(_SENTENCE_ENDS)
+        names_author = 4 * first.link_chars > first.chars or _ATTRIBUTION.search(opening)
+        box.is_signed = has_byline and bool(names_author or box.block.tag == "article")
         in_series = box.repeats or labels[box.block.label] > 1
-        box.is_record = in_series and is_signed or box.repeats and not box.has_body
+        box.is_record = in_series and has_byline or box.repeats and not box.has_body
 
 
 def _add_up(part: Part) -> None:
     part.chars = part.template_chars = part.own_chars = part.weight = 0
+    part.link_chars = part.n_links = 0
     part.has_headline = part.has_body = False
+    part.is_all_links, part.has_field = True, part.block.has_field
     part.has_article = part.block.tag in ("article", "main")
     part.first_run = part.parts[0].opening() if part.parts else None
     for inner in part.parts:
         part.chars += inner.chars
         part.template_chars += inner.template_chars
         part.own_chars += inner.own_chars
+        part.link_chars += inner.link_chars
+        part.n_links += inner.n_links
+        part.is_all_links &= inner.is_all_links
+        part.has_field |= inner.has_field
         part.weight += inner.weight
         part.has_headline |= inner.has_headline
         part.has_article |= inner.has_article
@@ -146,23 +172,20 @@ def _add_up_all(root: Part) -> None:
 
 def _headline(root: Part) -> Part | None:
     """Of the runs that are in an ``h1`` or in the page's title, the one that most prose follows."""
-    title = root.block.title if len(root.block.title) <= _LONGEST_TITLE else ""
-    parts = list(root.walk())
-    runs = [part for part in parts if part.block.text]
+    title, parts = root.block.title, list(root.walk())
     in_h1 = {part.opening() for part in parts if part.block.tag == "h1"}
-    evidence = {}
-    for run in runs:
-        share = run.chars / len(title) if run.block.text in title else 0
-        if (run in in_h1 or 3 * share > 1) and not run.template_chars:
-            evidence[run] = (run in in_h1) + 2 * share
-
-    def score(place: int) -> float:
-        following = runs[place + 1 : place + 1 + _RUNS_AFTER_HEADLINE]
-        prose = takewhile(lambda run: run not in evidence, following)
-        return evidence[runs[place]] * (1 + sum(r.weight / 2**i for i, r in enumerate(prose)))
-
-    places = [place for place, run in enumerate(runs) if run in evidence]
-    return runs[max(places, key=score)] if places else None
+    best, best_score, following = None, 0, 0
+    for run in (part for part in reversed(parts) if part.block.text):
+        text, is_much_of_title = run.block.text, 3 * run.chars > len(title)
+        in_title = text in title if is_much_of_title else title.startswith(text)
+        if (run in in_h1 or in_title and is_much_of_title) and not run.template_chars:
+            evidence = (run in in_h1) + (2 * run.chars / len(title) if in_title else 0)
+            if (score := evidence * (1 + following)) >= best_score:
+                best, best_score = run, score
+            following = 0
+        else:
+            following = run.weight + following / 2
+    return best
 
 
 def _furniture_names(part: Part) -> frozenset[str]:
@@ -178,34 +201,84 @@ def _frames(root: Part) -> Iterator[Part]:
             names, words = _furniture_names(part), (part.block.tag, *part.block.names)
             if names and names <= _FRAMED_NAMES and not _FRAME_WORDS.isdisjoint(words):
                 below = (inner for inner in part.walk() if inner is not part)
-                is_page = part.chars == root.chars > _LONGEST_FORM
+                is_page = part.chars == root.chars and _tells_a_story(part)
                 if is_page or part.has_article or any(map(_furniture_names, below)):
                     yield part
             pending += part.parts
 
 
+def _tells_a_story(frame: Part) -> bool:
+    """Whether a frame around the whole page holds more than the title and labels of a form."""
+    holders = (it for it in frame.walk() if it.block.tag not in HEADINGS and not it.block.has_field)
+    texts = [part.block.text for holder in holders for part in holder.parts if part.block.text]
+    if frame.has_headline or frame.has_field:
+        return frame.has_headline and bool(texts)
+    has_layout = any(part.block.tag not in PROSE for part in frame.parts)
+    return has_layout or any(text.endswith(_SENTENCE_ENDS) for text in texts)
+
+
 def _drop_furniture(root: Part, frames: set[Part]) -> None:
-    pending, boxes = [(root, False)], []
+    pending, boxes = [(root, False, False)], []
     while pending:
-        box, in_article = pending.pop()
-        in_article |= box.block.tag in ("article", "main")
-        box.parts = [p for p in box.parts if p in frames or not _is_furniture(p, box, in_article)]
-        pending += [(part, in_article) for part in box.parts if part.parts]
+        box, is_main, is_titled = pending.pop()
+        is_main |= box.block.tag in ("article", "main")
+        is_titled |= any(it.has_headline and it.chars == it.opening().chars for it in box.parts)
+        box.parts = [
+            part
+            for part in box.parts
+            if part in frames
+            or not _is_furniture(part, box, is_main)
+            or (is_main or is_titled) and _is_misnamed(part)
+        ]
+        pending += [(part, is_main, is_titled) for part in box.parts if part.parts]
         boxes.append(box)
     for box in reversed(boxes):
         box.parts = [part for part in box.parts if part.chars]
         _add_up(box)
 
 
-def _is_furniture(part: Part, parent: Part, in_article: bool) -> bool:
+def _is_furniture(part: Part, parent: Part, is_main: bool) -> bool:
     """A name such as ``entry-header`` is overruled by the headline in it, except in a masthead."""
     tag = part.block.tag
     if tag in _FURNITURE_TAGS:
         return True
     if part.has_headline:
         is_masthead = parent.block.tag == "body" or 2 * part.own_chars < part.chars
-        return bool(_furniture_names(part)) and is_masthead and not (in_article or part.has_article)
+        return bool(_furniture_names(part)) and is_masthead and not (is_main or part.has_article)
     if _furniture_names(part):
         return True
-    is_small_box = tag not in PROSE and not part.has_body and len(part.parts) <= 3
-    return is_small_box and part.opening().block.text.lower() in _ADVERT_CAPTIONS
+    return tag not in PROSE and _is_captioned_advert(part)
+
+
+def _is_captioned_advert(box: Part) -> bool:
+    """A caption and a pitch. With several paragraphs, it is text that begins with an advert."""
+    caption, *rest = box.parts
+    if caption.opening().block.text.lower() not in _ADVERT_CAPTIONS:
+        return False
+    paragraphs = [it for it in rest if not it.is_all_links and it.block.tag not in HEADINGS]
+    return caption.chars == caption.opening().chars and len(paragraphs) < 2
+
+
+def _is_misnamed(part: Part) -> bool:
+    """Whether a heading, table row or section of the article just happens to have such a name."""
+    block, names = part.block, _furniture_names(part)
+    if not names or block.tag in _FURNITURE_TAGS | {"form"} or part.has_field:
+        return False
+    is_headed = part.parts[0].block.tag in HEADINGS
+    if block.tag in HEADINGS or block.tag == "header":
+        return block.tag in HEADINGS or is_headed and part.in_article
+    if block.tag in _TABLE_PARTS:
+        is_data = all(it.block.tag in _TABLE_PARTS | {"p", TEXT} for it in part.walk())
+        return is_data and names.isdisjoint(_ADVERT_NAMES)
+    has_class = "." in block.label
+    if block.tag in PROSE or block.tag == "table":
+        return not has_class and names <= _TOPIC_NAMES
+
+    is_section = "section" in (block.tag, *block.names) or is_headed and not has_class
+    # An anchor made from the heading, such as ``comments-on-style``, says what the text is about.
+    heading = set(re.findall("[a-z]+", part.opening().block.text.lower()))
+    is_anchor = is_headed and heading <= set(block.names) and len(heading - names) > 1
+    body = part.parts[is_headed:]
+    prose = sum(it.chars - it.link_chars for it in body if it.block.tag in _SECTION_CONTENT)
+    is_prose = 2 * prose > sum(it.chars for it in body)
+    return is_section and is_prose and (is_anchor or names <= _TOPIC_NAMES)

@@ -9,19 +9,22 @@ Pages can be nested deeper than Python can recurse, so all walks keep a stack of
 """
 
 import json
+import re
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from itertools import repeat
+from itertools import count, repeat
 from os.path import commonprefix
 
 from casetally.llm.html_blocks import Block
 
 REPEAT = "+"
 
+_NAME = re.compile(r"(?<=\w)[.#].*", re.DOTALL)
+
 
 @dataclass(slots=True)
 class Term:
@@ -84,6 +87,11 @@ def text_key(text: str) -> int:
     return len(text) << 32 | zlib.crc32(text.encode("utf-8", "replace"))
 
 
+def label_key(label: str) -> int:
+    """A number for a label. Unlike that of a text, it is negative."""
+    return -text_key(label)
+
+
 def of_page(page: Block) -> Term:
     """The expression that matches exactly this page. A text counts once per page."""
     top, seen = [], set()
@@ -123,20 +131,18 @@ def generalise(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
-def text_counts(wrapper: Term) -> Counter[int]:
-    """The number of pages that have each text, in whichever slot."""
-    counts = Counter()
-    for term in wrapper.walk():
-        if term.texts:
-            counts.update(term.texts)
-    return counts
+def keys_of(page: Term) -> list[int]:
+    """The distinct keys of a page's texts, and of its labels that hold a class or id."""
+    terms = list(page.walk())
+    named = filter(_NAME.search, {term.label for term in terms})
+    return [*map(label_key, named), *(key for term in terms for key in term.texts)]
 
 
 def match_children(block: Block, term: Term) -> Iterator[tuple[Block, Term, bool]]:
     """Each child of ``block``, the term that matches it, and whether that term repeats."""
     places, cursor = term.places(), 0
     for child in block.children:
-        options = places.get(child.label, ())
+        options = places.get(child.label) or places.get(_any_name(child.label), ())
         if (ahead := bisect_left(options, (cursor,))) < len(options):
             place, member, repeats = options[ahead]
         else:
@@ -156,15 +162,26 @@ def dumps(wrapper: Term, least_pages: float = 0) -> str:
     return json.dumps(list(map(plain, wrapper.walk())), separators=(",", ":"))
 
 
-def loads(text: str, only_texts: Container[int] | None = None) -> Term:
-    """The inverse of :func:`dumps`, with all texts or those whose keys are in ``only_texts``."""
+def loads(text: str, recurring: Container[int] | None = None, copies: int = 1) -> Term:
+    """The inverse of :func:`dumps`, with all totals taken ``copies`` times.
+
+    For the expression of one page, ``recurring`` may list the keys that are worth remembering.
+    Other texts are then forgotten, and elements with other names are matched by their tag alone.
+    """
     done = []
-    for label, n_children, *totals, texts in reversed(json.loads(text)):
-        texts = {key: pages for key, pages in texts if only_texts is None or key in only_texts}
-        done.append(Term(label, [done.pop() for _ in range(n_children)], *totals, texts))
+    for label, n_children, optional, *totals, texts in reversed(json.loads(text)):
+        texts = {key: n * copies for key, n in texts if recurring is None or key in recurring}
+        if recurring is not None and _NAME.search(label) and label_key(label) not in recurring:
+            label = _any_name(label)
+        children = [done.pop() for _ in range(n_children)]
+        done.append(Term(label, children, optional, *[total * copies for total in totals], texts))
     return done.pop()
 
 
+def _any_name(label: str) -> str:
+    return _NAME.sub(".*", label)
+
+
 def _pair(ours: Term, theirs: Term, pairs: _Pairs) -> Term:
     ours.optional |= theirs.optional
     pairs.append((ours, theirs))
@@ -182,7 +199,7 @@ def _align(
     their_keys, theirs = _fold(theirs, groups, pairs)
     if our_keys == their_keys:
         return list(map(_pair, ours, theirs, repeat(pairs)))
-    matcher = SequenceMatcher(None, our_keys, their_keys)
+    matcher = SequenceMatcher(None, _numbered(our_keys), _numbered(their_keys), autojunk=False)
     steps = [(v == "equal", ours[a:b], theirs[c:d]) for v, a, b, c, d in matcher.get_opcodes()]
 
     # Making a label optional in two places would be ambiguous. It is a repeat in changing order.
@@ -200,6 +217,12 @@ def _align(
     return aligned
 
 
+def _numbered(keys: list[str]) -> list[tuple[str, int]]:
+    """Each key with the number of its occurrence, so that long runs of one key align quickly."""
+    occurrences = defaultdict(count)
+    return [(key, next(occurrences[key])) for key in keys]
+
+
 def _spanned(clashing: set[str], ours: list[Term], theirs: list[Term]) -> set[str]:
     """The labels that clash, and all between the common start and the common end of both sides."""
     a, b = _labels(ours), _labels(theirs)

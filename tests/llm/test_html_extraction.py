@@ -1,6 +1,7 @@
 """Wrapper inference and the text that it extracts. The pages are made up for the tests."""
 
 import html
+import random
 import re
 from collections import Counter
 from functools import reduce
@@ -181,16 +182,86 @@ def test_each_host_is_read_with_its_own_wrapper(spark, monkeypatch, broadcast_by
 
 
 @pytest.mark.parametrize("n_with_notice", [7, 8])
-def test_pages_are_counted_exactly_when_a_task_hands_wrappers_on_early(
-    spark, monkeypatch, n_with_notice
-):
-    monkeypatch.setattr(html_extraction, "_CHARS_IN_MEMORY", 0)
+def test_pages_are_counted_exactly_across_groups(spark, n_with_notice):
     stories = [story(n) for n in range(10)]
     shown = [lines + ["Tell a friend."] * (n < n_with_notice) for n, lines in enumerate(stories)]
     pages = [f"<div><h1>{title}</h1><p>{'<p>'.join(body)}" for title, *body in shown]
     assert extracted(spark, pages, 1) == (stories if n_with_notice == 8 else shown)
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 4, 40])
+def test_headings_that_every_page_has_stay_however_many_pages_there_are(box, n_pages):
+    def recipe(n):
+        return [f"Cake {n}", "Ingredients", f"Take {n} large eggs.", "Method", f"Bake {n} times."]
+
+    markup = "<nav>Home</nav><{0}><h1>{1}</h1><h2>{2}</h2><p>{3}<h2>{4}</h2><p>{5}</{0}>"
+    pages = [markup.format(box, *recipe(n)) for n in range(n_pages)]
+    assert main_text(parse_blocks(pages[0]), infer(pages)) == "\n".join(recipe(0))
+
+
+@pytest.mark.parametrize("length", [1, 290, 310, 5_000])
+def test_no_length_of_text_title_or_class_decides(length):
+    text = "x" * length
+    assert alone(f"<form><div><h1>T</h1><p>{text}</p></div></form>") == f"T\n{text}"
+    assert alone(f"<form><h1>Sign in</h1><p>{text} <input name=user></form>") == ""
+    story = f"<div><div>{text}</div><div><p>{text} one.<p>{text} two.</div></div>"
+    titled = f"<title>{text}</title><div><h1>Site</h1></div>{story}"
+    assert alone(titled) == f"{text}\n{text} one.\n{text} two."
+    assert parse_blocks(f"<div class={text}y>").children[0].label == f"div.{text}y"
+
+
+@pytest.mark.parametrize("n_pages", [1, 5])
+@pytest.mark.parametrize(
+    "markup, kept",
+    [
+        ("<section id=discussion><h2>Discussion</h2><p>So.</section>", "Discussion|So."),
+        ("<div id=related-work><h2>Earlier work</h2><p>Much.</div>", "Earlier work|Much."),
+        ("<section id=ads-and-you><h2>Ads and you</h2><p>Hm.</section>", "Ads and you|Hm."),
+        ("<h2 id=binary-search>Binary search</h2><p>Halve.", "Binary search|Halve."),
+        ("<table><tr class=header><th>A<th>B<tr><td><a href=/>1</a><td>2</table>", "A|B|1|2"),
+        ("<p>See <a href=/r>the whole long report of it</a>.", "See the whole long report of it."),
+        ("<div><b>Safe?</b><p>Yes, very.</div>" * 2, "Safe?|Yes, very.|Safe?|Yes, very."),
+        ("<div><b>Tip</b><p>Stir well.</div>" * 2, "Tip|Stir well.|Tip|Stir well."),
+        ("<div>" + "<div><b>Why?</b><p>Because.</div>" * 2, "Why?|Because.|Why?|Because."),
+        ("<p hidden>No<p>Yes<ul><li hidden><b>No<li>Also</ul><p>A<i hidden>No<p>B", "Yes|Also|A|B"),
+        ("<section id=comments><h2>Comments</h2><p>First!</section>", ""),
+        ("<section id=discussion><h2>Talk</h2><div><b>Al</b><p>Wrong.</div></section>", ""),
+        ("<div><a href=/al>Al</a> wrote:<p>I do not think so at all.</div>", ""),
+        ("<div class=related><h3>More</h3><p>Another story</div><p class=notice>Cookies!", ""),
+        ("<p><a href=/>Back</a> | <a href=/n>Next</a><ul><li><a href=/t>Top</a></ul>", ""),
+        ("<div><p>Advertisement<p>Buy it now.</div>", ""),
+    ],
+)
+def test_an_article_loses_its_furniture_and_nothing_else(markup, kept, n_pages):
+    stories = [story(n) for n in range(n_pages)]
+    pages = [f"<article><h1>{title}</h1><p>{'<p>'.join(body)}{markup}" for title, *body in stories]
+    found = main_text(parse_blocks(pages[0]), infer(pages))
+    assert found.split("\n") == [*stories[0], *filter(None, kept.split("|"))]
+
+
+def test_wrappers_are_the_same_under_any_partitioning(spark):
+    draw = random.Random(7)
+    rows = [(n, f"//h{n % 40}", "".join(draw.choices(TOKENS, k=12))) for n in range(400)]
+    pages = spark.createDataFrame(rows + rows[:50], SCHEMA)
+    learned = list(map(html_extraction.learn_wrappers, (pages.coalesce(1), pages.repartition(7))))
+    assert by_id(learned[0]) == by_id(learned[1])
+    assert sum(wrappers.loads(row.wrapper).count for row in learned[0].collect()) == 450
+
+
+def test_generated_class_names_do_not_make_a_wrapper_grow(spark):
+    rows = [
+        (n, f"//{size}.example", nameless_page(n).replace("<div><h1>", f"<div class=c{n}x><h1>"))
+        for size in (200, 2_000)
+        for n in range(size)
+    ]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    learned = html_extraction.learn_wrappers(pages)
+    assert all(len(list(wrappers.loads(row.wrapper).walk())) < 40 for row in learned.collect())
+    found = html_extraction.extract_text(pages, learned).collect()
+    assert all(text == "\n".join(story(n)) for n, _, text in found)
+
+
 def deep_page(n, opening):
     title, *paragraphs = story(n)
     return (
