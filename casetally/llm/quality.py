@@ -5,8 +5,9 @@ The method is Learn then Test (Angelopoulos et al., 2021). Labelled documents ar
 1. The *tuning* part proposes a chain of cutoffs, the most useful first. Level k applies the first
    k of them, so each level rejects all that the one before does.
 2. The *holdout* tests each level in each stratum with the exact binomial tail. Levels are tested
-   in their fixed order, which costs no error budget, and Bonferroni's correction shares the
-   budget among strata. Of its certified levels, a stratum takes the one with the fewest errors.
+   in their fixed order, which costs no error budget. Holm's correction shares the budget among
+   strata: one whose levels all pass hands its share on to the rest. Of the levels that its own
+   holdout certifies, a stratum takes the one with the fewest errors.
 
 Everything runs as DataFrame operations. Only fixed-size histograms are collected.
 """
@@ -56,21 +57,19 @@ class QualityPolicy:
     """A chain of cutoffs, and how many of them apply in each stratum.
 
     ``strata`` has ``stratum``, ``level``, and the evidence: ``n_good``, ``good_rejected`` and
-    ``p_value``. Strata with too few labels for a test of their own get ``overall_level``, whose
-    guarantee holds for the corpus as a whole.
+    ``p_value``. A stratum with too few labels to pass any test is not listed, and gets no cutoff.
     """
 
     cutoffs: Sequence[Cutoff]
-    stratum: str
+    stratum: str | None
     strata: DataFrame
     n_strata: int
-    overall_level: int
 
 
 def calibrate(
     signals: DataFrame,
     labels: DataFrame,
-    stratum: str = "source",
+    stratum: str | None = "source",
     key: str = "doc_id",
     max_false_rejection: float = 0.05,
     risk: float = 0.05,
@@ -78,39 +77,35 @@ def calibrate(
 ) -> QualityPolicy:
     """Choose cutoffs from all rows of ``labels`` (``key``, and ``quality``: 1 good, 0 bad).
 
-    With probability ``1 - risk``, no tested stratum loses more than ``max_false_rejection`` of
-    its good documents that pass the base rule, provided that the labelled ones are a random
-    sample. Without enough labels nothing is certified, and only the base rule applies.
+    With probability ``1 - risk``, no stratum loses more than ``max_false_rejection`` of its good
+    documents that pass the base rule, provided that the labelled ones are a random sample. In a
+    stratum without enough labels nothing is certified, and only the base rule applies. Where labels
+    are scarce, ``stratum=None`` pools them, for a guarantee on the corpus as a whole.
 
     Null labels and keys are ignored, repeated rows count once, and a document labelled both ways
-    is good. A null stratum is a stratum.
+    is good. A null stratum is a stratum, and empty tables give a policy without cutoffs.
     """
     verdicts = labels.where("quality IN (0, 1)").groupBy(column(key).alias(key))
     verdicts = verdicts.agg((F.max("quality") == 1).alias("_good"))
     measures = [F.expr(measure).alias(rule) for rule, measure in rules.items()]
     passing = signals.where(f"NOT ({BASE_FAILED})")
-    rows = passing.select(column(key), column(stratum).alias("_stratum"), *measures).distinct()
+    rows = passing.select(column(key), _stratum(stratum).alias("_stratum"), *measures).distinct()
     labelled = stored(rows.join(verdicts, key), "labelled-signals")
 
     is_tuning = F.pmod(F.xxhash64(column(key)), F.lit(3)) == 0
     chain = _propose(labelled.where(is_tuning), list(rules))
     counts = _holdout_counts(labelled.where(~is_tuning), chain)
-    counts = stored(counts, "holdout-counts")
-
-    # A stratum is tested if it has thrice the labels that a flawless level would need.
-    def needed(n_tests: int) -> float:
-        return 3 * math.log(risk / n_tests) / math.log1p(-max_false_rejection)
-
-    large = counts.where((F.col("level") == 0) & (F.col("n_good") >= needed(1))).count()
-    tested = counts.where(F.col("n_good") >= needed(large + 1))
-    totals = (F.sum(name).alias(name) for name in ("n_good", "good_rejected", "bad_kept"))
-    overall = counts.groupBy(F.lit(0).alias("stratum"), "level").agg(*totals)
-    strata, overall = (
-        _best_certified(part, max_false_rejection, risk / (large + 1)) for part in (tested, overall)
-    )
+
+    # With fewer good documents even a flawless level fails, so such a stratum needs no budget.
+    testable = counts.where(F.col("n_good") >= math.log(risk) / math.log1p(-max_false_rejection))
+    tail = binomial_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection)
+    tested = testable.withColumn("p_value", F.when(F.col("level") == 0, 0.0).otherwise(tail))
+    tested = stored(tested, "holdout-tests")
+    boldest = tested.where(F.col("level") == len(chain))
+    n_strata = boldest.count()
+    strata = _best_certified(tested, _holm_bound(boldest, n_strata, risk))
     cutoffs = [cutoff._replace(measure=rules[cutoff.rule]) for cutoff in chain]
-    overall_level = next((row.level for row in overall.collect()), 0)
-    return QualityPolicy(cutoffs, stratum, strata, large, overall_level)
+    return QualityPolicy(cutoffs, stratum, strata, n_strata)
 
 
 def judge(signals: DataFrame, policy: QualityPolicy) -> DataFrame:
@@ -118,14 +113,14 @@ def judge(signals: DataFrame, policy: QualityPolicy) -> DataFrame:
 
     ``base_failed`` (under 50 words, or over half of them repeated; so also null and empty texts),
     ``kept``, ``rejected_by`` (``base``, a rule or null), and ``own_guarantee`` (whether the
-    row's stratum had a test of its own).
+    row's stratum had labels enough for a test).
     """
     key = F.xxhash64("stratum").alias("_stratum")
     levels = policy.strata.select(key, F.col("level").alias("_level"))
-    on = {"_stratum": F.xxhash64(column(policy.stratum))}
+    on = {"_stratum": F.xxhash64(_stratum(policy.stratum))}
     rows = lookup(signals.drop("_level"), broadcast_if_small(levels, policy.n_strata), on)
 
-    level = F.coalesce("_level", F.lit(policy.overall_level))
+    level = F.coalesce("_level", F.lit(0))
     reason = F.when(F.expr(BASE_FAILED), "base")
     for number, cutoff in enumerate(policy.cutoffs, 1):
         reason = reason.when((level >= number) & cutoff.rejects(), cutoff.rule)
@@ -153,6 +148,10 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.exp(F.when(k == 0, log_none).otherwise(summed))
 
 
+def _stratum(name: str | None) -> Column:
+    return column(name) if name else F.lit("all")
+
+
 def _propose(tuning: DataFrame, rules: Sequence[str]) -> list[Cutoff]:
     """Greedily add the cutoff that does best on the documents that the chain still lets pass."""
     chain = []
@@ -200,10 +199,18 @@ def _holdout_counts(holdout: DataFrame, chain: Sequence[Cutoff]) -> DataFrame:
     )
 
 
-def _best_certified(counts: DataFrame, max_false_rejection: float, risk: float) -> DataFrame:
-    """P-values rise with the level, so those within ``risk`` are what testing in order accepts."""
-    tail = binomial_tail(F.col("good_rejected"), F.col("n_good"), max_false_rejection)
-    tested = counts.withColumn("p_value", F.when(F.col("level") == 0, 0.0).otherwise(tail))
+def _holm_bound(boldest: DataFrame, n_strata: int, risk: float) -> float:
+    """The budget of each stratum, once those whose last level passes have handed theirs on."""
+    passed = 0
+    while True:
+        bound = risk / max(n_strata - passed, 1)
+        if (passing := boldest.where(F.col("p_value") <= bound).count()) == passed:
+            return bound
+        passed = passing
+
+
+def _best_certified(tested: DataFrame, bound: float) -> DataFrame:
+    """P-values rise with the level, so those within ``bound`` are what testing in order accepts."""
     choice = "struct(good_rejected + bad_kept AS errors, level, n_good, good_rejected, p_value)"
-    certified = tested.where(F.col("p_value") <= risk).groupBy("stratum")
+    certified = tested.where(F.col("p_value") <= bound).groupBy("stratum")
     return certified.agg(F.expr(f"min({choice}) AS best")).select("stratum", "best.*")

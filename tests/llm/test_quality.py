@@ -3,13 +3,14 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from casetally.llm import quality, queries
 from casetally.llm.quality_signals import SIGNALS, text_signals
+from casetally.sources.tables import read_tables
 from tests.llm.support import ODD_TEXTS, by_id, plan_of, words_of
 
 
@@ -61,17 +62,72 @@ def test_a_cutoff_is_withheld_from_the_stratum_that_it_would_harm(scored):
     shares = judged.groupBy("source", "quality", "own_guarantee").agg(F.expr("avg(int(kept))"))
     assert {row[:3]: row[3] for row in shares.collect()} == {
         **{(source, good, True): good for source in ("web", None) for good in (0, 1)},
-        **{("rare", good, False): good for good in (0, 1)},
+        **{("rare", good, False): 1 for good in (0, 1)},
         **{("code", good, True): 1 for good in (0, 1)},
     }
 
 
+def plain_levels(holdout, cutoffs, limit=0.05, risk=0.05):
+    """Each source's level, by testing one level at a time and passing on what is left over."""
+
+    def errors(rows, level):
+        limits = [cutoff.limit for cutoff in cutoffs[:level]]
+        rejected = [(row.quality, row.n_symbols / 100 >= min(limits, default=2)) for row in rows]
+        return rejected.count((1, True)), rejected.count((0, False))
+
+    def p_value(rows, level):
+        n, k = sum(row.quality for row in rows), errors(rows, level)[0]
+        return sum(math.comb(n, i) * limit**i * (1 - limit) ** (n - i) for i in range(k + 1))
+
+    sources = defaultdict(list)
+    for row in holdout:
+        sources[row.source].append(row)
+    reached = {source: 0 for source, rows in sources.items() if p_value(rows, 0) <= risk}
+    for _ in range(len(reached) * len(cutoffs)):
+        unfinished = [source for source in reached if reached[source] < len(cutoffs)]
+        for source in unfinished:
+            if p_value(sources[source], reached[source] + 1) <= risk / len(unfinished):
+                reached[source] += 1
+    return {
+        source: min(range(top + 1), key=lambda level: sum(errors(sources[source], level)))
+        for source, top in reached.items()
+    }
+
+
+def test_calibration_equals_testing_source_by_source(spark, scored):
+    """Sources grow in size, and every fourth has good documents with rather many symbols."""
+    rows = scored.where("doc_id < 9000").withColumn("source", F.expr("int(sqrt(doc_id / 10))"))
+    of_bad, of_good = "IF(doc_id % 3 = 0, 30, 90)", "IF(source % 4 = 0 AND doc_id % 7 = 0, 30, 1)"
+    rows = rows.withColumn("n_symbols", F.expr(f"IF(quality = 0, {of_bad}, {of_good})"))
+    policy = quality.calibrate(rows, rows)
+    levels = plain_levels(rows.where("pmod(xxhash64(doc_id), 3) > 0").collect(), policy.cutoffs)
+    assert dict(policy.strata.select("stratum", "level").collect()) == levels
+    assert set(levels.values()) == {0, 1, 2}
+    for row in quality.judge(rows, policy).collect():
+        applying = policy.cutoffs[: levels.get(row.source, 0)]
+        assert row.kept == all(row.n_symbols / 100 < cutoff.limit for cutoff in applying)
+
+
+def test_a_small_source_that_looks_like_junk_keeps_its_good_documents(scored):
+    few = "doc_id BETWEEN 2000 AND 2399"
+    changed = {"source": f"IF({few}, 'maths', source)", "n_symbols": f"IF({few}, 60, n_symbols)"}
+    rows = scored.withColumns({name: F.expr(value) for name, value in changed.items()})
+    judged = quality.judge(rows, quality.calibrate(rows, rows))
+    assert judged.where("source = 'maths' AND quality = 1 AND kept").count() == 320
+
+
+def test_empty_tables(scored):
+    nothing = scored.limit(0)
+    policy = quality.calibrate(nothing, nothing)
+    assert not policy.cutoffs and quality.judge(nothing, policy).count() == 0
+
+
 @pytest.mark.parametrize("labelled", ["false", "doc_id BETWEEN 2000 AND 2060"])
 def test_too_few_labels_certify_nothing_however_often_they_are_repeated(scored, labelled):
     repeated = scored.where(labelled).withColumn("kept", F.explode(F.sequence(F.lit(0), F.lit(30))))
     labels = repeated.withColumn("quality", F.expr("IF(kept = 0, NULL, quality)"))
     policy = quality.calibrate(repeated, labels)
-    assert (policy.overall_level, policy.strata.count()) == (0, 0)
+    assert (policy.n_strata, policy.strata.count()) == (0, 0)
     assert quality.judge(repeated, policy).where("kept").count() == repeated.count()
 
 
@@ -83,6 +139,11 @@ def test_verdicts_on_all_documents(spark, sample_dir, sample_docs):
         counts = plain_signals(doc["text"])[:5]
         assert rows[doc_id][1:7] == (*counts, counts[0] < 50 or 2 * counts[4] > counts[0])
         assert not (rows[doc_id].base_failed and rows[doc_id].kept)
-    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
-    passing = [label for label in labels if not rows[label.doc_id].base_failed]
+
+
+def test_pooled_labels_tell_good_documents_from_junk(spark, sample_dir):
+    docs, labels = read_tables(spark, sample_dir, "documents", "labels")
+    signals = text_signals(docs)
+    rows = by_id(quality.judge(signals, quality.calibrate(signals, labels, stratum=None)))
+    passing = [label for label in labels.collect() if not rows[label.doc_id].base_failed]
     assert sum(rows[label.doc_id].kept == label.quality for label in passing) >= 0.98 * len(passing)
