@@ -62,7 +62,7 @@ def near_duplicate_classes(
     copies costs linear work. The classes are exactly those of all links.
 
     Repeated rows each get a row. Rows are linked by text alone, whatever their keys, and a null
-    key is never the smallest of several. Other columns are ignored.
+    key is never the smallest of several. Other columns are ignored, and no rows give no rows.
     """
     return stored_alone(lambda: _classes(docs, percent, width, key, text), "near-duplicate-classes")
 

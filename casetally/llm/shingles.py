@@ -1,8 +1,9 @@
 """Word shingles of a corpus, each set ordered by how rare its shingles are.
 
 A shingle is known by a 64-bit hash, and a set by its size and a 64-bit fingerprint, so that equal
-sets are one from the start. Shingles cross the network packed into binary blocks, at some ten
-bytes each, instead of as a row each.
+sets are one from the start. Shingles cross the network packed into binary blocks instead of as a
+row each. One takes about ten bytes in a small corpus, and about twenty once there are more buckets
+than a document has shingles.
 """
 
 import math
@@ -33,6 +34,7 @@ SET_KEY = ["size", "fingerprint"]
 
 _BUCKET_POSTINGS = 1_500_000
 _BROADCAST_SHINGLES = 1_000_000
+_SAMPLED_ONE_IN = 256
 _REMEMBERED_SETS = 200_000
 _BLOCK_FIELDS = ("size", "fingerprint", "run", "shingle", "frequency")
 _BLOCK_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
@@ -184,25 +186,30 @@ class _HotShingles(NamedTuple):
 
 
 def _measure(rows: DataFrame, width: int) -> DataFrame:
-    """Each row's set key. The first row of a slice also lists the shingles common in that slice."""
+    """Each row's set key, and the shingles of the sets that a hash picks as a ``sample``."""
 
     def work(texts: pa.Array) -> list:
         hashes, offsets = shingle_sets(texts, width)
-        found, counts = np.unique(_new_postings(hashes, offsets, set()).shingle, return_counts=True)
-        common = pa.StructArray.from_arrays([found[counts > 2], counts[counts > 2]], ["hash", "n"])
-        in_first_row = np.minimum(np.arange(len(offsets)), 1) * len(common)
-        return [np.diff(offsets), _item_sums(hashes, offsets), list_array(common, in_first_row)]
+        sizes, fingerprints = np.diff(offsets), _item_sums(hashes, offsets)
+        picked = fingerprints % _SAMPLED_ONE_IN == 0
+        sample = list_array(hashes[picked.repeat(sizes)], offsets_of(sizes * picked))
+        return [sizes, fingerprints, sample]
 
-    fields = "size int, fingerprint long, common array<struct<hash: long, n: long>>"
+    fields = "size int, fingerprint long, sample array<long>"
     return map_column(rows, F.col("text"), ["id"], fields, lambda: work)
 
 
 def _hot_shingles(measured: DataFrame, least: float) -> _HotShingles:
-    """Which shingles count as hot decides where work is done, and never what is found."""
-    totals = measured.select(F.inline("common")).groupBy("hash").agg(F.sum("n").alias("n"))
-    hot = totals.where(F.col("n") > least).orderBy(F.desc("n"), "hash").limit(_BROADCAST_SHINGLES)
-    table = hot.toArrow()
-    return _HotShingles(table["hash"].combine_chunks(), table["n"].to_numpy().astype(np.float32))
+    """Which shingles count as hot decides where work is done, and never what is found.
+
+    The sample spans the corpus, so it shows a shingle that fills a bucket however thinly it lies.
+    """
+    sampled = measured.where("size(sample) > 0").dropDuplicates(SET_KEY)
+    seen = sampled.select(F.explode("sample").alias("hash")).groupBy("hash").count()
+    hot = seen.where(F.col("count") > max(least / _SAMPLED_ONE_IN, 1))
+    table = hot.orderBy(F.desc("count"), "hash").limit(_BROADCAST_SHINGLES).toArrow()
+    frequencies = table["count"].to_numpy().astype(np.float32) * _SAMPLED_ONE_IN
+    return _HotShingles(table["hash"].combine_chunks(), frequencies)
 
 
 def _new_postings(hashes: np.ndarray, offsets: np.ndarray, seen: set) -> _Postings:

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from casetally.llm import jaccard, queries
+from casetally.llm.shingles import _hot_shingles, _measure
 from tests.llm.support import ODD_TEXTS, by_id, words_of
 
 
@@ -45,6 +46,7 @@ def test_classes_equal_those_of_all_pairs(
     frame, monkeypatch, as_if_large, percent, width, broadcast_rows
 ):
     monkeypatch.setattr(jaccard, "_TILE_ROWS", 4)
+    monkeypatch.setattr("casetally.llm.shingles._SAMPLED_ONE_IN", 2)
     monkeypatch.setattr(jaccard, "BROADCAST_ROWS", broadcast_rows)
     long = " ".join(map(str, range(60_000)))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "école", "École", "a b c d e f g", "a b c d e f g h"]
@@ -81,6 +83,14 @@ def test_a_large_group_of_near_copies_takes_linear_work(frame, monkeypatch):
     assert len(set(compared)) == len(compared) < 2 * len(texts)
 
 
+def test_a_shingle_in_one_document_of_600_is_found_hot(spark):
+    texts = spark.range(0, 2_400_000, 1, 16).selectExpr(
+        "id", "IF(id % 600 = 0, 'all rights reserved by us ', '') || id AS text"
+    )
+    hot = _hot_shingles(_measure(texts, 5), least=1_000)
+    assert hot.frequencies.tolist() == [pytest.approx(4_000, rel=0.6)]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(frame):
     texts = ["a b", "a b", "A B", "c", "c", "d", None, ""]
     docs = frame(texts, "row", "id", ids=[2, 2, 3, None, None, 2, 7, 8])
