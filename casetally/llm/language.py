@@ -55,11 +55,12 @@ def identify(
 
     Returns for every row the columns ``keep``, then these, which replace kept namesakes:
 
-    - ``lang_pred``: the language with the most expected words, the first by name in a tie
-    - ``score``: its expected share of the words, from 0 to 1
+    - ``lang_pred``: the language with the most expected letters, the first by name in a tie
+    - ``score``: its expected share of the letters, from 0 to 1
     - ``segments``: runs of words in one language (``lang``, ``start``, ``end`` in code points)
 
-    A text that is null or has no letter is ``und``, with score 0 and no segments.
+    A text that is null or has no letter is ``und``, with score 0 and no segments. Repeated rows
+    each get a row, and no rows give no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -83,10 +84,12 @@ def _identify(model: crf.LanguageCrf, texts: list[str]) -> list:
     n_words = np.diff(words.offsets)
     expected = np.zeros((len(texts), len(model.languages)))
     worded = np.flatnonzero(n_words)
-    expected[worded] = np.add.reduceat(posteriors, words.offsets[worded], dtype=float)
+    # Words count by their length, since a script without spaces makes few and long ones.
+    letters = posteriors * (words.ends - words.starts).astype(np.float32)[:, None]
+    expected[worded] = np.add.reduceat(letters, words.offsets[worded], dtype=float)
     names = pa.array([*model.languages, UNDETERMINED])
     winner = np.where(n_words > 0, expected.argmax(axis=1), len(model.languages))
-    score = (expected.max(axis=1) / np.maximum(n_words, 1)).round(4)
+    score = (expected.max(axis=1) / np.maximum(expected.sum(axis=1), 1)).round(4)
 
     labels = posteriors.argmax(axis=1)
     first = run_starts(owners(words.offsets), labels)

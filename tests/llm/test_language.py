@@ -1,11 +1,13 @@
 """The random field against enumeration, and language identification on held-out documents."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pytest
 
 from casetally.llm import crf, language, queries
+from casetally.llm.word_features import split_words
 from tests.llm.support import ODD_TEXTS, by_id
 
 
@@ -38,11 +40,43 @@ def test_the_model_learns_that_languages_run_on(model):
 def test_a_switch_of_language_is_located(frame, model):
     english, german = "the and with that from this was " * 4, "und nicht für sich einen auf " * 2
     (row,) = language.identify(frame(["😀 " + english + german]), model).collect()
-    assert (row.lang_pred, row.score) == ("en", pytest.approx(28 / 40, abs=0.03))
+    assert (row.lang_pred, row.score) == ("en", pytest.approx(100 / 146, abs=0.03))
     switch, end = 2 + len(english), 1 + len(english + german)
     assert list(map(tuple, row.segments)) == [("en", 2, switch - 1), ("de", switch, end)]
 
 
+def test_features_are_the_short_grams_and_the_affixes_of_each_word():
+    spellings = ["a", "an", "été", "banana", "ananas", "日本語のテキスト"]
+    features, offsets = split_words([" ".join(spellings)]).spelling_features(2**31)
+    named = set()
+    for word, start, end in zip(spellings, offsets, offsets[1:]):
+        framed = f" {word} "
+        spans = [(a, b) for a in range(len(framed)) for b in range(a + 1, len(framed) + 1)]
+        grams = [framed[a:b] for a, b in spans if b - a <= (5 if " " in framed[a:b] else 3)]
+        named |= set(zip(grams, features[start:end], strict=True))
+    assert len(named) == len(dict(named)) == len({feature for _, feature in named})
+
+
+def test_the_verdict_adds_up_each_word_by_its_letters(frame, model, sample_docs):
+    texts = [f"{sample_docs[n]['text']} {sample_docs[n + 1]['text']}" for n in range(20)]
+    rows = by_id(language.identify(frame(texts), model))
+    for doc_id, text in enumerate(texts):
+        words = split_words([text])
+        shares = np.average(model.word_posteriors(words), axis=0, weights=words.ends - words.starts)
+        expected = model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-3)
+        assert rows[doc_id][1:3] == expected
+
+
+def test_a_script_without_spaces_is_not_outvoted_and_a_tie_goes_to_the_first_name(frame):
+    chinese, english = "我们的世界是和平的" * 22, "the cat sat on the mat with us"
+    model = crf.fit([chinese[:n] for n in range(5, 45)] + [english] * 40, ["zh"] * 40 + ["en"] * 40)
+    docs = frame([f"{chinese} {english}"])
+    assert language.identify(docs, model).first().lang_pred == "zh"
+    weights = ("spelling_weights", "lexicon_weights", "transitions")
+    blank = replace(model, **{name: 0 * getattr(model, name) for name in weights})
+    assert language.identify(docs, blank).first()[1:3] == ("en", 0.5)
+
+
 def test_odd_and_long_texts(frame, model):
     texts = [*ODD_TEXTS, "12 ½ 😀️", "x" * 200_000, "the " * 20_000 + "und nicht " * 20_000]
     docs = frame(texts, "score")
