@@ -33,7 +33,8 @@ def encode(
     """The columns ``keep``, ``ids`` and ``n_tokens`` for every row, repeated rows included.
 
     A text of any length is encoded whole, and a null or empty one has no ids. No special token is
-    added, but one that is spelt out in a text gets its id. New columns replace kept namesakes.
+    added, but one that is spelt out in a text gets its id. New columns replace kept namesakes,
+    and no rows give no rows.
     """
 
     def start_worker():

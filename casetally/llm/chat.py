@@ -42,7 +42,8 @@ def format_conversations(
     to ``part_chars``. Every part is well formed by itself, and no turn is cut, however long.
 
     Turns are ordered by number with nulls last, then by role and text. Repeated rows all appear.
-    A null role or text is empty, and the rows without ``conv_id`` form one conversation.
+    A null role or text is empty, and the rows without ``conv_id`` form one conversation. No rows
+    give no rows.
     """
 
     def render(rows: Rows) -> Rows:

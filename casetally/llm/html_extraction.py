@@ -69,7 +69,8 @@ def extract_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Every row gets a result, however long or broken its page; null or empty
-    markup gives the empty text. A page whose host has no wrapper in ``learned`` is its own.
+    markup gives the empty text. A page whose host has no wrapper in ``learned`` is its own. No
+    pages give no rows.
     """
     kept = carried(keep, ["text", "_host", "_piece", "_is_page", "_source"])
     rows = pages.select(

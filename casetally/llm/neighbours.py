@@ -7,7 +7,7 @@ best for each query. Vectors of single precision are stored and shuffled as such
 
 A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
 non-finite component. Rows that share an id count once, with the smallest of their vectors. Only
-vectors of equal dimension are compared. Other columns are ignored.
+vectors of equal dimension are compared. Other columns are ignored, and no rows give no rows.
 """
 
 import math

@@ -75,7 +75,8 @@ def find_personal_data(
     A span has ``kind``, ``start`` and ``end`` (code points, the end exclusive), ``score``, and
     ``base``: whether a base rule found it. Those are all there; an added span is left out if it
     lies within another span. The order is by kind and then by position. A text of any length is
-    read whole, and a null or empty one has no spans.
+    read whole, and a null or empty one has no spans. Repeated rows each get a row, and no rows
+    give no rows.
     """
     kept = carried(keep, ["spans", "_text", "_offered"])
     rows = docs.select(*kept, text_or_empty(text).alias("_text"))
@@ -97,7 +98,8 @@ def redact_personal_data(docs: DataFrame, detector: Detector, text: str = "text"
     rows = docs.select(F.struct("*").alias("row"), column(text).alias("text"))
     found = find_personal_data(rows, detector, keep=rows.columns)
     clean = redacted(found.text, found.spans)
-    return found.select(*((clean if n == text else found.row[n]).alias(n) for n in docs.columns))
+    values = {n: clean if n.lower() == text.lower() else found.row[n] for n in docs.columns}
+    return found.select(*(value.alias(name) for name, value in values.items()))
 
 
 def _selected(detector: Detector) -> Column:

@@ -59,14 +59,15 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_manifest(_documents(spark, tables_dir))
+    return packed_pieces(_documents(spark, tables_dir), with_ids=False)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """One row per piece: its place in its document and in its sequence, and a checksum."""
+def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """One row per piece: its place in its document and in its sequence, and its ids' checksum."""
     vocabulary = load_vocabulary("byte_bpe_50k.json")
     pieces = packing.cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces if with_ids else pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

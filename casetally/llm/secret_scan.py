@@ -82,6 +82,7 @@ def find_secrets(
     may. A match in which a group named ``too_short`` took part is passed over. Positions count
     code points, ends are exclusive, and spans are ordered by start and then by rule. Texts of any
     length are read whole. A null or empty one has no spans. ``spans`` replaces a kept namesake.
+    Repeated rows each get a row, and no rows give no rows.
     """
 
     def start_worker():

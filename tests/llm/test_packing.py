@@ -37,6 +37,23 @@ def test_a_plan_has_one_place_for_every_piece(histogram):
     assert placed == histogram
 
 
+def fewest_sequences(lengths, capacity):
+    fills = {()}
+    for length in lengths:
+        places = (([*fill, 0], at) for fill in fills for at in range(len(fill) + 1))
+        added = ([*fill[:at], fill[at] + length, *fill[at + 1 :]] for fill, at in places)
+        fills = {tuple(sorted(filter(None, fill))) for fill in added if max(fill) <= capacity}
+    return min(map(len, fills))
+
+
+def test_small_plans_are_within_one_sequence_of_an_exhaustive_search():
+    excess = []
+    for lengths in np.random.default_rng(0).integers(1, 28, size=(300, 8)).tolist():
+        planned = sum(layout.sequences for layout in plan_layouts(Counter(lengths), 40))
+        excess.append(planned - fewest_sequences(lengths, 40))
+    assert set(excess) <= {0, 1} and np.mean(excess) < 0.05
+
+
 def test_complements_reach_the_optimum_that_best_fit_alone_misses():
     # The classic worst case, in which decreasing best fit needs 11 sequences.
     plan = plan_layouts({51: 6, 27: 6, 26: 6, 23: 12}, 100)

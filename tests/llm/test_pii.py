@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from casetally.llm import pii, queries
+from casetally.llm import boosting, pii, queries
 from casetally.llm.pii_examples import synthetic_examples
 from tests.llm.support import ODD_TEXTS, by_id, plan_of, sha256
 
@@ -104,3 +105,16 @@ def test_report_on_all_documents(spark, sample_dir, sample_docs):
         assert rows[doc_id][1:6] == (*counts, sha256(",".join(entries)))
         assert set(entries) <= set(rows[doc_id].spans.split(","))
         assert re.search(r"@|\d{3}|\d\.\d+\.\d", doc["text"]) or not rows[doc_id].spans
+
+
+def test_a_text_column_in_another_letter_case_is_redacted(frame, detector):
+    docs = frame(["mail a@b.example"]).withColumnRenamed("text", "Text")
+    assert pii.redact_personal_data(docs, detector).first().Text == "mail [EMAIL]"
+
+
+def test_trees_as_sql_equal_the_fitted_trees(spark):
+    features = np.random.default_rng(0).integers(-3, 9, size=(400, 4))
+    trees = boosting.fit_trees(features, features[:, 0] * features[:, 1] > features[:, 2], 8, 4)
+    rows = spark.createDataFrame(list(zip(features.tolist())), "features array<int>")
+    found = rows.selectExpr(boosting.margin_sql(trees, "features")).collect()
+    assert np.ravel(found) == pytest.approx(boosting.margins(trees, features), abs=1e-5)

@@ -2,10 +2,13 @@
 
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from casetally.llm import queries
+from casetally.llm import packing, queries
 from casetally.llm.frames import stored
-from tests.llm.support import ODD_TEXTS, words_of
+from tests.llm.support import ODD_TEXTS, library_tokenizer, words_of
 
 
 def stage_results(spark, docs, tables_dir):
@@ -20,9 +23,12 @@ def stage_results(spark, docs, tables_dir):
 def test_every_stage_takes_effect_despite_odd_rows(spark, sample_dir, sample_docs):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     # The password is made up for the test.
-    prose = " ".join(f"the thing{i} with that" for i in range(40)) + " password=not-a-real-one"
+    prose = " ".join(f"the thing{i} with" for i in range(40)) + " password=not-a-real-one"
     odd = [(None, text, None, None, None) for text in [*ODD_TEXTS, prose]]
+    odd.append((-1, " ".join(f"the item{i} with" for i in range(60_000)), "en", None, None))
     docs = docs.union(docs.where("doc_id < 50")).union(spark.createDataFrame(odd, docs.schema))
+    # As one source, since the sample has too few labels to certify a cutoff for each of its own.
+    docs = docs.withColumn("source", F.lit("web"))
     clashing = ("row", "id", "identity", "kept", "score", "spans", "length", "a.b")
     results = stage_results(
         spark, docs.selectExpr("*", *(f"1 AS `{c}`" for c in clashing)), sample_dir
@@ -37,7 +43,23 @@ def test_every_stage_takes_effect_despite_odd_rows(spark, sample_dir, sample_doc
     secret = re.compile("token =|password=")
     assert any(secret.search(row.text) for row in distinct) and len(redacted) == len(distinct)
     assert all(not secret.search(row.text) and row.n_chars == len(row.text) for row in redacted)
-    assert {row.doc_id for row in pieces} == {row.doc_id for row in distinct}
+    assert {row.doc_id for row in pieces} == {row.doc_id for row in distinct} >= {-1}
+
+
+def test_the_result_decodes_to_redacted_text(spark, tmp_path):
+    # The password is made up for the test.
+    prose = " ".join(f"the thing{i} with" for i in range(40))
+    text = f"{prose} password=not-a-real-one"
+    docs = spark.createDataFrame([(1, text, "en", "web")], ["doc_id", "text", "lang", "source"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    redacted = corpus_pipeline.redact_secrets(spark, docs, str(tmp_path))
+    assert redacted.columns == docs.columns
+
+    [sequence] = packing.sequences(corpus_pipeline.run(spark, str(tmp_path))).collect()
+    ids = np.frombuffer(sequence.ids, "<u4").tolist()
+    decoded = library_tokenizer("byte_bpe_50k.json").decode(ids[:-1])
+    assert decoded == redacted.first().text and prose in decoded and "not-a-real" not in decoded
 
 
 def test_the_quality_stage_applies_the_verdicts_of_the_operator(spark, sample_dir, as_if_large):

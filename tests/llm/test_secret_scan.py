@@ -136,3 +136,9 @@ def test_report_on_all_documents(spark, sample_dir, sample_docs):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
         assert tuple(rows[doc_id]) == (doc_id, *counts, sha256(listed), listed)
+
+
+def test_repeated_rows_and_no_rows(frame):
+    found = secret_scan.find_secrets(frame(["token=made-up-value"] * 2, ids=[1, 1])).collect()
+    assert found == [(1, [("assign", 0, 19)])] * 2
+    assert secret_scan.find_secrets(frame([])).count() == 0
