@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casetally.llm import jaccard, language, quality, secret_scan
 from casetally.llm.frames import stored, stored_alone
 from casetally.llm.quality_signals import text_signals
-from casetally.llm.queries import packing_manifest
+from casetally.llm.queries import packed_pieces
 from casetally.operators.joins import lookup
 from casetally.sources.tables import read_table, spread
 
@@ -32,7 +32,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in which no known language has half of the words.
+    """Drop texts without a letter, and those in which no known language has half of the letters.
 
     The model learns from the ``lang`` of these documents. If none has one, letters are enough.
     """
@@ -44,18 +44,29 @@ def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates: the one with the smallest id."""
+    """Keep one document of each class of near duplicates: the one with the smallest id.
+
+    A repeated row stays once. Null and empty texts resemble nothing, and stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and bring ``n_chars`` up to date. Every document stays."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
+    lengths = {name: F.length("text").cast("long") for name in docs.columns if name == "n_chars"}
+    return secret_scan.redact_secrets(docs).withColumns(lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenise the documents, and give each piece of ``ids`` its place in a training sequence.
+
+    :func:`casetally.llm.packing.sequences` joins the pieces up. A null or empty text is one piece
+    that holds the end mark, and repeated rows give repeated pieces.
+    """
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
