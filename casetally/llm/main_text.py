@@ -102,7 +102,7 @@ def _continues(part: Part, is_own_box: bool) -> bool:
 
 
 def _end_of_article(parts: list[Part], last_of_body: int) -> int:
-    """An ``article`` element is taken whole, but for signed boxes or a box of records at its end."""
+    """An ``article`` element is whole, but for signed boxes or a box of records at its end."""
     end = len(parts)
     while end - 1 > last_of_body and parts[end - 1].block.tag not in _FLOWING:
         last = parts[end - 1]
