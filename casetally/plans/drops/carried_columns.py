@@ -24,7 +24,7 @@ from casetally.operators.inference import narrowest_type
 from casetally.operators.joins import sized_lookup
 from casetally.sources.grids import grid_records
 from casetally.sources.headers import distinct_names_of, free_name
-from casetally.sources.layouts import CASES, ID_HEADER, RESOLUTIONS, ExportKind
+from casetally.sources.layouts import CASES, ID_HEADER, RESOLUTION_MEASURES, RESOLUTIONS, ExportKind
 from casetally.workspace import checkpoint
 
 _SPARK_TYPES = {
@@ -127,7 +127,8 @@ class FolderTable:
         is_ours = F.col("folder") == folder
         listed = self.columns.where(is_ours).orderBy("column_index").collect()
         stored = [column.stored_as for column in listed if column.stored_as]
-        derived = self.rows.drop("folder", "row_no", "other_columns", *_KNOWN, *stored).columns
+        from_files = ("other_columns", *_KNOWN, *RESOLUTION_MEASURES, *stored)
+        derived = self.rows.drop("folder", "row_no", *from_files).columns
         taken = {"row_no", *stored, *derived}
 
         def restored(column) -> Column:
