@@ -1,7 +1,7 @@
 """DataFrame and column helpers that the text operators share."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from casetally.sources import filesystem
 from casetally.workspace import discard, fresh_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHECK_RETRIES = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
 _intermediates: ContextVar[ExitStack] = ContextVar("intermediates")
 
 
@@ -60,6 +61,21 @@ def stored_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
         return stored(df, purpose)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """A first column that counts the rows of each partition, alike in every attempt of its task.
+
+    Files are read in a fixed order. Shuffled rows arrive in any, so they are sorted first.
+    """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        df = df.sortWithinPartitions(F.xxhash64(*map(column, df.columns)))
+    return df.select(F.monotonically_increasing_id().alias(name), "*")
+
+
+def checked_retries(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within it, Spark never mixes the shuffle output of two attempts of a task that differ."""
+    return _switched_on(spark, _CHECK_RETRIES)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

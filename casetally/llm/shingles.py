@@ -1,12 +1,12 @@
 """Word shingles of a corpus, each set ordered by how rare its shingles are.
 
-A shingle is known by a 64-bit hash, and a set by its size and a 64-bit fingerprint, so that equal
-sets are one from the start. Shingles cross the network packed into binary blocks instead of as a
-row each. One takes about ten bytes in a small corpus, and about twenty once there are more buckets
-than a document has shingles.
+A shingle is known by a 64-bit hash, and a set by its size and a 64-bit fingerprint. On the network
+a set goes by the number of its row, its *node*, so a shingle takes about eight bytes however large
+the corpus is. One more posting, the set's *label*, carries its fingerprint and its negated size.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from casetally.llm.batches import (
     Batches,
-    binary_array,
     flat_bytes,
     list_array,
     map_column,
@@ -28,16 +27,16 @@ from casetally.llm.batches import (
     slices,
     true_runs,
 )
-from casetally.llm.frames import column, stored, text_or_empty
+from casetally.llm.frames import checked_retries, column, numbered, stored, text_or_empty
+from casetally.llm.postings import BLOCK_SCHEMA, Postings, Route
 
 SET_KEY = ["size", "fingerprint"]
 
 _BUCKET_POSTINGS = 1_500_000
+_SENT_AT_ONCE = 1_000_000
 _BROADCAST_SHINGLES = 1_000_000
 _SAMPLED_ONE_IN = 256
 _REMEMBERED_SETS = 200_000
-_BLOCK_FIELDS = ("size", "fingerprint", "run", "shingle", "frequency")
-_BLOCK_SCHEMA = "bucket int, " + ", ".join(f"{name} binary" for name in _BLOCK_FIELDS)
 
 
 class ShingledCorpus(NamedTuple):
@@ -55,45 +54,44 @@ class ShingledCorpus(NamedTuple):
 def shingle_corpus(
     docs: DataFrame, key: str, text: str, width: int, min_shared_percent: int
 ) -> ShingledCorpus:
-    """Count every shingle over all distinct sets, and hand the counts back to the sets.
+    """Count every shingle over all sets, and hand the counts back to the sets.
 
     A shingle of one set alone adds to no intersection. It is represented only by the set's size,
-    and it is the rarest of all, so its place is before the ``shared`` ones.
+    and it is the rarest of all, so its place is before the ``shared`` ones. Copies of a set count
+    once for each task that reads them, which shifts the common order and loses no link.
     """
     rows = docs.select(column(key).alias("id"), text_or_empty(text).alias("text"))
     measured = stored(_measure(rows, width), "shingle-sizes")
     n_postings = measured.agg(F.sum("size")).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, math.ceil(n_postings / _BUCKET_POSTINGS))
-    hot = _hot_shingles(measured, n_postings / n_buckets / 16)
+    route = Route(max(cores, math.ceil(n_postings / _BUCKET_POSTINGS)))
+    hot = _hot_shingles(measured, n_postings / route.n_buckets / 16)
+
+    def by_shingle(postings: Postings) -> np.ndarray:
+        address, salted = postings.value.copy(), hot.frequency_of(postings.value) > 0
+        salted &= postings.number == 0
+        address[salted] ^= _by_set(postings.take(salted))
+        return address
 
     def scatter(texts: Batches) -> Batches:
-        seen = set()
-        for batch in slices(texts):
-            if len(seen) > _REMEMBERED_SETS:
-                seen.clear()
-            postings = _new_postings(*shingle_sets(batch["text"], width), seen)
-            salt = np.where(hot.frequency_of(postings.shingle) > 0, postings.fingerprint, 0)
-            yield postings.blocks((postings.shingle ^ salt) % n_buckets)
+        for postings in _posted(texts, width):
+            yield route.send(postings, by_shingle(postings))
 
     def count(blocks: Batches) -> Batches:
-        shared = _with_frequencies(_Postings.of_blocks(blocks), hot)
-        shared = shared.take(np.argsort(shared.fingerprint))
-        yield shared.blocks(shared.fingerprint % n_buckets)
+        postings = Postings.received(blocks)
+        kept = Postings.joined([_first_labels(postings), _shared(postings, hot)]).by_node()
+        yield route.send(kept, _by_set(kept))
 
     def gather(blocks: Batches) -> Batches:
-        yield _ordered_sets(_Postings.of_blocks(blocks), min_shared_percent)
-
-    sets = (
-        rows.select("text")
-        .mapInArrow(scatter, _BLOCK_SCHEMA)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(count, _BLOCK_SCHEMA)
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(gather, "size int, fingerprint long, typicality float, shared array<long>")
-        .withColumn("node", F.monotonically_increasing_id())
+        yield _ordered_sets(Postings.received(blocks), min_shared_percent)
+
+    sent = numbered(rows.select("text"), "node").mapInArrow(scatter, BLOCK_SCHEMA)
+    counted = route.deliver(sent, by_shingle).mapInArrow(count, BLOCK_SCHEMA)
+    sets = route.deliver(counted, _by_set).mapInArrow(
+        gather, "size int, fingerprint long, node long, typicality float, shared array<long>"
     )
-    return ShingledCorpus(measured.select("id", *SET_KEY), stored(sets, "shingle-sets"))
+    with checked_retries(docs.sparkSession):
+        return ShingledCorpus(measured.select("id", *SET_KEY), stored(sets, "shingle-sets"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,43 +134,6 @@ def _item_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([np.zeros(1, values.dtype), values.cumsum()])[offsets])
 
 
-class _Postings(NamedTuple):
-    """Occurrences of shingles in sets, column by column. ``frequency`` is 0 until counted."""
-
-    size: np.ndarray
-    fingerprint: np.ndarray
-    shingle: np.ndarray
-    frequency: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "_Postings":
-        return _Postings(*(values[rows] for values in self))
-
-    def blocks(self, bucket: np.ndarray) -> pa.RecordBatch:
-        """One row per bucket. A set is named once for each run of its postings."""
-        order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-        bucket, (size, fingerprint, shingle, frequency) = bucket[order], self.take(order)
-        runs = run_starts(bucket, size, fingerprint)
-        offsets = np.append(run_starts(bucket), len(bucket))
-        per_run = (size[runs], fingerprint[runs], np.diff(runs, append=len(size)).astype(np.int32))
-        columns = [
-            pa.array(bucket[offsets[:-1]], pa.int32()),
-            *(binary_array(values, np.searchsorted(runs, offsets)) for values in per_run),
-            *(binary_array(values, offsets) for values in (shingle, frequency)),
-        ]
-        fields = [("bucket", pa.int32()), *((name, pa.binary()) for name in _BLOCK_FIELDS)]
-        return pa.record_batch(columns, schema=pa.schema(fields))
-
-    @staticmethod
-    def of_blocks(blocks: Batches) -> "_Postings":
-        parts = {name: [np.zeros(0, np.uint8)] for name in _BLOCK_FIELDS}
-        for batch in blocks:
-            for name, found in parts.items():
-                found.append(flat_bytes(batch[name])[0])
-        kinds = (np.int32, np.int64, np.int32, np.int64, np.float32)
-        size, fingerprint, run, *rest = map(np.ndarray.view, map(np.concat, parts.values()), kinds)
-        return _Postings(size.repeat(run), fingerprint.repeat(run), *rest)
-
-
 class _HotShingles(NamedTuple):
     """Shingles with too many postings for one bucket. They are salted, and ranked from here."""
 
@@ -182,7 +143,7 @@ class _HotShingles(NamedTuple):
     def frequency_of(self, shingles: np.ndarray) -> np.ndarray:
         """0 for a shingle that is not hot."""
         found = pc.index_in(shingles, self.shingles).fill_null(len(self.shingles))
-        return np.append(self.frequencies, np.float32(0))[found.to_numpy()]
+        return np.append(self.frequencies, np.int32(0))[found.to_numpy()]
 
 
 def _measure(rows: DataFrame, width: int) -> DataFrame:
@@ -208,49 +169,70 @@ def _hot_shingles(measured: DataFrame, least: float) -> _HotShingles:
     seen = sampled.select(F.explode("sample").alias("hash")).groupBy("hash").count()
     hot = seen.where(F.col("count") > max(least / _SAMPLED_ONE_IN, 1))
     table = hot.orderBy(F.desc("count"), "hash").limit(_BROADCAST_SHINGLES).toArrow()
-    frequencies = table["count"].to_numpy().astype(np.float32) * _SAMPLED_ONE_IN
-    return _HotShingles(table["hash"].combine_chunks(), frequencies)
-
-
-def _new_postings(hashes: np.ndarray, offsets: np.ndarray, seen: set) -> _Postings:
-    """The postings of the sets that are not yet in ``seen``, to which they are added."""
-    sizes, fingerprints = np.diff(offsets).astype(np.int32), _item_sums(hashes, offsets)
-    is_new = np.zeros(len(sizes), bool)
-    for row, key in enumerate(zip(sizes.tolist(), fingerprints.tolist())):
-        is_new[row] = key not in seen
-        seen.add(key)
-    hashes, runs = hashes[is_new.repeat(sizes)], sizes * is_new
-    uncounted = np.zeros(len(hashes), np.float32)
-    return _Postings(sizes.repeat(runs), fingerprints.repeat(runs), hashes, uncounted)
+    frequencies = np.minimum(table["count"].to_numpy() * _SAMPLED_ONE_IN, np.iinfo(np.int32).max)
+    return _HotShingles(table["hash"].combine_chunks(), frequencies.astype(np.int32))
 
 
-def _with_frequencies(postings: _Postings, hot: _HotShingles) -> _Postings:
-    """The distinct postings of the shingles that are in more than one set."""
+def _by_set(postings: Postings) -> np.ndarray:
+    return mix(postings.node.view(np.uint64)).view(np.int64)
 
-    def frequencies(ordered: np.ndarray) -> np.ndarray:
-        starts = run_starts(ordered)
-        runs, known = np.diff(starts, append=len(ordered)), hot.frequency_of(ordered[starts])
-        return np.where(known > 0, known, runs).astype(np.float32).repeat(runs)
 
-    order = np.argsort(postings.shingle)
-    postings = postings.take(order[frequencies(postings.shingle[order]) > 1])
-    postings = postings.take(np.lexsort((postings.fingerprint + postings.size, postings.shingle)))
-    postings = postings.take(run_starts(postings.shingle, postings.size, postings.fingerprint))
-    postings = postings._replace(frequency=frequencies(postings.shingle))
-    return postings.take(postings.frequency > 1)
+def _posted(texts: Batches, width: int) -> Iterator[Postings]:
+    """The postings of a task's texts, in portions that are large enough to fill their blocks."""
+    seen, waiting = set(), []
+    for batch in slices(texts):
+        if len(seen) > _REMEMBERED_SETS:
+            seen.clear()
+        hashes, offsets = shingle_sets(batch["text"], width)
+        waiting.append(_new_postings(batch["node"].to_numpy(), hashes, offsets, seen))
+        if sum(len(part.node) for part in waiting) >= _SENT_AT_ONCE:
+            portion, waiting = Postings.joined(waiting), []
+            yield portion
+    yield Postings.joined(waiting)
 
 
-def _ordered_sets(postings: _Postings, min_shared_percent: int) -> pa.RecordBatch:
-    size, fingerprint, shingle, frequency = postings
-    postings = postings.take(np.lexsort((shingle, frequency, size, fingerprint)))
-    starts = run_starts(postings.size, postings.fingerprint)
-    offsets, sizes = np.append(starts, len(size)), postings.size[starts]
-    typicality = _item_sums(np.log2(postings.frequency, dtype=float), offsets) / sizes
+def _new_postings(node: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, seen: set) -> Postings:
+    """The label and shingles of each set that is not yet in ``seen``, to which it is added."""
+    sizes, fingerprints = np.diff(offsets), _item_sums(hashes, offsets)
+    is_new = sizes > 0
+    for row, key in enumerate(zip(sizes.tolist(), fingerprints.tolist())):
+        is_new[row] &= key not in seen
+        seen.add(key)
+    values = np.insert(hashes, offsets[:-1], fingerprints)
+    numbers = np.insert(np.zeros(len(hashes), np.int32), offsets[:-1], -sizes)
+    return Postings(node.repeat(sizes + 1), values, numbers).take(is_new.repeat(sizes + 1))
+
+
+def _first_labels(postings: Postings) -> Postings:
+    """Equal sets meet by their labels, and only the first keeps its own."""
+    labels = postings.take(postings.number < 0)
+    labels = labels.take(np.lexsort(labels))
+    return labels.take(run_starts(labels.value, labels.number))
+
+
+def _shared(postings: Postings, hot: _HotShingles) -> Postings:
+    """The postings of the shingles that occur more than once, numbered with their frequency."""
+    order = np.argsort(postings.value)
+    node, shingle, _ = postings.take(order[postings.number[order] == 0])
+    starts = run_starts(shingle)
+    runs, known = np.diff(starts, append=len(shingle)), hot.frequency_of(shingle[starts])
+    frequency = np.where(known > 0, known, runs).astype(np.int32).repeat(runs)
+    return Postings(node, shingle, frequency).take(frequency > 1)
+
+
+def _ordered_sets(postings: Postings, min_shared_percent: int) -> pa.RecordBatch:
+    labels = postings.take(postings.number < 0).by_node()
+    shared = postings.take((postings.number > 0) & np.isin(postings.node, labels.node))
+    shared = shared.take(np.lexsort((shared.value, shared.number, shared.node)))
+    offsets = np.append(np.searchsorted(shared.node, labels.node), len(shared.node))
+    sizes = -labels.number
+    typicality = _item_sums(np.log2(shared.number, dtype=float), offsets) / sizes
     sets = {
         "size": sizes,
-        "fingerprint": postings.fingerprint[starts],
+        "fingerprint": labels.value,
+        "node": labels.node,
         "typicality": typicality.astype(np.float32),
-        "shared": list_array(postings.shingle, offsets),
+        "shared": list_array(shared.value, offsets),
     }
     needed = min_shared_percent * sizes.astype(np.int64)
     return pa.record_batch(sets).filter(100 * np.diff(offsets) >= needed)

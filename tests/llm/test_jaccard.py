@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from casetally.llm import jaccard, queries
-from casetally.llm.shingles import _hot_shingles, _measure
+from casetally.llm.shingles import _hot_shingles, _measure, shingle_corpus
 from tests.llm.support import ODD_TEXTS, by_id, words_of
 
 
@@ -91,6 +91,19 @@ def test_a_shingle_in_one_document_of_600_is_found_hot(spark):
     assert hot.frequencies.tolist() == [pytest.approx(4_000, rel=0.6)]
 
 
+def test_relayed_shingles_and_copies_in_many_tasks_give_each_set_once(frame, monkeypatch):
+    docs = frame(drifting_texts(150, seed=3) * 3).repartition(5, "doc_id")
+
+    def sets():
+        corpus = shingle_corpus(docs, "doc_id", "text", 3, 60)
+        return sorted(corpus.sets.drop("typicality").collect())
+
+    direct = sets()
+    monkeypatch.setattr("casetally.llm.postings._FAN_OUT", 2)
+    assert sets() == direct
+    assert len({(row.size, row.fingerprint) for row in direct}) == len(direct) > 100
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(frame):
     texts = ["a b", "a b", "A B", "c", "c", "d", None, ""]
     docs = frame(texts, "row", "id", ids=[2, 2, 3, None, None, 2, 7, 8])
