@@ -36,6 +36,7 @@ class ExportHistory:
 
     def load(self, files: DataFrame) -> None:
         """Merge in the case exports among ``files`` that have not been loaded before."""
+        self._loaded.recover()
         ids = files.where(CASES.selector()).select("file_id")
         new = ids.join(self._loaded.read(like=ids), "file_id", "left_anti")
         new = checkpoint(new.withColumn("kind", F.lit(CASES.name)))

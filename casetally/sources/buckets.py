@@ -3,6 +3,10 @@
 A change rewrites the buckets that it touches and no others, by Spark's dynamic partition
 overwrite: the new files are written beside the old ones, and switched when the job has succeeded.
 Any reader of partitioned Parquet can read such a table. It has one writer at a time.
+
+Spark switches a bucket by removing the old folder and then moving the new one in. A job that is
+killed in between leaves a gap, so the table notes which buckets it has. It refuses to be read with
+one missing, and its next writer finishes the move.
 """
 
 from collections.abc import Collection, Sequence
@@ -16,6 +20,7 @@ from casetally.sources import filesystem
 from casetally.sources.sinks import write_table
 
 BUCKET = "key_bucket"
+_STAGING = ".spark-staging-"
 
 # Serial numbers that are issued together also change together, so ranges of them share a bucket.
 BY_CASE_RANGE = "left(case_id, length(case_id) - 6)"
@@ -38,7 +43,7 @@ class BucketedTable:
         buckets: int = 256,
     ):
         self._spark, self._path, self._keys, self._placed_by = spark, path, list(keys), placed_by
-        self._note = f"{path}/_buckets"
+        self._note, self._filled_note = f"{path}/_buckets", f"{path}/_filled"
         self._buckets = int(filesystem.read_text(spark, self._note) or buckets)
 
     def placed_alike(self, path: str, keys: Sequence[str]) -> "BucketedTable":
@@ -61,18 +66,23 @@ class BucketedTable:
         """All rows, or those of some buckets. The result is valid until the next change.
 
         ``like`` gives the columns of a table that does not exist yet, which then reads as empty.
+        A table that lacks a bucket raises :class:`InputError`.
         """
         if not self._exists():
             if like is None:
                 raise InputError(f"nothing has been stored in {self._path} yet")
             return like.limit(0)
+        if gaps := self._gaps():
+            raise InputError(f"{self._path} lacks the buckets {gaps}; run its last change again")
         rows = self._spark.read.parquet(filesystem.literal(self._path))
         return (rows if buckets is None else rows.where(rows[BUCKET].isin(*buckets))).drop(BUCKET)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table anew with these rows."""
-        if not self._write(rows, keep_other_buckets=False).inputFiles():
+        present = self._write(rows, keep_other_buckets=False)
+        if not present:
             self._write_empty(0, rows)
+        self._note_filled(present)
         filesystem.write_text(self._spark, self._note, str(self._buckets))
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> list[int]:
@@ -80,6 +90,7 @@ class BucketedTable:
 
         ``replacing`` lists those keys and any more that are to go. Both are read several times.
         """
+        self.recover()
         keys = rows if replacing is None else replacing
         touched = self.buckets_of(keys)
         stored = self.read(touched, like=rows).withColumn("_task", F.spark_partition_id())
@@ -93,14 +104,38 @@ class BucketedTable:
 
         ``may_empty`` says that one of them might be left without a row, which takes a pass to see.
         """
+        self.recover()
         if not self._exists():
             self.create(rows)
         elif buckets:
-            filled = self.buckets_of(rows) if may_empty else buckets
-            self._write(rows, keep_other_buckets=True)
-            for bucket in set(buckets).difference(filled):
-                if filesystem.exists(self._spark, self._folder(bucket)):
-                    self._write_empty(bucket, rows)
+            emptied = set(buckets).difference(self.buckets_of(rows) if may_empty else buckets)
+            present = self._write(rows, keep_other_buckets=True)
+            self._note_filled(present - emptied)
+            for bucket in present & emptied:
+                self._write_empty(bucket, rows)
+
+    def recover(self) -> None:
+        """Finish the switch of a bucket in which the last writer was killed. Only for the writer.
+
+        A bucket that is gone for another reason raises :class:`InputError`.
+        """
+        for bucket in self._gaps():
+            entries = filesystem.list_folder(self._spark, self._path)
+            attempts = [(it.modified, it.path) for it in entries if it.name.startswith(_STAGING)]
+            staged = f"{max(attempts)[1]}/{BUCKET}={bucket}" if attempts else None
+            if not staged or not filesystem.exists(self._spark, staged):
+                raise InputError(f"{self._folder(bucket)} is lost; build the table anew")
+            filesystem.move(self._spark, staged, self._folder(bucket))
+
+    def _gaps(self) -> list[int]:
+        noted = (filesystem.read_text(self._spark, self._filled_note) or "").split()
+        return sorted(set(map(int, noted)) - self._present()) if noted else []
+
+    def _present(self) -> set[int]:
+        return filesystem.partition_numbers(self._spark, self._path, BUCKET)
+
+    def _note_filled(self, buckets: Collection[int]) -> None:
+        filesystem.write_text(self._spark, self._filled_note, " ".join(map(str, sorted(buckets))))
 
     def _exists(self) -> bool:
         return bool(filesystem.read_text(self._spark, self._note))
@@ -108,11 +143,12 @@ class BucketedTable:
     def _folder(self, bucket: int) -> str:
         return f"{self._path}/{BUCKET}={bucket}"
 
-    def _write(self, rows: DataFrame, keep_other_buckets: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, keep_other_buckets: bool) -> set[int]:
         # Unlike repartitioning, rebalancing shares an oversized bucket out over several tasks.
         dealt = rows.withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
         in_order = dealt.sortWithinPartitions(BUCKET, *self._keys)
-        return write_table(in_order, self._path, [BUCKET], keep_other_buckets)
+        write_table(in_order, self._path, [BUCKET], keep_other_buckets)
+        return self._present()
 
     def _write_empty(self, bucket: int, like: DataFrame) -> None:
         like.limit(0).write.parquet(self._folder(bucket), mode="overwrite")

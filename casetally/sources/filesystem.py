@@ -27,6 +27,15 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
+def partition_numbers(spark: SparkSession, table: str, column: str) -> set[int]:
+    """The values of a whole-number partition column for which a table has a folder."""
+    storage, path = _locate(spark, table)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(path))
+    # As one text, the listing takes one call into the JVM and not several for each entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return set(map(int, re.findall(rf"/{re.escape(column)}=(\d+)(?:,|\}}$)", listing)))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     storage, path = _locate(spark, location)
@@ -55,6 +64,13 @@ def read_text(spark: SparkSession, location: str) -> str | None:
         return stream.readAllBytes().decode()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    storage, path = _locate(spark, target)
+    if storage.exists(path) or not storage.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all that it holds. A missing one is no error."""
     storage, path = _locate(spark, folder)

@@ -58,6 +58,8 @@ class LiveTable(ABC):
         """Start or resume the streams. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         if self._has("_batch") and not self._has("_stream"):
             raise InputError(f"the tables in {self._folder} have lost their checkpoint")
+        for table in self.tables.values():
+            table.recover()
         parts = self.prepare(*streams).items()
         writer = (
             stack(*(rows.select(F.struct("*").alias(name)) for name, rows in parts))

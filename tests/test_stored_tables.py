@@ -45,6 +45,31 @@ def test_a_stopped_upsert_is_invisible_and_can_be_done_again(spark, tmp_path):
     assert_same_rows(table.read(), [(n, "first" if n < 5 else "second") for n in range(25)])
 
 
+@pytest.mark.parametrize("buckets", [1, 4])
+def test_a_writer_killed_while_switching_a_bucket_loses_no_row(spark, tmp_path, buckets):
+    table = BucketedTable(spark, str(tmp_path), ["id"], buckets=buckets)
+    table.upsert(spark.range(20).selectExpr("id", "'first' AS value"))
+    change = spark.range(15, 25).selectExpr("id", "'second' AS value")
+    bucket = f"key_bucket={table.upsert(change)[0]}"
+    # What Spark leaves behind between removing the old folder and moving the new one in.
+    staging = tmp_path / ".spark-staging-killed"
+    staging.mkdir()
+    (tmp_path / bucket).rename(staging / bucket)
+
+    with pytest.raises(InputError, match="run its last change again"):
+        table.read()
+    table.upsert(change)
+    assert_same_rows(table.read(), [(n, "first" if n < 15 else "second") for n in range(25)])
+
+
+def test_a_lost_bucket_is_never_taken_for_an_empty_one(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "table"), ["id"], buckets=4)
+    table.upsert(spark.range(20))
+    (tmp_path / "table" / "key_bucket=2").rename(tmp_path / "elsewhere")
+    with pytest.raises(InputError, match="key_bucket=2 is lost"):
+        table.upsert(spark.range(20, 40))
+
+
 def test_case_versions_under_late_overlapping_and_repeated_deliveries(spark, tmp_path):
     columns = ("row_no", "case_id", "requester", "received_at", "gap")
     monday, friday = datetime(2026, 11, 2), datetime(2026, 11, 6)
