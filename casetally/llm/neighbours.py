@@ -2,8 +2,11 @@
 
 Rows are dealt to shards of bounded size by a hash of their id, so copies of one vector cannot
 crowd a task. Blocks of queries search every shard, and what they find is scored exactly. A task
-takes one block through several shards and passes on only its best finds, of which Spark keeps the
-best for each query. Vectors of single precision are stored and shuffled as such.
+passes on only its best finds, of which Spark keeps the best for each query. Vectors of single
+precision are stored and shuffled as such.
+
+The cost of searching a shard follows the beam far more than the shard's size. Shards are therefore
+as large as a task can hold, and :func:`narrowest_beam` measures how wide a beam the data need.
 
 A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
 non-finite component. Rows that share an id count once, with the smallest of their vectors. Only
@@ -19,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casetally.llm.batches import list_array, offsets_of, owners, run_starts
+from casetally.llm.batches import Batches, list_array, offsets_of, owners, run_starts
 from casetally.llm.frames import column, stored
-from casetally.llm.proximity_graph import NO_NODE, Graph, beam_search, build_graph
+from casetally.llm.proximity_graph import NO_NODE, Graph, beam_search, build_graph, widths_needed
 
 _QUERIES_AT_ONCE = 256
+_SMALL_SHARD_VALUES = 2**20
+_GRAPH_KEY = ("shard", "dimension", "band")
 
 # Given a graph, its vectors and some queries, proposes a row of nodes for each query.
 Proposer = Callable[[Graph, np.ndarray], Callable[[np.ndarray], np.ndarray]]
@@ -40,13 +45,15 @@ def build_index(
     vectors: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
-    shard_values: int = 2**20,
+    shard_values: int = 2**23,
     degree: int = 32,
     beam: int = 64,
     relax: float = 1.2,
 ) -> GraphIndex:
     """Index every row, in shards of about ``shard_values`` vector components.
 
+    Where that would leave cores idle, shards are smaller, down to about a million components.
+
     Inner products become distances by one added dimension, which works best among vectors of like
     length. A shard therefore has a graph for each dimension and each doubling of the length.
     """
@@ -58,7 +65,7 @@ def build_index(
         graph = build_graph(_on_sphere(distinct), degree, beam, relax)
         numbers = np.arange(len(distinct), dtype=np.int32)
         columns = {
-            **{name: shard[name][: len(distinct)] for name in ("shard", "dimension", "band")},
+            **{name: shard[name][: len(distinct)] for name in _GRAPH_KEY},
             "node": numbers,
             "ids": list_array(ids[np.lexsort((ids, node))], offsets_of(np.bincount(node))),
             "vector": _lists(distinct),
@@ -67,10 +74,11 @@ def build_index(
         }
         return pa.table(columns)
 
-    rows, n_shards = _dealt(vectors, key, vector, shard_values)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    rows, n_shards = _dealt(vectors, key, vector, shard_values, cores)
     length = "aggregate(vector, 0D, (length, x) -> hypot(length, x))"
     rows = rows.selectExpr("part AS shard", "*", f"floor(log2({length}) + 0.5) AS band")
-    graphs = rows.repartitionById(n_shards, "shard").groupBy("shard", "dimension", "band")
+    graphs = rows.repartitionById(n_shards, "shard").groupBy(*_GRAPH_KEY)
     schema = (
         "shard int, dimension int, band long, node int, ids array<long>, "
         f"vector {dict(rows.dtypes)['vector']}, edges array<int>, is_entry boolean"
@@ -86,7 +94,7 @@ def search(
     vector: str = "embedding",
     beam: int = 192,
     block_values: int = 2**22,
-    shards_per_task: int = 8,
+    shards_per_task: int = 1,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, other than the row with its own id.
 
@@ -98,18 +106,47 @@ def search(
 
     def by_graph(graph: Graph, vectors: np.ndarray):
         points = _on_sphere(vectors)
-
-        def propose(asked: np.ndarray) -> np.ndarray:
-            asked = asked / np.abs(asked).max(axis=1, keepdims=True)
-            asked = np.pad(asked / np.linalg.norm(asked, axis=1, keepdims=True), ((0, 0), (0, 1)))
-            return beam_search(points, graph, asked.astype(np.float32), max(beam, k + 1))
-
-        return propose
+        return lambda asked: beam_search(points, graph, _directions(asked), max(beam, k + 1))
 
     blocks = _dealt(queries, key, vector, block_values)
     return _nearest(index, *blocks, k, by_graph, shards_per_task)
 
 
+def narrowest_beam(
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    target_recall: float = 0.95,
+    sampled_queries: int = 128,
+    least: int = 48,
+) -> int:
+    """A beam for :func:`search`, ``least`` or wider, that just reaches ``target_recall``.
+
+    At most ``sampled_queries``, picked by a hash of their id, have their ``k`` nearest nodes found
+    by a scan of the whole index. Only the graphs that hold those are then searched, with ever wider
+    beams. Copies of a vector within a shard count once. With nothing to find, it is ``least``.
+    """
+    sample = _usable(queries, key, vector).orderBy(F.xxhash64("id"), "vector")
+    asked = sample.limit(sampled_queries).toArrow()
+    truth = _true_nodes(index, asked, k)
+
+    def try_beams(graph_key: tuple, nodes: pa.Table) -> pa.Table:
+        own = (truth[:, :3] == [part.as_py() for part in graph_key]).all(axis=1)
+        if not own.any():
+            return pa.table({"beam": np.zeros(0, np.int64)})
+        numbers, place = np.unique(truth[own, 3], return_inverse=True)
+        nodes, sought = nodes.sort_by("node"), np.c_[place, truth[own, 4]]
+        points = _on_sphere(_matrix(nodes["vector"]))
+        directions = _directions(_matrix(asked["vector"].take(numbers)))
+        return pa.table({"beam": widths_needed(points, _graph(nodes), directions, sought, least)})
+
+    holding = index.nodes.where(F.col("shard").isin(np.unique(truth[:, 0]).tolist()))
+    beams = holding.groupBy(*_GRAPH_KEY).applyInArrow(try_beams, "beam long").collect()
+    return int(np.quantile(beams or [least], target_recall, method="higher"))
+
+
 def recall(
     index: GraphIndex,
     queries: DataFrame,
@@ -121,22 +158,56 @@ def recall(
     """The share of the true ``k`` nearest, by brute force, that ``found`` holds; 1 of none."""
 
     def by_scan(_: Graph, vectors: np.ndarray):
-        return lambda asked: np.argsort(-asked @ vectors.T, axis=1)[:, : 2 * k + 2]
+        return lambda asked: np.array([_largest(vectors @ query, 2 * k + 2) for query in asked])
 
-    truth = _nearest(index, *_dealt(queries, key, vector, 2**22), k, by_scan, shards_per_task=8)
+    truth = _nearest(index, *_dealt(queries, key, vector, 2**22), k, by_scan, shards_per_task=1)
     pair = ["query_id", "vec_id"]
     hits = truth.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
 
 
-def _dealt(df: DataFrame, key: str, vector: str, part_values: int) -> tuple[DataFrame, int]:
-    """The usable rows (``id``, ``vector``, ``dimension``, ``part``) and the number of parts."""
+def _true_nodes(index: GraphIndex, asked: pa.Table, k: int) -> np.ndarray:
+    """Rows of a graph's key, a query's number in ``asked`` and one of its ``k`` nearest nodes."""
+    dimensions = asked["vector"].combine_chunks().value_lengths().to_numpy()
+
+    def scan(batches: Batches) -> Batches:
+        for batch in batches:
+            for dimension in np.intersect1d(batch["dimension"], dimensions):
+                nodes = pa.table(batch).filter(batch["dimension"].to_numpy() == dimension)
+                numbers = np.flatnonzero(dimensions == dimension)
+                some = asked.take(numbers)
+                scores = _matrix(some["vector"]).astype(float) @ _matrix(nodes["vector"]).T
+                best = _largest(scores, k + 1)
+                query, row = np.arange(len(best)).repeat(best.shape[1]), best.ravel()
+                found = nodes.select([*_GRAPH_KEY, "node"]).take(row)
+                found = found.append_column("query", [numbers[query]])
+                found = found.append_column("score", [scores[query, row]])
+                other = nodes["id"].to_numpy()[row] != some["id"].to_numpy()[query]
+                yield from found.filter(other).to_batches()
+
+    nodes = index.nodes.selectExpr(*_GRAPH_KEY, "node", "ids[0] AS id", "vector")
+    schema = "shard int, dimension int, band long, node int, query long, score double"
+    nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), *_GRAPH_KEY, "node")
+    ranked = nodes.mapInArrow(scan, schema).withColumn("rank", F.row_number().over(nearest_first))
+    truth = ranked.where(ranked.rank <= k).select(*_GRAPH_KEY, "query", "node").collect()
+    return np.array(truth, np.int64).reshape(-1, 5)
+
+
+def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     rows = df.select(column(key).cast("long").alias("id"), column(vector).alias("vector"))
     if dict(rows.dtypes)["vector"] != "array<float>":
         rows = rows.withColumn("vector", rows.vector.cast("array<double>"))
     usable = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
-    rows = rows.where(f"id IS NOT NULL AND {usable}")
-    n_parts = math.ceil((rows.agg(F.sum(F.size("vector"))).first()[0] or 1) / part_values)
+    return rows.where(f"id IS NOT NULL AND {usable}")
+
+
+def _dealt(
+    df: DataFrame, key: str, vector: str, part_values: int, cores: int = 1
+) -> tuple[DataFrame, int]:
+    """The usable rows (``id``, ``vector``, ``dimension``, ``part``) and the number of parts."""
+    rows = _usable(df, key, vector)
+    n_values = rows.agg(F.sum(F.size("vector"))).first()[0] or 1
+    n_parts = math.ceil(max(n_values / part_values, min(cores, n_values / _SMALL_SHARD_VALUES)))
     rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
     part = f"int(pmod(xxhash64(id), {n_parts})) AS part"
     return rows.selectExpr("*", "size(vector) AS dimension", part), n_parts
@@ -178,8 +249,7 @@ def _nearest(
 def _search_graph(nodes: pa.Table, block: pa.Table, k: int, proposer: Proposer) -> list[pa.Table]:
     vectors, id_lists = _matrix(nodes["vector"]).astype(float), nodes["ids"].combine_chunks()
     ids, id_offsets = id_lists.flatten().to_numpy(), offsets_of(id_lists.value_lengths().to_numpy())
-    graph = Graph(_matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"].to_numpy()))
-    propose, components, found = proposer(graph, vectors), vectors.T.copy(), []
+    propose, components, found = proposer(_graph(nodes), vectors), vectors.T.copy(), []
     for start in range(0, block.num_rows, _QUERIES_AT_ONCE):
         some = block[start : start + _QUERIES_AT_ONCE]
         asked, own_ids = _matrix(some["vector"]).astype(float), some["id"].to_numpy()
@@ -204,12 +274,29 @@ def _best_hits(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: i
     return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
 
 
+def _largest(scores: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` largest scores in each row, in no order."""
+    return np.argpartition(-scores, min(n, scores.shape[-1]) - 1)[..., :n].copy()
+
+
+def _graph(nodes: pa.Table) -> Graph:
+    return Graph(_matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"].to_numpy()))
+
+
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     """Scale all vectors alike, and add the component that brings each to length 1."""
-    vectors = vectors.astype(float) / np.abs(vectors).max()
-    squares = (vectors**2).sum(axis=1)
-    lifted = np.c_[vectors, np.sqrt(squares.max() - squares)] / np.sqrt(squares.max())
-    return lifted.astype(np.float32)
+    vectors = np.divide(vectors, np.abs(vectors).max(), dtype=float)
+    squares = np.einsum("nd,nd->n", vectors, vectors)
+    lifted = np.hstack([vectors, np.sqrt(squares.max() - squares)[:, None]], dtype=np.float32)
+    lifted /= np.sqrt(squares.max())
+    return lifted
+
+
+def _directions(asked: np.ndarray) -> np.ndarray:
+    """Queries of length 1, with 0 for the component that :func:`_on_sphere` adds."""
+    asked = np.divide(asked, np.abs(asked).max(axis=1, keepdims=True), dtype=float)
+    asked /= np.linalg.norm(asked, axis=1, keepdims=True)
+    return np.pad(asked, ((0, 0), (0, 1))).astype(np.float32)
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

@@ -49,6 +49,22 @@ def beam_search(points: np.ndarray, graph: Graph, queries: np.ndarray, width: in
     return np.concatenate([_search(points, graph, queries[i : i + _BATCH], width) for i in starts])
 
 
+def widths_needed(
+    points: np.ndarray, graph: Graph, queries: np.ndarray, sought: np.ndarray, width: int
+) -> np.ndarray:
+    """For each row (query, node) of ``sought``, the first beam with which the query finds the node.
+
+    Beams start at ``width`` and grow by half. One as wide as the graph finds every node.
+    """
+    needed = np.zeros(len(sought), np.int64)
+    while len(missing := np.flatnonzero(needed == 0)):
+        asking, place = np.unique(sought[missing, 0], return_inverse=True)
+        found = beam_search(points, graph, queries[asking], width)
+        needed[missing[(found[place] == sought[missing, 1:]).any(axis=1)]] = width
+        width += (width + 1) // 2
+    return needed
+
+
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, relax: float
 ) -> np.ndarray:
@@ -81,17 +97,18 @@ def robust_prune(
 
 def _search(points: np.ndarray, graph: Graph, queries: np.ndarray, width: int) -> np.ndarray:
     stride = len(graph.edges) + 1
-    # Who last saw each node for each query; the first column stands for NO_NODE.
-    seen = np.zeros(len(queries) * stride, np.int32)
-    seen[::stride] = -1
+    # Whether each query has met each node; the first column stands for NO_NODE.
+    seen = np.zeros(len(queries) * stride, bool)
+    seen[::stride] = True
     beams = np.full((len(queries), width), _EMPTY)
     active = np.arange(len(queries))
     reached = np.broadcast_to(graph.entries, (len(queries), len(graph.entries)))
     while len(active):
+        reached = np.sort(reached, axis=1)
         cells = (active[:, None] * stride + 1 + reached).ravel()
-        fresh = np.flatnonzero(seen[cells] == 0)
-        seen[cells[fresh]] = fresh + 1
-        fresh = fresh[seen[cells[fresh]] == fresh + 1]
+        fresh = run_starts(cells)
+        fresh = fresh[~seen[cells[fresh]]]
+        seen[cells[fresh]] = True
         nodes, asking = reached.ravel()[fresh], active[fresh // reached.shape[1]]
         distance = _distances(points, nodes, queries, asking)
 
@@ -104,7 +121,8 @@ def _search(points: np.ndarray, graph: Graph, queries: np.ndarray, width: int) -
         beam[row, column] |= 1
         beams[active] = beam
 
-        reached = np.full((len(active), _EXPANDED_PER_STEP, graph.edges.shape[1]), NO_NODE)
+        shape = (len(active), _EXPANDED_PER_STEP, graph.edges.shape[1])
+        reached = np.full(shape, NO_NODE, np.int32)
         reached[row, place[row, column]] = graph.edges[_node_of(beam[row, column])]
         going_on = waiting.any(axis=1)
         active, reached = active[going_on], reached.reshape(len(active), -1)[going_on]

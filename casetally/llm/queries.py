@@ -98,8 +98,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth embedding, its twenty nearest among all."""
     vectors = read_table(spark, tables_dir, "embeddings")
-    index = neighbours.build_index(vectors)
-    return neighbours.search(index, vectors.where("vec_id % 20 = 0"), k=20)
+    index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
+    beam = neighbours.narrowest_beam(index, asked, k=20)
+    return neighbours.search(index, asked, k=20, beam=beam)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

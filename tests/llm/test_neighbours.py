@@ -46,13 +46,27 @@ def test_recall_across_shards(spark, shape):
     assert share >= 0.95 and neighbours.recall(index, asked, found, 20) == pytest.approx(share)
 
 
+def test_the_measured_beam_just_reaches_the_recall_asked_for(spark):
+    vectors = np.random.default_rng(2).normal(size=(6_000, 48))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    index = neighbours.build_index(rows, shard_values=150_000, degree=8)
+    asked, beams = rows.where("vec_id % 20 = 0"), []
+    for target in (0.7, 0.95):
+        beams.append(neighbours.narrowest_beam(index, asked, 10, target_recall=target, least=11))
+        found = neighbours.search(index, asked, 10, beam=beams[-1]).collect()
+        assert target - 0.02 < share_found(found, vectors, range(0, 6_000, 20), 10) < target + 0.15
+    assert 11 < beams[0] < beams[1] < len(vectors) / index.n_shards
+
+
 def test_unusable_vectors_ties_and_repeated_rows(spark):
     vectors = np.array([[1.0, 0], [1, 0], [1, 5], [-3e30, 1], [1, 0]])
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = list(enumerate([*vectors.tolist(), *unusable, [1.0] * 3]))
     rows += [(2, [1.0, 5.0]), (None, [9.0, 9.0])]
     df = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS id", "2 AS score")
-    found = neighbours.search(neighbours.build_index(df), df, 20).collect()
+    index = neighbours.build_index(df)
+    found = neighbours.search(index, df, 20).collect()
+    assert neighbours.narrowest_beam(index, df, 20, least=21) == 21
     assert sorted(found) == [hit for query in range(5) for hit in true_nearest(vectors, query, 20)]
 
 
@@ -69,7 +83,9 @@ def test_several_shards_in_a_task_give_the_same_neighbours(spark):
 
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert neighbours.search(neighbours.build_index(empty), empty, 3).count() == 0
+    index = neighbours.build_index(empty)
+    assert neighbours.search(index, empty, 3).count() == 0
+    assert neighbours.narrowest_beam(index, empty, 3, least=7) == 7
 
 
 def test_neighbours_of_the_embeddings(spark, sample_dir):
