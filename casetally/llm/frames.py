@@ -76,11 +76,6 @@ def checked_retries(spark: SparkSession) -> AbstractContextManager[None]:
     return _switched_on(spark, _CHECK_RETRIES)
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Only a thread that finds the setting off touches it, so no race can leave it on."""

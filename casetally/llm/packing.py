@@ -5,7 +5,6 @@ the histogram of lengths (:mod:`casetally.llm.packing_plan`). Spark then numbers
 length, and a piece's number tells its place in the plan.
 """
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -18,11 +17,13 @@ from pyspark.sql.types import StructType
 from casetally.errors import InputError
 from casetally.llm.batches import Batches, binary_array, map_batches, offsets_of, owners, slices
 from casetally.llm.bpe import Encoder
-from casetally.llm.frames import carried, column, shuffle_partitions, stored, text_or_empty
+from casetally.llm.frames import carried, column, stored, text_or_empty
 from casetally.llm.packing_plan import Layout, plan_layouts
 from casetally.llm.vocabulary import Vocabulary
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
+# Shares reach tasks by their hash, so it takes several in each to even out the load.
+_SHARES_PER_TASK = 16
 
 
 def cut_pieces(
@@ -61,13 +62,20 @@ def cut_pieces(
     return map_batches(rows, cut, schema)
 
 
-def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    key: Sequence[str] = ("doc_id", "piece"),
+    task_tokens: int = 2**22,
+) -> DataFrame:
     """Give each row of ``pieces`` a ``sequence_id`` and its ``offset`` in that sequence.
 
     Sequences are numbered from 0, filled without gaps and at most ``capacity`` long. The columns
     ``key`` decide between pieces of equal ``length``; rows that tie in them still get a place
     each. A length that is null or not from 1 to ``capacity`` raises :class:`InputError`. Other
     columns pass through, except namesakes of the two new ones. No pieces give no rows.
+
+    A task numbers pieces of about ``task_tokens`` tokens in all, however large the corpus is.
     """
     pieces = stored(pieces.select(*carried(pieces.columns, ["sequence_id", "offset"])), "pieces")
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("int"))
@@ -79,7 +87,7 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
         F.struct("*").alias("row"), F.struct(*map(column, key)).alias("key"), length.alias("length")
     )
     slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(histogram, capacity)))
-    placed = _ranked(rows, histogram, capacity).join(F.broadcast(slots), "length")
+    placed = _ranked(rows, histogram, task_tokens).join(F.broadcast(slots), "length")
     return placed.where("first_rank <= rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
@@ -100,21 +108,21 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(rows: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
-    """Number the rows of each length from 0. A common length is numbered in several tasks.
+def _ranked(rows: DataFrame, histogram: Mapping[int, int], task_tokens: int) -> DataFrame:
+    """Number the rows of each length from 0. A common length is numbered in several shares.
 
-    There are at most ``capacity`` shares plus four per shuffle partition, whose starting ranks
-    are broadcast.
+    The rank at which a share starts is sent to the task that holds it, so rows move only once.
     """
-    share_rows = max(1, sum(histogram.values()) / (4 * shuffle_partitions(rows)))
-    counts = [math.ceil(histogram.get(n, 1) / share_rows) for n in range(capacity + 1)]
+    tokens = [length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)]
+    counts = [1 + held * _SHARES_PER_TASK // task_tokens for held in tokens]
     share_count = F.expr(f"array({', '.join(map(str, counts))})[length]")
     rows = rows.withColumn("share", F.pmod(F.xxhash64("key"), share_count))
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("share")) - F.col("count")
     starts = rows.groupBy("length", "share").count().withColumn("earlier", earlier)
+    dealt = rows.repartition(1 + sum(tokens) // task_tokens, "length", "share")
     within = F.row_number().over(Window.partitionBy("length", "share").orderBy("key")) - 1
-    numbered = rows.withColumn("within", within).join(F.broadcast(starts), ["length", "share"])
+    numbered = dealt.withColumn("within", within).join(starts, ["length", "share"])
     return numbered.selectExpr("row", "length", "earlier + within AS rank")
 
 

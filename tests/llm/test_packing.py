@@ -94,6 +94,18 @@ def test_identical_rows_of_one_hot_length_each_get_a_place(spark, as_if_large):
     assert sequence_fills(packed.collect(), 20) == dict.fromkeys(range(250), 20)
 
 
+@pytest.mark.parametrize("n_pieces", [4_000, 32_000])
+def test_a_task_gets_no_more_pieces_as_the_corpus_grows(spark, as_if_large, n_pieces):
+    length = "IF(id % 3 = 0, 1 + id % 16, 16) AS length"
+    pieces = spark.range(n_pieces).selectExpr("id AS doc_id", "0 AS piece", length)
+    packed = packing.pack(pieces, 16, task_tokens=16_000)
+    rows, loads = packed.selectExpr("*", "spark_partition_id() AS task").collect(), Counter()
+    for row in rows:
+        loads[row.task] += row.length
+    assert len(rows) == n_pieces and sequence_fills(rows, 16).total() == loads.total()
+    assert max(loads.values()) < 2 * 16_000
+
+
 def test_no_pieces_and_impossible_pieces(spark):
     schema = "doc_id long, piece int, length long"
     assert packing.pack(spark.createDataFrame([], schema), 8).count() == 0
