@@ -3,6 +3,8 @@
 Many texts are handled as one flat array plus *offsets*: item ``i`` is ``offsets[i]:offsets[i+1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -80,7 +82,24 @@ def map_rows(
 
 def map_batches(df: DataFrame, run: Callable[[Batches], Batches], schema: StructType) -> DataFrame:
     """``mapInArrow`` on columns by position. By name, it cannot find those that hold a dot."""
-    return df.toDF(*(f"_{place}" for place in range(len(df.columns)))).mapInArrow(run, schema)
+    by_place = df.toDF(*(f"_{place}" for place in range(len(df.columns))))
+    return by_place.mapInArrow(releasing(run), schema)
+
+
+def releasing(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """``run``, which then hands the memory that it has freed back to the system.
+
+    A Python worker outlives its tasks. Its allocators would keep what the largest of them needed,
+    also through later stages in which the executor's JVM needs the room.
+    """
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run_and_release
 
 
 def bounded_lists(rows: Rows, chars: int) -> Iterator[list[tuple]]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetally.llm.batches import Batches, list_array, offsets_of, owners
+from casetally.llm.batches import Batches, list_array, offsets_of, owners, releasing
 from casetally.llm.frames import column, stored, stored_alone
 from casetally.llm.shingles import SET_KEY, shingle_corpus
 from casetally.operators.components import connected_components
@@ -125,6 +125,7 @@ def _prefix_index(sets: DataFrame, percent: int) -> DataFrame:
     smaller set of a pair needs only a shorter prefix, whose rows are marked ``indexed``.
     """
 
+    @releasing
     def explode(batches: Batches) -> Batches:
         for batch in batches:
             shared = batch["shared"].flatten().to_numpy()

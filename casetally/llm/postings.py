@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from casetally.llm.batches import Batches, mix, run_starts
+from casetally.llm.batches import Batches, mix, releasing, run_starts
 
 BLOCK_SCHEMA = "bucket int, node binary, value binary, number binary"
 
@@ -92,7 +92,7 @@ class Route:
                 postings = Postings.received(blocks).by_node()
                 yield self.send(postings, address_of(postings), hop)
 
-            return pass_on
+            return releasing(pass_on)
 
         for hop in range(1, len(self.spans)):
             arrived = sent.repartitionById(self.n_buckets, "bucket")

@@ -23,6 +23,7 @@ from casetally.llm.batches import (
     mix,
     offsets_of,
     owners,
+    releasing,
     run_starts,
     slices,
     true_runs,
@@ -73,15 +74,18 @@ def shingle_corpus(
         address[salted] ^= _by_set(postings.take(salted))
         return address
 
+    @releasing
     def scatter(texts: Batches) -> Batches:
         for postings in _posted(texts, width):
             yield route.send(postings, by_shingle(postings))
 
+    @releasing
     def count(blocks: Batches) -> Batches:
         postings = Postings.received(blocks)
         kept = Postings.joined([_first_labels(postings), _shared(postings, hot)]).by_node()
         yield route.send(kept, _by_set(kept))
 
+    @releasing
     def gather(blocks: Batches) -> Batches:
         yield _ordered_sets(Postings.received(blocks), min_shared_percent)
 
