@@ -13,6 +13,7 @@ from casetally.workspace import discard, fresh_folder
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CHECK_RETRIES = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _intermediates: ContextVar[ExitStack] = ContextVar("intermediates")
 
 
@@ -42,7 +43,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(spark, purpose)
     with ExitStack() as unfinished, _switched_on(spark, _DROP_SHUFFLE_FILES):
         unfinished.callback(discard, spark, folder)
-        df.write.parquet(folder)
+        with _small_arrow_batches(spark):
+            df.write.parquet(folder)
         _intermediates.get(ExitStack()).push(unfinished.pop_all())
     return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
 
@@ -76,6 +78,19 @@ def checked_retries(spark: SparkSession) -> AbstractContextManager[None]:
     return _switched_on(spark, _CHECK_RETRIES)
 
 
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """A batch lies several times outside the heap on its way to Python. A session's size holds."""
+    was_unset = spark.conf.get(_ARROW_BATCH_BYTES, None) is None
+    if was_unset:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Only a thread that finds the setting off touches it, so no race can leave it on."""

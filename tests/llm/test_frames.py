@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
@@ -41,3 +42,20 @@ def test_concurrent_writes_leave_the_session_as_it_was(spark):
     writes = {n: partial(stored, spark.range(8**n).repartition(2), "part") for n in range(7)}
     side_by_side(spark, writes)
     assert spark.conf.get(setting) == before
+
+
+def test_rows_reach_python_in_small_batches_unless_the_session_sets_a_size(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest():
+        texts = spark.range(0, 2_000, 1, 1).selectExpr("repeat(string(id % 10), 10000) AS text")
+        return max(stored(texts.mapInArrow(sizes, "size long"), "sizes").collect()).size
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    assert largest() < 5 * 2**20 and spark.conf.get(setting, None) is None
+    spark.conf.set(setting, "16m")
+    try:
+        assert largest() > 15 * 2**20 and spark.conf.get(setting) == "16m"
+    finally:
+        spark.conf.unset(setting)
