@@ -1,12 +1,13 @@
 """Approximate nearest neighbours by largest inner product, over a sharded graph index.
 
-Rows are dealt to shards of bounded size by a hash of their id, so copies of one vector cannot
-crowd a task. Blocks of queries search every shard, and what they find is scored exactly. A task
+Rows are dealt to shards of equal, bounded size by their direction (:mod:`casetally.llm.routing`).
+Blocks of queries search the shards that lie their way, and what they find is scored exactly. A task
 passes on only its best finds, of which Spark keeps the best for each query. Vectors of single
 precision are stored and shuffled as such.
 
 The cost of searching a shard follows the beam far more than the shard's size. Shards are therefore
-as large as a task can hold, and :func:`narrowest_beam` measures how wide a beam the data need.
+as large as a task can hold. :func:`fewest_probes` measures how far the data need a query to travel,
+and :func:`narrowest_beam` how wide a beam they need.
 
 A row takes no part if its id is null, or its vector is null, all zero, or holds a null or
 non-finite component. Rows that share an id count once, with the smallest of their vectors. Only
@@ -23,11 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetally.llm.batches import Batches, list_array, offsets_of, owners, run_starts
-from casetally.llm.frames import column, stored
+from casetally.llm.frames import column, stored, stored_alone
 from casetally.llm.proximity_graph import NO_NODE, Graph, beam_search, build_graph, widths_needed
+from casetally.llm.routing import Routes, deal, unit_vectors
+from casetally.operators.joins import broadcast_if_small
 
 _QUERIES_AT_ONCE = 256
 _SMALL_SHARD_VALUES = 2**20
+_BLOCK_VALUES = 2**22
 _GRAPH_KEY = ("shard", "dimension", "band")
 
 # Given a graph, its vectors and some queries, proposes a row of nodes for each query.
@@ -35,10 +39,14 @@ Proposer = Callable[[Graph, np.ndarray], Callable[[np.ndarray], np.ndarray]]
 
 
 class GraphIndex(NamedTuple):
-    """``nodes`` has one stored row per distinct vector of a shard, with all its ``ids``."""
+    """``nodes`` has one stored row per distinct vector of a shard, with all its ``ids``.
+
+    A single shard needs no ``routes``.
+    """
 
     nodes: DataFrame
     n_shards: int
+    routes: Routes | None = None
 
 
 def build_index(
@@ -74,16 +82,28 @@ def build_index(
         }
         return pa.table(columns)
 
+    def graphs() -> DataFrame:
+        nonlocal routes
+        rows = _distinct(usable)
+        if n_shards > 1:
+            rows, routes = deal(rows, n_shards)
+        else:
+            rows = rows.withColumn("shard", F.lit(0))
+        length = "aggregate(vector, 0D, (length, x) -> hypot(length, x))"
+        rows = rows.selectExpr("*", f"floor(log2({length}) + 0.5) AS band")
+        schema = (
+            "shard int, dimension int, band long, node int, ids array<long>, "
+            f"vector {dict(rows.dtypes)['vector']}, edges array<int>, is_entry boolean"
+        )
+        grouped = rows.repartitionById(n_shards, "shard").groupBy(*_GRAPH_KEY)
+        return grouped.applyInArrow(build, schema)
+
+    usable, routes = _usable(vectors, key, vector), None
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    rows, n_shards = _dealt(vectors, key, vector, shard_values, cores)
-    length = "aggregate(vector, 0D, (length, x) -> hypot(length, x))"
-    rows = rows.selectExpr("part AS shard", "*", f"floor(log2({length}) + 0.5) AS band")
-    graphs = rows.repartitionById(n_shards, "shard").groupBy(*_GRAPH_KEY)
-    schema = (
-        "shard int, dimension int, band long, node int, ids array<long>, "
-        f"vector {dict(rows.dtypes)['vector']}, edges array<int>, is_entry boolean"
-    )
-    return GraphIndex(stored(graphs.applyInArrow(build, schema), "graph-index"), n_shards)
+    n_values = usable.agg(F.sum(F.size("vector"))).first()[0] or 1
+    n_shards = math.ceil(max(n_values / shard_values, min(cores, n_values / _SMALL_SHARD_VALUES)))
+    nodes = stored_alone(graphs, "graph-index")
+    return GraphIndex(nodes, n_shards, routes)
 
 
 def search(
@@ -93,8 +113,9 @@ def search(
     key: str = "vec_id",
     vector: str = "embedding",
     beam: int = 192,
-    block_values: int = 2**22,
+    block_values: int = _BLOCK_VALUES,
     shards_per_task: int = 1,
+    probes: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, other than the row with its own id.
 
@@ -102,14 +123,41 @@ def search(
     original vectors in double precision. Ties go to the smaller id. With fewer than ``k``
     candidates all are returned. Queries travel in blocks of about ``block_values`` components, once
     for every ``shards_per_task`` shards, or for fewer if cores would otherwise be idle.
+
+    A query visits the shards of its ``probes`` nearest cells, and of further ones until it has
+    ``k`` candidates. Without ``probes`` it visits all shards.
     """
 
     def by_graph(graph: Graph, vectors: np.ndarray):
         points = _on_sphere(vectors)
         return lambda asked: beam_search(points, graph, _directions(asked), max(beam, k + 1))
 
-    blocks = _dealt(queries, key, vector, block_values)
-    return _nearest(index, *blocks, k, by_graph, shards_per_task)
+    routed = _routed(index, _usable(queries, key, vector), probes, k)
+    return _nearest(index, routed, k, by_graph, block_values, shards_per_task)
+
+
+def fewest_probes(
+    index: GraphIndex,
+    queries: DataFrame,
+    k: int,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    target_recall: float = 0.99,
+    sampled_queries: int = 128,
+) -> int:
+    """The ``probes`` for :func:`search` that lead to ``target_recall`` of the ``k`` nearest.
+
+    It is measured on a sample as in :func:`narrowest_beam`, and the losses of the two add up.
+    Clustered vectors need few probes; evenly spread ones need so many that few shards are spared.
+    """
+    if index.routes is None:
+        return 1
+    asked = _sample(queries, key, vector, sampled_queries)
+    shard, _, _, number, _ = _true_nodes(index, asked, k).T
+    needed = []
+    for n, query in enumerate(asked["vector"].to_pylist()):
+        needed.extend(index.routes.probes_needed(np.array(query), shard[number == n]))
+    return int(np.quantile(needed or [1], target_recall, method="higher"))
 
 
 def narrowest_beam(
@@ -128,8 +176,7 @@ def narrowest_beam(
     by a scan of the whole index. Only the graphs that hold those are then searched, with ever wider
     beams. Copies of a vector within a shard count once. With nothing to find, it is ``least``.
     """
-    sample = _usable(queries, key, vector).orderBy(F.xxhash64("id"), "vector")
-    asked = sample.limit(sampled_queries).toArrow()
+    asked = _sample(queries, key, vector, sampled_queries)
     truth = _true_nodes(index, asked, k)
 
     def try_beams(graph_key: tuple, nodes: pa.Table) -> pa.Table:
@@ -160,7 +207,8 @@ def recall(
     def by_scan(_: Graph, vectors: np.ndarray):
         return lambda asked: np.array([_largest(vectors @ query, 2 * k + 2) for query in asked])
 
-    truth = _nearest(index, *_dealt(queries, key, vector, 2**22), k, by_scan, shards_per_task=1)
+    everywhere = _routed(index, _usable(queries, key, vector), None, k)
+    truth = _nearest(index, everywhere, k, by_scan, _BLOCK_VALUES, shards_per_task=1)
     pair = ["query_id", "vec_id"]
     hits = truth.join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
     return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1D)").first()[0]
@@ -201,26 +249,33 @@ def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
     return rows.where(f"id IS NOT NULL AND {usable}")
 
 
-def _dealt(
-    df: DataFrame, key: str, vector: str, part_values: int, cores: int = 1
-) -> tuple[DataFrame, int]:
-    """The usable rows (``id``, ``vector``, ``dimension``, ``part``) and the number of parts."""
-    rows = _usable(df, key, vector)
-    n_values = rows.agg(F.sum(F.size("vector"))).first()[0] or 1
-    n_parts = math.ceil(max(n_values / part_values, min(cores, n_values / _SMALL_SHARD_VALUES)))
-    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"))
-    part = f"int(pmod(xxhash64(id), {n_parts})) AS part"
-    return rows.selectExpr("*", "size(vector) AS dimension", part), n_parts
+def _sample(queries: DataFrame, key: str, vector: str, size: int) -> pa.Table:
+    return _usable(queries, key, vector).orderBy(F.xxhash64("id"), "vector").limit(size).toArrow()
+
+
+def _distinct(usable: DataFrame) -> DataFrame:
+    rows = usable.groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.withColumn("dimension", F.size("vector"))
+
+
+def _routed(index: GraphIndex, usable: DataFrame, probes: int | None, k: int) -> DataFrame:
+    """Each query once, with the ``shards`` that it visits."""
+    if probes is None or index.routes is None:
+        rows = stored(_distinct(usable), "queries")
+        return rows.withColumn("shards", F.expr(f"sequence(0, {index.n_shards - 1})"))
+    return stored(index.routes.with_shards(_distinct(usable), probes, k + 1), "routed-queries")
 
 
 def _nearest(
     index: GraphIndex,
-    queries: DataFrame,
-    n_blocks: int,
+    routed: DataFrame,
     k: int,
     proposer: Proposer,
+    block_values: int,
     shards_per_task: int,
 ) -> DataFrame:
+    """A *bundle* of neighbouring shards is copied once for each block of its own visitors."""
+
     def search_shards(nodes: pa.Table, block: pa.Table) -> pa.Table:
         best = _best_hits(np.zeros(0, int), np.zeros(0, int), np.zeros(0), k)
         if nodes.num_rows and block.num_rows:
@@ -231,17 +286,24 @@ def _nearest(
                 best = _best_hits(*map(np.asarray, pa.concat_tables([best, *found]).columns), k)
         return best
 
-    def tiles(rows: DataFrame, other: str, count: int):
-        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tile = F.expr(f"bundle * {n_blocks}L + part").alias("tile")
-        return copied.select(tile, "*").groupBy("tile", "dimension")
-
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_bundles = math.ceil(max(index.n_shards / shards_per_task, cores / n_blocks))
-    n_bundles = min(n_bundles, index.n_shards)
-    shards = tiles(index.nodes.withColumn("bundle", F.col("shard") % n_bundles), "part", n_blocks)
+    cores = routed.sparkSession.sparkContext.defaultParallelism
+    n_bundles = min(max(math.ceil(index.n_shards / shards_per_task), cores), index.n_shards)
+    bundle = f"shard * {n_bundles}L DIV {index.n_shards}"
+    bundles = f"explode(array_distinct(transform(shards, shard -> {bundle}))) AS bundle"
+    visits = routed.selectExpr("* EXCEPT (shards)", bundles)
+    loads = visits.groupBy("bundle").agg(F.ceil(F.sum("dimension") / block_values).alias("blocks"))
+
+    def tiles(rows: DataFrame, block: str):
+        counted = rows.join(broadcast_if_small(loads, n_bundles), "bundle")
+        dealt = counted.withColumn("block", F.expr(block))
+        tile = f"block * {n_bundles} + bundle AS tile"
+        tiled = dealt.selectExpr(tile, "* EXCEPT (bundle, block, blocks)")
+        return tiled.toDF(*tiled.columns).groupBy("tile", "dimension")
+
+    shards = tiles(index.nodes.withColumn("bundle", F.expr(bundle)), "explode(sequence(1, blocks))")
+    asked = tiles(visits, "1 + pmod(xxhash64(id), blocks)")
     schema = "query_id long, vec_id long, score double"
-    found = shards.cogroup(tiles(queries, "bundle", n_bundles)).applyInArrow(search_shards, schema)
+    found = shards.cogroup(asked).applyInArrow(search_shards, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -294,9 +356,7 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
 
 def _directions(asked: np.ndarray) -> np.ndarray:
     """Queries of length 1, with 0 for the component that :func:`_on_sphere` adds."""
-    asked = np.divide(asked, np.abs(asked).max(axis=1, keepdims=True), dtype=float)
-    asked /= np.linalg.norm(asked, axis=1, keepdims=True)
-    return np.pad(asked, ((0, 0), (0, 1))).astype(np.float32)
+    return np.pad(unit_vectors(asked), ((0, 0), (0, 1)))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

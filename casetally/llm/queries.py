@@ -100,7 +100,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "embeddings")
     index, asked = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
     beam = neighbours.narrowest_beam(index, asked, k=20)
-    return neighbours.search(index, asked, k=20, beam=beam)
+    probes = neighbours.fewest_probes(index, asked, k=20)
+    return neighbours.search(index, asked, k=20, beam=beam, probes=probes)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

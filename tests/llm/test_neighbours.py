@@ -1,6 +1,7 @@
 """Graph search against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casetally.llm import neighbours, queries
@@ -81,6 +82,39 @@ def test_several_shards_in_a_task_give_the_same_neighbours(spark):
     assert sorted(found) == [hit for q in range(0, 900, 10) for hit in true_nearest(vectors, q, 5)]
 
 
+@pytest.mark.parametrize("dimension", [64, 768])
+def test_clustered_queries_visit_a_small_share_of_the_shards(spark, dimension):
+    draw, n_rows = np.random.default_rng(3), 4_800
+    centres = draw.normal(size=(96, dimension))
+    vectors = centres[draw.integers(96, size=n_rows)] + 0.5 * draw.normal(size=(n_rows, dimension))
+    rows = spark.createDataFrame(pa.table({"vec_id": range(n_rows), "embedding": list(vectors)}))
+    index = neighbours.build_index(rows, shard_values=200 * dimension)
+    asked = rows.where("vec_id % 20 = 0")
+    probes = neighbours.fewest_probes(index, asked, 10)
+    found = neighbours.search(index, asked, 10, beam=32, probes=probes).collect()
+    assert share_found(found, vectors, range(0, n_rows, 20), 10) >= 0.95
+
+    named = asked.selectExpr("vec_id AS id", "embedding AS vector", f"{dimension} AS dimension")
+    visits = index.routes.with_shards(named, probes, 11).selectExpr("avg(size(shards))").first()[0]
+    assert index.n_shards == 24 and visits < index.n_shards / 5
+
+
+def test_routing_spreads_copies_and_gives_every_query_its_candidates(spark):
+    vectors = np.random.default_rng(4).normal(size=(900, 8))
+    vectors[::3] = 10 * vectors[0]
+    others = [(-n, [float(n), 1.0]) for n in (10, 11, 12)]
+    rows = spark.createDataFrame([*enumerate(vectors.tolist()), *others], SCHEMA)
+    index, asked = neighbours.build_index(rows, shard_values=610), rows.where("vec_id % 10 = 0")
+    sizes = index.nodes.selectExpr("shard", "size(ids) AS n").groupBy("shard").sum("n").collect()
+    assert len(sizes) == 12 and sum(n for _, n in sizes) == 903 and max(n for _, n in sizes) < 110
+
+    found = sorted(neighbours.search(index, asked, 150, probes=1).collect())
+    assert [hit for hit in found if hit[0] < 0] == [(-10, 1, -12, 121), (-10, 2, -11, 111)]
+    assert [hit for hit in found if hit[0] == 30] == true_nearest(vectors, 30, 150)
+    assert len(found) == 2 + 90 * 150
+    assert neighbours.fewest_probes(index, asked.limit(0), 5) == 1
+
+
 def test_no_vectors(spark):
     empty = spark.createDataFrame([], SCHEMA)
     index = neighbours.build_index(empty)
