@@ -1,12 +1,15 @@
 """Checks of the exports before anything is reported from them."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetally.functions.dates import parse_time
-from casetally.functions.text import NULL_MARKERS, is_present, trimmed
+from casetally.functions.text import NULL_MARKERS, folded, is_present, trimmed
 from casetally.operators.columns import computed_once, quoted, require_columns, text_columns
 from casetally.operators.crosstab import for_each, one_row
 from casetally.operators.joins import lookup, stack
@@ -16,6 +19,10 @@ from casetally.workspace import checkpoint
 
 DEFECTS = ("missing_case_id", "missing_requester", "bad_date")
 
+# How much text a profile counts at once before its shuffle, and a task's share after it.
+BATCH_BYTES = 16 * 2**20
+CELLS_PER_TASK = 2_000_000
+
 
 def validation_flags(cases: DataFrame) -> DataFrame:
     """Per row: its defects, whether it is ``accepted``, and the earlier row that it repeats.
@@ -49,11 +56,15 @@ def split_by_validity(cases: DataFrame, output_dir: str) -> Tables:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column: its nulls, blanks, markers, padding, and spellings that differ needlessly.
 
-    Equal values are counted first, so each distinct value is examined once.
+    Equal values are counted first, so each distinct value is examined once. The rows are counted
+    now, so that larger tables get more tasks rather than larger ones.
     """
-    column = ["table_name", "column_name"]
-    cells = stack(*(_text_cells(name, table) for name, table in tables.items()))
-    distinct = cells.groupBy(*column, "value").agg(F.count("occurs").alias("uses"))
+    texts = [table.select(*map(quoted, text_columns(table))) for table in tables.values()]
+    headings = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"))
+        for name, table in zip(tables, texts)
+        for column in table.columns
+    ]
     tests = {
         "row_count": F.lit(True),
         "null_count": F.isnull("value"),
@@ -62,29 +73,81 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "marker_count": F.col("value").isin(*NULL_MARKERS),
     }
     uses = F.col("uses")
-    spellings = (
-        distinct.withColumn("bare", trimmed("value"))
-        .groupBy(*column, F.lower("bare").alias("folded"))
+    as_written = F.when(uses > 0, F.col("value"))
+    profile = (
+        _spellings(texts)
+        .withColumn("bare", trimmed("value"))
+        .groupBy("column_no")
         .agg(
             *(F.sum(F.when(test, uses).otherwise(0)).alias(name) for name, test in tests.items()),
-            F.count("value").alias("distinct_count"),
-            F.max(F.length("value")).alias("max_length"),
+            F.count(as_written).alias("distinct_count"),
+            F.count(F.when(F.col("is_folded"), F.col("value"))).alias("folded_count"),
+            F.max(F.length(as_written)).cast("long").alias("max_length"),
         )
     )
-    return spellings.groupBy(*column).agg(
-        *(F.sum(name).alias(name) for name in [*tests, "distinct_count"]),
-        F.count("folded").alias("folded_count"),
-        F.max("max_length").cast("long").alias("max_length"),
+    heading = F.array(*headings)[F.col("column_no")]
+    return profile.withColumn("heading", heading).select("heading.*", *profile.columns[1:])
+
+
+def _spellings(texts: Sequence[DataFrame]) -> DataFrame:
+    """Per ``column_no``, each distinct ``value``, its ``uses`` and whether it ``is_folded``.
+
+    A folded form that no cell spells that way is a value without uses, so one shuffle serves for
+    both kinds. So is a null for each column, in case the column has no cells.
+    """
+    spark = texts[0].sparkSession
+    cells = sum(table.count() * len(table.columns) for table in texts)
+    tasks = max(math.ceil(cells / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+    *firsts, width = accumulate((len(table.columns) for table in texts), initial=0)
+    unused = for_each(one_row(spark), "column_no", range(width))
+    counts = stack(*map(_batch_counts, texts, firsts), unused.withColumn("uses", F.lit(0)))
+    forms = counts.withColumn("folded", folded("value")).selectExpr(
+        "*", "explode(IF(value <=> folded, array(value), array(value, folded))) AS form"
+    )
+    entries = forms.selectExpr(
+        "column_no",
+        "form AS value",
+        "IF(form <=> value, uses, 0) AS uses",
+        "form <=> folded AS is_folded",
+    )
+    return (
+        entries.repartition(tasks, "column_no", "value")
+        .groupBy("column_no", "value")
+        .agg(F.sum("uses").alias("uses"), F.bool_or("is_folded").alias("is_folded"))
     )
 
 
-def _text_cells(name: str, table: DataFrame) -> DataFrame:
-    """One row per text cell that ``occurs``, and one more per column in case none does."""
-    columns = text_columns(table)
-    cells = table.unpivot([], list(map(quoted, columns)), "column_name", "value")
-    headings = for_each(one_row(table.sparkSession), "column_name", columns)
-    both = stack(cells.withColumn("occurs", F.lit(True)), headings)
-    return both.withColumn("table_name", F.lit(name))
+def _batch_counts(table: DataFrame, first_column_no: int) -> DataFrame:
+    """The ``uses`` of each ``value`` of each column, within one batch of rows at a time.
+
+    A common value thus reaches the shuffle once per batch. ``groupBy`` would combine it too, but
+    holds all of a task's distinct values and cannot be given a number of partitions.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            for number, cells in enumerate(rows.columns, first_column_no):
+                values, uses = cells.value_counts().flatten()
+                numbers = pa.repeat(pa.scalar(number, pa.int32()), len(values))
+                yield pa.record_batch({"column_no": numbers, "value": values, "uses": uses})
+
+    # ``mapInArrow`` cannot resolve names with dots or backticks in them.
+    numbered = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+    return numbered.mapInArrow(count, "column_no int, value string, uses long")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they hold ``BATCH_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BATCH_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _with_defects(cases: DataFrame) -> DataFrame:
